@@ -1,0 +1,363 @@
+"""Gradient-boosted trees for means and quantiles, trained in a few dozen passes over the data.
+
+Spark ML's boosting has no quantile loss and no leaf limit, and needs one pass per tree level: 9,000 passes for three
+models of 300 trees. Here the rows are hashed into shards of bounded size that stay cached with their residuals, and
+two passes add a whole block of trees to every model in training:
+
+1. *Nominate.* The shards take turns to grow an oversized candidate for each tree of the block, with no values.
+2. *Measure.* Every shard sends all its rows through every candidate, and Spark adds up the leaf statistics.
+
+Those totals, from all rows, decide which splits are kept and what each leaf predicts. Only trees and their statistics
+leave the executors; their size follows from the settings, not from the data. Shards follow from the rows' content, so
+the same rows give the same model on any cluster and in any order.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.models import trees
+from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, matrix, pack, task_totals, unpack
+from shelfcast.models.losses import PinballLoss, SquaredLoss
+from shelfcast.operators.ordering import ranked_values, value_at_rank
+from shelfcast.session import checkpointed, spread
+
+SHARD_ROWS = 131_072
+MIN_SHARDS = 8
+# A block has as many trees as add up to this learning rate. Beyond it, candidates are too stale by its end.
+BLOCK_RATE = 0.72
+MAX_BLOCK_TREES = 48
+CHECKPOINT_BLOCKS = 10
+# A candidate leaf with fewer rows of its shard than this is noise.
+_MIN_CANDIDATE_ROWS = 4
+
+_SHARDS = "subset int, number int, inputs binary, weights binary, residuals binary, candidates map<int, binary>"
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """The settings of one model: squared loss unless it has a ``quantile``, on the rows where ``subset`` holds."""
+
+    rounds: int = 100
+    learning_rate: float = 0.1
+    leaves: int = 31
+    max_depth: int = -1
+    min_leaf_rows: int = 20
+    row_fraction: float = 1.0
+    column_fraction: float = 1.0
+    seed: int = 42
+    quantile: float | None = None
+    subset: str = "true"
+
+    def __post_init__(self) -> None:
+        shares = [self.learning_rate, self.row_fraction, self.column_fraction]
+        if not all(0 < share <= 1 for share in shares) or not (self.quantile is None or 0 < self.quantile < 1):
+            raise ValueError(f"rates, fractions and quantiles must lie between 0 and 1: {self}")
+        if self.rounds < 0 or self.leaves < 2 or self.min_leaf_rows < 1:
+            raise ValueError(f"a model needs 0 or more trees of at least 2 leaves with at least 1 row: {self}")
+
+    @property
+    def loss(self) -> SquaredLoss:
+        return SquaredLoss() if self.quantile is None else PinballLoss(self.quantile)
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedModel:
+    """A fitted model. Tree 0 of its forest is the constant that boosting started from."""
+
+    inputs: tuple[str, ...]
+    settings: Boosting
+    forest: np.ndarray
+
+    @property
+    def tree_count(self) -> int:
+        return int(self.forest["tree"][-1])
+
+    def prediction(self) -> Column:
+        """The model's output for a row that has its input columns."""
+        forest = self.forest
+
+        @F.pandas_udf("double")
+        def predict(inputs: pd.DataFrame) -> pd.Series:
+            return pd.Series(trees.predict(forest, inputs.to_numpy(np.float32)))
+
+        return predict(F.struct(*as_floats(self.inputs)))
+
+
+def as_floats(inputs: Sequence[str]) -> list[Column]:
+    """Inputs in the precision in which trees compare them, nulls as 0."""
+    return [F.expr(f"float(coalesce({name}, 0)) AS {name}") for name in inputs]
+
+
+@dataclass(frozen=True, eq=False)
+class _Block:
+    """What the tasks need to know about one model in one pass."""
+
+    key: int
+    settings: Boosting
+    subset: int
+    slot: int
+    shard_count: int
+    tree_numbers: range
+
+
+def fit_boosted(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    target: str,
+    wanted: Mapping[str, Boosting],
+    started: Mapping[str, BoostedModel] | None = None,
+    on_progress: Callable[[dict[str, BoostedModel]], None] | None = None,
+) -> dict[str, BoostedModel]:
+    """Train all ``wanted`` models in the same passes; each comes out as it would alone.
+
+    A model whose subset is empty is left out. ``on_progress`` gets the unfinished models after every block, and
+    passing them back as ``started`` continues to exactly the same result.
+    """
+    if not wanted:
+        return {}
+    subsets = list(dict.fromkeys(settings.subset for settings in wanted.values()))
+    examples = _by_subset(rows, inputs, target, subsets)
+    sizes, constants = _starting_points(examples, subsets, wanted)
+    models = {
+        name: BoostedModel(
+            tuple(inputs), wanted[name], started[name].forest if name in (started or {}) else trees.new_leaves(1, 0, value)
+        )
+        for name, value in constants.items()
+    }
+    shard_counts = [max(MIN_SHARDS, math.ceil(size / SHARD_ROWS)) for size in sizes]
+    blocks = _next_blocks(models, subsets, shard_counts)
+    if not blocks:
+        return models
+
+    names = list(models)
+    slots = [sum(model.settings.subset == subset for model in models.values()) for subset in subsets]
+    shards = checkpointed(_make_shards(examples, inputs, shard_counts, slots))
+    additions = {block.key: models[names[block.key]].forest for block in blocks}
+    passes = 0
+    try:
+        while blocks:
+            previous, shards = shards, shards.mapInArrow(partial(_nominate, blocks, additions), _SHARDS).persist()
+            candidates = _collect_candidates(shards)
+            previous.unpersist()
+            measured = shards.mapInArrow(partial(_measure, blocks, candidates), KEYED_ARRAYS)
+            statistics = collect_sums(measured, tasks=max(shard_counts))
+            additions = {b.key: _settle(b.settings, candidates[b.key], statistics[b.key]) for b in blocks}
+            for key, forest in additions.items():
+                model = models[names[key]]
+                models[names[key]] = BoostedModel(model.inputs, model.settings, np.concatenate([model.forest, forest]))
+
+            blocks, passes = _next_blocks(models, subsets, shard_counts), passes + 1
+            if blocks and on_progress:
+                on_progress(dict(models))
+            if blocks and passes % CHECKPOINT_BLOCKS == 0:
+                previous, shards = shards, checkpointed(shards)
+                previous.unpersist()
+    finally:
+        shards.unpersist()
+    return models
+
+
+def validation_rmse(
+    rows: DataFrame, target: str, models: Mapping[str, BoostedModel], held_out: Mapping[str, str]
+) -> dict[str, float]:
+    """Each model's error on the rows where its ``held_out`` condition holds, from one pass; they share their inputs."""
+    subsets = list(dict.fromkeys(held_out.values()))
+    inputs = next(iter(models.values())).inputs
+    forests = [(subsets.index(held_out[name]), model.forest) for name, model in models.items()]
+
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            subset, values, features = np.asarray(batch["subset"]), np.asarray(batch["value"]), matrix(batch, inputs)
+            for key, (number, forest) in enumerate(forests):
+                errors = values[subset == number] - trees.predict(forest, features[subset == number])
+                yield key, np.array([errors @ errors, len(errors)])
+
+    examples = spread(_by_subset(rows, inputs, target, subsets))
+    sums = collect_sums(examples.mapInArrow(lambda batches: task_totals(squared_errors(batches)), KEYED_ARRAYS))
+    return {name: math.sqrt(sums[key][0] / sums[key][1]) for key, name in enumerate(models)}
+
+
+def _by_subset(rows: DataFrame, inputs: Sequence[str], target: str, subsets: list[str]) -> DataFrame:
+    """The inputs and the target's ``value``, once for each ``subset`` that the row belongs to."""
+    membership = ", ".join(f"if({condition}, {number}, NULL)" for number, condition in enumerate(subsets))
+    return rows.select(
+        F.expr(f"explode(array({membership})) AS subset"), *as_floats(inputs), F.expr(f"double({target}) AS value")
+    ).where("subset IS NOT NULL")
+
+
+def _starting_points(
+    examples: DataFrame, subsets: list[str], wanted: Mapping[str, Boosting]
+) -> tuple[list[int], dict[str, float]]:
+    """The size of each subset, and the exact best constant of each model that has rows."""
+    quantiles = list(dict.fromkeys(settings.quantile for settings in wanted.values()))
+    mean = "double(sum(CAST(value * count AS decimal(38,12)))) / sum(count)"
+    best = ", ".join(mean if q is None else value_at_rank(f"ceil({q}D * n) - 1") for q in quantiles)
+    counts = examples.groupBy("subset", "value").count()
+    if quantiles != [None]:
+        counts = ranked_values(counts, ["subset"])
+    summaries = counts.groupBy("subset").agg(F.sum("count").alias("size"), F.expr(f"array({best}) AS best"))
+    found = {subsets[row.subset]: row for row in summaries.collect()}
+    sizes = [found[subset].size if subset in found else 0 for subset in subsets]
+    return sizes, {
+        name: found[settings.subset].best[quantiles.index(settings.quantile)]
+        for name, settings in wanted.items()
+        if settings.subset in found
+    }
+
+
+def _next_blocks(models: Mapping[str, BoostedModel], subsets: list[str], shard_counts: list[int]) -> list[_Block]:
+    """The next trees of every unfinished model."""
+    blocks, slots_taken = [], [0] * len(subsets)
+    for key, model in enumerate(models.values()):
+        settings, subset = model.settings, subsets.index(model.settings.subset)
+        size = min(MAX_BLOCK_TREES, round(BLOCK_RATE / settings.learning_rate))
+        numbers = range(model.tree_count + 1, min(model.tree_count + size, settings.rounds) + 1)
+        if numbers:
+            blocks.append(_Block(key, settings, subset, slots_taken[subset], shard_counts[subset], numbers))
+        slots_taken[subset] += 1
+    return blocks
+
+
+def _make_shards(examples: DataFrame, inputs: Sequence[str], shard_counts: list[int], slots: list[int]) -> DataFrame:
+    """One row of packed arrays per shard. Copies of a row become one weighted row, so they cannot swell a shard."""
+    number = F.pmod(F.xxhash64(*inputs, "value"), F.get(F.lit(shard_counts), "subset")).cast("int")
+
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [matrix(batch, ["subset", "number", "count", "value", *inputs]) for batch in batches]
+        table = np.concatenate(parts) if parts else np.empty((0, 1))
+        for subset in np.unique(table[:, 0]).astype(int).tolist():
+            own = table[table[:, 0] == subset]
+            residuals = np.tile(own[:, 3], (slots[subset], 1))
+            yield _Shard(subset, int(own[0, 1]), own[:, 4:].astype(np.float32), own[:, 2], residuals).to_batch({})
+
+    return (
+        examples.groupBy(*examples.columns)
+        .count()
+        .withColumn("number", number)
+        .repartitionById(max(shard_counts), "number")
+        .sortWithinPartitions("value", *inputs)
+        .mapInArrow(pack_shards, _SHARDS)
+    )
+
+
+@dataclass(eq=False)
+class _Shard:
+    """A random part of one subset's rows, with a row of ``residuals`` for each model trained on that subset."""
+
+    subset: int
+    number: int
+    inputs: np.ndarray
+    weights: np.ndarray
+    residuals: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield cls(row["subset"], row["number"], *(unpack(row[n]) for n in ("inputs", "weights", "residuals")))
+
+    def to_batch(self, candidates: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+        packed = [(key, pack(forest)) for key, forest in candidates.items()]
+        return pa.record_batch(
+            {
+                "subset": pa.array([self.subset], pa.int32()),
+                "number": pa.array([self.number], pa.int32()),
+                "inputs": [pack(self.inputs, compress=False)],
+                "weights": [pack(self.weights)],
+                "residuals": [pack(self.residuals, compress=False)],
+                "candidates": pa.array([packed], pa.map_(pa.int32(), pa.binary())),
+            }
+        )
+
+    def weights_for(self, settings: Boosting, tree: int) -> np.ndarray:
+        """The weights of the rows that one tree learns from."""
+        if settings.row_fraction == 1:
+            return self.weights
+        draws = np.random.default_rng([settings.seed, tree, self.number + 1]).random(len(self.weights))
+        return self.weights * (draws < settings.row_fraction)
+
+
+def _nominate(
+    blocks: list[_Block], additions: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take the trees added last off the residuals, then grow the candidates whose turn falls on this shard."""
+    for shard in _Shard.read(batches):
+        candidates = {}
+        for block in (block for block in blocks if block.subset == shard.subset):
+            for values in trees.contributions(additions[block.key], shard.inputs):
+                shard.residuals[block.slot] -= values
+            turns = [tree for tree in block.tree_numbers if tree % block.shard_count == shard.number]
+            if turns:
+                candidates[block.key] = np.concatenate(list(_grow_candidates(shard, block, turns)))
+        yield shard.to_batch(candidates)
+
+
+def _grow_candidates(shard: _Shard, block: _Block, turns: list[int]) -> Iterator[np.ndarray]:
+    settings, width = block.settings, shard.inputs.shape[1]
+    random = np.random.default_rng([settings.seed, turns[0]])
+    edges, bins = trees.bin_inputs(shard.inputs, random.random())
+    gradient = settings.loss.gradient(shard.residuals[block.slot])
+    min_rows = min(settings.min_leaf_rows, max(_MIN_CANDIDATE_ROWS, settings.min_leaf_rows // block.shard_count))
+    for tree in turns:
+        columns = random.permutation(width)[: max(1, round(width * settings.column_fraction))]
+        weights = shard.weights_for(settings, tree)
+        nodes = trees.grow(
+            edges[columns], bins[columns], weights, gradient, settings.leaves - 1, settings.max_depth, min_rows
+        )
+        nodes["tree"], nodes["feature"] = tree, columns[nodes["feature"]]
+        yield nodes
+
+
+def _collect_candidates(shards: DataFrame) -> dict[int, np.ndarray]:
+    """Each model's candidates as one forest."""
+    found: dict[int, list[np.ndarray]] = {}
+    for key, packed in shards.select(F.explode("candidates")).collect():
+        found.setdefault(key, []).append(unpack(packed))
+    forests = {key: np.concatenate(parts) for key, parts in found.items()}
+    return {key: forest[np.argsort(forest["tree"], kind="stable")] for key, forest in forests.items()}
+
+
+def _measure(
+    blocks: list[_Block], candidates: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    return task_totals(
+        (block.key, np.concatenate(list(_leaf_statistics(shard, block, candidates[block.key]))))
+        for shard in _Shard.read(batches)
+        for block in blocks
+        if block.subset == shard.subset
+    )
+
+
+def _leaf_statistics(shard: _Shard, block: _Block, forest: np.ndarray) -> Iterator[np.ndarray]:
+    """The shard's statistics for each candidate.
+
+    A tree corrects the trees before it, whose final values are not known yet; the shard's own stand in for them.
+    """
+    settings, loss = block.settings, block.settings.loss
+    residuals = shard.residuals[block.slot]
+    is_leaf = forest["step"] == 0
+    leaf_counts = np.bincount(forest["tree"][is_leaf])
+    leaf_numbers = np.cumsum(is_leaf) - 1 - (np.cumsum(leaf_counts) - leaf_counts)[forest["tree"]]
+    for tree, nodes in zip(block.tree_numbers, trees.walk(forest, shard.inputs)):
+        leaves = leaf_numbers[nodes]
+        statistics = loss.statistics(leaves, leaf_counts[tree], shard.weights_for(settings, tree), residuals)
+        residuals = residuals - (settings.learning_rate * loss.best_shift(statistics))[leaves]
+        yield statistics
+
+
+def _settle(settings: Boosting, candidates: np.ndarray, statistics: np.ndarray) -> np.ndarray:
+    """Turn candidates into final trees by the statistics of all rows."""
+    forest, statistics = trees.prune(candidates, statistics, settings.leaves - 1, settings.min_leaf_rows)
+    leaves = forest["step"] == 0
+    forest["value"][leaves] = settings.learning_rate * settings.loss.best_shift(statistics[leaves])
+    return forest
