@@ -6,6 +6,8 @@ best seller spreads over all tasks. From the daily table on, a product has at mo
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from shelfcast.sources.schemas import CATEGORY_IDS
 
 PRODUCT_DAY = ["sale_date", "product_id"]
 
+_REACH = {"num_orders": "order_id", "num_customers": "customer_key"}
+
 
 def sales_daily(sales: DataFrame) -> DataFrame:
     """One row per product and day with sales. Means are over lines, not weighted by quantity."""
     discount = F.sum(money_units("discount_amount"))
     revenue = F.sum(money_units("selling_price") * F.col("quantity"))
-    return sales.groupBy(*PRODUCT_DAY).agg(
+    totals = sales.groupBy(*PRODUCT_DAY).agg(
         F.sum("quantity").alias("total_quantity"),
         money_mean("selling_price").alias("avg_selling_price"),
         F.min("selling_price").cast("double").alias("min_selling_price"),
@@ -29,23 +33,40 @@ def sales_daily(sales: DataFrame) -> DataFrame:
         money_mean("landing_cost").alias("avg_landing_cost"),
         money_mean("gross_margin").alias("avg_gross_margin"),
         money_mean("margin_pct").alias("avg_margin_pct"),
-        F.count_distinct("order_id").alias("num_orders"),
-        F.count_distinct("customer_key").alias("num_customers"),
-        F.count_distinct("city_name").alias("num_cities"),
         flag(discount > 0).alias("has_discount"),
         F.try_divide(discount, revenue).alias("discount_rate"),
     )
+    reach = {**_REACH, "num_cities": "city_name"}
+    *amounts, has_discount, discount_rate = totals.columns
+    return _with_distinct_counts(totals, sales, PRODUCT_DAY, reach).select(*amounts, *reach, has_discount, discount_rate)
 
 
 def sales_daily_city(sales: DataFrame) -> DataFrame:
     """One row per product, day and city; a null city is a city of its own."""
-    return sales.groupBy(*PRODUCT_DAY, "city_name").agg(
+    # Wrapped in a struct, a null city matches itself in a join.
+    sales = sales.withColumn("city", F.struct("city_name"))
+    keys = [*PRODUCT_DAY, "city"]
+    totals = sales.groupBy(*keys).agg(
         F.sum("quantity").alias("total_quantity"),
         money_mean("selling_price").alias("avg_selling_price"),
         money_sum("discount_amount").alias("total_discount"),
-        F.count_distinct("order_id").alias("num_orders"),
-        F.count_distinct("customer_key").alias("num_customers"),
     )
+    counted = _with_distinct_counts(totals, sales, keys, _REACH)
+    return counted.withColumn("city", F.col("city.city_name")).withColumnRenamed("city", "city_name")
+
+
+def _with_distinct_counts(
+    totals: DataFrame, sales: DataFrame, keys: list[str], counted: Mapping[str, str]
+) -> DataFrame:
+    """Add to ``totals``, one row per key, the number of distinct values in each ``counted`` column of ``sales``.
+
+    Within one aggregation Spark would copy every line once per count, padded with all the other sums. On its own, a
+    count shuffles only key and value, ends up partitioned like the totals, and is dropped if no one reads it.
+    """
+    for name, column in counted.items():
+        counts = sales.groupBy(*keys).agg(F.count_distinct(column).alias(name))
+        totals = totals.join(counts.hint("merge"), keys, "left")
+    return totals
 
 
 def price_history(daily: DataFrame) -> DataFrame:
