@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import io
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -19,14 +17,15 @@ _MERGE_GROUPS = 128
 _FEW_TASKS = 16
 
 
-def pack(array: np.ndarray, compress: bool = True) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, array, allow_pickle=False)
-    return zlib.compress(buffer.getbuffer(), level=int(compress))
+def pack(array: np.ndarray) -> bytes:
+    packed = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(packed, "lz4") as stream:
+        np.save(stream, array, allow_pickle=False)
+    return packed.getvalue().to_pybytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(zlib.decompress(packed)), allow_pickle=False)
+    return np.lib.format.read_array(pa.input_stream(pa.py_buffer(packed), "lz4"), allow_pickle=False)
 
 
 def matrix(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:

@@ -9,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.models import trees
 from shelfcast.models.array_sums import matrix
-from shelfcast.models.boosting import as_floats
 from shelfcast.models.dataset import MODEL_INPUTS, TARGET, TEST, TRAIN
 from shelfcast.models.demand import Models
+from shelfcast.models.ensembles import as_numbers
 from shelfcast.operators.replenishment import QUANTILE_PERCENTS
 from shelfcast.session import spread
 
@@ -26,7 +25,7 @@ def loss_curve(examples: DataFrame, models: Models) -> DataFrame:
             inputs, train = matrix(batch, MODEL_INPUTS), np.asarray(batch["train"])
             for name, model in models.items():
                 residuals, totals = np.asarray(batch[TARGET]), []
-                for values in trees.contributions(model.forest, inputs):
+                for values in model.contributions(inputs):
                     residuals = residuals - values
                     totals.append(np.bincount(train, model.settings.loss.of(residuals), 2))
                 test_sums, train_sums = np.array(totals).T
@@ -42,7 +41,7 @@ def loss_curve(examples: DataFrame, models: Models) -> DataFrame:
 
     schema = "quantile_percent int, train_rows long, test_rows long, train_sums array<double>, test_sums array<double>"
     return (
-        spread(examples.select(*as_floats(MODEL_INPUTS), TARGET, F.expr(TRAIN).alias("train")))
+        spread(examples.select(*as_numbers(MODEL_INPUTS), TARGET, F.expr(TRAIN).alias("train")))
         .mapInArrow(batch_losses, schema)
         .selectExpr("*", "posexplode(arrays_zip(train_sums, test_sums)) AS (boost_round, sums)")
         .groupBy("quantile_percent", "boost_round")
@@ -67,8 +66,8 @@ def feature_importance(examples: DataFrame, models: Models) -> DataFrame:
             borrowed = np.roll(inputs, 1, axis=0)
             variants = [inputs, *[np.where(np.arange(width) == column, borrowed, inputs) for column in range(width)]]
             for name, model in models.items():
-                losses = [model.settings.loss.of(target - trees.predict(model.forest, rows)).sum() for rows in variants]
-                splits = model.forest[model.forest["step"] > 0]
+                losses = [model.settings.loss.of(target - model.predict(rows)).sum() for rows in variants]
+                splits = model.forest[model.forest["left"] > 0]
                 yield pa.record_batch(
                     {
                         "model": [name] * width,
@@ -85,7 +84,7 @@ def feature_importance(examples: DataFrame, models: Models) -> DataFrame:
     ranking = by_model.orderBy(F.desc("loss_increase"), F.desc("gain"), "feature")
     return (
         examples.where(TEST)
-        .select(*as_floats(MODEL_INPUTS), TARGET, F.xxhash64("sale_date", *MODEL_INPUTS).alias("lot"))
+        .select(*as_numbers(MODEL_INPUTS), TARGET, F.xxhash64("sale_date", *MODEL_INPUTS).alias("lot"))
         .repartition(examples.sparkSession.sparkContext.defaultParallelism, "lot")
         .sortWithinPartitions("lot")
         .mapInArrow(batch_losses, schema)

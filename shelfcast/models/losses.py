@@ -1,56 +1,69 @@
-"""The losses that boosting minimises, each stated through leaf statistics that can be added up across tasks."""
+"""The losses that trees minimise, each stated through leaf statistics that can be added up across tasks."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
-# Residuals are counted in cells that are this wide around 0 and grow by a factor of about 1.65, out to +-30.
-_FINEST_CELL = 1e-3
+# Residuals are counted in cells that are half this wide around 0 and grow by a factor of about 1.65, out to +-30.
+_CELL_SCALE = 1e-3
 _CELLS_PER_SIDE = 22
 _CELLS = 2 * _CELLS_PER_SIDE + 1
-# Gradient sums are cut to multiples of this, so that they add up to the same total in any order.
+# Sums are cut to multiples of this, so that they add up to the same total in any order.
 _SUM_STEP = 2.0**-20
 
 
 class SquaredLoss:
-    """Fits the mean. A leaf's statistics are its row count and its gradient sum."""
+    """Fits the mean. A leaf's statistics are its row count and the sum of its residuals."""
+
+    def of(self, residuals: np.ndarray) -> np.ndarray:
+        """Each row's loss."""
+        return np.square(residuals)
 
     def gradient(self, residuals: np.ndarray) -> np.ndarray:
         """The direction in which each prediction should move."""
         return residuals
 
-    def of(self, residuals: np.ndarray) -> np.ndarray:
-        """Each row's loss."""
-        return self.gradient(residuals) * residuals
-
     def statistics(self, leaves: np.ndarray, count: int, weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """One row for each of ``count`` leaves, from the rows that ``leaves`` assigns to it."""
-        sums = np.bincount(leaves, weights * self.gradient(residuals), count)
+        sums = np.bincount(leaves, weights * residuals, count)
         return np.column_stack([np.bincount(leaves, weights, count), np.rint(sums / _SUM_STEP) * _SUM_STEP])
 
+    def totals(self, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's row count and gradient sum."""
+        return statistics[:, 0], statistics[:, 1]
+
     def best_shift(self, statistics: np.ndarray) -> np.ndarray:
         """The change of prediction that minimises each leaf's loss; 0 for an empty leaf."""
         return statistics[:, 1] / np.maximum(statistics[:, 0], 1)
 
 
-class PinballLoss(SquaredLoss):
-    """Fits a quantile. A leaf's statistics also hold a histogram of its residuals, which gives their quantile."""
+@dataclass(frozen=True)
+class PinballLoss:
+    """Fits a quantile, with the methods of ``SquaredLoss``. A leaf's statistics are a histogram of its residuals."""
 
-    def __init__(self, quantile: float):
-        self.quantile = quantile
+    quantile: float
+
+    def of(self, residuals: np.ndarray) -> np.ndarray:
+        return (self.quantile - (residuals < 0)) * residuals
 
     def gradient(self, residuals: np.ndarray) -> np.ndarray:
-        return self.quantile - (residuals <= 0)
+        """1 above the middle cell, else 0. That is the true gradient plus a constant, which changes no split."""
+        return residuals > _CELL_SCALE * np.sinh(0.25)
 
     def statistics(self, leaves: np.ndarray, count: int, weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        cells = np.rint(2 * np.arcsinh(residuals / _FINEST_CELL)).clip(-_CELLS_PER_SIDE, _CELLS_PER_SIDE)
-        histograms = np.bincount(leaves * _CELLS + cells.astype(np.intp) + _CELLS_PER_SIDE, weights, count * _CELLS)
-        return np.hstack([super().statistics(leaves, count, weights, residuals), histograms.reshape(count, _CELLS)])
+        cells = np.rint(2 * np.arcsinh(residuals.astype(np.float32) / _CELL_SCALE))
+        slots = leaves * _CELLS + (cells.clip(-_CELLS_PER_SIDE, _CELLS_PER_SIDE) + _CELLS_PER_SIDE).astype(np.intp)
+        return np.bincount(slots, weights, count * _CELLS).reshape(count, _CELLS)
+
+    def totals(self, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return statistics.sum(axis=1), statistics[:, _CELLS_PER_SIDE + 1 :].sum(axis=1)
 
     def best_shift(self, statistics: np.ndarray) -> np.ndarray:
-        wanted, histograms = self.quantile * statistics[:, 0], statistics[:, 2:]
-        reached = histograms.cumsum(axis=1)
+        reached = statistics.cumsum(axis=1)
+        wanted = self.quantile * reached[:, -1]
         leaf, cell = np.arange(len(wanted)), (reached >= wanted[:, None]).argmax(axis=1)
-        overshoot = (reached[leaf, cell] - wanted) / np.maximum(histograms[leaf, cell], 1)
-        shift = _FINEST_CELL * np.sinh((cell - _CELLS_PER_SIDE + 0.5 - overshoot) / 2)
+        overshoot = (reached[leaf, cell] - wanted) / np.maximum(statistics[leaf, cell], 1)
+        shift = _CELL_SCALE * np.sinh((cell - _CELLS_PER_SIDE + 0.5 - overshoot) / 2)
         return np.where((wanted > 0) & (cell != _CELLS_PER_SIDE), shift, 0.0)

@@ -1,4 +1,4 @@
-"""Boosted models as table rows: one row per model, with one array per node field. No code is stored."""
+"""Tree models as table rows: one row per model, with one array per leaf field. No code is stored."""
 
 from __future__ import annotations
 
@@ -10,39 +10,44 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.boosting import BoostedModel, Boosting
-from shelfcast.models.trees import NODE
+from shelfcast.models.ensembles import TreeModel
+from shelfcast.models.settings import TreeSettings
+from shelfcast.models.trees import LEAF
 
 _SCHEMA = pa.schema(
     [
         ("model", pa.string()),
         ("settings", pa.string()),
+        ("checksum", pa.string()),
         ("inputs", pa.list_(pa.string())),
-        *[(field, pa.list_(pa.from_numpy_dtype(NODE[field]))) for field in NODE.names],
+        ("edges", pa.list_(pa.list_(pa.float64()))),
+        *[(field, pa.list_(pa.from_numpy_dtype(LEAF[field]))) for field in LEAF.names],
     ]
 )
 
 
-def models_to_table(spark: SparkSession, models: Mapping[str, BoostedModel]) -> DataFrame:
+def models_to_table(spark: SparkSession, models: Mapping[str, TreeModel]) -> DataFrame:
     rows = [
         {
             "model": name,
             "settings": json.dumps(asdict(model.settings)),
+            "checksum": model.checksum,
             "inputs": list(model.inputs),
-            **{field: model.forest[field].copy() for field in NODE.names},
+            "edges": model.edges.tolist(),
+            **{field: model.forest[field].copy() for field in LEAF.names},
         }
         for name, model in models.items()
     ]
     return spark.createDataFrame(pa.Table.from_pylist(rows, _SCHEMA))
 
 
-def models_from_table(table: DataFrame) -> dict[str, BoostedModel]:
+def models_from_table(table: DataFrame) -> dict[str, TreeModel]:
     stored = table.toArrow()
     models = {}
-    for row, name in enumerate(stored["model"].to_pylist()):
-        forest = np.zeros(len(stored["tree"][row]), NODE)
-        for field in NODE.names:
-            forest[field] = stored[field][row].values.to_numpy()
-        settings = Boosting(**json.loads(stored["settings"][row].as_py()))
-        models[name] = BoostedModel(tuple(stored["inputs"][row].as_py()), settings, forest)
+    for number, row in enumerate(stored.drop_columns(list(LEAF.names)).to_pylist()):
+        forest = np.zeros(len(stored["tree"][number]), LEAF)
+        for field in LEAF.names:
+            forest[field] = stored[field][number].values.to_numpy()
+        settings = TreeSettings(**json.loads(row["settings"]))
+        models[row["model"]] = TreeModel(tuple(row["inputs"]), settings, row["checksum"], np.array(row["edges"]), forest)
     return models

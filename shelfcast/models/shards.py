@@ -1,0 +1,140 @@
+"""What a task does with its shards of the training rows in the two passes of ``ensembles``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from shelfcast.models import trees
+from shelfcast.models.array_sums import pack, task_totals, unpack
+from shelfcast.models.settings import TreeSettings
+
+SHARD_SCHEMA = "subset int, number int, codes binary, weights binary, residuals binary, candidates map<int, binary>"
+# This many shards share the growing of a block's candidates; the next block falls to the next ones.
+GROWERS = 8
+
+# A candidate leaf with fewer rows of its shard than this is noise.
+_MIN_CANDIDATE_ROWS = 4
+
+
+@dataclass(frozen=True, eq=False)
+class Block:
+    """The next trees of one model. ``slot`` is the model's row in the residuals of its subset's shards."""
+
+    key: int
+    settings: TreeSettings
+    subset: int
+    slot: int
+    shard_count: int
+    tree_numbers: range
+
+    @property
+    def growers(self) -> int:
+        return min(GROWERS, self.shard_count)
+
+    def turns_of(self, shard: int) -> range:
+        """The trees for which the shard grows the candidate."""
+        place = (shard - self.tree_numbers.start) % self.shard_count
+        return self.tree_numbers[place :: self.growers] if place < self.growers else range(0)
+
+
+@dataclass(eq=False)
+class Shard:
+    """A random part of one subset's rows, with a row of ``residuals`` for each model trained on that subset."""
+
+    subset: int
+    number: int
+    codes: np.ndarray
+    weights: np.ndarray
+    residuals: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield cls(row["subset"], row["number"], *(unpack(row[n]) for n in ("codes", "weights", "residuals")))
+
+    def to_batch(self, candidates: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+        packed = [(key, pack(forest)) for key, forest in candidates.items()]
+        return pa.record_batch(
+            {
+                "subset": pa.array([self.subset], pa.int32()),
+                "number": pa.array([self.number], pa.int32()),
+                "codes": [pack(self.codes)],
+                "weights": [pack(self.weights)],
+                "residuals": [pack(self.residuals)],
+                "candidates": pa.array([packed], pa.map_(pa.int32(), pa.binary())),
+            }
+        )
+
+    def weights_for(self, settings: TreeSettings, tree: int) -> np.ndarray:
+        """The weights of the rows that one tree learns from."""
+        if settings.row_fraction == 1 and not settings.bagged:
+            return self.weights
+        random = np.random.default_rng([settings.seed, tree, self.number + 1])
+        if settings.bagged:
+            return random.poisson(self.weights * settings.row_fraction)
+        drawn = (random.random(len(self.weights), np.float32) < settings.row_fraction).astype(float)
+        copied = np.flatnonzero(self.weights > 1)
+        drawn[copied] = random.binomial(self.weights[copied].astype(np.int64), settings.row_fraction)
+        return drawn
+
+
+def nominate(
+    blocks: list[Block], additions: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take the trees added last off the residuals, then grow the candidates whose turn falls on this shard."""
+    for shard in Shard.read(batches):
+        candidates = {}
+        for block in (block for block in blocks if block.subset == shard.subset):
+            for values in trees.contributions(additions[block.key], shard.codes):
+                shard.residuals[block.slot] -= values
+            if block.turns_of(shard.number):
+                candidates[block.key] = np.concatenate(list(_grow_candidates(shard, block)))
+        yield shard.to_batch(candidates)
+
+
+def _grow_candidates(shard: Shard, block: Block) -> Iterator[np.ndarray]:
+    """Between two turns the shard follows its last tree as far as all growers' trees will go together."""
+    settings, loss, width = block.settings, block.settings.loss, len(shard.codes)
+    residuals, turns = shard.residuals[block.slot], block.turns_of(shard.number)
+    stride = 1 - (1 - settings.learning_rate) ** block.growers
+    min_rows = min(settings.min_leaf_rows, max(_MIN_CANDIDATE_ROWS, settings.min_leaf_rows // block.shard_count))
+    for number in turns:
+        random = np.random.default_rng([settings.seed, number])
+        columns = random.permutation(width)[: max(1, round(width * settings.column_fraction))]
+        weights = shard.weights_for(settings, number)
+        limits = settings.leaves, settings.max_depth, min_rows
+        tree = trees.grow(shard.codes[columns], weights, loss.gradient(residuals), *limits, random)
+        tree["tree"], tree["feature"] = number, columns[tree["feature"]]
+        yield tree
+        if number != turns[-1] and not settings.bagged:
+            _, leaves = next(trees.walk(tree, shard.codes))
+            shifts = loss.best_shift(loss.statistics(leaves, len(tree), weights, residuals))
+            residuals = residuals - (stride * shifts)[leaves]
+
+
+def measure(
+    blocks: list[Block], candidates: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The statistics of every candidate leaf, summed over the task's shards."""
+    return task_totals(
+        (block.key, np.concatenate(list(_leaf_statistics(shard, block, candidates[block.key]))))
+        for shard in Shard.read(batches)
+        for block in blocks
+        if block.subset == shard.subset
+    )
+
+
+def _leaf_statistics(shard: Shard, block: Block, candidates: np.ndarray) -> Iterator[np.ndarray]:
+    """A tree corrects the trees before it, whose final values are not known yet; the shard's own stand in for them."""
+    settings, loss = block.settings, block.settings.loss
+    residuals = shard.residuals[block.slot]
+    for number, (tree, leaves) in zip(block.tree_numbers, trees.walk(candidates, shard.codes), strict=True):
+        statistics = loss.statistics(leaves, len(tree), shard.weights_for(settings, number), residuals)
+        if not settings.bagged:
+            residuals = residuals - (settings.learning_rate * loss.best_shift(statistics))[leaves]
+        yield statistics

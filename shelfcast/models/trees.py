@@ -1,7 +1,8 @@
-"""Array routines for regression trees, used inside the tasks of ``boosting``.
+"""Array routines for regression trees, run inside the tasks of ``shards``.
 
-A *forest* is one array of ``NODE`` records, tree after tree, parents before children. ``step`` is the distance from a
-node to its left child, which the right child follows; a leaf has step 0 and a threshold that no value exceeds.
+Inputs are coded as bytes by their place among 255 edges, one row of codes per input. A *forest* is one array of
+``LEAF`` records: tree after tree, each tree's leaves from left to right. A record also holds the split that parts its
+leaf from the next, with the number of leaves ``left`` and ``right`` of that split; both are 0 on a tree's last leaf.
 """
 
 from __future__ import annotations
@@ -10,147 +11,184 @@ from collections.abc import Iterator
 
 import numpy as np
 
-NODE = np.dtype(
+LEAF = np.dtype(
     [
         ("tree", "i4"),
-        ("depth", "i2"),
-        ("feature", "i2"),
-        ("threshold", "f4"),
-        ("step", "i4"),
         ("value", "f8"),
+        ("feature", "i2"),
+        ("threshold", "i2"),
+        ("left", "i4"),
+        ("right", "i4"),
         ("gain", "f8"),
     ]
 )
 
-_BINS = 32
+_CODES = 256
+# One tree looks at every eighth code only, each tree from another offset.
+_STRIDE = 8
+_BINS = _CODES // _STRIDE + 1
 _MIN_GAIN = 1e-9
-# Trees are walked in groups of about this many (tree, row) pairs, which fit the processor's cache.
-_WALK_CELLS = 16_384
-
-
-def new_leaves(count: int, depth: int = 0, value: float = 0.0) -> np.ndarray:
-    nodes = np.zeros(count, NODE)
-    nodes["depth"], nodes["threshold"], nodes["value"] = depth, np.inf, value
-    return nodes
+# Trees and rows are walked in groups that fit the processor's cache.
+_TREES_TOGETHER, _ROWS_TOGETHER = 32, 384
 
 
-def walk(forest: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree in turn, the position in ``forest`` of the leaf that each row reaches."""
-    roots = np.flatnonzero(forest["depth"] == 0)
-    heights = np.maximum.reduceat(forest["depth"], roots)
-    left = np.arange(len(forest)) + forest["step"]
-    feature, threshold = forest["feature"].astype(np.intp), forest["threshold"].copy()
-    flat, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-    together = 1 + _WALK_CELLS // (1 + len(inputs))
-    for first in range(0, len(roots), together):
-        node = np.repeat(roots[first : first + together, None], len(inputs), axis=1)
-        for _ in range(heights[first : first + together].max()):
-            node = left[node] + (flat[row_start + feature[node]] > threshold[node])
-        yield from node
+def find_edges(inputs: np.ndarray) -> np.ndarray:
+    """For each input, edges at quantiles of its rows and, to resolve long tails, of its distinct values."""
+    levels = (np.arange(_CODES // 2) + 0.5) / (_CODES // 2)
+    edges = []
+    for column in np.sort(inputs.T):
+        distinct, ranks = np.unique(column, return_inverse=True)
+        picks = np.concatenate([ranks[(levels * len(ranks)).astype(int)], (levels * len(distinct)).astype(int)])
+        edges.append(np.append(distinct[:-1] / 2 + distinct[1:] / 2, np.inf)[np.sort(picks)[1:]])
+    return np.array(edges)
 
 
-def contributions(forest: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree in turn, what it adds to each row's prediction."""
-    values = forest["value"].copy()
-    return (values[leaves] for leaves in walk(forest, inputs))
+def encode(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.array([np.searchsorted(own, column) for own, column in zip(edges, inputs.T)], np.uint8)
 
 
-def predict(forest: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    return sum(contributions(forest, inputs))
+def single_leaf(value: float = 0.0) -> np.ndarray:
+    tree = np.zeros(1, LEAF)
+    tree["value"] = value
+    return tree
 
 
-def bin_inputs(inputs: np.ndarray, shift: float) -> tuple[np.ndarray, np.ndarray]:
-    """Bin edges and bin numbers, one row of each per input.
+def walk(forest: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each tree in turn, with the number of the leaf that each row reaches.
 
-    Half the edges are quantiles of the rows and half of the distinct values, which resolves long tails. ``shift``,
-    from 0 to 1, moves all quantiles, so that over many calls any threshold can come up.
+    A split that a row exceeds rules out the leaves on its left, and the row ends in the first leaf that is still open
+    (Lucchese et al., "QuickScorer", SIGIR 2015). That takes one lookup per input, however deep the trees are.
     """
-    levels = (np.arange(_BINS // 2) + shift) / (_BINS // 2)
-    edges = []
-    for column in np.sort(inputs.T):
-        picks = [ordered[(levels * len(ordered)).astype(int)] for ordered in (column, np.unique(column))]
-        edges.append(np.append(np.sort(np.concatenate(picks))[1:], np.float32(np.inf)))
-    return np.array(edges), np.array([np.searchsorted(edge, column) for edge, column in zip(edges, inputs.T)])
+    every = np.split(forest, np.flatnonzero(forest["left"] == 0)[:-1] + 1)
+    for first in range(0, len(every), _TREES_TOGETHER):
+        group = every[first : first + _TREES_TOGETHER]
+        masks = _open_leaves(group, len(codes))
+        reached = np.empty((len(group), codes.shape[1]), np.uint16)
+        for start in range(0, codes.shape[1], _ROWS_TOGETHER):
+            rows = slice(start, start + _ROWS_TOGETHER)
+            reached[:, rows] = _first_open_leaf(masks, codes[:, rows]).T
+        yield from ((tree, leaves.astype(np.intp)) for tree, leaves in zip(group, reached))
+
+
+def _open_leaves(group: list[np.ndarray], features: int) -> np.ndarray:
+    """Bit masks, by (input, code, word, tree), of the leaves that the code does not rule out."""
+    words = (max(map(len, group)) + 63) // 64
+    leading = np.packbits(np.tri(64 * words + 1, 64 * words, -1, bool), axis=1, bitorder="little").view(np.uint64)
+    masks = np.full((features, _CODES, words, len(group)), ~np.uint64(0))
+    for number, tree in enumerate(group):
+        splits, ends = tree[:-1], np.arange(1, len(tree))
+        ruled_out = leading[ends] ^ leading[ends - splits["left"]]
+        np.bitwise_and.at(masks[..., number], (splits["feature"], splits["threshold"] + 1), ~ruled_out)
+    return np.bitwise_and.accumulate(masks, axis=1, out=masks)
+
+
+def _first_open_leaf(masks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    still_open = masks[0].take(codes[0], axis=0)
+    for mask, column in zip(masks[1:], codes[1:]):
+        still_open &= mask.take(column, axis=0)
+    leaf = np.uint16(0)
+    for closed in np.bitwise_count(~still_open & (still_open - 1)).swapaxes(0, 1)[::-1]:
+        leaf = closed + (closed == 64) * leaf
+    return leaf
+
+
+def contributions(forest: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree in turn, what it adds to each row's prediction."""
+    return (tree["value"].take(leaves) for tree, leaves in walk(forest, codes))
 
 
 def _split_gain(left_rows: np.ndarray, left_sum: np.ndarray, rows: np.ndarray, total: np.ndarray, min_rows: int):
     """How much a split lowers the gradient's sum of squares; 0 if it leaves too few rows on a side."""
-    balance = left_rows * (rows - left_rows)
-    allowed = (balance >= np.maximum(min_rows * (rows - min_rows), min_rows**2)) * rows
-    return np.square(left_sum - left_rows * (total / np.maximum(rows, 1))) * allowed / np.maximum(balance, 1)
+    right_rows = rows - left_rows
+    allowed = (np.minimum(left_rows, right_rows) >= min_rows) * rows
+    surplus = left_sum - left_rows * (total / np.maximum(rows, 1))
+    return np.square(surplus) / np.maximum(left_rows * right_rows, 1) * allowed
+
+
+def _resized(forest: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Repeat each record: two copies make room to split a leaf, and none merges it into the next."""
+    ends, at, forest = np.concatenate([[0], np.cumsum(copies)]), np.arange(1, len(forest) + 1), forest.copy()
+    forest["left"], forest["right"] = ends[at] - ends[at - forest["left"]], ends[at + forest["right"]] - ends[at]
+    return np.repeat(forest, copies)
 
 
 def grow(
-    edges: np.ndarray,
-    bins: np.ndarray,
+    codes: np.ndarray,
     weights: np.ndarray,
     gradient: np.ndarray,
-    max_splits: int,
+    leaves: int,
     max_depth: int,
     min_rows: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """A tree without values that contains the ``max_splits`` splits a best-first search would make, and some more.
+    """The tree, without values, that a best-first search for ``leaves`` leaves finds.
 
     A whole level is searched at once. Best-first search reaches a split in the order of the weakest gain on the way
     to it, its *priority*, so a node is split only while its priority is among the highest seen.
     """
-    features = len(edges)
-    cells = bins + np.arange(features)[:, None] * _BINS
-    node, weighted = np.zeros(len(weights), np.intp), weights * gradient
-    levels, seen, ceiling = [new_leaves(1)], np.full(max_splits, _MIN_GAIN), np.array([np.inf])
-    while len(ceiling) and len(levels) - 1 != max_depth:
-        level, width = levels[-1], len(ceiling)
-        slots = (cells + node * features * _BINS).ravel()
-        rows, sums = (
-            np.bincount(slots, np.tile(values, features), width * features * _BINS)
-            .reshape(-1, _BINS)
-            .cumsum(axis=1)
-            .reshape(width, -1)
-            for values in (weights, weighted)
-        )
-        gains = _split_gain(rows, sums, rows[:, -1:], sums[:, -1:], min_rows)
-        best = gains.argmax(axis=1)
-        priority = np.minimum(gains[np.arange(width), best], ceiling)
-        seen = np.sort(np.concatenate([seen, priority]))[-max_splits:]
-        splits = priority >= seen[0]
-        left = 2 * np.cumsum(splits) - 2
-        level["feature"][splits], level["threshold"][splits] = best[splits] // _BINS, edges.ravel()[best[splits]]
-        level["step"][splits] = (left + width - np.arange(width))[splits]
-
-        stay = np.flatnonzero(splits[node])
-        cells, node, weights, weighted = cells.take(stay, axis=1), node[stay], weights[stay], weighted[stay]
-        node = left[node] + (cells[(best // _BINS)[node], np.arange(len(node))] > best[node])
-        ceiling = np.repeat(np.nextafter(priority[splits], 0), 2)
-        levels.append(new_leaves(len(ceiling), len(levels)))
-    return np.concatenate(levels)
-
-
-def prune(forest: np.ndarray, leaf_statistics: np.ndarray, max_splits: int, min_rows: int):
-    """Keep each tree's ``max_splits`` best splits by the given statistics; return the forest and its nodes' statistics.
-
-    ``leaf_statistics`` has one row per leaf, of additive columns that start with row count and gradient sum.
-    """
-    statistics = np.zeros((len(forest), leaf_statistics.shape[1]))
-    statistics[forest["step"] == 0] = leaf_statistics
-    left = np.arange(len(forest)) + forest["step"]
-    inner = np.flatnonzero(forest["step"])
-    levels = [inner[forest["depth"][inner] == depth] for depth in range(forest["depth"].max())]
-    for nodes in reversed(levels):
-        statistics[nodes] = statistics[left[nodes]] + statistics[left[nodes] + 1]
-
-    gain = _split_gain(statistics[left, 0], statistics[left, 1], statistics[:, 0], statistics[:, 1], min_rows)
-    priority = gain.copy()
-    for nodes in levels:
-        for child in (left[nodes], left[nodes] + 1):
-            priority[child] = np.minimum(priority[child], np.nextafter(priority[nodes], 0))
+    offset, width = random.integers(_STRIDE), len(codes) * _BINS
+    first_cells = np.arange(0, width, _BINS, np.uint16)
+    cells = np.ascontiguousarray((codes.T + np.uint16(offset)) // _STRIDE + first_cells)
+    # Row count and gradient sum travel together, as the two parts of a complex number.
+    amounts = (weights + 1j * (weights * gradient)).astype(np.complex64)
+
+    def histograms(rows: np.ndarray, node: np.ndarray, count: int) -> np.ndarray:
+        sums = np.zeros(count * width, np.complex64)
+        np.add.at(sums, (cells.take(rows, axis=0) + (node * width)[:, None]).ravel(), amounts[rows].repeat(len(codes)))
+        return sums.reshape(-1, _BINS).cumsum(axis=1).reshape(count, width)
+
+    rows = np.flatnonzero(weights)
+    node = np.zeros(len(rows), np.intp)
+    sums, tree, place = histograms(rows, node, 1), single_leaf(), np.zeros(1, np.intp)
+    highest, ceiling = np.full(leaves - 1, _MIN_GAIN), np.array([np.inf])
+    for depth in range(1, leaves):
+        counts, totals = sums.real.copy(), sums.imag
+        gains = _split_gain(counts, totals, counts[:, -1:], totals[:, -1:], min_rows)
+        best, nodes = gains.argmax(axis=1), np.arange(len(sums))
+        priority = np.minimum(gains[nodes, best], ceiling)
+        highest = np.sort(np.concatenate([highest, priority]))[len(priority) :]
+        chosen = priority >= highest[0]
+
+        tree = _resized(tree, 1 + np.bincount(place[chosen], minlength=len(tree)))
+        place = place[chosen] + np.arange(chosen.sum())
+        feature, last_bin = np.divmod(best, _BINS)
+        tree["feature"][place], tree["gain"][place] = feature[chosen], priority[chosen]
+        tree["threshold"][place] = (last_bin[chosen] + 1) * _STRIDE - offset - 1
+        tree["left"][place] = tree["right"][place] = 1
+        if depth == max_depth or len(place) == 0:
+            break
+
+        left_child, stay = 2 * np.cumsum(chosen) - 2, np.flatnonzero(chosen[node])
+        rows, node = rows[stay], node[stay]
+        node = left_child[node] + (cells.take(rows * len(codes) + feature[node]) > best[node])
+        place, ceiling = np.add.outer(place, [0, 1]).ravel(), np.nextafter(priority[chosen], 0).repeat(2)
+        # Only the smaller child is counted; its sibling is the rest of the parent.
+        smaller = (left_child + (2 * counts[nodes, best] > counts[:, -1]))[chosen]
+        counted = np.flatnonzero(smaller[node >> 1] == node)
+        sums, part = sums[chosen].repeat(2, axis=0), histograms(rows[counted], node[counted] >> 1, len(smaller))
+        sums[smaller] = part
+        sums[smaller ^ 1] -= part
+    return prune(tree, leaves)[0]
+
+
+def with_gains(forest: np.ndarray, rows: np.ndarray, gradient_sums: np.ndarray, min_rows: int) -> np.ndarray:
+    """The forest with the gain of each split judged anew from the given figures of its leaves."""
+    running = np.cumsum(np.pad([rows, gradient_sums], [(0, 0), (1, 0)]), axis=1)
+    at, forest = np.arange(1, len(forest) + 1), forest.copy()
+    before = running[:, at - forest["left"]]
+    forest["gain"] = _split_gain(*(running[:, at] - before), *(running[:, at + forest["right"]] - before), min_rows)
+    return forest
+
+
+def prune(forest: np.ndarray, leaves: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each tree back to its best ``leaves``; return the forest, and the first old leaf within each new one."""
+    at, last = np.arange(len(forest)), forest["left"] == 0
+    priority, previous = np.where(last, np.inf, forest["gain"]), None
+    # The splits at the two ends of a subtree are its parent and another ancestor.
+    while not np.array_equal(priority, previous):
+        above = np.minimum(priority[at - forest["left"]], priority[at + forest["right"]])
+        priority, previous = np.where(last, np.inf, np.minimum(priority, np.nextafter(above, 0))), priority
     rank = np.empty(len(forest), np.intp)
-    rank[np.lexsort((-priority, forest["tree"]))] = np.arange(len(forest)) - np.searchsorted(forest["tree"], forest["tree"])
-    splits = (rank < max_splits) & (priority >= _MIN_GAIN)
-
-    kept = forest["depth"] == 0
-    kept[left[splits]] = kept[left[splits] + 1] = True
-    position = np.cumsum(kept)
-    pruned = forest.copy()
-    pruned["step"], pruned["gain"] = (position[left] - position) * splits, gain * splits
-    pruned["threshold"][~splits] = np.inf
-    return pruned[kept], statistics[kept]
+    rank[np.lexsort((-priority, forest["tree"]))] = at - np.searchsorted(forest["tree"], forest["tree"])
+    kept = (rank < leaves) & (priority >= _MIN_GAIN)
+    return _resized(forest, kept.astype(np.intp)), np.flatnonzero(np.roll(kept, 1))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import suppress
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.plans.inputs import Inputs, folder_inputs
 from shelfcast.plans.layers import (
     CLEAN_PRODUCTS,
     CLEAN_SALES,
@@ -23,7 +23,6 @@ from shelfcast.plans.layers import (
     Layers,
 )
 from shelfcast.plans.steps import Steps, run_steps
-from shelfcast.sources.readers import read_table
 from shelfcast.sources.warehouse import Warehouse
 
 STAGES = ["staging", "core", "feature"]
@@ -84,17 +83,17 @@ def ml_features(spark: SparkSession, source: str, output: str | None = None) ->
 def build_all_layers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all nine layer tables, and count the rows and products of each."""
     warehouse = Warehouse(spark, output)
-    run_build(warehouse, source)
+    run_build(warehouse, folder_inputs(spark, source))
     return layer_inventory(warehouse)
 
 
 def resume_layer_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a build just before its last table, restart it, and show which run built what."""
-    stopped = Warehouse(spark, output)
+    stopped, raw = Warehouse(spark, output), folder_inputs(spark, source)
     with suppress(BuildStopped):
-        run_build(stopped, source, stop_before=FEATURES)
+        run_build(stopped, raw, stop_before=FEATURES)
     restarted = Warehouse(spark, stopped.root)
-    runs = run_build(restarted, source)
+    runs = run_build(restarted, raw)
     run_of_layer = F.map_from_arrays(F.lit(list(runs)), F.lit(list(runs.values())))
     return layer_inventory(restarted).select(
         "layer", "table_name", run_of_layer[F.col("layer")].alias("built_in_run"), "row_count", "product_count"
@@ -102,15 +101,14 @@ def resume_layer_build(spark: SparkSession, source: str, output: str | None = No
 
 
 def run_build(
-    warehouse: Warehouse, source: str, start_at: str | None = None, stop_before: str | None = None
+    warehouse: Warehouse, raw: Inputs, start_at: str | None = None, stop_before: str | None = None
 ) -> dict[str, int]:
     """Build the stages that are due, or those from ``start_at`` on; return the run that completed each stage."""
     warehouse.require(*STAGE_INPUTS.get(start_at, []))
-    steps = stage_steps(warehouse, partial(read_table, warehouse.spark, source), stop_before)
-    return run_steps(warehouse, "build", steps, start_at)
+    return run_steps(warehouse, "build", stage_steps(warehouse, raw, stop_before), start_at)
 
 
-def stage_steps(warehouse: Warehouse, raw: Callable[[str], DataFrame], stop_before: str | None = None) -> Steps:
+def stage_steps(warehouse: Warehouse, raw: Inputs, stop_before: str | None = None) -> Steps:
     """One step per stage, which replaces all the stage's tables."""
 
     def build(stage: str) -> None:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import features, rollups, segments, staging
-from shelfcast.sources.readers import read_table
+from shelfcast.plans.inputs import Inputs, folder_inputs
 from shelfcast.sources.warehouse import Warehouse
 
 CLEAN_PRODUCTS = "staging.products_cleaned"
@@ -42,7 +41,7 @@ class Layers:
     computes only the columns that the job uses.
     """
 
-    def __init__(self, warehouse: Warehouse, raw: Callable[[str], DataFrame], stored: Iterable[str] = ()):
+    def __init__(self, warehouse: Warehouse, raw: Inputs, stored: Iterable[str] = ()):
         self.warehouse = warehouse
         self.raw = raw
         self._stored = set(stored)
@@ -50,7 +49,7 @@ class Layers:
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, output: str | None = None) -> Layers:
-        return cls(Warehouse(spark, output), partial(read_table, spark, source))
+        return cls(Warehouse(spark, output), folder_inputs(spark, source))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._stored:
@@ -67,10 +66,6 @@ class Layers:
                 self._stored.add(name)
         return self[names[-1]]
 
-    def store_features(self) -> DataFrame:
-        """Store the feature table, and before it the daily facts, which it reads twice."""
-        return self.store(DAILY, FEATURES)
-
     def master(self) -> DataFrame:
         """The product master with one row per product."""
         return staging.one_row_per_product(self.raw("raw_products"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.boosting import Boosting
 from shelfcast.models.demand import QUANTILE_BOOSTING
+from shelfcast.models.settings import TreeSettings
 from shelfcast.operators.features import SEGMENT_COLUMNS
 from shelfcast.operators.requests import answer, answer_recommendations, requests_to
 from shelfcast.plans.forecasting import FORECAST, publish_forecast, trained_layers
@@ -21,20 +21,20 @@ SKIPPED_REQUESTS = "quarantine.recommendation_requests"
 def segment_lookup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer the requests for a product's segment."""
     layers = Layers.open(spark, source, output)
-    layers.store_features()
+    layers.store(FEATURES)
     return serve_segments(layers.warehouse, layers.raw("service_requests"))
 
 
 def elasticity_lookup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer the requests for a category's price elasticity."""
     layers = Layers.open(spark, source, output)
-    layers.store_features()
+    layers.store(FEATURES)
     save_elasticities(layers.warehouse)
     return serve_elasticities(layers.warehouse, layers.raw("service_requests"))
 
 
 def forecast_lookup(
-    spark: SparkSession, source: str, output: str | None = None, settings: Boosting = QUANTILE_BOOSTING
+    spark: SparkSession, source: str, output: str | None = None, settings: TreeSettings = QUANTILE_BOOSTING
 ) -> DataFrame:
     """Answer the requests for a product's demand forecast."""
     layers = trained_layers(spark, source, output, settings)
@@ -43,7 +43,7 @@ def forecast_lookup(
 
 
 def batch_recommendations(
-    spark: SparkSession, source: str, output: str | None = None, settings: Boosting = QUANTILE_BOOSTING
+    spark: SparkSession, source: str, output: str | None = None, settings: TreeSettings = QUANTILE_BOOSTING
 ) -> DataFrame:
     """Answer the requests for a recommendation; those that cannot be answered are set aside with the reason."""
     layers = trained_layers(spark, source, output, settings)
@@ -73,3 +73,7 @@ def serve_recommendations(warehouse: Warehouse, requests: DataFrame, master: Dat
     with warehouse.transaction():
         warehouse.replace(SKIPPED_REQUESTS, skipped)
         return warehouse.replace("answer.recommendations", answered)
+
+
+# The endpoints whose answers stand ready in a stored table.
+PLAIN_LOOKUPS = {"forecast": serve_forecasts, "elasticity": serve_elasticities, "segment": serve_segments}

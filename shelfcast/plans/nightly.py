@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.boosting import Boosting
 from shelfcast.models.demand import QUANTILE_BOOSTING
+from shelfcast.models.settings import TreeSettings
 from shelfcast.plans import merge
 from shelfcast.plans.build import stage_steps
 from shelfcast.plans.forecasting import evaluate_saved_models, save_models
+from shelfcast.plans.inputs import stored_inputs
 from shelfcast.plans.pricing import save_elasticities
 from shelfcast.plans.replenishment import RECOMMENDATIONS, publish_recommendations
 from shelfcast.plans.steps import run_steps
 from shelfcast.sources.readers import read_table
 from shelfcast.sources.warehouse import Warehouse
 
-_MERGED_TABLES = {"raw_sales": merge.LINES, "raw_products": merge.MASTER}
-
 
 def nightly_replenishment_run(
-    spark: SparkSession, source: str, output: str | None = None, settings: Boosting = QUANTILE_BOOSTING
+    spark: SparkSession, source: str, output: str | None = None, settings: TreeSettings = QUANTILE_BOOSTING
 ) -> DataFrame:
     """Merge the change logs, rebuild the layers, retrain the models and publish recommendations.
 
@@ -35,7 +34,7 @@ def nightly_replenishment_run(
 
     steps = {
         "merge": merge_logs,
-        **stage_steps(warehouse, lambda name: warehouse.read(_MERGED_TABLES[name])),
+        **stage_steps(warehouse, stored_inputs(warehouse)),
         "demand models": lambda: save_models(warehouse, settings),
         "evaluation": lambda: evaluate_saved_models(warehouse),
         "elasticity models": lambda: save_elasticities(warehouse),

@@ -37,7 +37,7 @@ def product_master_describe(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_table_describe(spark: SparkSession, source: str) -> DataFrame:
     """Summarise every column of the feature table."""
-    return profiling.describe(Layers.open(spark, source).store_features())
+    return profiling.describe(Layers.open(spark, source).store(FEATURES))
 
 
 def feature_histograms(spark: SparkSession, source: str, bins: int = 100) -> DataFrame:

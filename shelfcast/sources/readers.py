@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from shelfcast.sources.schemas import TABLES, ddl
 
 
+def table_path(source: str, name: str) -> str:
+    """Where a source folder keeps an input table, as one file or a folder of files."""
+    return f"{source}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read ``<source>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{source}/{name}.parquet")
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(source, name))
 
 
 def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow ``<source>/<name>.parquet`` as its files arrive."""
+    """Follow an input table as its files arrive."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

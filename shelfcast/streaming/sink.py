@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,22 +32,9 @@ def run_stream(
     pace: Pace = CATCH_UP,
     output_mode: str = "append",
 ) -> None:
-    """Call ``apply`` for every batch, and publish its writes together with the batch's number.
-
-    After a stop Spark may deliver the last batch again; the number tells whether it had been published.
-    """
+    """Call ``apply`` for every batch; ``name`` identifies the stream's progress in the warehouse."""
     progress = f"stream {name}"
-
-    def publish(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.note(progress, -1):
-            # Spark's own state still has to take the batch in.
-            batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.transaction():
-            apply(batch)
-            warehouse.set_note(progress, number)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(partial(publish_batch, warehouse, progress, apply))
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
     try:
@@ -58,6 +46,22 @@ def run_stream(
         apply(warehouse.spark.createDataFrame([], stream.schema))
 
 
+def publish_batch(
+    warehouse: Warehouse, progress: str, apply: Callable[[DataFrame], object], batch: DataFrame, number: int
+) -> None:
+    """Publish the writes of ``apply`` together with the batch's number.
+
+    After a stop Spark may deliver the last batch again; the number tells whether it had been published.
+    """
+    if number <= warehouse.note(progress, -1):
+        # Spark's own state still has to take the batch in.
+        batch.write.format("noop").mode("append").save()
+        return
+    with warehouse.transaction():
+        apply(batch)
+        warehouse.set_note(progress, number)
+
+
 def add_to_totals(warehouse: Warehouse, table: str, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``amounts`` to the stored totals of their keys, and return those keys.
 

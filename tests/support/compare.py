@@ -31,6 +31,26 @@ def stated_frame(name: str, source: str) -> pd.DataFrame:
     return stated(name, source).to_pandas()
 
 
+def stated_after_merge(name: str, source: str) -> pa.Table:
+    """The statement's result once both change logs have been applied to the raw tables."""
+    master = stated("upsert_product_master", source).rename_columns({"change_id": "unnamed_0"})
+    return stated(name, source, raw_sales=stated("merge_sales_feed", source), raw_products=master)
+
+
+def asked_of(source: str, endpoint: str) -> pd.DataFrame:
+    """The distinct requests to an endpoint, by their ids."""
+    requests = input_table(source, "service_requests").to_pandas().drop_duplicates()
+    return requests[requests["endpoint"] == endpoint].set_index("request_id").sort_index()
+
+
+def assert_same_frames(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: float = 1e-9) -> None:
+    """The same rows, and at least one, in the columns of ``actual``."""
+    assert len(actual) > 0
+    rows = pa.Table.from_pandas(actual, preserve_index=False)
+    wanted = pa.Table.from_pandas(expected[actual.columns], preserve_index=False)
+    assert_same_rows(rows, wanted.cast(rows.schema), tolerance)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows; doubles may differ by ``tolerance`` or one part in a billion."""
     actual, expected = (_sorted(rows) for rows in (actual, expected))

@@ -11,8 +11,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.schemas import PRODUCT, SALES_LINE, TABLES
+from shelfcast.sources.schemas import PRODUCT, SALES_LINE, TABLES, ddl
 
 FIRST_DAY = date(2022, 11, 21)
 LARGEST_ID = 2**63 - 1
@@ -88,6 +89,19 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.table({column: typed(column, data_type) for column, data_type in columns.items()})
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), ddl(TABLES[name]))
+
+
+def daily_facts(spark: SparkSession, facts: Iterable[tuple[int, int, int, float]]) -> DataFrame:
+    """Undiscounted daily facts from (product, day number, quantity, price)."""
+    rows = [
+        {"product_id": product, "sale_date": day(on), "total_quantity": quantity, "avg_selling_price": float(price)}
+        for product, on, quantity, price in facts
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).selectExpr("*", "0 AS has_discount", "0D AS discount_rate")
+
+
 def add_file(source: str | Path, name: str, rows: pa.Table) -> None:
     """Let one more file of the input table ``name`` arrive."""
     folder = Path(source, f"{name}.parquet")
