@@ -68,9 +68,10 @@ def _copy_table(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Copy an input table from a JDBC database into a folder, which can then serve as a source."""
     lines = Path(options.properties).read_text().splitlines() if options.properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line)
-    rows = read_database_table(warehouse.spark, options.name, options.url, options.table, options.connections, properties)
+    spark = warehouse.spark
+    rows = read_database_table(spark, options.name, options.url, options.table, options.connections, properties)
     rows.write.parquet(table_path(warehouse.root, options.name))
-    return read_table(warehouse.spark, warehouse.root, options.name)
+    return read_table(spark, warehouse.root, options.name)
 
 
 def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -131,6 +132,11 @@ def _show(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return warehouse.read(options.table).where(options.where)
 
 
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite a table that has gathered many appends or patches as one plain Parquet folder."""
+    warehouse.compact(options.table)
+
+
 def _tables(warehouse: Warehouse, options: Namespace) -> None:
     """List the stored tables with their folders."""
     for name in warehouse.table_names():
@@ -202,5 +208,6 @@ def _parser() -> ArgumentParser:
     show = add("show", _show)
     show.add_argument("table", help="such as serving.recommendations")
     show.add_argument("--where", default="true", help="SQL condition")
+    add("compact", _compact).add_argument("table")
     add("tables", _tables).add_argument("--superseded", action="store_true", help="list the folders no longer in use")
     return parser

@@ -46,7 +46,7 @@ def sample_stddev_sql(value: str) -> str:
 
 
 def correlation_sql(a: str, b: str) -> str:
-    """Pearson correlation over the rows that have both values; null, not an error, if either is constant."""
-    x, y = (f"if({a} IS NOT NULL AND {b} IS NOT NULL, double({name}), NULL)" for name in sorted((a, b)))
-    ratio = "1D" if a == b else f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
+    """Pearson correlation of two values that are null on the same rows; null, not an error, if either is constant."""
+    x, y = sorted((a, b))
+    ratio = "1D" if x == y else f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
     return f"if(min({x}) < max({x}) AND min({y}) < max({y}), greatest(-1D, least(1D, {ratio})), NULL)"

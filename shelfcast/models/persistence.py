@@ -48,6 +48,6 @@ def models_from_table(table: DataFrame) -> dict[str, TreeModel]:
         forest = np.zeros(len(stored["tree"][number]), LEAF)
         for field in LEAF.names:
             forest[field] = stored[field][number].values.to_numpy()
-        settings = TreeSettings(**json.loads(row["settings"]))
-        models[row["model"]] = TreeModel(tuple(row["inputs"]), settings, row["checksum"], np.array(row["edges"]), forest)
+        settings, edges = TreeSettings(**json.loads(row["settings"])), np.array(row["edges"])
+        models[row["model"]] = TreeModel(tuple(row["inputs"]), settings, row["checksum"], edges, forest)
     return models

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.classes import BORDER_DECIMALS
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.ordering import quantile_columns
 from shelfcast.operators.profiling import QUARTILES
@@ -46,6 +47,33 @@ def discount_lift(product_days: DataFrame) -> DataFrame:
     )
 
 
+def promotion_uplift(daily: DataFrame, master: DataFrame, min_discount_rate: float) -> DataFrame:
+    """Per category, the units sold on promotion days against what the same products sell on their other sale days.
+
+    Pooling all products would credit discounts with the volume of the best sellers, which nearly always have some.
+    """
+    promoted = f"round(discount_rate, {BORDER_DECIMALS}) >= {min_discount_rate}D"
+    per_product = daily.groupBy("product_id").agg(
+        F.expr(f"count_if({promoted}) AS days"),
+        F.expr(f"sum(total_quantity) FILTER (WHERE {promoted}) AS units"),
+        F.expr(f"sum(total_discount) FILTER (WHERE {promoted}) AS discount"),
+        F.expr(f"avg(if({promoted}, NULL, total_quantity)) AS usual"),
+    )
+    return (
+        per_product.where("days > 0 AND usual IS NOT NULL")
+        .join(master.where("l1_category_id IS NOT NULL"), "product_id")
+        .groupBy("l1_category_id")
+        .agg(
+            F.count("*").alias("product_count"),
+            F.sum("days").alias("promotion_days"),
+            F.sum("discount").alias("discount_given"),
+            F.sum("units").alias("promotion_units"),
+            F.expr("sum(days * usual) AS usual_units"),
+            F.expr("sum(units) / sum(days * usual) - 1 AS uplift"),
+        )
+    )
+
+
 def price_variation(product_days: DataFrame) -> DataFrame:
     """One row describing how many distinct daily prices the products have.
 
@@ -87,8 +115,11 @@ def price_varied(daily: DataFrame) -> DataFrame:
 def repeatable_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """A uniform sample without replacement that depends on the rows' content only, not on their order or files.
 
-    Copies of a row are numbered, so that each is drawn on its own.
+    Every row waits an exponential time, and the first ``size`` are taken. Among the copies of a row, the next arrives
+    after a time divided by the number still waiting, so only those that could be taken need to be listed.
     """
-    copies = rows.groupBy(*rows.columns).count().withColumn("copy", F.expr("explode(sequence(1L, count))"))
-    lottery = F.xxhash64(F.lit(seed), *rows.columns, "copy")
-    return copies.orderBy(lottery, *rows.columns).limit(size).select(*rows.columns)
+    copies = rows.groupBy(*rows.columns).count().selectExpr("*", f"explode(sequence(1, least(count, {size}))) AS copy")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns, "copy"), 12) + 0.5) / 2.0**52
+    wait = -F.log(uniform) / F.expr("count - copy + 1")
+    arrivals = copies.withColumn("arrival", F.sum(wait).over(Window.partitionBy(*rows.columns).orderBy("copy")))
+    return arrivals.orderBy("arrival", *rows.columns).limit(size).select(*rows.columns)

@@ -7,54 +7,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import TASK_BYTES, estimated_bytes, will_broadcast
+from shelfcast.session import TASK_BYTES, estimated_bytes, materialized, will_broadcast
 
-# A key with more rows than this is split over several tasks.
+# A key with more rows than this is hot: too much for one task.
 TASK_ROWS = 1_000_000
-# Keys are checked for heat in this many hash slots, which bounds the broadcast list of hot slots.
-HEAT_SLOTS = 65_536
+# The hottest this many keys are kept out of the shuffle, so any other holds under 1/100,000 of the rows.
+MAX_HOT_KEYS = 100_000
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, with ``lookup``, which has few rows per key.
 
-    A small side needs no help: Spark broadcasts it. Otherwise hot keys are salted. Adaptive execution would not do
+    A small side needs no help: Spark broadcasts it. Otherwise hot keys are split off. Adaptive execution would not do
     that here, as it splits a skewed join only if both sides come straight from a shuffle, and lookups are usually
     aggregates. ``how`` is any join type that does not keep unmatched ``lookup`` rows.
     """
     if estimated_bytes(facts) <= TASK_BYTES or will_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return split_join(facts, lookup, keys, how)
 
 
-def salted_join(
+def split_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """Split each hot key into parts of about ``task_rows`` rows, and copy only its own lookup rows to each part."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(HEAT_SLOTS))
-    hot_slots = (
-        facts.groupBy(slot.alias("_slot")).agg(F.ceil(F.count("*") / task_rows).alias("_parts")).where("_parts > 1")
-    )
+    """Join the rows of hot keys where they lie, against just their own lookup rows, and shuffle only the rest.
 
-    def with_parts(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slot", slot).join(F.broadcast(hot_slots), "_slot", "left").fillna(1, ["_parts"])
+    If even those lookup rows are too large to broadcast, they are a stored table, whose join adaptive execution splits.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = facts.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > task_rows)
+    hot_keys = materialized(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot"))
+    if hot_keys.isEmpty():
+        return facts.join(lookup, list(keys), how)
 
-    # The salt comes from the row's content, so a task that is run again sends each row to the same place.
-    left = with_parts(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_parts"))
-    right = with_parts(lookup).withColumn("_salt", F.explode(F.expr("sequence(0L, _parts - 1)")))
-    return left.drop("_slot", "_parts").join(right.drop("_slot", "_parts"), [*keys, "_salt"], how).drop("_salt")
+    def part(rows: DataFrame, hot: bool) -> DataFrame:
+        return rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left_semi" if hot else "left_anti")
 
+    hot_lookup = materialized(part(lookup, hot=True))
+    if estimated_bytes(hot_lookup) <= TASK_BYTES:
+        hot_lookup = F.broadcast(hot_lookup)
+    in_place = part(facts, hot=True).join(hot_lookup, list(keys), how)
+    return in_place.unionByName(part(facts, hot=False).join(lookup, list(keys), how))
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all its columns; null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi")
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which null equals null. The result has the key columns of ``left``."""
+    renamed = {name: f"_key_{name}" for name in keys}
+    condition = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``keys``; null equals null."""
-    return _filter_by_keys(rows, keys, "left_anti")
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all its columns."""
+    return null_safe_join(rows, keys, keys.columns, "left_semi")
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    condition = " AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)
-    return rows.join(keys.toDF(*[f"_key_{name}" for name in keys.columns]), F.expr(condition), how)
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys``."""
+    return null_safe_join(rows, keys, keys.columns, "left_anti")

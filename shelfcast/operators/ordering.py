@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from shelfcast.session import checkpointed
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key the whole row that is greatest in ``order``. Each task sends on one row per key."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """For each key the row that is greatest in the SQL expression ``order``; rows that tie must be copies.
+
+    Each task sends on one row per key, and columns that no one uses are never read.
+    """
+    latest = [F.expr(f"max_by({name}, {order}) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
 def running_total(rows: DataFrame, value: str, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +56,7 @@ def ranked_values(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def value_at_rank(rank: str) -> str:
+def _value_at_rank(rank: str) -> str:
     """The SQL aggregate over ``ranked_values`` that picks the value at a whole-numbered rank."""
     return f"max(CASE WHEN {rank} BETWEEN first_rank AND last_rank THEN value END)"
 
@@ -64,6 +66,6 @@ def quantile_columns(quantiles: Mapping[str, float]) -> list[Column]:
     columns = []
     for name, p in quantiles.items():
         rank = f"{p}D * (n - 1)"
-        below, above = value_at_rank(f"floor({rank})"), value_at_rank(f"ceil({rank})")
+        below, above = _value_at_rank(f"floor({rank})"), _value_at_rank(f"ceil({rank})")
         columns.append(F.expr(f"{below} + ({above} - {below}) * max({rank} - floor({rank})) AS {name}"))
     return columns

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shelfcast.functions.numeric import correlation_sql, or_zero, sample_stddev_sql
+from shelfcast.functions.numeric import correlation_sql, or_zero
 from shelfcast.functions.text import most_frequent
-from shelfcast.operators.ordering import quantile_columns, ranked_values
+from shelfcast.operators.ordering import quantile_columns, ranked_values, running_total
 from shelfcast.operators.reshape import aggregate_to_rows
+from shelfcast.session import materialized
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -39,7 +41,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def numeric_profile(rows: DataFrame) -> DataFrame:
     """Count, range, mean and sample deviation of every numeric column."""
-    centres = _id_centres(rows)
+    centred = _centred_ids(rows)
     return aggregate_to_rows(
         rows,
         (
@@ -48,56 +50,73 @@ def numeric_profile(rows: DataFrame) -> DataFrame:
                 "value_count": f"count({name})",
                 "min_value": f"double(min({name}))",
                 "max_value": f"double(max({name}))",
-                "mean_value": f"avg(double({name}))",
-                "stddev_value": sample_stddev_sql(f"{name} - {centres[name]}L" if name in centres else name),
+                "mean_value": f"sum(double({name})) / count({name})",
+                "stddev_value": f"stddev_samp({centred.get(name, name)}) * int(min({name}) < max({name}))",
             }
             for name in numeric_columns(rows)
         ),
     )
 
 
-def _id_centres(rows: DataFrame) -> dict[str, int]:
-    """The middle of each bigint column's range. Large ids lose their spread in a double unless it is taken off."""
-    names = [name for name, data_type in rows.dtypes if data_type == "bigint"]
-    if not names:
+def _centred_ids(rows: DataFrame) -> dict[str, str]:
+    """SQL for each bigint column less any one of its values. Large ids would lose their spread in a double."""
+    ids = rows.select(*[name for name, data_type in rows.dtypes if data_type == "bigint"])
+    if not ids.columns:
         return {}
-    ranges = rows.selectExpr(*[f"array(min({name}), max({name}))" for name in names]).first()
-    return {name: (low + high + 1) // 2 for name, (low, high) in zip(names, ranges) if low is not None}
+    centres = ids.dropna().first() or ids.agg(*map(F.max, ids.columns)).first()
+    return {
+        name: f"if(({name} < 0) = {centre < 0}, double({name} - {centre}L), double({name}) - {centre}L)"
+        for name, centre in centres.asDict().items()
+        if centre is not None
+    }
 
 
 def value_counts(rows: DataFrame, names: Sequence[str], data_type: str) -> DataFrame:
     """(``column_name``, ``value``, ``count``) for the non-null values of some columns, as one type."""
-    pairs = ", ".join(f"'{name}', CAST({name} AS {data_type})" for name in names)
-    values = rows.selectExpr(f"stack({len(names)}, {pairs}) AS (column_name, value)")
-    return values.where("value IS NOT NULL").groupBy("column_name", "value").count()
+    cells = ", ".join(f"CAST({name} AS {data_type})" for name in names)
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (position, value)").where("value IS NOT NULL")
+    name = F.get(F.lit(list(names)), "position").alias("column_name")
+    return values.groupBy("position", "value").count().select(name, "value", "count")
 
 
 def describe(rows: DataFrame) -> DataFrame:
-    """One row per column: moments and exact quartiles of numbers, distinct and commonest values of the rest.
-
-    ``rows`` is read several times, so it should be a stored table.
-    """
+    """One row per column: moments and exact quartiles of numbers, distinct and commonest values of the rest."""
     numbers = numeric_columns(rows)
     texts = [name for name in rows.columns if name not in numbers]
-    summary = null_profile(rows).selectExpr("column_name", "non_null_count AS value_count")
-    if texts:
-        frequencies = value_counts(rows, texts, "string").groupBy("column_name")
-        text_figures = frequencies.agg(
-            F.count("*").alias("distinct_count"),
-            most_frequent("value").alias("top_value"),
-            F.max("count").alias("top_count"),
-        )
-        summary = summary.join(text_figures, "column_name", "left")
-    if numbers:
-        ranked = ranked_values(value_counts(rows, numbers, "double"), ["column_name"])
-        number_figures = (
-            ranked.groupBy("column_name")
-            .agg(*quantile_columns(QUARTILES))
-            .join(numeric_profile(rows), "column_name")
-            .select("column_name", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value")
+    kinds = {_text_figures: texts, _number_figures: numbers}
+    figures = [summarise(rows, names) for summarise, names in kinds.items() if names]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    every_column = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
+    return every_column.join(together, "column_name", "left").fillna(0, ["value_count"])
+
+
+def _text_figures(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    counts = value_counts(rows, names, "string")
+    return counts.groupBy("column_name").agg(
+        F.sum("count").alias("value_count"),
+        F.count("*").alias("distinct_count"),
+        most_frequent("value").alias("top_value"),
+        F.max("count").alias("top_count"),
+    )
+
+
+def _number_figures(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Figures from the ranked distinct values. Moments are taken around the median, which keeps them precise."""
+    ranked = ranked_values(value_counts(rows, names, "double"), ["column_name"])
+    quartiles = ranked.groupBy("column_name").agg(*quantile_columns(QUARTILES))
+    first, second = (f"sum(count * pow(value - p50, {power}))" for power in (1, 2))
+    return (
+        ranked.join(F.broadcast(quartiles), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("value_count"),
+            F.expr(f"max(p50) + {first} / sum(count) AS mean_value"),
+            F.expr(f"sqrt(try_divide({second} - pow({first}, 2) / sum(count), sum(count) - 1)) AS stddev_value"),
+            F.min("value").alias("min_value"),
+            *[F.max(name).alias(name) for name in QUARTILES],
+            F.max("value").alias("max_value"),
         )
-        summary = summary.join(number_figures, "column_name", "left")
-    return summary
+    )
 
 
 def histograms(rows: DataFrame, names: Sequence[str], bins: int = 100) -> DataFrame:
@@ -125,12 +144,12 @@ def histograms(rows: DataFrame, names: Sequence[str], bins: int = 100) -> DataFr
 def correlations_with(rows: DataFrame, target: str, names: Sequence[str]) -> DataFrame:
     """Each column's correlation with ``target``, over the rows that have both."""
     return aggregate_to_rows(
-        rows,
+        rows.dropna(subset=[target]),
         (
             {
                 "feature": f"'{name}'",
-                "pair_count": f"count({name}, {target})",
-                "correlation": correlation_sql(name, target),
+                "pair_count": f"count({name})",
+                "correlation": correlation_sql(name, f"if({name} IS NULL, NULL, {target})"),
             }
             for name in names
         ),
@@ -138,9 +157,9 @@ def correlations_with(rows: DataFrame, target: str, names: Sequence[str]) -> Dat
 
 
 def correlation_matrices(rows: DataFrame, matrices: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Several named correlation matrices in long form, from one pass."""
+    """Several named correlation matrices in long form, from one pass over the rows that have all their columns."""
     return aggregate_to_rows(
-        rows,
+        rows.dropna(subset=[name for names in matrices.values() for name in names]),
         (
             {"matrix": f"'{matrix}'", "column_a": f"'{a}'", "column_b": f"'{b}'", "correlation": correlation_sql(a, b)}
             for matrix, names in matrices.items()
@@ -148,3 +167,37 @@ def correlation_matrices(rows: DataFrame, matrices: Mapping[str, Sequence[str]])
             for b in names
         ),
     )
+
+
+def drift(rows: DataFrame, names: Sequence[str], is_train: str) -> DataFrame:
+    """How each column's values on the other rows differ from those on the rows where ``is_train`` holds.
+
+    ``ks_distance`` is the largest gap between the two cumulative distributions, exactly. ``outside_share`` is the
+    share of test values beyond the training range. A column needs values on both sides to get a row.
+    """
+    counts = materialized(
+        rows.selectExpr(f"{is_train} AS is_train", *[f"double({name})" for name in names])
+        .unpivot("is_train", list(names), "feature", "value")
+        .where("value IS NOT NULL")
+        .groupBy("feature", "value")
+        .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS test"))
+    )
+    sides = counts.groupBy("feature").agg(
+        F.sum("train").alias("train_rows"),
+        F.sum("test").alias("test_rows"),
+        F.expr("min(value) FILTER (WHERE train > 0) AS low"),
+        F.expr("max(value) FILTER (WHERE train > 0) AS high"),
+    )
+    shares = counts.join(F.broadcast(sides.where("train_rows > 0 AND test_rows > 0")), "feature").selectExpr(
+        "*", "train / train_rows - test / test_rows AS gap"
+    )
+    return (
+        running_total(shares, "gap", [F.col("value")], ["feature"])
+        .groupBy("feature")
+        .agg(
+            F.expr("sum(value * train) / sum(train) AS train_mean"),
+            F.expr("sum(value * test) / sum(test) AS test_mean"),
+            F.expr("max(abs(running_total)) AS ks_distance"),
+            F.expr("sum(if(value BETWEEN low AND high, 0, test)) / sum(test) AS outside_share"),
+        )
+    )

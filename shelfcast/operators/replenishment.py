@@ -130,7 +130,7 @@ def stock_on_hand(stock_counts: DataFrame) -> DataFrame:
         "city_name", F.trim("city_name")
     )
     return (
-        latest_per_key(counts, ["product_id", "city_name"], ["counted_at", "count_id"])
+        latest_per_key(counts, ["product_id", "city_name"], "(counted_at, count_id)")
         .groupBy("product_id")
         .agg(F.expr("sum(greatest(on_hand, 0)) AS on_hand"), F.count("*").alias("cities_counted"))
     )

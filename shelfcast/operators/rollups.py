@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import flag, money_mean, money_sum, money_units
@@ -37,22 +37,24 @@ def sales_daily(sales: DataFrame) -> DataFrame:
         F.try_divide(discount, revenue).alias("discount_rate"),
     )
     reach = {**_REACH, "num_cities": "city_name"}
-    *amounts, has_discount, discount_rate = totals.columns
-    return _with_distinct_counts(totals, sales, PRODUCT_DAY, reach).select(*amounts, *reach, has_discount, discount_rate)
+    return _with_distinct_counts(totals, sales, PRODUCT_DAY, reach).selectExpr(
+        "* EXCEPT (has_discount, discount_rate)", "has_discount", "discount_rate"
+    )
 
 
 def sales_daily_city(sales: DataFrame) -> DataFrame:
     """One row per product, day and city; a null city is a city of its own."""
-    # Wrapped in a struct, a null city matches itself in a join.
-    sales = sales.withColumn("city", F.struct("city_name"))
-    keys = [*PRODUCT_DAY, "city"]
+    # Keys without nulls can be joined as they were grouped, with no further shuffle.
+    sales = sales.selectExpr("*", "coalesce(city_name, '') AS city", "city_name IS NULL AS no_city")
+    keys = [*PRODUCT_DAY, "city", "no_city"]
     totals = sales.groupBy(*keys).agg(
         F.sum("quantity").alias("total_quantity"),
         money_mean("selling_price").alias("avg_selling_price"),
         money_sum("discount_amount").alias("total_discount"),
     )
-    counted = _with_distinct_counts(totals, sales, keys, _REACH)
-    return counted.withColumn("city", F.col("city.city_name")).withColumnRenamed("city", "city_name")
+    return _with_distinct_counts(totals, sales, keys, _REACH).selectExpr(
+        *PRODUCT_DAY, "if(no_city, NULL, city) AS city_name", f"* EXCEPT ({', '.join(keys)})"
+    )
 
 
 def _with_distinct_counts(
@@ -112,11 +114,7 @@ def geo_demand_index(daily: DataFrame, daily_city: DataFrame) -> DataFrame:
 
 
 def category_rollup(sales: DataFrame, master: DataFrame) -> DataFrame:
-    """Exact money and reach at every level of the category tree; unlisted products have null categories.
-
-    Lines are reduced to products for the totals and to distinct (leaf category, customer) pairs for the reach
-    before they are counted once per level.
-    """
+    """Exact money and reach at every level of the category tree; unlisted products have null categories."""
     categories = master.select("product_id", *CATEGORY_IDS)
     per_product = sales.groupBy("product_id").agg(
         F.sum("quantity").alias("units"),
@@ -124,38 +122,42 @@ def category_rollup(sales: DataFrame, master: DataFrame) -> DataFrame:
         F.expr("sum(coalesce(discount_amount, 0)) AS discount"),
         F.sum("landing_cost").alias("cost"),
     )
+    entries = per_product.join(categories, "product_id", "left").unionByName(
+        _customers_by_new_level(sales, categories), allowMissingColumns=True
+    )
     # The grouping id has one bit set for each level that is rolled up.
-    level = (len(CATEGORY_IDS) - F.bit_count(F.grouping_id())).alias("tree_level")
-    totals = (
-        per_product.join(categories, "product_id", "left")
-        .rollup(*CATEGORY_IDS)
+    level = len(CATEGORY_IDS) - F.bit_count(F.grouping_id())
+    reach = [F.expr(f"sum(if(new_level <= {depth}, count, 0))") for depth in range(len(CATEGORY_IDS) + 1)]
+    return (
+        entries.rollup(*CATEGORY_IDS)
         .agg(
-            level,
+            level.alias("tree_level"),
             F.sum("units").alias("units"),
             *[F.sum(name).cast("decimal(28,4)").alias(name) for name in ("revenue", "discount", "cost")],
-            F.count("*").alias("product_count"),
+            F.expr("CAST(sum(revenue - discount - cost) AS decimal(28,4)) AS profit"),
+            F.count("product_id").alias("product_count"),
+            F.get(F.array(*reach), level).alias("customer_count"),
         )
+        .selectExpr("tree_level", "* EXCEPT (tree_level)")
     )
-    reach = (
-        skew_join(sales.select("product_id", "customer_key"), categories, ["product_id"], "left")
-        .select(*CATEGORY_IDS, "customer_key")
-        .distinct()
-        .rollup(*CATEGORY_IDS)
-        .agg(level, F.count_distinct("customer_key").alias("customer_count"))
-    )
-    node = F.struct("tree_level", *CATEGORY_IDS).alias("node")
+
+
+def _customers_by_new_level(sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """Customers per leaf category, by the broadest level at which that leaf is the customer's first in tree order.
+
+    A customer is new exactly once under each node, so these counts add up to distinct counts. The window holds one
+    row per leaf, however much the customer bought.
+    """
+    in_tree_order = Window.partitionBy("customer_key").orderBy(*CATEGORY_IDS)
+    new_level = F.when(F.row_number().over(in_tree_order) == 1, 0)
+    for depth, name in enumerate(CATEGORY_IDS, start=1):
+        new_level = new_level.when(~F.col(name).eqNullSafe(F.lag(name).over(in_tree_order)), depth)
+    purchases = sales.select("product_id", "customer_key").where("customer_key IS NOT NULL")
     return (
-        totals.select("*", node)
-        .join(reach.select(node, "customer_count"), "node")
-        .selectExpr(
-            "tree_level",
-            *CATEGORY_IDS,
-            "units",
-            "revenue",
-            "discount",
-            "cost",
-            "CAST(revenue - discount - cost AS decimal(28,4)) AS profit",
-            "product_count",
-            "customer_count",
-        )
+        skew_join(purchases, categories, ["product_id"], "left")
+        .drop("product_id")
+        .distinct()
+        .withColumn("new_level", new_level)
+        .groupBy(*CATEGORY_IDS, "new_level")
+        .count()
     )

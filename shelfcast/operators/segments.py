@@ -53,10 +53,10 @@ def abc_xyz(daily: DataFrame) -> DataFrame:
 def monthly_segments(daily: DataFrame) -> DataFrame:
     """Segments of each calendar month on its own, next to the product's segment in the month just before."""
     periods = ["month_start"]
-    classed = classify(demand_statistics(daily.withColumn("month_start", F.trunc("sale_date", "month")), periods), periods)
+    statistics = demand_statistics(daily.withColumn("month_start", F.trunc("sale_date", "month")), periods)
     by_month = Window.partitionBy("product_id").orderBy("month_start")
     follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
-    return classed.select(
+    return classify(statistics, periods).select(
         "product_id",
         "month_start",
         "total_revenue",

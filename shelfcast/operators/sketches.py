@@ -88,7 +88,8 @@ def abc_by_cutoffs(daily: DataFrame) -> DataFrame:
     # Steps of 1/64 on the log scale cover every possible revenue in under 6,000 bands.
     bands = _revenue_bands(revenues.where(revenue > 0), F.floor(F.log(revenue) * 64))
     total = sum(band.revenue for band in bands)
-    above_a, above_b = (_cutoff(revenues, bands, share * total, SHARE_TOLERANCE * total) for share in (A_SHARE, B_SHARE))
+    tolerance = SHARE_TOLERANCE * total
+    above_a, above_b = (_cutoff(revenues, bands, share * total, tolerance) for share in (A_SHARE, B_SHARE))
     return revenues.withColumn("abc_class", F.when(revenue > above_a, "A").when(revenue > above_b, "B").otherwise("C"))
 
 

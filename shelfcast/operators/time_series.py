@@ -50,12 +50,22 @@ def fill_calendar(daily: DataFrame, until: Column) -> DataFrame:
 def calendar_history(daily: DataFrame) -> DataFrame:
     """Lags and means in calendar days, idle days counting as 0, from a product's first sale to the end of the data."""
     days = by_sale_day()
-    return fill_calendar(daily, last_day(daily)).withColumns(
-        {
-            **{f"qty_lag{back}": F.lag("total_quantity", back).over(days) for back in (1, 7, 28)},
-            **{f"mean_{span}_days": F.avg("total_quantity").over(days.rowsBetween(-span, -1)) for span in (7, 30)},
-        }
-    )
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+
+    def mean(span: int) -> Column:
+        """A difference of running sums, because Spark adds up a sliding frame anew for every row."""
+        units = F.col("units_before") - F.lag("units_before", span, 0).over(days)
+        return F.try_divide(units, F.least("days_before", F.lit(span)))
+
+    running = {
+        "units_before": or_zero(F.sum("total_quantity").over(earlier)),
+        "days_before": F.count("*").over(earlier),
+    }
+    history = {
+        **{f"qty_lag{back}": F.lag("total_quantity", back).over(days) for back in (1, 7, 28)},
+        **{f"mean_{span}_days": mean(span) for span in (7, 30)},
+    }
+    return fill_calendar(daily, last_day(daily)).withColumns(running).withColumns(history).drop(*running)
 
 
 def decompose(series: DataFrame, key: str) -> DataFrame:
@@ -119,3 +129,27 @@ def price_changes(daily: DataFrame, min_change: float) -> DataFrame:
     marked = F.abs(F.round("price_change_pct", BORDER_DECIMALS)) >= min_change
     covered = F.col("sale_date").between(F.date_add(first_day(daily), WEEK), F.date_sub(last_day(daily), WEEK - 1))
     return changes.where(marked & covered)
+
+
+def unlikely_gaps(daily: DataFrame, max_chance: float) -> DataFrame:
+    """Runs of idle days too long to be chance for a product that had been selling as often, and the units they cost.
+
+    Only trading days count, those on which anything sold. A gap without ``next_sale_date`` is still open. The chance
+    of a sale day is estimated with one sale and one idle day added, so that a short history proves little.
+    """
+    trading_days = daily.agg(F.sort_array(F.collect_set("sale_date")).alias("dates")).selectExpr(
+        "posexplode(dates) AS (day, sale_date)", "size(dates) AS day_count"
+    )
+    days = by_sale_day()
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    days_on_sale = F.col("day") - F.min("day").over(so_far) + 1
+    idle_days = F.coalesce(F.lead("day").over(days), "day_count") - F.col("day") - 1
+    gaps = daily.join(F.broadcast(trading_days), "sale_date").select(
+        "product_id",
+        F.col("sale_date").alias("last_sale_date"),
+        F.lead("sale_date").over(days).alias("next_sale_date"),
+        idle_days.alias("idle_days"),
+        F.pow(1 - (F.row_number().over(days) + 1) / (days_on_sale + 2), idle_days).alias("chance"),
+        (idle_days * F.sum("total_quantity").over(so_far) / days_on_sale).alias("lost_units"),
+    )
+    return gaps.where(F.round("chance", BORDER_DECIMALS) < max_chance)

@@ -34,6 +34,11 @@ def product_demand_decomposition(spark: SparkSession, source: str) -> DataFrame:
     return time_series.decompose_product_demand(Layers.open(spark, source)[DAILY])
 
 
+def suspected_stockouts(spark: SparkSession, source: str, max_chance: float = 0.001) -> DataFrame:
+    """List the gaps in a product's sales that look like an empty shelf rather than a lack of demand."""
+    return time_series.unlikely_gaps(Layers.open(spark, source)[DAILY], max_chance)
+
+
 def segment_migration(spark: SparkSession, source: str) -> DataFrame:
     """Segment the products month by month, and show which ones moved."""
     return segments.monthly_segments(Layers.open(spark, source)[DAILY])

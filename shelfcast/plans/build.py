@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.plans.inputs import Inputs, folder_inputs
+from shelfcast.plans.inputs import Inputs, folder_inputs, stored_inputs
 from shelfcast.plans.layers import (
     CLEAN_PRODUCTS,
     CLEAN_SALES,
@@ -89,11 +89,12 @@ def build_all_layers(spark: SparkSession, source: str, output: str | None = None
 
 def resume_layer_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a build just before its last table, restart it, and show which run built what."""
-    stopped, raw = Warehouse(spark, output), folder_inputs(spark, source)
+    stopped = Warehouse(spark, output)
     with suppress(BuildStopped):
-        run_build(stopped, raw, stop_before=FEATURES)
+        run_build(stopped, folder_inputs(spark, source), stop_before=FEATURES)
     restarted = Warehouse(spark, stopped.root)
-    runs = run_build(restarted, raw)
+    # The second run is not told the source: it has only what the first one stored.
+    runs = run_build(restarted, stored_inputs(restarted))
     run_of_layer = F.map_from_arrays(F.lit(list(runs)), F.lit(list(runs.values())))
     return layer_inventory(restarted).select(
         "layer", "table_name", run_of_layer[F.col("layer")].alias("built_in_run"), "row_count", "product_count"

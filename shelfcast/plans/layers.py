@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import features, rollups, segments, staging
 from shelfcast.plans.inputs import Inputs, folder_inputs
+from shelfcast.session import materialized
 from shelfcast.sources.warehouse import Warehouse
 
 CLEAN_PRODUCTS = "staging.products_cleaned"
@@ -66,6 +67,11 @@ class Layers:
                 self._stored.add(name)
         return self[names[-1]]
 
+    def compute_once(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """Narrow a table that the job reads several times to the columns it needs, and set those aside unpublished."""
+        self._plans[name] = materialized(self[name].select(*columns))
+        return self._plans[name]
+
     def master(self) -> DataFrame:
         """The product master with one row per product."""
         return staging.one_row_per_product(self.raw("raw_products"))

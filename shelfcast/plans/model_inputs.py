@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.dataset import MODEL_INPUTS, time_split
-from shelfcast.operators import features, next_day, time_series
+from shelfcast.models.dataset import MODEL_INPUTS, TRAIN, time_split
+from shelfcast.operators import features, next_day, profiling, time_series
 from shelfcast.plans.layers import DAILY, FEATURES, SEGMENTS, Layers
 
 
@@ -25,6 +25,11 @@ def model_input_split(spark: SparkSession, source: str) -> DataFrame:
     return time_split(Layers.open(spark, source).product_days())
 
 
+def model_input_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Show which model inputs look different on the held-out days than on the days that the models learn from."""
+    return profiling.drift(model_input_split(spark, source), MODEL_INPUTS, TRAIN)
+
+
 def next_day_features(spark: SparkSession, source: str) -> DataFrame:
     """Give the model inputs for the day after each listed product's last sale."""
     layers = Layers.open(spark, source)

@@ -73,17 +73,11 @@ class Warehouse:
         """The table's rows, or only those that agree with a row of ``matching``, which holds some key columns."""
         self.require(name)
         table = self._state["tables"][name]
-
-        def load(parts: list[str], schema: StructType) -> DataFrame:
-            paths = [self._path(name, part) for part in parts]
-            rows = self.spark.read.load(paths, table["format"], schema, header=True)
-            return rows if matching is None else with_keys(rows, matching)
-
-        stored = load(table["parts"], StructType.fromJson(table["schema"]))
-        if not table["patches"]:
-            return stored
-        patch_schema = StructType.fromJson(table["schema"]).add("_cleared", "boolean")
-        return _patched(stored, [load([part], patch_schema) for part in table["patches"]], table["keys"])
+        stored = self._load(name, table["parts"])
+        patches = [self._load(name, [part], patch=True) for part in table["patches"]]
+        if matching is not None:
+            stored, *patches = (with_keys(rows, matching) for rows in (stored, *patches))
+        return _patched(stored, patches, table["keys"]) if patches else stored
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value committed along with the tables, such as a job's progress."""
@@ -134,22 +128,31 @@ class Warehouse:
         with self.transaction():
             self._existing(name, rows)["parts"].append(self._write(name, rows))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], clear: DataFrame | None = None) -> None:
-        """Replace the stored rows that share ``keys`` with ``rows``; keys in ``clear`` lose their rows in any case.
-
-        Only the change is written, as a patch that readers lay over the table.
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        clear: DataFrame | None = None,
+        delete_where: str = "false",
+    ) -> DataFrame:
+        """Replace the stored rows that share ``keys`` with ``rows``, and return the change as it was written.
+
+        Keys in ``clear``, and those of the rows that meet ``delete_where``, lose their stored rows in any case. Only
+        the change is written, as a patch that readers lay over the table.
         """
-        patch = rows.withColumn("_cleared", F.lit(False))
+        patch = rows.withColumn("_cleared", F.expr(delete_where))
         if clear is not None:
             patch = patch.unionByName(clear.select(*keys, F.lit(True).alias("_cleared")), allowMissingColumns=True)
         with self.transaction():
             table = self._existing(name, rows)
             if table["patches"] and table["keys"] != list(keys):
                 raise ValueError(f"{name} is keyed by {table['keys']}, not {list(keys)}")
-            table["keys"] = list(keys)
-            table["patches"].append(self._write(name, patch))
+            part = self._write(name, patch)
+            table.update(keys=list(keys), patches=[*table["patches"], part])
             if len(table["patches"]) >= MAX_PATCHES:
                 self.compact(name)
+        return self._load(name, [part])
 
     def compact(self, name: str) -> None:
         """Rewrite a patched or appended table as one plain folder."""
@@ -172,6 +175,15 @@ class Warehouse:
     def _path(self, name: str, part: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}/{part}"
 
+    def _load(self, name: str, parts: list[str], patch: bool = False) -> DataFrame:
+        table = self._state["tables"][name]
+        schema = StructType.fromJson(table["schema"])
+        if patch:
+            schema.add("_cleared", "boolean")
+        rows = self.spark.read.load([self._path(name, part) for part in parts], table["format"], schema, header=True)
+        # The optimizer drops joins with a table that it knows to be empty.
+        return rows if parts else rows.limit(0)
+
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         part = f"{self._state['n'] + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows.write.save(self._path(name, part), file_format, header=True)

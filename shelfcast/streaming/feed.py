@@ -46,14 +46,13 @@ def stream_demand_alerts(
         publish_baseline_forecast(layers)
 
     def revise(batch: DataFrame) -> None:
-        touched = _update_totals(warehouse, ALERT_TOTALS, batch)
+        totals = _update_totals(warehouse, ALERT_TOTALS, batch)
         alerts = (
-            warehouse.read(ALERT_TOTALS, matching=touched)
-            .join(warehouse.read(BASELINE_FORECAST), "product_id")
+            totals.join(warehouse.read(BASELINE_FORECAST), "product_id")
             .where("sale_date >= prediction_date AND total_quantity > q90")
             .selectExpr(*_PRODUCT_DAY, "total_quantity", "q90", "total_quantity - q90 AS excess")
         )
-        warehouse.upsert(ALERTS, alerts, _PRODUCT_DAY, clear=touched)
+        warehouse.upsert(ALERTS, alerts, _PRODUCT_DAY, clear=totals)
 
     feed = stream_table(spark, source, "sales_feed", pace.files_per_batch)
     run_stream(feed, warehouse, "demand_alerts", revise, pace)
@@ -88,7 +87,7 @@ def stream_feed_quality(
 
 
 def _update_totals(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFrame:
-    """Add the batch's new versions, subtract the ones they replace, and return the product-days that changed."""
+    """Add the batch's new versions, subtract the ones they replace, and return the totals that changed."""
     before, after = merge_lines(warehouse, f"{table}_lines", batch)
     return add_to_totals(warehouse, table, _amounts(after, 1).unionByName(_amounts(before, -1)), _PRODUCT_DAY)
 

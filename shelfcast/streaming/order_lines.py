@@ -9,7 +9,6 @@ from shelfcast.operators import next_day
 from shelfcast.operators.rollups import PRODUCT_DAY
 from shelfcast.operators.staging import clean_sales, invalid_sales
 from shelfcast.operators.time_series import WEEK
-from shelfcast.session import materialized
 from shelfcast.sources.readers import stream_table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.sink import CATCH_UP, Pace, add_to_totals, run_stream
@@ -53,9 +52,8 @@ def stream_product_state(
     warehouse = Warehouse(spark, output)
 
     def revise(changed_days: DataFrame) -> None:
-        changed_days = materialized(changed_days, spark)
-        warehouse.upsert(PRODUCT_DAYS, changed_days, PRODUCT_DAY)
-        history = warehouse.read(PRODUCT_DAYS, matching=changed_days.select("product_id").distinct())
+        products = warehouse.upsert(PRODUCT_DAYS, changed_days, PRODUCT_DAY).select("product_id").distinct()
+        history = warehouse.read(PRODUCT_DAYS, matching=products)
         state = next_day.product_state(history).withColumns(next_day.history_inputs())
         warehouse.upsert(PRODUCT_STATE, state.drop("units", "recent"), ["product_id"])
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import materialized
+from shelfcast.operators.joins import null_safe_join
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -63,14 +63,14 @@ def publish_batch(
 
 
 def add_to_totals(warehouse: Warehouse, table: str, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``amounts`` to the stored totals of their keys, and return those keys.
+    """Add ``amounts`` to the stored totals of their keys, and return the new totals of those keys.
 
-    Amounts may be negative; a key whose ``line_count`` falls to 0 loses its row.
+    Amounts may be negative; a key whose ``line_count`` falls to 0 loses its stored row.
     """
-    sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in amounts.dtypes if name not in keys]
-    change = materialized(amounts.groupBy(*keys).agg(*sums), warehouse.spark)
-    touched = change.select(*keys)
-    warehouse.create_if_missing(table, change.schema)
-    totals = change.unionByName(warehouse.read(table, matching=touched)).groupBy(*keys).agg(*sums)
-    warehouse.upsert(table, totals.where("line_count > 0"), keys, clear=touched)
-    return touched
+    types = {name: data_type for name, data_type in amounts.dtypes if name not in keys}
+    change = amounts.groupBy(*keys).agg(*[F.sum(name).alias(f"added_{name}") for name in types])
+    warehouse.create_if_missing(table, amounts.select(*keys, *types).schema)
+    totals = null_safe_join(change, warehouse.read(table), keys, "left").selectExpr(
+        *keys, *[f"CAST(coalesce({name}, 0) + added_{name} AS {types[name]}) AS {name}" for name in types]
+    )
+    return warehouse.upsert(table, totals, keys, delete_where="line_count = 0")

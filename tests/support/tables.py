@@ -40,7 +40,9 @@ def moment(hours: float) -> datetime:
     return datetime.combine(FIRST_DAY, datetime.min.time()) + timedelta(hours=hours)
 
 
-def line(product: int | None = 1, on: int | None = 0, quantity: int | None = 1, price: float | None = 10, **more) -> dict:
+def line(
+    product: int | None = 1, on: int | None = 0, quantity: int | None = 1, price: float | None = 10, **more
+) -> dict:
     """An order line that is valid unless told otherwise."""
     return {
         "date_": None if on is None else day(on),

@@ -82,6 +82,12 @@ def test_row_order_partitions_and_other_models_do_not_change_a_model(spark, mode
     assert np.array_equal(again["low"].forest, models["low"].forest)
 
 
+def test_shards_that_are_lost_during_training_are_recomputed_exactly(spark, models):
+    rows = spark.createDataFrame(TRAIN)
+    again = fit_ensembles(rows, INPUTS, "y", {"mean": SETTINGS}, on_progress=lambda _: spark.catalog.clearCache())
+    assert np.array_equal(again["mean"].forest, models["mean"].forest)
+
+
 def test_saved_drafts_are_continued_to_the_same_models(spark, models, drafts):
     started, further_drafts = models_from_table(models_to_table(spark, drafts[-1])), []
     resumed = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED, started, further_drafts.append)

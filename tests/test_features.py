@@ -57,3 +57,11 @@ def test_decomposition_recovers_a_line_and_a_weekly_pattern(spark):
     assert [row.seasonal for row in rows] == pattern * 4
     assert [row.trend for row in rows] == [None] * 3 + [20 + 2 * on for on in range(3, 25)] + [None] * 3
     assert {row.residual for row in rows} == {None, 0}
+
+
+def test_only_a_steady_sellers_gap_looks_like_a_stockout(spark):
+    closed = 25
+    steady = [(1, on, 4, 1) for on in [*range(20), *range(23, 40)] if on != closed]
+    others = [(2, on, 1, 1) for on in range(40) if on != closed] + [(3, on, 1, 1) for on in range(0, 40, 6)]
+    gaps = time_series.unlikely_gaps(daily_facts(spark, steady + others), max_chance=0.001)
+    assert gaps.collect() == [(1, day(19), day(23), 3, pytest.approx(22**-3), 12)]

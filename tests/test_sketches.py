@@ -34,7 +34,8 @@ def assert_classes_near_the_borders(classes) -> None:
     """Each class is one that some product of that revenue has when the borders move by up to half a point."""
     ranked = classes.sort_values("total_revenue", ascending=False)
     assert ranked["abc_class"].is_monotonic_increasing
-    shares = (ranked["total_revenue"].cumsum() / ranked["total_revenue"].sum()).fillna(1).groupby(ranked["total_revenue"])
+    revenue = ranked["total_revenue"]
+    shares = (revenue.cumsum() / revenue.sum()).fillna(1).groupby(revenue)
     assert (shares.transform("min") <= ranked["abc_class"].map({"A": 0.805, "B": 0.955, "C": 2})).all()
     assert (shares.transform("max") > ranked["abc_class"].map({"A": 0, "B": 0.795, "C": 0.945})).all()
 
@@ -46,9 +47,8 @@ def test_the_reach_of_small_product_days_is_exact(results, source):
 
 
 def test_the_reach_of_a_large_product_day_is_close_and_ignores_repeats(spark):
-    sales = spark.range(200_000).selectExpr(
-        "DATE '2023-01-01' AS sale_date", "1 AS product_id", "1 AS quantity", "id AS order_id", "int(NULL) AS customer_key"
-    )
+    alike = ["DATE '2023-01-01' AS sale_date", "1 AS product_id", "1 AS quantity", "int(NULL) AS customer_key"]
+    sales = spark.range(200_000).selectExpr("id AS order_id", *alike)
     once, twice = (sketches.daily_reach(rows).first() for rows in (sales, sales.union(sales.repartition(3))))
     assert once.approx_orders == twice.approx_orders == pytest.approx(200_000, rel=0.05)
     assert (once.approx_customers, twice.line_count) == (0, 400_000)
