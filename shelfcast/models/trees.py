@@ -112,6 +112,47 @@ def _resized(forest: np.ndarray, copies: np.ndarray) -> np.ndarray:
     return np.repeat(forest, copies)
 
 
+class _Level:
+    """The rows in the nodes of one tree level, and each node's running histograms, one input after the other.
+
+    Row count and gradient sum travel together, as the two parts of a complex number.
+    """
+
+    def __init__(self, bins: np.ndarray, weights: np.ndarray, gradient: np.ndarray):
+        self._inputs = len(bins)
+        self._cells = np.ascontiguousarray(bins.T + np.arange(self._inputs, dtype=np.uint16) * _BINS)
+        self._amounts = (weights + 1j * (weights * gradient)).astype(np.complex64)
+        self._rows = np.flatnonzero(weights)
+        self._node = np.zeros(len(self._rows), np.intp)
+        self._sums = self._histograms(self._rows, self._node, 1)
+
+    def best_splits(self, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the last histogram cell on the left of its best split, and that split's gain."""
+        counts, totals = self._sums.real.copy(), self._sums.imag
+        gains = _split_gain(counts, totals, counts[:, -1:], totals[:, -1:], min_rows)
+        return gains.argmax(axis=1), gains.max(axis=1)
+
+    def descend(self, chosen: np.ndarray, cuts: np.ndarray) -> None:
+        """Move on to the children of the ``chosen`` nodes. Only the smaller child is counted; the other is the rest."""
+        left_child, stay = 2 * np.cumsum(chosen) - 2, np.flatnonzero(chosen[self._node])
+        rows, node = self._rows[stay], self._node[stay]
+        node = left_child[node] + (self._cells.take(rows * self._inputs + (cuts // _BINS)[node]) > cuts[node])
+        counts = self._sums.real
+        smaller = (left_child + (2 * counts[np.arange(len(cuts)), cuts] > counts[:, -1]))[chosen]
+        counted = np.flatnonzero(smaller[node >> 1] == node)
+        part = self._histograms(rows[counted], node[counted] >> 1, len(smaller))
+        self._rows, self._node, self._sums = rows, node, self._sums[chosen].repeat(2, axis=0)
+        self._sums[smaller] = part
+        self._sums[smaller ^ 1] -= part
+
+    def _histograms(self, rows: np.ndarray, node: np.ndarray, count: int) -> np.ndarray:
+        width = self._inputs * _BINS
+        slots = self._cells.take(rows, axis=0) + (node * width)[:, None]
+        sums = np.zeros(count * width, np.complex64)
+        np.add.at(sums, slots.ravel(), self._amounts[rows].repeat(self._inputs))
+        return sums.reshape(-1, _BINS).cumsum(axis=1).reshape(count, width)
+
+
 def grow(
     codes: np.ndarray,
     weights: np.ndarray,
@@ -126,48 +167,25 @@ def grow(
     A whole level is searched at once. Best-first search reaches a split in the order of the weakest gain on the way
     to it, its *priority*, so a node is split only while its priority is among the highest seen.
     """
-    offset, width = random.integers(_STRIDE), len(codes) * _BINS
-    first_cells = np.arange(0, width, _BINS, np.uint16)
-    cells = np.ascontiguousarray((codes.T + np.uint16(offset)) // _STRIDE + first_cells)
-    # Row count and gradient sum travel together, as the two parts of a complex number.
-    amounts = (weights + 1j * (weights * gradient)).astype(np.complex64)
-
-    def histograms(rows: np.ndarray, node: np.ndarray, count: int) -> np.ndarray:
-        sums = np.zeros(count * width, np.complex64)
-        np.add.at(sums, (cells.take(rows, axis=0) + (node * width)[:, None]).ravel(), amounts[rows].repeat(len(codes)))
-        return sums.reshape(-1, _BINS).cumsum(axis=1).reshape(count, width)
-
-    rows = np.flatnonzero(weights)
-    node = np.zeros(len(rows), np.intp)
-    sums, tree, place = histograms(rows, node, 1), single_leaf(), np.zeros(1, np.intp)
+    offset = random.integers(_STRIDE)
+    level = _Level((codes + np.uint16(offset)) // _STRIDE, weights, gradient)
+    tree, places = single_leaf(), np.zeros(1, np.intp)
     highest, ceiling = np.full(leaves - 1, _MIN_GAIN), np.array([np.inf])
     for depth in range(1, leaves):
-        counts, totals = sums.real.copy(), sums.imag
-        gains = _split_gain(counts, totals, counts[:, -1:], totals[:, -1:], min_rows)
-        best, nodes = gains.argmax(axis=1), np.arange(len(sums))
-        priority = np.minimum(gains[nodes, best], ceiling)
+        cuts, gains = level.best_splits(min_rows)
+        priority = np.minimum(gains, ceiling)
         highest = np.sort(np.concatenate([highest, priority]))[len(priority) :]
         chosen = priority >= highest[0]
 
-        tree = _resized(tree, 1 + np.bincount(place[chosen], minlength=len(tree)))
-        place = place[chosen] + np.arange(chosen.sum())
-        feature, last_bin = np.divmod(best, _BINS)
-        tree["feature"][place], tree["gain"][place] = feature[chosen], priority[chosen]
-        tree["threshold"][place] = (last_bin[chosen] + 1) * _STRIDE - offset - 1
-        tree["left"][place] = tree["right"][place] = 1
-        if depth == max_depth or len(place) == 0:
+        tree = _resized(tree, 1 + np.bincount(places[chosen], minlength=len(tree)))
+        new = places[chosen] + np.arange(chosen.sum())
+        tree["feature"][new], last_bin = np.divmod(cuts[chosen], _BINS)
+        tree["threshold"][new] = np.minimum((last_bin + 1) * _STRIDE - offset, _CODES - 1) - 1
+        tree["left"][new], tree["right"][new], tree["gain"][new] = 1, 1, priority[chosen]
+        if depth == max_depth or len(new) == 0:
             break
-
-        left_child, stay = 2 * np.cumsum(chosen) - 2, np.flatnonzero(chosen[node])
-        rows, node = rows[stay], node[stay]
-        node = left_child[node] + (cells.take(rows * len(codes) + feature[node]) > best[node])
-        place, ceiling = np.add.outer(place, [0, 1]).ravel(), np.nextafter(priority[chosen], 0).repeat(2)
-        # Only the smaller child is counted; its sibling is the rest of the parent.
-        smaller = (left_child + (2 * counts[nodes, best] > counts[:, -1]))[chosen]
-        counted = np.flatnonzero(smaller[node >> 1] == node)
-        sums, part = sums[chosen].repeat(2, axis=0), histograms(rows[counted], node[counted] >> 1, len(smaller))
-        sums[smaller] = part
-        sums[smaller ^ 1] -= part
+        level.descend(chosen, cuts)
+        places, ceiling = np.add.outer(new, [0, 1]).ravel(), np.nextafter(priority[chosen], 0).repeat(2)
     return prune(tree, leaves)[0]
 
 

@@ -50,7 +50,7 @@ def numeric_profile(rows: DataFrame) -> DataFrame:
                 "value_count": f"count({name})",
                 "min_value": f"double(min({name}))",
                 "max_value": f"double(max({name}))",
-                "mean_value": f"sum(double({name})) / count({name})",
+                "mean_value": f"avg(double({name}))",
                 "stddev_value": f"stddev_samp({centred.get(name, name)}) * int(min({name}) < max({name}))",
             }
             for name in numeric_columns(rows)
@@ -179,7 +179,8 @@ def drift(rows: DataFrame, names: Sequence[str], is_train: str) -> DataFrame:
         rows.selectExpr(f"{is_train} AS is_train", *[f"double({name})" for name in names])
         .unpivot("is_train", list(names), "feature", "value")
         .where("value IS NOT NULL")
-        .groupBy("feature", "value")
+        # Values that differ only by floating-point noise are one value.
+        .groupBy("feature", F.expr("rint(value * 1e9) / 1e9 AS value"))
         .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS test"))
     )
     sides = counts.groupBy("feature").agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import suppress
 from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,11 +115,11 @@ def stage_steps(warehouse: Warehouse, raw: Inputs, stop_before: str | None = Non
 
     def build(stage: str) -> None:
         warehouse.require(*STAGE_INPUTS[stage])
-        layers = Layers(warehouse, raw, stored=STAGE_INPUTS[stage])
-        for name in STAGE_TABLES[stage]:
-            if name == stop_before:
-                raise BuildStopped(f"stopped before {name}")
-            layers.store(name)
+        tables = list(takewhile(lambda name: name != stop_before, STAGE_TABLES[stage]))
+        if tables:
+            Layers(warehouse, raw, stored=STAGE_INPUTS[stage]).store(*tables)
+        if stop_before in STAGE_TABLES[stage]:
+            raise BuildStopped(f"stopped before {stop_before}")
 
     return {stage: partial(build, stage) for stage in STAGES}
 

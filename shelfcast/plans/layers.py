@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import features, rollups, segments, staging
@@ -45,32 +48,35 @@ class Layers:
     def __init__(self, warehouse: Warehouse, raw: Inputs, stored: Iterable[str] = ()):
         self.warehouse = warehouse
         self.raw = raw
-        self._stored = set(stored)
-        self._plans: dict[str, DataFrame] = {}
+        self._tables = {name: cache(partial(define, self)) for name, define in DEFINITIONS.items()}
+        self._tables.update({name: partial(warehouse.read, name) for name in stored})
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, output: str | None = None) -> Layers:
         return cls(Warehouse(spark, output), folder_inputs(spark, source))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._stored:
-            return self.warehouse.read(name)
-        if name not in self._plans:
-            self._plans[name] = DEFINITIONS[name](self)
-        return self._plans[name]
+        return self._tables[name]()
 
     def store(self, *names: str) -> DataFrame:
-        """Replace the tables in the given order, publish them together, and return the last."""
-        with self.warehouse.transaction():
+        """Replace the tables, given in build order, publish them together, and return the last.
+
+        They are written side by side, each waiting only for the ones it reads.
+        """
+
+        def write(name: str) -> DataFrame:
+            return self.warehouse.replace(name, DEFINITIONS[name](self))
+
+        with self.warehouse.transaction(), ThreadPoolExecutor(len(names)) as pool:
             for name in names:
-                self.warehouse.replace(name, DEFINITIONS[name](self))
-                self._stored.add(name)
-        return self[names[-1]]
+                self._tables[name] = pool.submit(inheritable_thread_target(self.warehouse.spark)(write), name).result
+            return [self[name] for name in names][-1]
 
     def compute_once(self, name: str, columns: Sequence[str]) -> DataFrame:
         """Narrow a table that the job reads several times to the columns it needs, and set those aside unpublished."""
-        self._plans[name] = materialized(self[name].select(*columns))
-        return self._plans[name]
+        rows = materialized(self[name].select(*columns))
+        self._tables[name] = lambda: rows
+        return rows
 
     def master(self) -> DataFrame:
         """The product master with one row per product."""

@@ -2,7 +2,7 @@
 WITH sums AS (
     SELECT
         sale_date, product_id, count(*) AS lines, sum(quantity) AS units, sum(discount_amount)::DOUBLE AS discount,
-        sum(selling_price * quantity)::DOUBLE AS revenue, list(selling_price) AS prices,
+        sum(selling_price::DECIMAL(24, 4) * quantity)::DOUBLE AS revenue, list(selling_price) AS prices,
         sum(landing_cost) AS costs, sum(gross_margin) AS margins, list(margin_pct) AS margin_shares,
         list(order_id) AS order_ids, list(customer_key) AS customers, list(city_name) AS cities
     FROM valid_lines

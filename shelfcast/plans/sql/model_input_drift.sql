@@ -1,7 +1,9 @@
 WITH cells AS (
-    SELECT feature, value, if(split = 'train', value, NULL) AS train, if(split = 'test', value, NULL) AS test
+    SELECT
+        feature, round(cell, 9) AS value,
+        if(split = 'train', value, NULL) AS train, if(split = 'test', value, NULL) AS test
     FROM (SELECT split, COLUMNS(* EXCLUDE (sale_date, total_quantity, log_quantity, split))::DOUBLE FROM model_input_split)
-    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (split))))
+    UNPIVOT (cell FOR feature IN (COLUMNS(* EXCLUDE (split))))
 ),
 compared AS (
     SELECT

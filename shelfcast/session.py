@@ -12,30 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A table up to this size is one task's work, however its keys are spread.
 TASK_BYTES = 32 * 1024 * 1024
+# Spark reads no file in pieces smaller than this.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.checkpoint.compress": "true",
+    # Recording the Python call site of every column expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever the caller or spark-submit sets.
+_SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily facts compress so well that even a small partition is seconds of window and model work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.checkpoint.compress": "true",
     # Streams remember every id they have seen, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Recording the Python call site of every column expression triples the time to build a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` it runs wherever spark-submit points it."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("shelfcast").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,7 +90,7 @@ def will_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table that may be too small to fill the cluster out to all cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) <= cores * TASK_BYTES else rows
+    return rows.repartition(cores) if estimated_bytes(rows) <= cores * _MIN_SPLIT_BYTES else rows
 
 
 @contextmanager

@@ -27,6 +27,17 @@ def test_a_stage_does_not_start_without_the_tables_before_it(warehouse):
         build.run_build(warehouse, fail, start_at="feature")
 
 
+def test_a_stage_whose_one_table_fails_keeps_all_its_previous_tables(spark, warehouse, odd_source, monkeypatch):
+    staging = build.stage_steps(warehouse, folder_inputs(spark, odd_source))["staging"]
+    staging()
+    before = {name: warehouse.version(name) for name in build.STAGE_TABLES["staging"]}
+    monkeypatch.setitem(layers.DEFINITIONS, layers.CLEAN_PRODUCTS, fail)
+    with pytest.raises(RuntimeError):
+        staging()
+    for view in (warehouse, Warehouse(spark, warehouse.root)):
+        assert {name: view.version(name) for name in before} == before
+
+
 def test_a_stopped_build_is_finished_without_the_raw_tables(spark, warehouse, odd_source):
     inputs = folder_inputs(spark, odd_source)
     with pytest.raises(build.BuildStopped):

@@ -67,6 +67,13 @@ def test_growing_by_levels_gives_the_tree_of_a_best_first_search():
     assert [np.flatnonzero(leaves == leaf).tolist() for leaf in range(12)] == [rows.tolist() for rows in groups]
 
 
+def test_a_row_with_billions_of_copies_still_gives_a_usable_tree():
+    weights = np.append(3e9, np.full(len(TARGET) - 1, 100))
+    tree = trees.grow(CODES, weights, TARGET, 128, -1, 1, np.random.default_rng(0))
+    _, leaves = next(trees.walk(tree, CODES[:, :200]))
+    assert leaves.tolist() == [descend(tree, row)[0] for row in CODES.T[:200]]
+
+
 def test_pruning_merges_the_leaves_that_are_too_small():
     candidate = grown(100)
     _, leaves = next(trees.walk(candidate, CODES))
