@@ -1,4 +1,4 @@
-"""Tree models as table rows: one row per model, with one array per leaf field. No code is stored."""
+"""Tree models as table rows. Edges and trees are stored as plain arrays, so loading a model runs no stored code."""
 
 from __future__ import annotations
 
@@ -6,23 +6,22 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.array_sums import pack, unpack
 from shelfcast.models.ensembles import TreeModel
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.trees import LEAF
 
 _SCHEMA = pa.schema(
-    [
-        ("model", pa.string()),
-        ("settings", pa.string()),
-        ("checksum", pa.string()),
-        ("inputs", pa.list_(pa.string())),
-        ("edges", pa.list_(pa.list_(pa.float64()))),
-        *[(field, pa.list_(pa.from_numpy_dtype(LEAF[field]))) for field in LEAF.names],
-    ]
+    {
+        "model": pa.string(),
+        "inputs": pa.list_(pa.string()),
+        "settings": pa.string(),
+        "checksum": pa.string(),
+        "edges": pa.binary(),
+        "forest": pa.binary(),
+    }
 )
 
 
@@ -30,11 +29,11 @@ def models_to_table(spark: SparkSession, models: Mapping[str, TreeModel]) -> Dat
     rows = [
         {
             "model": name,
+            "inputs": model.inputs,
             "settings": json.dumps(asdict(model.settings)),
             "checksum": model.checksum,
-            "inputs": list(model.inputs),
-            "edges": model.edges.tolist(),
-            **{field: model.forest[field].copy() for field in LEAF.names},
+            "edges": pack(model.edges),
+            "forest": pack(model.forest),
         }
         for name, model in models.items()
     ]
@@ -42,12 +41,7 @@ def models_to_table(spark: SparkSession, models: Mapping[str, TreeModel]) -> Dat
 
 
 def models_from_table(table: DataFrame) -> dict[str, TreeModel]:
-    stored = table.toArrow()
-    models = {}
-    for number, row in enumerate(stored.drop_columns(list(LEAF.names)).to_pylist()):
-        forest = np.zeros(len(stored["tree"][number]), LEAF)
-        for field in LEAF.names:
-            forest[field] = stored[field][number].values.to_numpy()
-        settings, edges = TreeSettings(**json.loads(row["settings"])), np.array(row["edges"])
-        models[row["model"]] = TreeModel(tuple(row["inputs"]), settings, row["checksum"], edges, forest)
-    return models
+    return {
+        name: TreeModel(tuple(inputs), TreeSettings(**json.loads(settings)), checksum, unpack(edges), unpack(forest))
+        for name, inputs, settings, checksum, edges, forest in table.select(*_SCHEMA.names).collect()
+    }

@@ -27,7 +27,7 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily facts compress so well that even a small partition is seconds of window and model work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Streams remember every id they have seen, which is more than an executor's heap should hold.
+    # A stream's state has a row for every product and day, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -69,9 +69,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialized(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: later reads skip columns, and joins know the true size."""
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.joins import with_keys, without_keys
-from shelfcast.session import scratch_folder
+from shelfcast.session import TASK_BYTES, estimated_bytes, scratch_folder
 from shelfcast.sources.files import Folder
 
-# A table with this many patches is rewritten, so that reading it stays cheap.
-MAX_PATCHES = 16
+# This many patches or small appends are rewritten, so that reading a table stays cheap.
+MAX_PATCHES = MAX_SMALL_PARTS = 16
 
 
 class MissingTableError(LookupError):
@@ -124,9 +124,19 @@ class Warehouse:
         if name not in self:
             self.reset(name, schema)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored. A run of small appends is merged into one folder."""
         with self.transaction():
-            self._existing(name, rows)["parts"].append(self._write(name, rows))
+            table = self._existing(name, rows)
+            if table["patches"]:
+                raise ValueError(f"{name} is keyed by {table['keys']}, so rows have to be upserted")
+            parts, added = table["parts"], self._write(name, rows)
+            parts.append(added)
+            if len(parts) >= MAX_SMALL_PARTS:
+                latest = self._load(name, parts[-MAX_SMALL_PARTS:])
+                if estimated_bytes(latest) <= MAX_SMALL_PARTS * TASK_BYTES:
+                    parts[-MAX_SMALL_PARTS:] = [self._write(name, latest)]
+        return self._load(name, [added])
 
     def upsert(
         self,
@@ -180,9 +190,10 @@ class Warehouse:
         schema = StructType.fromJson(table["schema"])
         if patch:
             schema.add("_cleared", "boolean")
-        rows = self.spark.read.load([self._path(name, part) for part in parts], table["format"], schema, header=True)
-        # The optimizer drops joins with a table that it knows to be empty.
-        return rows if parts else rows.limit(0)
+        if not parts:
+            # The limit tells the optimizer that the table is empty, so that it drops joins with it.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.load([self._path(name, part) for part in parts], table["format"], schema, header=True)
 
     def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
         part = f"{self._state['n'] + 1:06d}-{uuid.uuid4().hex[:8]}"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators.staging import INVALID_LINE, VALID_LINE
 from shelfcast.plans.layers import Layers
@@ -13,11 +12,11 @@ from shelfcast.plans.merge import merge_lines
 from shelfcast.plans.replenishment import BASELINE_FORECAST, publish_baseline_forecast
 from shelfcast.sources.readers import stream_table
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.sink import CATCH_UP, Pace, add_to_totals, run_stream
+from shelfcast.streaming.sink import CATCH_UP, Pace, add_to_totals, first_deliveries, run_stream
 
 LIVE_TOTALS = "live.sales_daily"
 ALERT_TOTALS, ALERTS = "live.alert_totals", "live.demand_alerts"
-FEED_QUALITY = "live.feed_quality"
+SEEN_CHANGES, FEED_QUALITY = "live.feed_changes", "live.feed_quality"
 
 _PRODUCT_DAY = ["product_id", "sale_date"]
 _HOUR = ["received_date", "received_hour"]
@@ -70,19 +69,17 @@ def stream_feed_quality(
         "hour(received_at) AS received_hour",
         *[f"{condition} AS {fault}" for fault, condition in _CHANGE_FAULTS.items()],
     )
-    # Every row counts as a delivery, and its first copy once more as a change.
-    changes = deliveries.dropDuplicates(["change_id"]).withColumn("is_change", F.lit(True))
-    hours = (
-        changes.unionByName(deliveries.withColumn("is_change", F.lit(False)))
-        .groupBy(*_HOUR)
-        .agg(
-            F.expr("count_if(NOT is_change) AS deliveries"),
-            F.expr("count_if(is_change) AS changes"),
-            F.expr("count_if(NOT is_change) - count_if(is_change) AS redeliveries"),
-            *[F.expr(f"count_if(is_change AND {fault}) AS {fault}_changes") for fault in _CHANGE_FAULTS],
-        )
-    )
-    run_stream(hours, warehouse, "feed_quality", partial(warehouse.upsert, FEED_QUALITY, keys=_HOUR), pace, "update")
+
+    def count(batch: DataFrame) -> None:
+        changes = warehouse.append(SEEN_CHANGES, first_deliveries(warehouse, SEEN_CHANGES, batch, "change_id"))
+        # Every row is booked as a redelivery, and each new change takes one of those back.
+        delivered = batch.selectExpr(*_HOUR, "1L AS deliveries", "0L AS changes", "1L AS redeliveries")
+        faults = [f"bigint({fault}) AS {fault}_changes" for fault in _CHANGE_FAULTS]
+        first = changes.selectExpr(*_HOUR, "1L AS changes", "-1L AS redeliveries", *faults)
+        amounts = delivered.unionByName(first, allowMissingColumns=True)
+        add_to_totals(warehouse, FEED_QUALITY, amounts, _HOUR)
+
+    run_stream(deliveries, warehouse, "feed_quality", count, pace)
     return warehouse.read(FEED_QUALITY)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.requests import answer, requests_to
 from shelfcast.plans.layers import Layers
 from shelfcast.plans.replenishment import BASELINE_PLAN, publish_baseline_plan
-from shelfcast.session import materialized
 from shelfcast.sources.readers import stream_table
-from shelfcast.streaming.sink import CATCH_UP, Pace, run_stream
+from shelfcast.streaming.sink import CATCH_UP, Pace, first_deliveries, run_stream
 
 ANSWERS = "answer.reorder_requests"
 
@@ -25,11 +24,11 @@ def stream_reorder_requests(
     warehouse = layers.warehouse
     plan = warehouse.read(BASELINE_PLAN) if BASELINE_PLAN in warehouse else publish_baseline_plan(layers)
 
-    def reply(asked: DataFrame) -> None:
-        answers = answer(materialized(asked, spark), plan.select(*_ARGUMENTS, *_ORDER_COLUMNS))
+    def reply(batch: DataFrame) -> None:
+        asked = first_deliveries(warehouse, ANSWERS, requests_to(batch, "recommendation", *_ARGUMENTS), "request_id")
+        answers = answer(asked, plan.select(*_ARGUMENTS, *_ORDER_COLUMNS))
         warehouse.append(ANSWERS, answers.select(*asked.columns, "found", *_ORDER_COLUMNS))
 
     requests = stream_table(spark, source, "service_requests", pace.files_per_batch)
-    first_tries = requests_to(requests, "recommendation", *_ARGUMENTS)
-    run_stream(first_tries, warehouse, "reorder_requests", reply, pace)
+    run_stream(requests, warehouse, "reorder_requests", reply, pace)
     return warehouse.read(ANSWERS)

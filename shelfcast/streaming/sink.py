@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import null_safe_join
+from shelfcast.functions.numeric import or_zero
+from shelfcast.operators.joins import null_safe_join, without_keys
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -65,12 +66,24 @@ def publish_batch(
 def add_to_totals(warehouse: Warehouse, table: str, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``amounts`` to the stored totals of their keys, and return the new totals of those keys.
 
-    Amounts may be negative; a key whose ``line_count`` falls to 0 loses its stored row.
+    Amounts may be negative. The first one counts rows, and a key whose count falls to 0 loses its stored row.
     """
     types = {name: data_type for name, data_type in amounts.dtypes if name not in keys}
-    change = amounts.groupBy(*keys).agg(*[F.sum(name).alias(f"added_{name}") for name in types])
+    change = amounts.groupBy(*keys).agg(*[or_zero(F.sum(name)).alias(f"added_{name}") for name in types])
     warehouse.create_if_missing(table, amounts.select(*keys, *types).schema)
     totals = null_safe_join(change, warehouse.read(table), keys, "left").selectExpr(
         *keys, *[f"CAST(coalesce({name}, 0) + added_{name} AS {types[name]}) AS {name}" for name in types]
     )
-    return warehouse.upsert(table, totals, keys, delete_where="line_count = 0")
+    return warehouse.upsert(table, totals, keys, delete_where=f"{next(iter(types))} = 0")
+
+
+def first_deliveries(warehouse: Warehouse, table: str, batch: DataFrame, key: str) -> DataFrame:
+    """One copy of each row whose ``key`` is not in ``table`` yet; rows that share a key are copies.
+
+    Spark's own deduplication would hold every key in its state for ever, and send all copies of a row to one task.
+    Keys mostly rise, so the batch's least key lets the scan skip nearly all of the table.
+    """
+    if table not in warehouse:
+        return batch.distinct()
+    known = warehouse.read(table).select(key).where(F.col(key) >= batch.agg(F.min(key)).scalar())
+    return without_keys(batch.distinct(), known)

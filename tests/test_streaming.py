@@ -75,13 +75,13 @@ def test_each_request_is_answered_once_from_the_stored_plan(in_pieces, odd_sourc
     assert sorted(answers.collect()) == expected
 
 
-@pytest.mark.parametrize("job", [order_lines.stream_stage_sales, order_lines.stream_city_weekly_demand])
-def test_a_batch_published_just_before_a_crash_is_not_counted_again(spark, warehouse, odd_source, monkeypatch, job):
-    publish = sink.publish_batch
+@pytest.mark.parametrize("name", [name for name, table in STREAMED_TABLES.items() if table == "raw_sales"])
+def test_a_batch_published_just_before_a_crash_is_not_counted_again(spark, warehouse, odd_source, monkeypatch, name):
+    job, publish = jobs()[name], sink.publish_batch
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(sink, "publish_batch", lambda *arguments: fail(publish(*arguments)))
         job(spark, odd_source, warehouse.root)
-    assert_same_rows(job(spark, odd_source, warehouse.root), stated(job.__name__, odd_source))
+    assert_same_rows(job(spark, odd_source, warehouse.root), stated(name, odd_source))
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):

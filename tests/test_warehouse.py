@@ -52,6 +52,13 @@ def test_upserts_insert_replace_and_delete_and_are_compacted_in_time(warehouse,
     assert (published(warehouse), len(warehouse.folders(TABLE))) == ({1: "e", 2: "g", 3: "i", 4: "h"}, 1)
 
 
+def test_small_appends_are_merged(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_SMALL_PARTS", 3)
+    added = [warehouse.append(TABLE, pairs((key, "a"))).collect() for key in range(4)]
+    assert added == [[(key, "a")] for key in range(4)]
+    assert (published(warehouse), len(warehouse.folders(TABLE))) == (dict.fromkeys(range(4), "a"), 2)
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(warehouse, pairs):
     rival = Warehouse(warehouse.spark, warehouse.root)
     warehouse.replace(TABLE, pairs((1, "first")))
