@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import TASK_BYTES, estimated_bytes, materialized, will_broadcast
+from shelfcast.session import TASK_BYTES, estimated_bytes, is_small, materialized
 
-# A key with more rows than this is hot: too much for one task.
-TASK_ROWS = 1_000_000
-# The hottest this many keys are kept out of the shuffle, so any other holds under 1/100,000 of the rows.
+# A key with more rows than this is worth keeping out of a shuffle.
+HOT_ROWS = 20_000
+# Beyond the hottest this many, a key holds under 1/100,000 of the rows and is shuffled like any other.
 MAX_HOT_KEYS = 100_000
 
 
@@ -22,20 +22,20 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     that here, as it splits a skewed join only if both sides come straight from a shuffle, and lookups are usually
     aggregates. ``how`` is any join type that does not keep unmatched ``lookup`` rows.
     """
-    if estimated_bytes(facts) <= TASK_BYTES or will_broadcast(lookup):
+    if is_small(facts) or is_small(lookup):
         return facts.join(lookup, list(keys), how)
     return split_join(facts, lookup, keys, how)
 
 
 def split_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", task_rows: int = TASK_ROWS
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Join the rows of hot keys where they lie, against just their own lookup rows, and shuffle only the rest.
 
     If even those lookup rows are too large to broadcast, they are a stored table, whose join adaptive execution splits.
     """
     key_hash = F.xxhash64(*keys)
-    counts = facts.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > task_rows)
+    counts = facts.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > hot_rows)
     hot_keys = materialized(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot"))
     if hot_keys.isEmpty():
         return facts.join(lookup, list(keys), how)
@@ -65,3 +65,8 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys``."""
     return null_safe_join(rows, keys, keys.columns, "left_anti")
+
+
+def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``with_keys`` as a filter that can be applied later."""
+    return lambda rows: with_keys(rows, keys)

@@ -52,7 +52,6 @@ def clean_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     The margin sets the price of one unit against the cost of the whole line, whatever the quantity. A margin
     percentage that is undefined or does not fit its type is null.
     """
-    margin = "(unit_selling_price - total_weighted_landing_price)"
     return lines.where(VALID_LINE).selectExpr(
         *keep,
         "date_ AS sale_date",
@@ -65,11 +64,24 @@ def clean_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "CAST(unit_selling_price AS decimal(14,4)) AS selling_price",
         "CAST(total_discount_amount AS decimal(14,4)) AS discount_amount",
         "CAST(total_weighted_landing_price AS decimal(14,4)) AS landing_cost",
-        f"CAST({margin} AS decimal(14,4)) AS gross_margin",
-        f"try_cast(try_divide({margin}, unit_selling_price) AS decimal(8,4)) AS margin_pct",
+        "CAST(unit_selling_price - total_weighted_landing_price AS decimal(14,4)) AS gross_margin",
+        f"{_margin_share_sql()} AS margin_pct",
     )
 
 
+def _margin_share_sql() -> str:
+    """(price - cost) / price, rounded half away from zero to four decimals.
+
+    Dividing decimals would cost as much as all the rest of staging. Whole numbers of this size divide precisely
+    enough as doubles to tell a tie from its neighbours, so the result is the same.
+    """
+    cents = "rint(double(unit_selling_price) * 1e2)"
+    millionths = "rint(double(total_weighted_landing_price) * 1e6)"
+    ten_thousandths = f"try_divide({cents} * 1e4 - {millionths}, {cents})"
+    rounded = f"bigint({ten_thousandths} + sign({ten_thousandths}) / 2)"
+    return f"CAST(try_cast({rounded} AS decimal(8,0)) * 0.0001 AS decimal(8,4))"
+
+
 def invalid_sales(lines: DataFrame) -> DataFrame:
     """The lines that ``clean_sales`` leaves out, with their ``reasons``."""
     return lines.where(INVALID_LINE).withColumn("reasons", broken_rules(LINE_RULES))

@@ -82,7 +82,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def will_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether the rows are below the session's own limit for broadcast joins."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.joins import with_keys, without_keys
+from shelfcast.operators.joins import without_keys
 from shelfcast.session import TASK_BYTES, estimated_bytes, scratch_folder
 from shelfcast.sources.files import Folder
 
@@ -69,15 +69,16 @@ class Warehouse:
         found = (self._path(name, part) for part in Folder(self.spark, self._path(name, "")).names())
         return [path for path in found if path not in current]
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching``, which holds some key columns."""
+    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows. The filter ``only`` is applied before patches are laid over them, which saves shuffling."""
         self.require(name)
         table = self._state["tables"][name]
-        stored = self._load(name, table["parts"])
+        stored = only(self._load(name, table["parts"]))
+        if not table["patches"]:
+            return stored
         patches = [self._load(name, [part], patch=True) for part in table["patches"]]
-        if matching is not None:
-            stored, *patches = (with_keys(rows, matching) for rows in (stored, *patches))
-        return _patched(stored, patches, table["keys"]) if patches else stored
+        untouched = without_keys(stored, reduce(DataFrame.unionByName, patches).select(*table["keys"]))
+        return untouched.unionByName(only(_last_versions(patches, table["keys"])))
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value committed along with the tables, such as a job's progress."""
@@ -201,12 +202,10 @@ class Warehouse:
         return part
 
 
-def _patched(stored: DataFrame, patches: list[DataFrame], keys: list[str]) -> DataFrame:
-    """For each key, the rows of the last patch that names it, else the stored ones."""
-    numbered = (patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-    changes = reduce(DataFrame.unionByName, numbered)
-    untouched = without_keys(stored, changes.select(*keys))
+def _last_versions(patches: list[DataFrame], keys: list[str]) -> DataFrame:
+    """For each key, the rows of the last patch that names it."""
+    changes = reduce(DataFrame.unionByName, (patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches)))
     if len(patches) > 1:
         last = F.max("_patch").over(Window.partitionBy(*keys))
         changes = changes.withColumn("_last", last).where("_patch = _last")
-    return untouched.unionByName(changes.where("NOT _cleared").select(*stored.columns))
+    return changes.where("NOT _cleared").drop("_cleared", "_patch", "_last")

@@ -85,8 +85,9 @@ def stream_feed_quality(
 
 def _update_totals(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFrame:
     """Add the batch's new versions, subtract the ones they replace, and return the totals that changed."""
-    before, after = merge_lines(warehouse, f"{table}_lines", batch)
-    return add_to_totals(warehouse, table, _amounts(after, 1).unionByName(_amounts(before, -1)), _PRODUCT_DAY)
+    merged = merge_lines(warehouse, f"{table}_lines", batch)
+    amounts = _amounts(merged.added, 1).unionByName(_amounts(merged.replaced, -1))
+    return add_to_totals(warehouse, table, amounts, _PRODUCT_DAY)
 
 
 def _amounts(lines: DataFrame, sign: int) -> DataFrame:

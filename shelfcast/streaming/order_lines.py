@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import next_day
+from shelfcast.operators.joins import matching
 from shelfcast.operators.rollups import PRODUCT_DAY
 from shelfcast.operators.staging import clean_sales, invalid_sales
 from shelfcast.operators.time_series import WEEK
@@ -53,7 +54,7 @@ def stream_product_state(
 
     def revise(changed_days: DataFrame) -> None:
         products = warehouse.upsert(PRODUCT_DAYS, changed_days, PRODUCT_DAY).select("product_id").distinct()
-        history = warehouse.read(PRODUCT_DAYS, matching=products)
+        history = warehouse.read(PRODUCT_DAYS, only=matching(products))
         state = next_day.product_state(history).withColumns(next_day.history_inputs())
         warehouse.upsert(PRODUCT_STATE, state.drop("units", "recent"), ["product_id"])
 

@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfcast.operators import joins
 from shelfcast.session import CHECKPOINT_SETTING, build_session
 from shelfcast.sources.warehouse import Warehouse
+from tests.support.running import settings
 from tests.support.tables import odd_tables, write_source
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -15,12 +18,12 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {
+    small_machine = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", small_machine)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -49,3 +52,12 @@ def empty_source(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
+    """Make joins take the ways that they take on very large tables."""
+    monkeypatch.setattr(joins, "TASK_BYTES", 0)
+    monkeypatch.setattr(joins, "split_join", partial(joins.split_join, hot_rows=1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

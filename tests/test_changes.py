@@ -28,6 +28,7 @@ def test_older_changes_that_arrive_later_change_nothing(spark, warehouse, odd_so
     assert warehouse.read(merge.KEYLESS_PRODUCTS).count() == 1
 
 
+@pytest.mark.usefixtures("nothing_is_small")
 def test_refreshed_daily_facts_equal_a_rebuild_and_flag_the_days_the_feed_named(spark, odd_source):
     versions = stated("newest_feed_lines", odd_source).to_pylist()
     ids = {version["id"] for version in versions}

@@ -6,9 +6,9 @@ import re
 
 import pytest
 
-from shelfcast.operators import joins
-from shelfcast.plans import analysis, build, quality
+from shelfcast.plans import analysis, build, lookups, quality
 from shelfcast.plans.layers import CLEAN_SALES, DAILY, DAILY_CITY, FEATURES, PRICES, Layers
+from shelfcast.streaming import order_lines
 from tests.support.compare import assert_same_rows, stated
 from tests.support.running import settings
 
@@ -55,11 +55,10 @@ def test_all_history_columns_share_one_sort_and_nothing_goes_through_one_task_or
         quality.orphan_sales,
         quality.repair_brand_manufacturer,
         analysis.category_performance_rollup,
+        lookups.segment_lookup,
+        order_lines.stream_product_state,
     ],
 )
-def test_results_are_the_same_when_no_table_counts_as_small(spark, odd_source, monkeypatch, job):
-    split_join = joins.split_join
-    monkeypatch.setattr(joins, "TASK_BYTES", 0)
-    monkeypatch.setattr(joins, "split_join", lambda *arguments: split_join(*arguments, task_rows=1))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(job(spark, odd_source), stated(job.__name__, odd_source))
+@pytest.mark.usefixtures("nothing_is_small")
+def test_results_are_the_same_when_no_table_counts_as_small(spark, odd_source, job):
+    assert_same_rows(job(spark, odd_source), stated(job.__name__, odd_source))

@@ -27,12 +27,12 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_split_join_equals_a_plain_join(facts, lookup, how):
-    assert_same_rows(joins.split_join(facts, lookup, ["key"], how, task_rows=50), facts.join(lookup, "key", how))
+    assert_same_rows(joins.split_join(facts, lookup, ["key"], how, hot_rows=50), facts.join(lookup, "key", how))
 
 
 def test_split_join_spreads_hot_keys_over_the_tasks(spark, facts, lookup):
     with settings(spark, NO_SHORTCUTS):
-        joined = joins.split_join(facts, lookup, ["key"], "left", task_rows=50)
+        joined = joins.split_join(facts, lookup, ["key"], "left", hot_rows=50)
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -34,6 +35,18 @@ def test_margins_round_half_away_from_zero_and_are_null_where_undefined(spark, p
     assert (staged.gross_margin, staged.margin_pct) == (Decimal(margin), share and Decimal(share))
 
 
+def test_margin_shares_on_and_next_to_a_tie_equal_decimal_division(spark):
+    rng, lines, expected = random.Random(3), [], []
+    for _ in range(3_000):
+        price = Decimal(rng.choice([1, 2, 200]) * rng.randrange(1, 4 * 10 ** rng.randrange(8))) / 100
+        tie = price * (rng.randrange(int(10**12 / max(price, 5_000))) + Decimal("0.5")) / 10_000
+        cost = abs(round(tie, 6) + rng.choice([-1, 0, 0, 1]) * Decimal("0.000001"))
+        share = ((price - cost) / price).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        lines.append(line(price=price, total_weighted_landing_price=cost))
+        expected.append(share if abs(share) < 10_000 else None)
+    assert [row.margin_pct for row in staging.clean_sales(frame(spark, "raw_sales", lines)).collect()] == expected
+
+
 def test_every_line_is_either_staged_or_set_aside_with_all_its_reasons(spark):
     lines = frame(spark, "raw_sales", [line(), line(product=None, quantity=0), line(total_weighted_landing_price=None)])
     assert [row.id for row in staging.clean_sales(lines, keep=["id"]).collect()] == [1]
