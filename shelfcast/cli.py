@@ -15,9 +15,9 @@ from shelfcast.catalog import jobs
 from shelfcast.models.demand import QUANTILE_BOOSTING
 from shelfcast.models.elasticity import label_report
 from shelfcast.operators.replenishment import DEFAULT_POLICY, ReorderPolicy
-from shelfcast.operators.staging import one_row_per_product
 from shelfcast.plans import build, forecasting, ingest, lookups, nightly, pricing, quality, replenishment
 from shelfcast.plans.inputs import Inputs, folder_inputs, stored_inputs
+from shelfcast.plans.layers import Layers
 from shelfcast.session import build_session
 from shelfcast.sources.csv_export import read_lines
 from shelfcast.sources.readers import read_database_table, read_table, table_path
@@ -93,31 +93,32 @@ def _reconcile(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _train_demand(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Train, save and evaluate the demand models on the stored feature table."""
-    forecasting.save_models(warehouse, replace(QUANTILE_BOOSTING, rounds=options.rounds))
-    return forecasting.evaluate_saved_models(warehouse)
+    layers = _built(warehouse, options)
+    forecasting.save_models(layers, replace(QUANTILE_BOOSTING, rounds=options.rounds))
+    return forecasting.evaluate_saved_models(layers)
 
 
 def _train_elasticity(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Fit and save the elasticity models on the stored feature table."""
-    return label_report(pricing.save_elasticities(warehouse))
+    return label_report(pricing.save_elasticities(_built(warehouse, options)))
 
 
 def _forecast(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Publish every product's forecast from the saved models."""
-    return forecasting.publish_forecast(warehouse, _master(warehouse, options))
+    return forecasting.publish_forecast(_built(warehouse, options))
 
 
 def _recommend(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Publish every product's reorder recommendation from the saved models."""
-    master, policy = _master(warehouse, options), ReorderPolicy(lead_time_days=options.lead_time_days)
-    return replenishment.publish_recommendations(warehouse, master, options.upcoming_discount, policy)
+    policy = ReorderPolicy(lead_time_days=options.lead_time_days)
+    return replenishment.publish_recommendations(_built(warehouse, options), options.upcoming_discount, policy)
 
 
 def _answer(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Answer one kind of request from the stored tables and saved models."""
     requests = read_table(warehouse.spark, options.requests, "service_requests")
     if options.endpoint == "recommendation":
-        return lookups.serve_recommendations(warehouse, requests, _master(warehouse, options))
+        return lookups.serve_recommendations(_built(warehouse, options), requests)
     return lookups.PLAIN_LOOKUPS[options.endpoint](warehouse, requests)
 
 
@@ -147,8 +148,8 @@ def _inputs(warehouse: Warehouse, options: Namespace) -> Inputs:
     return folder_inputs(warehouse.spark, options.source) if options.source else stored_inputs(warehouse)
 
 
-def _master(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return one_row_per_product(_inputs(warehouse, options)("raw_products"))
+def _built(warehouse: Warehouse, options: Namespace) -> Layers:
+    return Layers.built(warehouse, _inputs(warehouse, options))
 
 
 def _summary(function: Callable) -> str:
@@ -162,7 +163,7 @@ def _parser() -> ArgumentParser:
 
     def add(name: str, run: Command, needs_source: bool | None = None) -> ArgumentParser:
         command = commands.add_parser(name, help=_summary(run), description=_summary(run))
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, source=None)
         if needs_source is not None:
             fallback = "" if needs_source else "; by default the merged or loaded tables in the warehouse"
             command.add_argument("--source", required=needs_source, help=f"folder of input tables{fallback}")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +26,8 @@ MODEL_INPUTS = [
     "product_age_days",
 ]
 MEAN_MODEL_INPUTS = [name for name in MODEL_INPUTS if name not in ("has_discount", "week_of_year")]
+# All that any model reads of the feature table.
+MODELLING_COLUMNS = ["sale_date", *MODEL_INPUTS, "total_quantity"]
 TARGET = "log_quantity"
 NAIVE_FORECAST = "qty_lag7"
 # What identifies a predicted row, and what was really sold.
@@ -37,17 +37,17 @@ HOLDOUT_DAYS = 30
 TRAIN, TEST = "split = 'train'", "split = 'test'"
 
 
-def model_examples(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def model_examples(features: DataFrame) -> DataFrame:
     """The model inputs, nulls as 0, with the quantity sold and its ln(1 + x), which the models predict."""
-    examples = features.select("sale_date", *MODEL_INPUTS, "total_quantity", *keep).fillna(0, MODEL_INPUTS)
+    examples = features.select(*MODELLING_COLUMNS).fillna(0, MODEL_INPUTS)
     return examples.withColumn(TARGET, F.log1p("total_quantity"))
 
 
-def time_split(features: DataFrame, holdout_days: int = HOLDOUT_DAYS, keep: Sequence[str] = ()) -> DataFrame:
+def time_split(features: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """The examples with a ``split`` that holds out the last days, so that models are judged on their future.
 
     The cut-off is looked up first; as a constant, a filter on the split can skip whole files.
     """
     cutoff = features.agg(F.date_sub(F.max("sale_date"), holdout_days).cast("string")).first()[0]
     split = F.when(F.col("sale_date") <= F.lit(cutoff).cast("date"), "train").otherwise("test")
-    return model_examples(features, keep).withColumn("split", split)
+    return model_examples(features).withColumn("split", split)

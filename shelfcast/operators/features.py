@@ -86,7 +86,7 @@ def warm_start(features: DataFrame) -> DataFrame:
 def latest_rows(features: DataFrame, master: DataFrame) -> DataFrame:
     """Each product's newest feature row, under its listing in the one-row-per-product ``master``."""
     latest = latest_per_key(features.drop(*LISTING_COLUMNS), ["product_id"], "sale_date")
-    return latest.join(master.select("product_id", *LISTING_COLUMNS), "product_id").select(*FEATURE_COLUMNS)
+    return latest.join(master.select("product_id", *LISTING_COLUMNS), "product_id").select(*features.columns)
 
 
 def latest_from_daily(daily: DataFrame, master: DataFrame, segments: DataFrame) -> DataFrame:

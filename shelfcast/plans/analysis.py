@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import exploration, rollups, segments, time_series
-from shelfcast.plans.layers import CLEAN_SALES, DAILY, FEATURES, Layers
+from shelfcast.plans.layers import CLEAN_SALES, DAILY, FEATURES, PRODUCT_DAYS, Layers
 
 
 def demand_by_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Give the mean demand of a product's sale day by weekday and by month."""
-    means = exploration.mean_demand_by(Layers.open(spark, source).product_days(), ["day_of_week", "month"])
+    means = exploration.mean_demand_by(Layers.open(spark, source)[PRODUCT_DAYS], ["day_of_week", "month"])
     return means.drop("product_count")
 
 
@@ -21,12 +21,12 @@ def demand_by_segment(spark: SparkSession, source: str) -> DataFrame:
 
 def demand_by_discount(spark: SparkSession, source: str) -> DataFrame:
     """Compare mean daily demand with and without a discount."""
-    return exploration.discount_lift(Layers.open(spark, source).product_days())
+    return exploration.discount_lift(Layers.open(spark, source)[PRODUCT_DAYS])
 
 
 def daily_demand_decomposition(spark: SparkSession, source: str) -> DataFrame:
     """Split total daily demand into trend, weekly pattern and residual."""
-    return time_series.decompose_total_demand(Layers.open(spark, source).product_days())
+    return time_series.decompose_total_demand(Layers.open(spark, source)[PRODUCT_DAYS])
 
 
 def product_demand_decomposition(spark: SparkSession, source: str) -> DataFrame:

@@ -37,26 +37,37 @@ DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
     FEATURES: lambda layers: features.feature_table(layers[DAILY], layers[PRODUCTS], layers[SEGMENTS]),
 }
 
+# Never stored: the rows of the feature table without its segment columns, which would take a ranking of the catalog.
+PRODUCT_DAYS = "product_days"
+
 
 class Layers:
     """One job's view of the layer tables.
 
-    A table that the job has stored is read back. Any other is a lazy plan over the raw tables, of which Spark
-    computes only the columns that the job uses.
+    A table that is ``stored``, or that the job stores, is read back. Any other is a lazy plan over the raw tables, of
+    which Spark computes only the columns that the job uses.
     """
 
     def __init__(self, warehouse: Warehouse, raw: Inputs, stored: Iterable[str] = ()):
         self.warehouse = warehouse
         self.raw = raw
-        self._tables = {name: cache(partial(define, self)) for name, define in DEFINITIONS.items()}
-        self._tables.update({name: partial(warehouse.read, name) for name in stored})
+        self._tables: dict[str, Callable[[], DataFrame]] = {name: partial(warehouse.read, name) for name in stored}
+        self._plan = cache(self._derive)
 
     @classmethod
     def open(cls, spark: SparkSession, source: str, output: str | None = None) -> Layers:
+        """For a job that starts from the input tables."""
         return cls(Warehouse(spark, output), folder_inputs(spark, source))
 
+    @classmethod
+    def built(cls, warehouse: Warehouse, raw: Inputs) -> Layers:
+        """For a job that relies on an earlier build, and fails if a table that it reads is missing."""
+        return cls(warehouse, raw, stored=DEFINITIONS)
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self._tables[name]()
+        if name == PRODUCT_DAYS and FEATURES in self._tables:
+            name = FEATURES
+        return self._tables[name]() if name in self._tables else self._plan(name)
 
     def store(self, *names: str) -> DataFrame:
         """Replace the tables, given in build order, publish them together, and return the last.
@@ -65,7 +76,7 @@ class Layers:
         """
 
         def write(name: str) -> DataFrame:
-            return self.warehouse.replace(name, DEFINITIONS[name](self))
+            return self.warehouse.replace(name, self._derive(name))
 
         with self.warehouse.transaction(), ThreadPoolExecutor(len(names)) as pool:
             for name in names:
@@ -82,6 +93,7 @@ class Layers:
         """The product master with one row per product."""
         return staging.one_row_per_product(self.raw("raw_products"))
 
-    def product_days(self) -> DataFrame:
-        """The rows of the feature table without its segment columns, which would take a ranking of the catalog."""
-        return features.with_listings(features.demand_history(self[DAILY]), self[CLEAN_PRODUCTS])
+    def _derive(self, name: str) -> DataFrame:
+        if name == PRODUCT_DAYS:
+            return features.with_listings(features.demand_history(self[DAILY]), self[CLEAN_PRODUCTS])
+        return DEFINITIONS[name](self)

@@ -28,8 +28,7 @@ def segment_lookup(spark: SparkSession, source: str, output: str | None = None)
 def elasticity_lookup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer the requests for a category's price elasticity."""
     layers = Layers.open(spark, source, output)
-    layers.store(FEATURES)
-    save_elasticities(layers.warehouse)
+    save_elasticities(layers)
     return serve_elasticities(layers.warehouse, layers.raw("service_requests"))
 
 
@@ -38,7 +37,7 @@ def forecast_lookup(
 ) -> DataFrame:
     """Answer the requests for a product's demand forecast."""
     layers = trained_layers(spark, source, output, settings)
-    publish_forecast(layers.warehouse, layers.master())
+    publish_forecast(layers)
     return serve_forecasts(layers.warehouse, layers.raw("service_requests"))
 
 
@@ -47,8 +46,8 @@ def batch_recommendations(
 ) -> DataFrame:
     """Answer the requests for a recommendation; those that cannot be answered are set aside with the reason."""
     layers = trained_layers(spark, source, output, settings)
-    save_elasticities(layers.warehouse)
-    return serve_recommendations(layers.warehouse, layers.raw("service_requests"), layers.master())
+    save_elasticities(layers)
+    return serve_recommendations(layers, layers.raw("service_requests"))
 
 
 def serve_segments(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -68,11 +67,11 @@ def serve_forecasts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return warehouse.replace("answer.forecasts", answer(asked, warehouse.read(FORECAST)))
 
 
-def serve_recommendations(warehouse: Warehouse, requests: DataFrame, master: DataFrame) -> DataFrame:
-    answered, skipped = answer_recommendations(requests, materialized(policy_inputs(warehouse, master)))
-    with warehouse.transaction():
-        warehouse.replace(SKIPPED_REQUESTS, skipped)
-        return warehouse.replace("answer.recommendations", answered)
+def serve_recommendations(layers: Layers, requests: DataFrame) -> DataFrame:
+    answered, skipped = answer_recommendations(requests, materialized(policy_inputs(layers)))
+    with layers.warehouse.transaction():
+        layers.warehouse.replace(SKIPPED_REQUESTS, skipped)
+        return layers.warehouse.replace("answer.recommendations", answered)
 
 
 # The endpoints whose answers stand ready in a stored table.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.dataset import MODEL_INPUTS, TRAIN, time_split
 from shelfcast.operators import features, next_day, profiling, time_series
-from shelfcast.plans.layers import DAILY, FEATURES, SEGMENTS, Layers
+from shelfcast.plans.layers import DAILY, FEATURES, PRODUCT_DAYS, SEGMENTS, Layers
 
 
 def warm_start_features(spark: SparkSession, source: str) -> DataFrame:
@@ -22,7 +22,7 @@ def latest_features(spark: SparkSession, source: str) -> DataFrame:
 
 def model_input_split(spark: SparkSession, source: str) -> DataFrame:
     """Give the model inputs and the log target, with the last 30 days held out."""
-    return time_split(Layers.open(spark, source).product_days())
+    return time_split(Layers.open(spark, source)[PRODUCT_DAYS])
 
 
 def model_input_drift(spark: SparkSession, source: str) -> DataFrame:

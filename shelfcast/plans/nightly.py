@@ -10,6 +10,7 @@ from shelfcast.plans import merge
 from shelfcast.plans.build import stage_steps
 from shelfcast.plans.forecasting import evaluate_saved_models, save_models
 from shelfcast.plans.inputs import stored_inputs
+from shelfcast.plans.layers import Layers
 from shelfcast.plans.pricing import save_elasticities
 from shelfcast.plans.replenishment import RECOMMENDATIONS, publish_recommendations
 from shelfcast.plans.steps import run_steps
@@ -25,6 +26,7 @@ def nightly_replenishment_run(
     Planners keep the previous recommendations until every step has succeeded, and a restart skips completed steps.
     """
     warehouse = Warehouse(spark, output)
+    layers = Layers.built(warehouse, stored_inputs(warehouse))
 
     def merge_logs() -> None:
         merge.load_lines(warehouse, source)
@@ -34,11 +36,11 @@ def nightly_replenishment_run(
 
     steps = {
         "merge": merge_logs,
-        **stage_steps(warehouse, stored_inputs(warehouse)),
-        "demand models": lambda: save_models(warehouse, settings),
-        "evaluation": lambda: evaluate_saved_models(warehouse),
-        "elasticity models": lambda: save_elasticities(warehouse),
-        "publication": lambda: publish_recommendations(warehouse, warehouse.read(merge.MASTER)),
+        **stage_steps(warehouse, layers.raw),
+        "demand models": lambda: save_models(layers, settings),
+        "evaluation": lambda: evaluate_saved_models(layers),
+        "elasticity models": lambda: save_elasticities(layers),
+        "publication": lambda: publish_recommendations(layers),
     }
     run_steps(warehouse, "nightly", steps)
     return warehouse.read(RECOMMENDATIONS)

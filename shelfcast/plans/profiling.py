@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import profiling
-from shelfcast.plans.layers import FEATURES, Layers
+from shelfcast.plans.layers import FEATURES, PRODUCT_DAYS, Layers
 from shelfcast.sources.readers import read_table
 
 CORRELATION_MATRICES = {
@@ -52,4 +52,4 @@ def demand_driver_correlations(spark: SparkSession, source: str) -> DataFrame:
 
 def lag_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Correlate demand with its lags and its rolling means, to see which of them are redundant."""
-    return profiling.correlation_matrices(Layers.open(spark, source).product_days(), CORRELATION_MATRICES)
+    return profiling.correlation_matrices(Layers.open(spark, source)[PRODUCT_DAYS], CORRELATION_MATRICES)

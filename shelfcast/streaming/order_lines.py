@@ -16,7 +16,7 @@ from shelfcast.streaming.sink import CATCH_UP, Pace, add_to_totals, run_stream
 
 STAGED_LINES, INVALID_LINES = "staging.sales_streamed", "quarantine.sales_streamed"
 CITY_WEEKS = "live.city_weekly_demand"
-PRODUCT_DAYS, PRODUCT_STATE = "live.product_days", "live.product_state"
+DAILY_UNITS, PRODUCT_STATE = "live.product_days", "live.product_state"
 
 
 def stream_stage_sales(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -53,8 +53,8 @@ def stream_product_state(
     warehouse = Warehouse(spark, output)
 
     def revise(changed_days: DataFrame) -> None:
-        products = warehouse.upsert(PRODUCT_DAYS, changed_days, PRODUCT_DAY).select("product_id").distinct()
-        history = warehouse.read(PRODUCT_DAYS, only=matching(products))
+        products = warehouse.upsert(DAILY_UNITS, changed_days, PRODUCT_DAY).select("product_id").distinct()
+        history = warehouse.read(DAILY_UNITS, only=matching(products))
         state = next_day.product_state(history).withColumns(next_day.history_inputs())
         warehouse.upsert(PRODUCT_STATE, state.drop("units", "recent"), ["product_id"])
 

@@ -258,6 +258,9 @@ SALES_EXPORT_LINES = {
     '2,0,0, 2022-11-01 ," Brixa, ""old"" town ",5,6,7,2.5,10.005,-0.005, 12.0 ,6.0000005': None,
     '3,,"",,"",,,,-2.5,,,,': None,
     "4,0,0,2022-11-01, back\\slash #1 ,5,6,7,2,99999999.99,0,9223372036854775807,6": None,
+    '15,0,0,2022-11-01,"two\r\nlines",5,6,7,2,10,0,1,6': None,
+    "16,0,0,2022-11-01,two\nlines\x00,5,6,7,2,10,0,1,6": None,
+    "17,0,0,2022-11-01,Arlow,5,6,7,2,10,0,1,6\r": "unreadable_total_weighted_landing_price",
     '5,0,0,2022-11-01,"Arlow,5,6,7,2,10,0,1,6': "unclosed_quote",
     "6,0,0,2022-11-01,Arlow,5,6,7,2,10,0,1": "wrong_field_count",
     "7,0,0,2022-11-01,Arlow,5,6,7,2,10,0,1,6,": "wrong_field_count",
@@ -274,6 +277,7 @@ PRODUCT_EXPORT_LINES = {
     "Unnamed: 0,product_id,product_name": None,
     None: None,
     '0,12.0," Crème, ""extra"" ",1 kg,Dairy,,"",Fresh,Cream\t, ,1,10.5,-100.5': None,
+    '1,13,"""","""""",",","""a"",""b""",null,NaN,\\N,#,1,10,100': None,
     "not read,,Nameless,,,,,,,,,,": None,
     '2,14,"Open,1 kg,Dairy,A,B,C,D,E,1,10,100': "unclosed_quote",
     "3,15,Short": "wrong_field_count",
