@@ -62,11 +62,11 @@ def feature_importance(examples: DataFrame, models: Models) -> DataFrame:
     def batch_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = len(MODEL_INPUTS)
         for batch in batches:
-            inputs, target = matrix(batch, MODEL_INPUTS), np.asarray(batch[TARGET])
+            inputs, target, copies = matrix(batch, MODEL_INPUTS), np.asarray(batch[TARGET]), np.asarray(batch["count"])
             borrowed = np.roll(inputs, 1, axis=0)
             variants = [inputs, *[np.where(np.arange(width) == column, borrowed, inputs) for column in range(width)]]
             for name, model in models.items():
-                losses = [model.settings.loss.of(target - model.predict(rows)).sum() for rows in variants]
+                losses = [copies @ model.settings.loss.of(target - model.predict(rows)) for rows in variants]
                 splits = model.forest[model.forest["left"] > 0]
                 yield pa.record_batch(
                     {
@@ -82,11 +82,11 @@ def feature_importance(examples: DataFrame, models: Models) -> DataFrame:
     schema = "model string, feature string, split_count long, gain double, loss double, shuffled_loss double"
     by_model = Window.partitionBy("model")
     ranking = by_model.orderBy(F.desc("loss_increase"), F.desc("gain"), "feature")
+    distinct_rows = examples.where(TEST).groupBy(*as_numbers(MODEL_INPUTS), TARGET).count()
     return (
-        examples.where(TEST)
-        .select(*as_numbers(MODEL_INPUTS), TARGET, F.xxhash64("sale_date", *MODEL_INPUTS).alias("lot"))
-        .repartition(examples.sparkSession.sparkContext.defaultParallelism, "lot")
-        .sortWithinPartitions("lot")
+        # In the order of a hash, a row's neighbour is a random other row.
+        spread(distinct_rows)
+        .sortWithinPartitions(F.xxhash64(*MODEL_INPUTS, TARGET))
         .mapInArrow(batch_losses, schema)
         .groupBy("model", "feature", "split_count", "gain")
         .agg(F.expr("try_divide(sum(shuffled_loss), sum(loss)) - 1 AS loss_increase"))

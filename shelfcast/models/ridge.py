@@ -1,8 +1,8 @@
 """Ridge regression of log demand with a coefficient for every product, category and calendar value.
 
 The catalog is too large for a coefficient vector on one machine. But each row has exactly one product, so the product
-coefficients can be eliminated from the normal equations product by product. That leaves a system the size of the
-category tree, which is solved exactly; the product coefficients then follow from one aggregation and stay a table.
+coefficients can be eliminated from the normal equations product by product. That leaves a sparse system the size of
+the category tree; once it is solved, the product coefficients follow from one aggregation and stay a table.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, task_totals
+from shelfcast.models.array_sums import matrix
 from shelfcast.models.dataset import TARGET
+from shelfcast.models.least_squares import ridge_solution
 from shelfcast.operators.joins import skew_join
 from shelfcast.session import materialized
 
@@ -35,9 +36,10 @@ NUMERIC_INPUTS = [
 CALENDAR_LEVELS = {"day_of_week": range(7), "month": range(1, 13), "is_weekend": range(2)}
 CATEGORY_INPUTS = ["l1_category_id", "l2_category_id"]
 
-# The reduced system is dense; this many categories make it 130 MB.
-MAX_CATEGORIES = 4_000
-_CHUNK_PRODUCTS = 1_024
+_CHUNK_PRODUCTS = 256
+# A term is a kind and a level. Kind 0 numbers the target and then the shared terms; 1 and 2 are the category inputs.
+_CELL_KEY = ["row_kind", "row_level", "column_kind", "column_level"]
+_CELLS = ", ".join(f"{name} long" for name in _CELL_KEY) + ", value double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,20 +63,16 @@ def fit_ridge(train: DataFrame, penalty: float = 1.0) -> RidgeModel | None:
     terms = _shared_terms(train)
     if not terms:
         return None
-    levels = _category_levels(train)
-    offsets = dict(zip(levels, len(terms) + np.cumsum([0, *map(len, levels.values())])))
-    width = len(terms) + sum(map(len, levels.values()))
+    cells = _reduced_equations(train, [TARGET, *terms], penalty).toArrow()
+    unknowns, positions = np.unique(matrix(cells, _CELL_KEY).reshape(-1, 2), axis=0, return_inverse=True)
+    kinds, levels = unknowns[1:].T
+    coefficients = _solve(*positions.reshape(-1, 2).T, np.asarray(cells["value"]), penalty)
 
-    equations = _reduced_equations(train, terms, levels, offsets, width, penalty)
-    penalties = np.diag([0.0] + [penalty] * (width - 1))
-    coefficients = np.linalg.solve(equations[:-1, :-1] + penalties, equations[:-1, -1])
-
-    shared = F.expr(" + ".join(f"{weight}D * {term}" for weight, term in zip(coefficients, terms)))
+    weights = zip(levels[kinds == 0], coefficients[kinds == 0])
+    shared = F.expr(" + ".join(f"{weight}D * {terms[level - 1]}" for level, weight in weights))
     effects = {
-        key: train.sparkSession.createDataFrame(
-            pa.table({key: values, "effect": coefficients[offsets[key] : offsets[key] + len(values)]})
-        )
-        for key, values in levels.items()
+        key: train.sparkSession.createDataFrame(pa.table({key: levels, "effect": coefficients}).filter(kinds == kind))
+        for kind, key in enumerate(CATEGORY_INPUTS, start=1)
     }
     product_effects = (
         RidgeModel(shared, effects)
@@ -99,62 +97,60 @@ def _shared_terms(train: DataFrame) -> list[str]:
     ]
 
 
-def _category_levels(train: DataFrame) -> dict[str, np.ndarray]:
-    found = train.unpivot([], CATEGORY_INPUTS, "key", "level").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"ridge regression handles any number of products, but at most {MAX_CATEGORIES} categories")
-    return {key: np.sort([row.level for row in found if row.key == key]) for key in CATEGORY_INPUTS}
-
-
-def _reduced_equations(
-    train: DataFrame,
-    terms: list[str],
-    levels: Mapping[str, np.ndarray],
-    offsets: Mapping[str, int],
-    width: int,
-    penalty: float,
-) -> np.ndarray:
-    """Cross products of (shared terms, category indicators, target) after the products have been eliminated."""
-    values = [*terms, TARGET]
-    dense = np.array([*range(len(terms)), width])
-
-    def row_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch["values"].flatten().to_numpy().reshape(-1, len(values)) for batch in batches)
-        return task_totals((0, block.T @ block) for block in blocks)
-
-    def chunk_products(products: pa.ListArray) -> np.ndarray:
-        listings, owner = products.flatten(), np.repeat(np.arange(len(products)), products.value_lengths())
-        sums = listings.field("sums").flatten().to_numpy().reshape(-1, len(values))
-        counts = sums[:, :1]
-        indicators = np.zeros((len(sums), width + 1))
-        for key, known in levels.items():
-            indicators[np.arange(len(sums)), offsets[key] + np.searchsorted(known, listings.field(key))] = 1
-        totals = indicators * counts
-        totals[:, dense] = sums
-        # Every cross product that involves a category indicator; those among the dense columns come from the rows.
-        products_with_categories = indicators.T @ totals
-        products_with_categories[dense] = products_with_categories[:, dense].T
-        per_product = np.zeros((len(products), width + 1))
-        np.add.at(per_product, owner, totals)
-        return products_with_categories - (per_product.T / (per_product[:, 0] + penalty)) @ per_product
-
-    def product_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return task_totals(
-            (1, chunk_products(batch["listings"].slice(start, _CHUNK_PRODUCTS)))
-            for batch in batches
-            for start in range(0, len(batch), _CHUNK_PRODUCTS)
-        )
+def _solve(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, penalty: float) -> np.ndarray:
+    """The coefficients, from cross products in which position 0 is the target and 1 the unpenalised intercept."""
+    moments = np.bincount(rows, values * (columns == 0))[1:]
+    among_inputs = (rows > 0) & (columns > 0)
+    penalties = penalty * (np.arange(len(moments)) > 0)
+    return ridge_solution(rows[among_inputs] - 1, columns[among_inputs] - 1, values[among_inputs], penalties, moments)
+
+
+def _reduced_equations(train: DataFrame, values: list[str], penalty: float) -> DataFrame:
+    """Cross products of ``values`` and the category indicators, cell by cell, with the products eliminated."""
+    shared = _terms(0, np.arange(len(values)))
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch["values"].flatten().to_numpy().reshape(-1, len(values))
+            yield _cells(shared, block.T @ block)
+
+    def of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _CHUNK_PRODUCTS):
+                yield _product_cells(batch["listings"].slice(start, _CHUNK_PRODUCTS), shared, penalty)
 
     rows = train.selectExpr(f"array({', '.join(values)}) AS values")
     products = (
-        train.groupBy("product_id", *levels)
+        train.groupBy("product_id", *CATEGORY_INPUTS)
         .agg(F.expr("array(" + ", ".join(f"sum({value})" for value in values) + ") AS sums"))
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct(*levels, "sums")).alias("listings"))
-    )
-    sums = collect_sums(
-        rows.mapInArrow(row_products, KEYED_ARRAYS).union(products.mapInArrow(product_products, KEYED_ARRAYS))
+        .agg(F.collect_list(F.struct(*CATEGORY_INPUTS, "sums")).alias("listings"))
     )
-    equations = sums[1]
-    equations[np.ix_(dense, dense)] += sums[0]
-    return equations
+    cells = rows.mapInArrow(of_rows, _CELLS).union(products.mapInArrow(of_products, _CELLS))
+    return cells.groupBy(*_CELL_KEY).agg(F.sum("value").alias("value"))
+
+
+def _product_cells(products: pa.ListArray, shared: np.ndarray, penalty: float) -> pa.RecordBatch:
+    """The cross products that involve a category, less the share of all cross products that these products absorb."""
+    listings, width = products.flatten(), len(shared)
+    sums = listings.field("sums").flatten().to_numpy().reshape(-1, width)
+    found = [np.unique(listings.field(key), return_inverse=True) for key in CATEGORY_INPUTS]
+    terms = np.vstack([shared, *[_terms(kind, levels) for kind, (levels, _) in enumerate(found, start=1)]])
+    indicators = np.hstack([np.eye(len(levels))[own] for levels, own in found])
+
+    # Column 1 sums the intercept, so it counts rows.
+    totals = np.hstack([sums, indicators * sums[:, [1]]])
+    by_category = indicators.T @ totals
+    cross_products = np.block([[np.zeros((width, width)), by_category[:, :width].T], [by_category]])
+    per_product = np.add.reduceat(totals, np.asarray(products.offsets)[:-1] - products.offsets[0].as_py())
+    return _cells(terms, cross_products - (per_product.T / (per_product[:, 1] + penalty)) @ per_product)
+
+
+def _terms(kind: int, levels: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.full(len(levels), kind), levels]).astype(np.int64)
+
+
+def _cells(terms: np.ndarray, cross_products: np.ndarray) -> pa.RecordBatch:
+    """The matrix's diagonal and its other cells that are not 0."""
+    rows, columns = np.nonzero((cross_products != 0) | np.eye(len(terms), dtype=bool))
+    return pa.record_batch([*terms[rows].T, *terms[columns].T, cross_products[rows, columns]], [*_CELL_KEY, "value"])
