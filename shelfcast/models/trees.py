@@ -29,7 +29,7 @@ _STRIDE = 8
 _BINS = _CODES // _STRIDE + 1
 _MIN_GAIN = 1e-9
 # Trees and rows are walked in groups that fit the processor's cache.
-_TREES_TOGETHER, _ROWS_TOGETHER = 32, 384
+_TREES_TOGETHER, _WALKS_TOGETHER = 32, 12_288
 
 
 def find_edges(inputs: np.ndarray) -> np.ndarray:
@@ -63,9 +63,9 @@ def walk(forest: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np
     for first in range(0, len(every), _TREES_TOGETHER):
         group = every[first : first + _TREES_TOGETHER]
         masks = _open_leaves(group, len(codes))
-        reached = np.empty((len(group), codes.shape[1]), np.uint16)
-        for start in range(0, codes.shape[1], _ROWS_TOGETHER):
-            rows = slice(start, start + _ROWS_TOGETHER)
+        reached, step = np.empty((len(group), codes.shape[1]), np.uint16), _WALKS_TOGETHER // len(group)
+        for start in range(0, codes.shape[1], step):
+            rows = slice(start, start + step)
             reached[:, rows] = _first_open_leaf(masks, codes[:, rows]).T
         yield from ((tree, leaves.astype(np.intp)) for tree, leaves in zip(group, reached))
 
