@@ -26,6 +26,21 @@ def money_mean(name: str) -> Column:
     return F.try_divide(F.sum(money_units(name)), F.count(name) * UNITS_PER_WHOLE)
 
 
+def stable_sum(value: Column) -> Column:
+    """A sum of doubles, to twelve decimals each, that does not depend on their order.
+
+    Whole parts and scaled fractions are added up apart. Both are whole numbers, which doubles add exactly.
+    """
+    whole, scale = F.rint(value), 2.0**40
+    return F.sum(whole) + F.sum(F.rint((value - whole) * scale)) / scale
+
+
+def rounded(value: Column, decimals: int) -> Column:
+    """A double rounded half away from zero, without the detour through text that makes Spark's own rounding slow."""
+    scale, past_a_tie = 10.0**decimals, 1 + 2.0**-52
+    return F.rint(value * scale * past_a_tie) / scale + 0.0
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shelfcast.functions.numeric import correlation_sql, or_zero
+from shelfcast.functions.numeric import correlation_sql, or_zero, rounded
 from shelfcast.functions.text import most_frequent
 from shelfcast.operators.ordering import quantile_columns, ranked_values, running_total
 from shelfcast.operators.reshape import aggregate_to_rows
@@ -180,7 +180,7 @@ def drift(rows: DataFrame, names: Sequence[str], is_train: str) -> DataFrame:
         .unpivot("is_train", list(names), "feature", "value")
         .where("value IS NOT NULL")
         # Values that differ only by floating-point noise are one value.
-        .groupBy("feature", F.expr("rint(value * 1e9) / 1e9 AS value"))
+        .groupBy("feature", rounded(F.col("value"), 9).alias("value"))
         .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS test"))
     )
     sides = counts.groupBy("feature").agg(

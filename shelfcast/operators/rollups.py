@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import flag, money_mean, money_sum, money_units
+from shelfcast.functions.numeric import flag, money_mean, money_sum, money_units, stable_sum
 from shelfcast.operators.joins import skew_join
 from shelfcast.sources.schemas import CATEGORY_IDS
 
@@ -86,8 +86,8 @@ def price_history(daily: DataFrame) -> DataFrame:
 
 
 def total_revenue() -> Column:
-    """Revenue at each day's mean price. It is added up in decimals, so that row order cannot change a ranking."""
-    return F.expr("double(sum(CAST(total_quantity * avg_selling_price AS decimal(38,12)))) AS total_revenue")
+    """Revenue at each day's mean price, added up so that row order cannot change a ranking."""
+    return stable_sum(F.expr("total_quantity * avg_selling_price")).alias("total_revenue")
 
 
 def product_summary(products: DataFrame, daily: DataFrame) -> DataFrame:

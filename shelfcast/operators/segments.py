@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.classes import abc_class, xyz_class
-from shelfcast.functions.numeric import or_zero, sample_stddev_sql
+from shelfcast.functions.numeric import or_zero, rounded, sample_stddev_sql
 from shelfcast.operators.ordering import running_total
 from shelfcast.operators.rollups import total_revenue
 
@@ -33,7 +33,7 @@ def demand_statistics(daily: DataFrame, periods: Sequence[str] = ()) -> DataFram
 
 def classify(statistics: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
     """Add the classes to ``demand_statistics``. A product's own revenue counts towards its cumulative share."""
-    order = [F.round("total_revenue", _TIE_DECIMALS).desc(), F.col("product_id")]
+    order = [rounded(F.col("total_revenue"), _TIE_DECIMALS).desc(), F.col("product_id")]
     return (
         running_total(statistics, "total_revenue", order, periods)
         .select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.classes import BORDER_DECIMALS
 from shelfcast.functions.dates import calendar_days
-from shelfcast.functions.numeric import or_zero, relative_change
+from shelfcast.functions.numeric import or_zero, relative_change, rounded
 from shelfcast.operators.features import by_sale_day
 
 WEEK = 7
@@ -93,7 +93,7 @@ def decompose(series: DataFrame, key: str) -> DataFrame:
             key,
             "sale_date",
             "observed",
-            *[F.round(name, _COMPONENT_DECIMALS).alias(name) for name in ("trend", "seasonal", "residual")],
+            *[rounded(F.col(name), _COMPONENT_DECIMALS).alias(name) for name in ("trend", "seasonal", "residual")],
         )
     )
 
@@ -126,7 +126,7 @@ def price_changes(daily: DataFrame, min_change: float) -> DataFrame:
         or_zero(units.over(calendar_days("product_id", -WEEK, -1))).alias("units_before"),
         units.over(calendar_days("product_id", 0, WEEK - 1)).alias("units_after"),
     )
-    marked = F.abs(F.round("price_change_pct", BORDER_DECIMALS)) >= min_change
+    marked = F.abs(rounded(F.col("price_change_pct"), BORDER_DECIMALS)) >= min_change
     covered = F.col("sale_date").between(F.date_add(first_day(daily), WEEK), F.date_sub(last_day(daily), WEEK - 1))
     return changes.where(marked & covered)
 
@@ -152,4 +152,4 @@ def unlikely_gaps(daily: DataFrame, max_chance: float) -> DataFrame:
         F.pow(1 - (F.row_number().over(days) + 1) / (days_on_sale + 2), idle_days).alias("chance"),
         (idle_days * F.sum("total_quantity").over(so_far) / days_on_sale).alias("lost_units"),
     )
-    return gaps.where(F.round("chance", BORDER_DECIMALS) < max_chance)
+    return gaps.where(rounded(F.col("chance"), BORDER_DECIMALS) < max_chance)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import materialized
 from shelfcast.sources.schemas import PRODUCT, TABLES, ddl
 
 # RFC 4180: a field is quoted, with inner quotes doubled, or holds neither quote nor comma.
@@ -47,7 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value AS line",
     )
     in_order = Window.partitionBy("file_name").orderBy("block")
-    offsets = (
+    offsets = materialized(
         lines.groupBy("file_name", "block")
         .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         .select("file_name", "block", (F.sum("lines").over(in_order) - F.col("last")).alias("shift"))
