@@ -105,10 +105,11 @@ def daily_facts(spark: SparkSession, facts: Iterable[tuple[int, int, int, float]
 
 
 def add_file(source: str | Path, name: str, rows: pa.Table) -> None:
-    """Let one more file of the input table ``name`` arrive."""
+    """Let one more file of the input table ``name`` arrive, all at once."""
     folder = Path(source, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir())):03d}.parquet")
+    pq.write_table(rows, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir())):03d}.parquet")
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:

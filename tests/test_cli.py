@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyarrow import csv
 
 from shelfcast.cli import main
-from shelfcast.plans import layers, nightly, replenishment
+from shelfcast.plans import layers, merge, nightly, replenishment
+from shelfcast.sources.readers import read_table
 from shelfcast.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_frames, assert_same_rows, input_table, stated, stated_after_merge
 from tests.support.running import fail
@@ -42,6 +44,27 @@ def test_the_result_of_an_analysis_is_stored(shelfcast, odd_source):
     assert_same_rows(stored, stated("demand_by_discount", odd_source))
 
 
+def test_a_compacted_table_is_one_plain_parquet_folder(shelfcast, odd_source):
+    shelfcast("run", "upsert_product_master", "--source", odd_source)
+    [folder] = shelfcast("compact", merge.MASTER).folders(merge.MASTER)
+    assert_same_rows(pq.read_table(folder), stated("upsert_product_master", odd_source))
+
+
+def test_a_database_table_is_copied_once(spark, shelfcast, odd_source, tmp_path, monkeypatch):
+    # The credentials are made up for the test.
+    (tmp_path / "login").write_text("user=planner\npassword=a=b\n")
+
+    def pretend_database(_spark, name, _url, _table, _connections, properties):
+        assert properties == {"user": "planner", "password": "a=b"}
+        return read_table(spark, odd_source, name)
+
+    monkeypatch.setattr("shelfcast.cli.read_database_table", pretend_database)
+    arguments = ["raw_products", "--url", "jdbc:made-up", "--table", "items", "--properties", str(tmp_path / "login")]
+    copied = shelfcast("copy-table", *arguments).root
+    shelfcast("copy-table", *arguments, status=1)
+    assert_same_rows(input_table(copied, "raw_products"), input_table(odd_source, "raw_products"))
+
+
 def test_from_csv_files_to_recommendations(shelfcast, odd_source, tmp_path, capsys):
     tables = {export: input_table(odd_source, f"raw_{export}") for export in ("sales", "products")}
     # CSV cannot tell an empty city from a missing one.
@@ -58,6 +81,9 @@ def test_from_csv_files_to_recommendations(shelfcast, odd_source, tmp_path, caps
     assert (orders["adjusted_demand"] > orders["demand_q50"]).equals(orders["price_elasticity"] < -0.5)
     answers = shelfcast("answer", "segment", "--requests", odd_source).read("answer.segments")
     assert_same_rows(answers, stated("segment_lookup", odd_source, raw_sales=tables["sales"]))
+    answered = shelfcast("answer", "recommendation", "--requests", odd_source).read("answer.recommendations")
+    assert set(answered.toPandas()["product_id"]) == {1, 2, 3, 5, 9}
+    assert shelfcast("reconcile").read("report.unbalanced_days").isEmpty()
 
     capsys.readouterr()
     shelfcast("show", replenishment.RECOMMENDATIONS, "--where", "product_id = 1")

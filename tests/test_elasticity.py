@@ -16,7 +16,7 @@ from shelfcast.operators.exploration import repeatable_sample
 from shelfcast.plans import lookups, pricing
 from shelfcast.plans.layers import DAILY, FEATURES, Layers
 from tests.support.compare import asked_of, stated, stated_frame
-from tests.support.running import run_together
+from tests.support.running import fail, run_together
 
 CONTROLS = ["discount_rate", "has_discount", "qty_lag1", "rolling_mean_7"]
 
@@ -142,7 +142,7 @@ def test_degenerate_categories(spark, odd_source):
 
 def test_the_summary_report_is_ordered_by_elasticity(spark, warehouse, odd_source):
     warehouse.replace(FEATURES, spark.createDataFrame(stated("ml_features", odd_source)))
-    pricing.save_elasticities(warehouse)
+    pricing.save_elasticities(Layers.built(warehouse, fail))
     report = pd.concat(map(pd.read_csv, sorted(Path(*warehouse.folders("report.elasticity_summary")).glob("*.csv"))))
     assert len(report) == 4 and report["price_elasticity"].is_monotonic_increasing
 

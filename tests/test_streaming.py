@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,7 +15,7 @@ from shelfcast.streaming import order_lines, sink
 from shelfcast.streaming.sink import Pace
 from tests.support.compare import assert_same_rows, input_table, stated
 from tests.support.running import fail
-from tests.support.tables import add_file, arrow_table, odd_tables
+from tests.support.tables import add_file, arrow_table, line, odd_tables
 
 STREAMED_TABLES = {
     "stream_stage_sales": "raw_sales",
@@ -84,5 +85,29 @@ def test_a_batch_published_just_before_a_crash_is_not_counted_again(spark, wareh
     assert_same_rows(job(spark, odd_source, warehouse.root), stated(name, odd_source))
 
 
+def test_a_running_stream_takes_in_a_file_that_arrives_later(spark, warehouse, tmp_path):
+    def wait_for_lines(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline:
+            now = Warehouse(spark, warehouse.root)
+            if order_lines.STAGED_LINES in now and now.read(order_lines.STAGED_LINES).count() == count:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"the stream never reached {count} lines")
+
+    source = str(tmp_path / "source")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(order_lines.stream_stage_sales, spark, source, warehouse.root, Pace(interval="1 second"))
+        try:
+            for count in (1, 2):
+                add_file(source, "raw_sales", arrow_table("raw_sales", [line(id=count)]))
+                wait_for_lines(count)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     assert order_lines.stream_stage_sales(spark, str(tmp_path)).count() == 0
