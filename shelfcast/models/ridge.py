@@ -21,6 +21,7 @@ from shelfcast.models.least_squares import ridge_solution
 from shelfcast.operators.joins import skew_join
 from shelfcast.session import materialized
 
+# The inputs that are standardised; all others get one indicator per value.
 NUMERIC_INPUTS = [
     "qty_lag1",
     "qty_lag7",
