@@ -29,7 +29,10 @@ _LEGAL = (
     r"|mozilla|eclipse|\b(?:[al]?gpl|gfdl|mpl|epl|bsd|apache|cc0|cc[- ](?:by|zero)|(?:under|the)\W+(?:mit|isc|expat))"
 )
 _LEGAL_WORD = re.compile(_LEGAL)
-_GRANT = re.compile(r"\blicensed (?:under|to|for)\b|\bunder (?:\S+ ){1,8}license\b|^license ")
+_GRANT = re.compile(
+    r"^license |\blicensed (?:under|to|for)\b"
+    r"|\b(?:(?:released|distributed|published|provided|available) under|under the terms) (?:\S+ ){1,8}license\b"
+)
 _NEGATION = re.compile(r"\b(?:not|never|no longer|isn t) (?:\w+ ){0,2}$")
 # A sentence ends at closing punctuation before white space, at a line without words, and around a line "License: ...".
 _SENTENCE_END = re.compile(
