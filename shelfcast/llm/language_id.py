@@ -47,9 +47,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    The network sees at most ``sample_rows`` distinct rows, about equally many of each language, and of each a passage
-    of at most ``sample_chars`` characters. Hashes of the rows choose both, so the model does not depend on how they
-    are partitioned. Raise all sizes for more than a dozen languages.
+    The network sees at most ``sample_rows`` distinct texts, about equally many of each language, and of each a passage
+    of at most ``sample_chars`` characters. Hashes of the texts choose both, so the model depends neither on ids nor on
+    how the rows are partitioned. Raise all sizes for more than a dozen languages.
     """
     labelled = docs.where(F.col("lang").isNotNull() & has_letter())
     chance = F.xxhash64("text", F.lit(seed)).alias("chance")
