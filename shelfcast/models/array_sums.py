@@ -13,8 +13,6 @@ KEYED_ARRAYS = "key bigint, array binary"
 
 # The first of two merge steps spreads every key over this many groups.
 _MERGE_GROUPS = 128
-# The results of this few tasks are fetched as they are; merging them in Spark first would cost more than it saves.
-_FEW_TASKS = 16
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -40,30 +38,29 @@ def keyed_array(key: int, array: np.ndarray) -> pa.RecordBatch:
 
 def task_totals(arrays: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """What a task sends on: one row of ``KEYED_ARRAYS`` for each key."""
-    for key, total in _add_by_key(arrays).items():
+    totals: dict[int, np.ndarray] = {}
+    for key, array in arrays:
+        totals[key] = totals[key] + array if key in totals else array
+    for key, total in totals.items():
         yield keyed_array(key, total)
 
 
-def sum_arrays(partials: DataFrame) -> DataFrame:
-    """One summed array per key. Groups are streamed, so memory does not grow with the number of partial results."""
+def partial_sums(partials: DataFrame) -> DataFrame:
+    """A bounded number of arrays per key, with the same sums."""
+    spread = partials.withColumn("group", F.pmod(F.xxhash64("array"), F.lit(_MERGE_GROUPS)))
+    return spread.groupBy("key", "group").applyInArrow(_add, KEYED_ARRAYS)
 
-    def add(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = (unpack(packed) for batch in batches for packed in batch["array"].to_pylist())
-        yield keyed_array(group[0].as_py(), sum(arrays))
 
-    spread = partials.withColumn("group", F.pmod(F.xxhash64("array"), F.lit(_MERGE_GROUPS)))
-    return spread.groupBy("key", "group").applyInArrow(add, KEYED_ARRAYS).groupBy("key").applyInArrow(add, KEYED_ARRAYS)
+def sum_arrays(partials: DataFrame) -> DataFrame:
+    """One summed array per key. Groups are streamed, so memory does not grow with the number of partial results."""
+    return partial_sums(partials).groupBy("key").applyInArrow(_add, KEYED_ARRAYS)
 
 
-def collect_sums(partials: DataFrame, tasks: int | None = None) -> dict[int, np.ndarray]:
+def collect_sums(partials: DataFrame) -> dict[int, np.ndarray]:
     """The sums by key, for keys and arrays whose size is set by the model and not by the data."""
-    if tasks is None or tasks > _FEW_TASKS:
-        partials = sum_arrays(partials)
-    return _add_by_key((key, unpack(packed)) for key, packed in partials.collect())
+    return {key: unpack(packed) for key, packed in sum_arrays(partials).collect()}
 
 
-def _add_by_key(arrays: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    totals: dict[int, np.ndarray] = {}
-    for key, array in arrays:
-        totals[key] = totals[key] + array if key in totals else array
-    return totals
+def _add(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    arrays = (unpack(packed) for batch in batches for packed in batch["array"].to_pylist())
+    yield keyed_array(group[0].as_py(), sum(arrays))

@@ -34,7 +34,8 @@ NAIVE_FORECAST = "qty_lag7"
 OUTCOME_COLUMNS = ["product_id", "sale_date", "total_quantity"]
 
 HOLDOUT_DAYS = 30
-TRAIN, TEST = "split = 'train'", "split = 'test'"
+# These compare the date itself with a constant, so they reach the scan; a filter on ``split`` would not.
+TRAIN, TEST = "sale_date <= cutoff", "sale_date > cutoff"
 
 
 def model_examples(features: DataFrame) -> DataFrame:
@@ -44,10 +45,7 @@ def model_examples(features: DataFrame) -> DataFrame:
 
 
 def time_split(features: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """The examples with a ``split`` that holds out the last days, so that models are judged on their future.
-
-    The cut-off is looked up first; as a constant, a filter on the split can skip whole files.
-    """
+    """The examples with their ``split``. Days after the ``cutoff`` are held out, to judge models on their future."""
     cutoff = features.agg(F.date_sub(F.max("sale_date"), holdout_days).cast("string")).first()[0]
-    split = F.when(F.col("sale_date") <= F.lit(cutoff).cast("date"), "train").otherwise("test")
-    return model_examples(features).withColumn("split", split)
+    examples = model_examples(features).withColumn("cutoff", F.lit(cutoff).cast("date"))
+    return examples.withColumn("split", F.expr(f"if({TRAIN}, 'train', 'test')"))

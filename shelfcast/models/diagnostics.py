@@ -16,6 +16,9 @@ from shelfcast.models.ensembles import as_numbers
 from shelfcast.operators.replenishment import QUANTILE_PERCENTS
 from shelfcast.session import spread
 
+# Held-out rows lend each other their inputs in circles of about this many.
+_CIRCLE_ROWS = 1_000
+
 
 def loss_curve(examples: DataFrame, models: Models) -> DataFrame:
     """The mean pinball loss on both splits after every tree, from one pass; tree 0 is the starting constant."""
@@ -59,35 +62,38 @@ def feature_importance(examples: DataFrame, models: Models) -> DataFrame:
     on held-out days is one that the model memorises.
     """
 
-    def batch_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(MODEL_INPUTS)
-        for batch in batches:
-            inputs, target, copies = matrix(batch, MODEL_INPUTS), np.asarray(batch[TARGET]), np.asarray(batch["count"])
-            borrowed = np.roll(inputs, 1, axis=0)
-            variants = [inputs, *[np.where(np.arange(width) == column, borrowed, inputs) for column in range(width)]]
-            for name, model in models.items():
-                losses = [copies @ model.settings.loss.of(target - model.predict(rows)) for rows in variants]
-                splits = model.forest[model.forest["left"] > 0]
-                yield pa.record_batch(
-                    {
-                        "model": [name] * width,
-                        "feature": MODEL_INPUTS,
-                        "split_count": np.bincount(splits["feature"], minlength=width),
-                        "gain": np.bincount(splits["feature"], splits["gain"], width).astype(float),
-                        "loss": losses[:1] * width,
-                        "shuffled_loss": losses[1:],
-                    }
-                )
+    def circle_losses(circle: pa.Table) -> pa.Table:
+        """In the order of their hashes, rows borrow from their neighbours, which are random but always the same."""
+        circle, width = circle.sort_by("lot"), len(MODEL_INPUTS)
+        inputs, target, copies = matrix(circle, MODEL_INPUTS), np.asarray(circle[TARGET]), np.asarray(circle["count"])
+        borrowed = np.roll(inputs, 1, axis=0)
+        variants = np.vstack([np.where(np.arange(width) == column, borrowed, inputs) for column in range(-1, width)])
+        tables = []
+        for name, model in models.items():
+            losses = (model.settings.loss.of(target - model.predict(variants).reshape(width + 1, -1)) * copies).sum(1)
+            splits = model.forest[model.forest["gain"] > 0]
+            figures = {
+                "model": [name] * width,
+                "feature": MODEL_INPUTS,
+                "split_count": np.bincount(splits["input"], minlength=width),
+                "gain": np.bincount(splits["input"], splits["gain"], width).astype(float),
+                "loss": losses[:1].repeat(width),
+                "shuffled_loss": losses[1:],
+            }
+            tables.append(pa.table(figures))
+        return pa.concat_tables(tables)
 
     schema = "model string, feature string, split_count long, gain double, loss double, shuffled_loss double"
     by_model = Window.partitionBy("model")
     ranking = by_model.orderBy(F.desc("loss_increase"), F.desc("gain"), "feature")
-    distinct_rows = examples.where(TEST).groupBy(*as_numbers(MODEL_INPUTS), TARGET).count()
+    held_out = examples.where(TEST if models else "false")
+    circles = held_out.count() // _CIRCLE_ROWS + 1
     return (
-        # In the order of a hash, a row's neighbour is a random other row.
-        spread(distinct_rows)
-        .sortWithinPartitions(F.xxhash64(*MODEL_INPUTS, TARGET))
-        .mapInArrow(batch_losses, schema)
+        held_out.groupBy(*as_numbers(MODEL_INPUTS), TARGET)
+        .count()
+        .withColumn("lot", F.xxhash64(*MODEL_INPUTS, TARGET))
+        .groupBy(F.pmod("lot", F.lit(circles)))
+        .applyInArrow(circle_losses, schema)
         .groupBy("model", "feature", "split_count", "gain")
         .agg(F.expr("try_divide(sum(shuffled_loss), sum(loss)) - 1 AS loss_increase"))
         .select(

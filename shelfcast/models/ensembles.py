@@ -1,63 +1,71 @@
-"""Boosted trees for means and quantiles, and random forests, trained in a handful of passes over the data.
+"""Boosted trees for means and quantiles, in which all rows decide every threshold, split and leaf value.
 
-Spark ML's trees have no quantile loss and no leaf limit, and boosting them takes one pass per tree level: 9,000 passes
-for three models of 300 trees. Here the rows are hashed into shards of bounded size that stay cached with their
-residuals, and two passes add a whole block of trees to every model in training:
+Spark ML's boosting has no quantile loss and no leaf limit, and takes one pass per tree level: 9,000 passes for three
+models of 300 trees. Here trees overlap instead. Each pass (``split_search``) starts a *wave* of new trees, deepens the
+trees of all earlier waves by a level, and finishes the oldest wave, whose leaf values then join the model. Every step
+works on the residuals of the model as it stands, and all models share each pass, so those 900 trees take 45 passes.
 
-1. *Nominate.* The shards take turns to grow a candidate, a tree without values, for each tree of the block.
-2. *Measure.* Every shard sends all its rows through every candidate, and Spark adds up the leaf statistics.
-
-Those totals, from all rows, decide which splits are kept and what each leaf predicts. Only trees and their statistics
-leave the executors; their size follows from the settings, not from the data. Shards follow from the rows' content, so
-the same rows give the same model on any cluster and in any order, and a lost shard is recomputed exactly.
+Only trees leave the executors, and their size follows from the settings. The rows lie in the shared folder, so a lost
+executor costs part of one pass, and the same rows give the same model on any cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.models import trees
-from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, keyed_array, matrix, task_totals, unpack
+from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, matrix, pack, task_totals
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.shards import GROWERS, SHARD_SCHEMA, Block, Shard, measure, nominate
-from shelfcast.session import checkpointed, spread
+from shelfcast.models.split_search import BLOCKS, Wave, advance, on_grid, with_trees_applied
+from shelfcast.models.thresholds import encode, find_edges
+from shelfcast.models.trees import LAST_BIN, descend, unsplit_forest
+from shelfcast.session import checkpointed, materialized, spread
 
-SHARD_ROWS = 65_536
-SHARDS_PER_TASK = 16
-# A block has as many trees as add up to this learning rate; held-out loss stays within 2% of tree-by-tree boosting.
-BLOCK_RATE = 3.0
-MAX_BLOCK_TREES = 200
-CHECKPOINT_BLOCKS = 5
+# The bins of each input, as in Spark ML.
+BINS = 32
+# Tasks take their rows in blocks of at most about this many, and add up that many blocks before the shuffle.
+BLOCK_ROWS, BLOCKS_PER_TASK = 65_536, 32
+CHECKPOINT_PASSES = 5
 
-# Fewer distinct rows than this are not dealt out, because a shard could stay empty.
-_MIN_SHARDED_ROWS = 512
+# Smaller blocks are not worth a task, even if cores stay idle.
+_MIN_BLOCK_ROWS = 8_192
+# What ``TreeModel.levels`` has for a wave that is past growing.
+_GROWN, _FINISHED = -1, -2
 
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A fitted model. Tree 0 of its forest is the best constant; ``checksum`` identifies its training rows."""
+    """A ``constant`` plus trees. ``checksum`` identifies the training rows.
+
+    ``levels`` tells how far each started wave has come, so a model can be saved and continued after any pass.
+    """
 
     inputs: tuple[str, ...]
     settings: TreeSettings
     checksum: str
     edges: np.ndarray
+    constant: float
     forest: np.ndarray
+    levels: tuple[int, ...] = ()
 
     @property
     def tree_count(self) -> int:
-        return int(self.forest["tree"][-1])
+        """The number of finished trees."""
+        return min(self.levels.count(_FINISHED) * self.settings.wave_trees, self.settings.rounds)
 
     def contributions(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree in turn, what it adds to the prediction of each row of ``inputs``."""
-        return trees.contributions(self.forest, trees.encode(inputs, self.edges))
+        """What the constant, and then each tree in turn, adds to the prediction of each row of ``inputs``."""
+        yield np.full(len(inputs), self.constant)
+        codes = encode(inputs, self.edges)
+        for tree in self.forest[: self.tree_count]:
+            yield tree["value"].take(descend(tree, codes))
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return sum(self.contributions(inputs))
@@ -84,13 +92,15 @@ def fit_ensembles(
     wanted: Mapping[str, TreeSettings],
     started: Mapping[str, TreeModel] | None = None,
     on_progress: Callable[[dict[str, TreeModel]], None] | None = None,
-    shard_rows: int = SHARD_ROWS,
+    bins: int = BINS,
 ) -> dict[str, TreeModel]:
     """Train all ``wanted`` models in the same passes; each comes out as it would alone.
 
-    A model whose subset is empty is left out. ``on_progress`` gets the unfinished models after every block. Passed
-    back as ``started``, they are continued to exactly the same result, unless rows or settings have changed.
+    A model whose subset is empty is left out. ``on_progress`` gets the unfinished models every few passes. Passed back
+    as ``started``, they are continued to exactly the same result, unless rows or settings have changed.
     """
+    if not 2 <= bins <= LAST_BIN:
+        raise ValueError(f"an input has from 2 to {LAST_BIN} bins")
     if not wanted:
         return {}
     subsets = list(dict.fromkeys(settings.subset for settings in wanted.values()))
@@ -99,24 +109,20 @@ def fit_ensembles(
     summaries = _summaries(examples, quantiles)
     if not summaries:
         return {}
-    shard_counts = [_shard_count(summaries[n].size if n in summaries else 0, shard_rows) for n in range(len(subsets))]
-    examples = examples.withColumn("number", F.pmod("lot", F.get(F.lit(shard_counts), "subset")).cast("int"))
-    # Copies of a row become one weighted row, so they cannot swell a shard.
-    weighted = examples.groupBy(*examples.columns).count()
-    edges = _find_edges(weighted, inputs)
+    # Copies of a row become one weighted row, so they cannot swell a block.
+    weighted = materialized(examples.groupBy(*examples.columns).count())
+    edges = find_edges(weighted, inputs, bins)
 
     models = {}
     for name, settings in wanted.items():
         if summary := summaries.get(subsets.index(settings.subset)):
-            constant = trees.single_leaf(summary.constants[quantiles.index(settings.quantile)])
-            fresh = TreeModel(tuple(inputs), settings, summary.checksum, edges[summary.subset], constant)
+            checksum, forest = f"{summary.checksum}/{bins}", unsplit_forest(settings.rounds, settings.leaves)
+            constant = float(on_grid(summary.constants[quantiles.index(settings.quantile)]))
+            fresh = TreeModel(tuple(inputs), settings, checksum, edges[summary.subset], constant, forest)
             draft = (started or {}).get(name, fresh)
-            models[name] = draft if (draft.settings, draft.checksum) == (settings, fresh.checksum) else fresh
-    slots = [sum(model.settings.subset == subset for model in models.values()) for subset in subsets]
-    if _next_blocks(models, subsets, shard_counts):
-        shards = checkpointed(_make_shards(weighted, inputs, edges, shard_counts, slots))
-        _train(models, shards, subsets, shard_counts, on_progress)
-    return models
+            models[name] = draft if (draft.settings, draft.checksum) == (settings, checksum) else fresh
+    rows_of = [summaries[subsets.index(model.settings.subset)] for model in models.values()]
+    return _trained(models, *_blocks(weighted, list(models.values()), rows_of), on_progress)
 
 
 def validation_rmse(
@@ -163,105 +169,80 @@ def _summaries(examples: DataFrame, quantiles: list[float | None]) -> dict[int,
     return {summary.subset: summary for summary in summaries.collect()}
 
 
-def _shard_count(distinct_rows: int, shard_rows: int) -> int:
-    return 1 if distinct_rows < _MIN_SHARDED_ROWS else GROWERS * math.ceil(distinct_rows / GROWERS / shard_rows)
-
-
-def _task_count(rows: DataFrame, shard_counts: list[int]) -> int:
-    """One shard per task until all cores are busy, and several beyond."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(shard_counts), cores * math.ceil(max(shard_counts) / cores / SHARDS_PER_TASK))
-
-
-def _find_edges(weighted: DataFrame, inputs: Sequence[str]) -> dict[int, np.ndarray]:
-    """The thresholds that each subset's trees choose from, placed by its first shard."""
-
-    def place(shard: pa.Table) -> pa.Table:
-        return pa.table(keyed_array(shard["subset"][0].as_py(), trees.find_edges(matrix(shard, inputs))))
-
-    found = weighted.where("number = 0").groupBy("subset").applyInArrow(place, KEYED_ARRAYS)
-    return {subset: unpack(packed) for subset, packed in found.collect()}
+def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) -> tuple[DataFrame, int]:
+    """Each model's rows as ``BLOCKS`` with the residuals of its constant, and the number of tasks that hold them."""
+    cores = weighted.sparkSession.sparkContext.defaultParallelism
+    counts = [
+        max(math.ceil(summary.size / BLOCK_ROWS), min(cores // len(models), summary.size // _MIN_BLOCK_ROWS), 1)
+        for summary in rows_of
+    ]
+    tasks = min(sum(counts), cores * math.ceil(sum(counts) / cores / BLOCKS_PER_TASK))
+    starts = [(model.inputs, model.edges, model.constant) for model in models]
+
+    def pack_block(rows: pa.Table) -> pa.Table:
+        inputs, edges, constant = starts[rows["model"][0].as_py()]
+        arrays = {
+            "codes": encode(matrix(rows, inputs), edges),
+            "weights": np.asarray(rows["count"], float),
+            "lots": np.asarray(rows["lot"]).view(np.uint64),
+            "residuals": on_grid(np.asarray(rows["value"])) - constant,
+        }
+        return pa.table({"model": rows["model"][:1], **{name: [pack(array)] for name, array in arrays.items()}})
+
+    users = ", ".join(f"if(subset = {summary.subset}, {key}, NULL)" for key, summary in enumerate(rows_of))
+    first, count = (F.get(F.lit(numbers), "model") for numbers in (np.cumsum([0, *counts]), counts))
+    dealt = (
+        weighted.withColumn("model", F.expr(f"explode(array_compact(array({users})))"))
+        .withColumn("block", (first + F.pmod("lot", count)).cast("int"))
+        .repartitionById(tasks, "block")
+    )
+    return checkpointed(dealt.groupBy("block").applyInArrow(pack_block, BLOCKS)), tasks
 
 
-def _make_shards(
-    weighted: DataFrame,
-    inputs: Sequence[str],
-    edges: Mapping[int, np.ndarray],
-    shard_counts: list[int],
-    slots: list[int],
-) -> DataFrame:
-    """One row of packed arrays per shard."""
+def _trained(
+    models: dict[str, TreeModel],
+    blocks: DataFrame,
+    tasks: int,
+    on_progress: Callable[[dict[str, TreeModel]], None] | None,
+) -> dict[str, TreeModel]:
+    """Run passes until all trees are finished. The stored residuals catch up with the models only now and then."""
+    names, applied, passes = list(models), [0] * len(models), 0
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("lot")
-        subset, number = rows["subset"][0].as_py(), rows["number"][0].as_py()
-        codes = trees.encode(matrix(rows, inputs), edges[subset])
-        residuals = np.tile(np.asarray(rows["value"]), (slots[subset], 1))
-        return pa.table(Shard(subset, number, codes, np.asarray(rows["count"], float), residuals).to_batch({}))
+    def lacking() -> dict[int, np.ndarray]:
+        return {key: model.forest[applied[key] : model.tree_count] for key, model in enumerate(models.values())}
 
-    dealt = weighted.repartitionById(_task_count(weighted, shard_counts), "number")
-    return dealt.groupBy("number", "subset").applyInArrow(pack_shard, SHARD_SCHEMA)
+    while waves := [wave for key, model in enumerate(models.values()) for wave in _due_waves(key, model)]:
+        if passes % CHECKPOINT_PASSES == 0 and any(map(len, lacking().values())):
+            blocks = checkpointed(with_trees_applied(blocks, lacking()))
+            applied = [model.tree_count for model in models.values()]
+            if passes and on_progress:
+                on_progress(dict(models))
+        steps = zip(waves, advance(blocks, tasks, lacking(), waves), strict=True)
+        for key, own in groupby(steps, lambda step: step[0].model):
+            models[names[key]] = _after(models[names[key]], own)
+        passes += 1
+    return models
 
 
-def _train(
-    models: dict[str, TreeModel],
-    shards: DataFrame,
-    subsets: list[str],
-    shard_counts: list[int],
-    on_progress: Callable[[dict[str, TreeModel]], None] | None,
-) -> None:
-    """Extend ``models`` block by block until each has all its trees."""
-    names, tasks, passes = list(models), _task_count(shards, shard_counts), 0
-    blocks = _next_blocks(models, subsets, shard_counts)
-    additions = {block.key: models[names[block.key]].forest for block in blocks}
-    previous = shards
-    try:
-        while blocks:
-            previous, shards = shards, shards.mapInArrow(partial(nominate, blocks, additions), SHARD_SCHEMA).persist()
-            candidates = _collect_candidates(shards)
-            previous.unpersist()
-            statistics = collect_sums(shards.mapInArrow(partial(measure, blocks, candidates), KEYED_ARRAYS), tasks)
-            additions = {b.key: _settle(b.settings, candidates[b.key], statistics[b.key]) for b in blocks}
-            for key, added in additions.items():
-                model = models[names[key]]
-                models[names[key]] = replace(model, forest=np.concatenate([model.forest, added]))
-
-            blocks, passes = _next_blocks(models, subsets, shard_counts), passes + 1
-            if blocks and on_progress:
-                on_progress(dict(models))
-            if blocks and passes % CHECKPOINT_BLOCKS == 0:
-                previous, shards = shards, checkpointed(shards)
-                previous.unpersist()
-    finally:
-        shards.unpersist()
-        previous.unpersist()
-
-
-def _next_blocks(models: Mapping[str, TreeModel], subsets: list[str], shard_counts: list[int]) -> list[Block]:
-    """The next trees of every unfinished model."""
-    blocks, slots_taken = [], [0] * len(subsets)
-    for key, model in enumerate(models.values()):
-        settings, subset = model.settings, subsets.index(model.settings.subset)
-        size = min(MAX_BLOCK_TREES, round(BLOCK_RATE / settings.learning_rate))
-        numbers = range(model.tree_count + 1, min(model.tree_count + size, settings.rounds) + 1)
-        if numbers:
-            blocks.append(Block(key, settings, subset, slots_taken[subset], shard_counts[subset], numbers))
-        slots_taken[subset] += 1
-    return blocks
-
-
-def _collect_candidates(shards: DataFrame) -> dict[int, np.ndarray]:
-    """Each model's candidates as one forest."""
-    found: dict[int, list[np.ndarray]] = {}
-    for key, packed in shards.select(F.explode("candidates")).collect():
-        found.setdefault(key, []).append(unpack(packed))
-    forests = {key: np.concatenate(parts) for key, parts in found.items()}
-    return {key: forest[np.argsort(forest["tree"], kind="stable")] for key, forest in forests.items()}
-
-
-def _settle(settings: TreeSettings, candidates: np.ndarray, statistics: np.ndarray) -> np.ndarray:
-    """Turn candidates into final trees by the statistics of all rows."""
-    judged = trees.with_gains(candidates, *settings.loss.totals(statistics), settings.min_leaf_rows)
-    forest, first_leaves = trees.prune(judged, settings.leaves)
-    forest["value"] = settings.learning_rate * settings.loss.best_shift(np.add.reduceat(statistics, first_leaves))
-    return forest
+def _due_waves(key: int, model: TreeModel) -> Iterator[Wave]:
+    """A new wave, all that are growing, and the oldest unfinished one if it is grown."""
+    settings, (input_count, edge_count) = model.settings, model.edges.shape
+    for first, level in zip(range(0, settings.rounds, settings.wave_trees), (*model.levels, 0)):
+        if level >= 0 or first == model.tree_count:
+            levels_left = max(settings.planned_levels - level, 1) if level >= 0 else None
+            trees = model.forest[first : first + settings.wave_trees]
+            yield Wave(key, settings, first, trees, levels_left, input_count, edge_count + 1)
+
+
+def _after(model: TreeModel, steps: Iterable[tuple[Wave, np.ndarray]]) -> TreeModel:
+    """The model once a pass has given some of its waves new trees."""
+    levels, forest = dict(enumerate(model.levels)), model.forest.copy()
+    for wave, trees in steps:
+        forest[wave.first_tree : wave.first_tree + len(trees)] = trees
+        has_grown, has_room = (trees["left"] != wave.trees["left"]).any(axis=1), trees["left"][:, -1] == 0
+        number = wave.first_tree // model.settings.wave_trees
+        if (has_grown & has_room).any():
+            levels[number] = levels.get(number, 0) + 1
+        else:
+            levels[number] = _GROWN if wave.levels_left else _FINISHED
+    return replace(model, forest=forest, levels=tuple(levels.values()))

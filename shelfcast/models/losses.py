@@ -10,8 +10,6 @@ import numpy as np
 _CELL_SCALE = 1e-3
 _CELLS_PER_SIDE = 22
 _CELLS = 2 * _CELLS_PER_SIDE + 1
-# Sums are cut to multiples of this, so that they add up to the same total in any order.
-_SUM_STEP = 2.0**-20
 
 
 class SquaredLoss:
@@ -27,8 +25,7 @@ class SquaredLoss:
 
     def statistics(self, leaves: np.ndarray, count: int, weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """One row for each of ``count`` leaves, from the rows that ``leaves`` assigns to it."""
-        sums = np.bincount(leaves, weights * residuals, count)
-        return np.column_stack([np.bincount(leaves, weights, count), np.rint(sums / _SUM_STEP) * _SUM_STEP])
+        return np.column_stack([np.bincount(leaves, weights, count), np.bincount(leaves, weights * residuals, count)])
 
     def totals(self, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each leaf's row count and gradient sum."""

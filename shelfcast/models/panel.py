@@ -1,8 +1,8 @@
 """Price elasticity with a free effect for every product and every day, solved exactly and without iteration.
 
 Product effects vanish when each product's means are subtracted. What is left is a regression on price and one
-indicator per day, whose normal equations are a sum over products and no larger than the calendar squared. Spark adds
-them up over batches of products, so a category of any size spreads over many tasks.
+indicator per day, whose normal equations are a sum over products and as large as the category's sale days squared.
+Spark adds them up over batches of products, so a category of any size spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -38,14 +38,15 @@ def panel_elasticities(
             "log1p(total_quantity) AS y",
         )
     )
-    calendar = np.array(rows.agg(F.sort_array(F.collect_set("day"))).first()[0])
     sizes = materialized(
         rows.groupBy("l1_category_id")
         .agg(F.count("*").alias("n_obs"), F.count_distinct("product_id").alias("product_count"))
         .where(F.col("n_obs") >= min_observations)
+        .withColumn("batches", F.ceil(F.col("product_count") / batch_products))
     )
 
-    def batch_equations(batch: pa.Table) -> pa.Table:
+    def batch_equations(batch: pa.Table, category: pa.Table) -> pa.Table:
+        calendar = np.asarray(category["calendar"][0].values)
         days = np.searchsorted(calendar, np.asarray(batch["day"]))
         equations = _normal_equations(np.asarray(batch["product_id"]), days, len(calendar), matrix(batch, ["x", "y"]))
         return pa.table(keyed_array(batch["l1_category_id"][0].as_py(), equations))
@@ -54,17 +55,23 @@ def panel_elasticities(
     def solve(equations: pd.Series) -> pd.Series:
         return equations.map(lambda packed: _price_slope(unpack(packed)))
 
-    batch_number = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("product_count") / batch_products))
+    calendars = (
+        rows.groupBy("l1_category_id")
+        .agg(F.sort_array(F.collect_set("day")).alias("calendar"))
+        .join(sizes, "l1_category_id")
+        .selectExpr("l1_category_id AS category", "explode(sequence(0L, batches - 1)) AS number", "calendar")
+    )
     partials = (
-        skew_join(rows, sizes.drop("n_obs"), ["l1_category_id"])
-        .withColumn("batch", batch_number)
+        skew_join(rows, sizes.select("l1_category_id", "batches"), ["l1_category_id"])
+        .withColumn("batch", F.pmod(F.xxhash64("product_id"), "batches"))
         .groupBy("l1_category_id", "batch")
+        .cogroup(calendars.groupBy("category", "number"))
         .applyInArrow(batch_equations, KEYED_ARRAYS)
     )
     slopes = sum_arrays(partials).select(
         F.col("key").alias("l1_category_id"), F.round(solve("array"), 4).alias("elasticity")
     )
-    return sizes.join(slopes, "l1_category_id")
+    return sizes.drop("batches").join(slopes, "l1_category_id")
 
 
 def _normal_equations(product_ids: np.ndarray, days: np.ndarray, day_count: int, values: np.ndarray) -> np.ndarray:

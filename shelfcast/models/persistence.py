@@ -20,7 +20,9 @@ _SCHEMA = pa.schema(
         "settings": pa.string(),
         "checksum": pa.string(),
         "edges": pa.binary(),
+        "constant": pa.float64(),
         "forest": pa.binary(),
+        "levels": pa.list_(pa.int32()),
     }
 )
 
@@ -33,7 +35,9 @@ def models_to_table(spark: SparkSession, models: Mapping[str, TreeModel]) -> Dat
             "settings": json.dumps(asdict(model.settings)),
             "checksum": model.checksum,
             "edges": pack(model.edges),
+            "constant": model.constant,
             "forest": pack(model.forest),
+            "levels": model.levels,
         }
         for name, model in models.items()
     ]
@@ -42,6 +46,14 @@ def models_to_table(spark: SparkSession, models: Mapping[str, TreeModel]) -> Dat
 
 def models_from_table(table: DataFrame) -> dict[str, TreeModel]:
     return {
-        name: TreeModel(tuple(inputs), TreeSettings(**json.loads(settings)), checksum, unpack(edges), unpack(forest))
-        for name, inputs, settings, checksum, edges, forest in table.select(*_SCHEMA.names).collect()
+        saved.model: TreeModel(
+            tuple(saved.inputs),
+            TreeSettings(**json.loads(saved.settings)),
+            saved.checksum,
+            unpack(saved.edges),
+            saved.constant,
+            unpack(saved.forest),
+            tuple(saved.levels),
+        )
+        for saved in table.select(*_SCHEMA.names).collect()
     }

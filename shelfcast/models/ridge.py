@@ -37,6 +37,9 @@ NUMERIC_INPUTS = [
 CALENDAR_LEVELS = {"day_of_week": range(7), "month": range(1, 13), "is_weekend": range(2)}
 CATEGORY_INPUTS = ["l1_category_id", "l2_category_id"]
 
+# The most cells of the reduced system, about 70 for each category, that are fetched to solve it.
+MAX_CELLS = 5_000_000
+
 _CHUNK_PRODUCTS = 256
 # A term is a kind and a level. Kind 0 numbers the target and then the shared terms; 1 and 2 are the category inputs.
 _CELL_KEY = ["row_kind", "row_level", "column_kind", "column_level"]
@@ -64,7 +67,9 @@ def fit_ridge(train: DataFrame, penalty: float = 1.0) -> RidgeModel | None:
     terms = _shared_terms(train)
     if not terms:
         return None
-    cells = _reduced_equations(train, [TARGET, *terms], penalty).toArrow()
+    cells = _reduced_equations(train, [TARGET, *terms], penalty).limit(MAX_CELLS + 1).toArrow()
+    if len(cells) > MAX_CELLS:
+        raise ValueError(f"the categories make a system of more than {MAX_CELLS} cells; merge the rare ones first")
     unknowns, positions = np.unique(matrix(cells, _CELL_KEY).reshape(-1, 2), axis=0, return_inverse=True)
     kinds, levels = unknowns[1:].T
     coefficients = _solve(*positions.reshape(-1, 2).T, np.asarray(cells["value"]), penalty)

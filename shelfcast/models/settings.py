@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from shelfcast.models.losses import PinballLoss, SquaredLoss
@@ -11,8 +12,8 @@ from shelfcast.models.losses import PinballLoss, SquaredLoss
 class TreeSettings:
     """One model: of the mean unless it has a ``quantile``, trained on the rows where the SQL ``subset`` holds.
 
-    Each tree corrects the ones before it. ``bagged`` trees do not: each fits a bootstrap sample on its own, so with a
-    rate of 1 / ``rounds`` they make a random forest. A ``max_depth`` of -1 is unlimited.
+    Trees correct the ones before them, in waves whose learning rates add up to ``wave_rate``; smaller waves take more
+    passes over the rows. A ``max_depth`` of -1 is unlimited.
     """
 
     rounds: int = 100
@@ -24,16 +25,26 @@ class TreeSettings:
     column_fraction: float = 1.0
     seed: int = 42
     quantile: float | None = None
-    bagged: bool = False
+    wave_rate: float = 0.3
     subset: str = "true"
 
     def __post_init__(self) -> None:
-        shares = [self.learning_rate, self.row_fraction, self.column_fraction]
+        shares = [self.learning_rate, self.wave_rate, self.row_fraction, self.column_fraction]
         if not all(0 < share <= 1 for share in shares) or not (self.quantile is None or 0 < self.quantile < 1):
             raise ValueError(f"rates, fractions and quantiles must lie between 0 and 1: {self}")
         if self.rounds < 0 or self.leaves < 2 or self.min_leaf_rows < 1:
             raise ValueError(f"a model needs 0 or more trees of at least 2 leaves with at least 1 row: {self}")
 
+    @property
+    def wave_trees(self) -> int:
+        return max(1, round(self.wave_rate / self.learning_rate))
+
+    @property
+    def planned_levels(self) -> int:
+        """Over how many levels a tree spreads its leaves. With twice a balanced tree's, it can follow the best splits."""
+        ample = 2 * math.ceil(math.log2(self.leaves))
+        return min(self.max_depth, ample) if self.max_depth > 0 else ample
+
     @property
     def loss(self) -> SquaredLoss | PinballLoss:
         return SquaredLoss() if self.quantile is None else PinballLoss(self.quantile)

@@ -1,212 +1,45 @@
-"""Array routines for regression trees, run inside the tasks of ``shards``.
+"""How a tree is stored, and the way of rows through it.
 
-Inputs are coded as bytes by their place among 255 edges, one row of codes per input. A *forest* is one array of
-``LEAF`` records: tree after tree, each tree's leaves from left to right. A record also holds the split that parts its
-leaf from the next, with the number of leaves ``left`` and ``right`` of that split; both are 0 on a tree's last leaf.
+A tree is an array of ``NODE`` records with the root first, and a forest has one tree per row. Rows whose code of
+``input`` is at most ``bin`` go to the node ``left``, and the others to the one after it. A leaf leads to itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-LEAF = np.dtype(
-    [
-        ("tree", "i4"),
-        ("value", "f8"),
-        ("feature", "i2"),
-        ("threshold", "i2"),
-        ("left", "i4"),
-        ("right", "i4"),
-        ("gain", "f8"),
-    ]
-)
-
-_CODES = 256
-# One tree looks at every eighth code only, each tree from another offset.
-_STRIDE = 8
-_BINS = _CODES // _STRIDE + 1
-_MIN_GAIN = 1e-9
-# Trees and rows are walked in groups that fit the processor's cache.
-_TREES_TOGETHER, _WALKS_TOGETHER = 32, 12_288
-
-
-def find_edges(inputs: np.ndarray) -> np.ndarray:
-    """For each input, edges at quantiles of its rows and, to resolve long tails, of its distinct values."""
-    levels = (np.arange(_CODES // 2) + 0.5) / (_CODES // 2)
-    edges = []
-    for column in np.sort(inputs.T):
-        distinct, ranks = np.unique(column, return_inverse=True)
-        picks = np.concatenate([ranks[(levels * len(ranks)).astype(int)], (levels * len(distinct)).astype(int)])
-        edges.append(np.append(distinct[:-1] / 2 + distinct[1:] / 2, np.inf)[np.sort(picks)[1:]])
-    return np.array(edges)
-
-
-def encode(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(own, column) for own, column in zip(edges, inputs.T)], np.uint8)
-
-
-def single_leaf(value: float = 0.0) -> np.ndarray:
-    tree = np.zeros(1, LEAF)
-    tree["value"] = value
-    return tree
-
-
-def walk(forest: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each tree in turn, with the number of the leaf that each row reaches.
-
-    A split that a row exceeds rules out the leaves on its left, and the row ends in the first leaf that is still open
-    (Lucchese et al., "QuickScorer", SIGIR 2015). That takes one lookup per input, however deep the trees are.
-    """
-    every = np.split(forest, np.flatnonzero(forest["left"] == 0)[:-1] + 1)
-    for first in range(0, len(every), _TREES_TOGETHER):
-        group = every[first : first + _TREES_TOGETHER]
-        masks = _open_leaves(group, len(codes))
-        reached, step = np.empty((len(group), codes.shape[1]), np.uint16), _WALKS_TOGETHER // len(group)
-        for start in range(0, codes.shape[1], step):
-            rows = slice(start, start + step)
-            reached[:, rows] = _first_open_leaf(masks, codes[:, rows]).T
-        yield from ((tree, leaves.astype(np.intp)) for tree, leaves in zip(group, reached))
-
-
-def _open_leaves(group: list[np.ndarray], features: int) -> np.ndarray:
-    """Bit masks, by (input, code, word, tree), of the leaves that the code does not rule out."""
-    words = (max(map(len, group)) + 63) // 64
-    leading = np.packbits(np.tri(64 * words + 1, 64 * words, -1, bool), axis=1, bitorder="little").view(np.uint64)
-    masks = np.full((features, _CODES, words, len(group)), ~np.uint64(0))
-    for number, tree in enumerate(group):
-        splits, ends = tree[:-1], np.arange(1, len(tree))
-        ruled_out = leading[ends] ^ leading[ends - splits["left"]]
-        np.bitwise_and.at(masks[..., number], (splits["feature"], splits["threshold"] + 1), ~ruled_out)
-    return np.bitwise_and.accumulate(masks, axis=1, out=masks)
-
-
-def _first_open_leaf(masks: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    still_open = masks[0].take(codes[0], axis=0)
-    for mask, column in zip(masks[1:], codes[1:]):
-        still_open &= mask.take(column, axis=0)
-    leaf = np.uint16(0)
-    for closed in np.bitwise_count(~still_open & (still_open - 1)).swapaxes(0, 1)[::-1]:
-        leaf = closed + (closed == 64) * leaf
-    return leaf
+NODE = np.dtype([("input", "u2"), ("bin", "u1"), ("depth", "u2"), ("left", "i4"), ("gain", "f4"), ("value", "f8")])
+LAST_BIN = 255
 
 
-def contributions(forest: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree in turn, what it adds to each row's prediction."""
-    return (tree["value"].take(leaves) for tree, leaves in walk(forest, codes))
-
-
-def _split_gain(left_rows: np.ndarray, left_sum: np.ndarray, rows: np.ndarray, total: np.ndarray, min_rows: int):
-    """How much a split lowers the gradient's sum of squares; 0 if it leaves too few rows on a side."""
-    right_rows = rows - left_rows
-    allowed = (np.minimum(left_rows, right_rows) >= min_rows) * rows
-    surplus = left_sum - left_rows * (total / np.maximum(rows, 1))
-    return np.square(surplus) / np.maximum(left_rows * right_rows, 1) * allowed
-
-
-def _resized(forest: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """Repeat each record: two copies make room to split a leaf, and none merges it into the next."""
-    ends, at, forest = np.concatenate([[0], np.cumsum(copies)]), np.arange(1, len(forest) + 1), forest.copy()
-    forest["left"], forest["right"] = ends[at] - ends[at - forest["left"]], ends[at + forest["right"]] - ends[at]
-    return np.repeat(forest, copies)
-
-
-class _Level:
-    """The rows in the nodes of one tree level, and each node's running histograms, one input after the other.
-
-    Row count and gradient sum travel together, as the two parts of a complex number.
-    """
-
-    def __init__(self, bins: np.ndarray, weights: np.ndarray, gradient: np.ndarray):
-        self._inputs = len(bins)
-        self._cells = np.ascontiguousarray(bins.T + np.arange(self._inputs, dtype=np.uint16) * _BINS)
-        self._amounts = (weights + 1j * (weights * gradient)).astype(np.complex64)
-        self._rows = np.flatnonzero(weights)
-        self._node = np.zeros(len(self._rows), np.intp)
-        self._sums = self._histograms(self._rows, self._node, 1)
-
-    def best_splits(self, min_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each node, the last histogram cell on the left of its best split, and that split's gain."""
-        counts, totals = self._sums.real.copy(), self._sums.imag
-        gains = _split_gain(counts, totals, counts[:, -1:], totals[:, -1:], min_rows)
-        return gains.argmax(axis=1), gains.max(axis=1)
-
-    def descend(self, chosen: np.ndarray, cuts: np.ndarray) -> None:
-        """Move on to the children of the ``chosen`` nodes. Only the smaller child is counted; the other is the rest."""
-        left_child, stay = 2 * np.cumsum(chosen) - 2, np.flatnonzero(chosen[self._node])
-        rows, node = self._rows[stay], self._node[stay]
-        node = left_child[node] + (self._cells.take(rows * self._inputs + (cuts // _BINS)[node]) > cuts[node])
-        counts = self._sums.real
-        smaller = (left_child + (2 * counts[np.arange(len(cuts)), cuts] > counts[:, -1]))[chosen]
-        counted = np.flatnonzero(smaller[node >> 1] == node)
-        part = self._histograms(rows[counted], node[counted] >> 1, len(smaller))
-        self._rows, self._node, self._sums = rows, node, self._sums[chosen].repeat(2, axis=0)
-        self._sums[smaller] = part
-        self._sums[smaller ^ 1] -= part
-
-    def _histograms(self, rows: np.ndarray, node: np.ndarray, count: int) -> np.ndarray:
-        width = self._inputs * _BINS
-        slots = self._cells.take(rows, axis=0) + (node * width)[:, None]
-        sums = np.zeros(count * width, np.complex64)
-        np.add.at(sums, slots.ravel(), self._amounts[rows].repeat(self._inputs))
-        return sums.reshape(-1, _BINS).cumsum(axis=1).reshape(count, width)
-
-
-def grow(
-    codes: np.ndarray,
-    weights: np.ndarray,
-    gradient: np.ndarray,
-    leaves: int,
-    max_depth: int,
-    min_rows: int,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """The tree, without values, that a best-first search for ``leaves`` leaves finds.
+def unsplit_forest(tree_count: int, leaves: int) -> np.ndarray:
+    """Trees that are just their root, with room for ``leaves`` leaves."""
+    forest = np.zeros((tree_count, 2 * leaves - 1), NODE)
+    forest["bin"] = LAST_BIN
+    return forest
 
-    A whole level is searched at once. Best-first search reaches a split in the order of the weakest gain on the way
-    to it, its *priority*, so a node is split only while its priority is among the highest seen.
-    """
-    offset = random.integers(_STRIDE)
-    level = _Level((codes + np.uint16(offset)) // _STRIDE, weights, gradient)
-    tree, places = single_leaf(), np.zeros(1, np.intp)
-    highest, ceiling = np.full(leaves - 1, _MIN_GAIN), np.array([np.inf])
-    for depth in range(1, leaves):
-        cuts, gains = level.best_splits(min_rows)
-        priority = np.minimum(gains, ceiling)
-        highest = np.sort(np.concatenate([highest, priority]))[len(priority) :]
-        chosen = priority >= highest[0]
 
-        tree = _resized(tree, 1 + np.bincount(places[chosen], minlength=len(tree)))
-        new = places[chosen] + np.arange(chosen.sum())
-        tree["feature"][new], last_bin = np.divmod(cuts[chosen], _BINS)
-        tree["threshold"][new] = np.minimum((last_bin + 1) * _STRIDE - offset, _CODES - 1) - 1
-        tree["left"][new], tree["right"][new], tree["gain"][new] = 1, 1, priority[chosen]
-        if depth == max_depth or len(new) == 0:
-            break
-        level.descend(chosen, cuts)
-        places, ceiling = np.add.outer(new, [0, 1]).ravel(), np.nextafter(priority[chosen], 0).repeat(2)
-    return prune(tree, leaves)[0]
+def leaves_of(tree: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(tree["left"] == np.arange(len(tree)))
 
 
-def with_gains(forest: np.ndarray, rows: np.ndarray, gradient_sums: np.ndarray, min_rows: int) -> np.ndarray:
-    """The forest with the gain of each split judged anew from the given figures of its leaves."""
-    running = np.cumsum(np.pad([rows, gradient_sums], [(0, 0), (1, 0)]), axis=1)
-    at, forest = np.arange(1, len(forest) + 1), forest.copy()
-    before = running[:, at - forest["left"]]
-    forest["gain"] = _split_gain(*(running[:, at] - before), *(running[:, at + forest["right"]] - before), min_rows)
-    return forest
+def split_leaves(tree: np.ndarray, leaves: np.ndarray, inputs: np.ndarray, bins: np.ndarray, gains: np.ndarray) -> None:
+    """Give each of some ``leaves`` two children."""
+    children = 2 * len(leaves_of(tree)) - 1 + np.arange(2 * len(leaves))
+    tree["left"][children], tree["depth"][children] = children, np.repeat(tree["depth"][leaves] + 1, 2)
+    for field, values in {"left": children[::2], "input": inputs, "bin": bins, "gain": gains}.items():
+        tree[field][leaves] = values
 
 
-def prune(forest: np.ndarray, leaves: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut each tree back to its best ``leaves``; return the forest, and the first old leaf within each new one."""
-    at, last = np.arange(len(forest)), forest["left"] == 0
-    priority, previous = np.where(last, np.inf, forest["gain"]), None
-    # The splits at the two ends of a subtree are its parent and another ancestor.
-    while not np.array_equal(priority, previous):
-        above = np.minimum(priority[at - forest["left"]], priority[at + forest["right"]])
-        priority, previous = np.where(last, np.inf, np.minimum(priority, np.nextafter(above, 0))), priority
-    rank = np.empty(len(forest), np.intp)
-    rank[np.lexsort((-priority, forest["tree"]))] = at - np.searchsorted(forest["tree"], forest["tree"])
-    kept = (rank < leaves) & (priority >= _MIN_GAIN)
-    return _resized(forest, kept.astype(np.intp)), np.flatnonzero(np.roll(kept, 1))
+def descend(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches; ``codes`` has one row of bin numbers per input."""
+    rows = np.arange(codes.shape[1])
+    starts, bins, left = tree["input"].astype(np.intp) * len(rows), tree["bin"].copy(), tree["left"].astype(np.intp)
+    nodes = left[0] + (codes[tree["input"][0]] > bins[0])
+    for _ in range(1, tree["depth"].max()):
+        places = starts.take(nodes, mode="clip")
+        places += rows
+        goes_right = codes.take(places, mode="clip") > bins.take(nodes, mode="clip")
+        nodes = left.take(nodes, mode="clip")
+        nodes += goes_right
+    return nodes

@@ -11,23 +11,25 @@ from shelfcast.plans.layers import DAILY, FEATURES, PRODUCT_DAYS, SEGMENTS, Laye
 
 def warm_start_features(spark: SparkSession, source: str) -> DataFrame:
     """Keep the feature rows that have at least 28 earlier sale days behind them."""
-    return features.warm_start(Layers.open(spark, source)[FEATURES])
+    layers = Layers.open(spark, source)
+    layers.compute_once(DAILY)
+    return features.warm_start(layers[FEATURES])
 
 
 def latest_features(spark: SparkSession, source: str) -> DataFrame:
     """Give each listed product's newest feature row."""
     layers = Layers.open(spark, source)
-    return features.latest_from_daily(layers[DAILY], layers.master(), layers[SEGMENTS])
+    return features.latest_from_daily(layers.compute_once(DAILY), layers.master(), layers[SEGMENTS])
 
 
 def model_input_split(spark: SparkSession, source: str) -> DataFrame:
     """Give the model inputs and the log target, with the last 30 days held out."""
-    return time_split(Layers.open(spark, source)[PRODUCT_DAYS])
+    return time_split(Layers.open(spark, source)[PRODUCT_DAYS]).drop("cutoff")
 
 
 def model_input_drift(spark: SparkSession, source: str) -> DataFrame:
     """Show which model inputs look different on the held-out days than on the days that the models learn from."""
-    return profiling.drift(model_input_split(spark, source), MODEL_INPUTS, TRAIN)
+    return profiling.drift(time_split(Layers.open(spark, source)[PRODUCT_DAYS]), MODEL_INPUTS, TRAIN)
 
 
 def next_day_features(spark: SparkSession, source: str) -> DataFrame:

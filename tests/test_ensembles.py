@@ -5,12 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.models import ensembles, trees
+from shelfcast.models import ensembles, split_search, trees
 from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, pack
 from shelfcast.models.ensembles import fit_ensembles
 from shelfcast.models.persistence import models_from_table, models_to_table
 from shelfcast.models.settings import TreeSettings
+from shelfcast.models.thresholds import encode
 
 INPUTS = ["level", "noise", "useless"]
 SETTINGS = TreeSettings(rounds=70, learning_rate=0.1, leaves=16, row_fraction=0.9)
@@ -41,21 +43,38 @@ def residuals(model) -> np.ndarray:
     return TEST["y"].to_numpy() - model.predict(TEST[INPUTS].to_numpy())
 
 
+def best_split(inputs: np.ndarray, gradient: np.ndarray, min_rows: int) -> tuple[float, int, float]:
+    """The gain, input and greatest left value of the best of all splits, found by sorting."""
+    found = [(0.0, 0, 0.0)]
+    for number, column in enumerate(inputs.T):
+        order, left = np.argsort(column), np.arange(1, len(column))
+        gains = np.cumsum(gradient[order] - gradient.mean())[:-1] ** 2 * len(column) / left / left[::-1]
+        gains *= (np.minimum(left, left[::-1]) >= min_rows) & (np.diff(column[order]) > 0)
+        found.append((gains.max(), number, column[order[gains.argmax()]]))
+    return max(found)
+
+
 def loss_of_plain_boosting(settings: TreeSettings) -> float:
-    """Held-out loss if every tree is grown from all rows, one after the other, with exact leaf values."""
+    """Held-out loss if trees are grown one after the other, best split first, without bins and with exact values."""
     rows, size = pd.concat([TRAIN, TEST]), len(TRAIN)
-    codes = trees.encode(rows[INPUTS].to_numpy(), trees.find_edges(TRAIN[INPUTS].to_numpy()))
+    inputs = rows[INPUTS].to_numpy()
 
     def best(values: np.ndarray) -> float:
         return values.mean() if settings.quantile is None else np.quantile(values, settings.quantile)
 
-    rest, random = rows["y"].to_numpy() - best(TRAIN["y"]), np.random.default_rng(0)
+    def leaf(members: np.ndarray) -> tuple:
+        known = members[members < size]
+        return *best_split(inputs[known], 1.0 * settings.loss.gradient(rest[known]), settings.min_leaf_rows), members
+
+    rest = rows["y"].to_numpy() - best(TRAIN["y"])
     for _ in range(settings.rounds):
-        gradient = settings.loss.gradient(rest[:size])
-        tree = trees.grow(codes[:, :size], np.ones(size), gradient, settings.leaves, -1, settings.min_leaf_rows, random)
-        _, leaves = next(trees.walk(tree, codes))
-        values = np.array([best(rest[:size][leaves[:size] == leaf]) for leaf in range(len(tree))])
-        rest -= settings.learning_rate * values[leaves]
+        leaves = [leaf(np.arange(len(rows)))]
+        while len(leaves) < settings.leaves and leaves[-1][0] > 0:
+            _, number, value, members = leaves.pop()
+            goes_left = inputs[members, number] <= value
+            leaves = sorted([*leaves, leaf(members[goes_left]), leaf(members[~goes_left])], key=lambda own: own[0])
+        for *_, members in leaves:
+            rest[members] -= settings.learning_rate * best(rest[members[members < size]])
     return settings.loss.of(rest[size:]).mean()
 
 
@@ -69,29 +88,52 @@ def test_quantiles_hold_on_unseen_rows(models, name):
     assert (residuals(models[name]) <= 0).mean() == pytest.approx(WANTED[name].quantile, abs=0.03)
 
 
-def test_row_order_partitions_and_other_models_do_not_change_a_model(spark, models, monkeypatch):
-    monkeypatch.setattr(ensembles, "CHECKPOINT_BLOCKS", 1)
+def test_the_first_split_is_the_best_for_all_rows(spark):
+    stump = TreeSettings(rounds=1, learning_rate=1, leaves=2)
+    model = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", {"stump": stump})["stump"]
+    codes = encode(TRAIN[INPUTS].to_numpy(), model.edges)
+    gain, number, last_bin = best_split(codes.T, TRAIN["y"].to_numpy(), stump.min_leaf_rows)
+    assert model.forest[0, 0][["gain", "input", "bin"]].item() == pytest.approx((gain, number, last_bin))
+    means = TRAIN.groupby(codes[number] > last_bin)["y"].transform("mean")
+    assert model.predict(TRAIN[INPUTS].to_numpy()) == pytest.approx(means, abs=1e-5)
+
+
+def test_trees_keep_their_limits(spark):
+    limited = TreeSettings(rounds=3, leaves=12, max_depth=4, min_leaf_rows=300)
+    model = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", {"limited": limited})["limited"]
+    for tree in model.forest:
+        _, sizes = np.unique(trees.descend(tree, encode(TRAIN[INPUTS].to_numpy(), model.edges)), return_counts=True)
+        assert (len(sizes), tree["depth"].max()) == (12, 4) and sizes.min() >= 300
+
+
+@pytest.mark.parametrize("size", [20_000, 2_000_000])
+def test_groups_of_25_rows_are_learned_however_many_other_rows_there_are(spark, size):
+    flags = {f"flag{group}": F.expr(f"int(id DIV 25 = {group * 97})") for group in range(8)}
+    rows = spark.range(size).withColumns({**flags, "a": F.expr("id % 1499"), "b": F.expr("id % 1511")})
+    rows = rows.withColumn("y", F.expr(f"5 * ({' + '.join(flags)})"))
+    model = fit_ensembles(rows, [*flags, "a", "b"], "y", {"mean": TreeSettings(rounds=3, learning_rate=0.8)})["mean"]
+    assert model.predict(np.eye(9, 10)) == pytest.approx([5 * (1 - 0.2**3)] * 8 + [0], abs=0.001)
+
+
+def test_row_order_blocks_checkpoints_and_other_models_do_not_change_a_model(spark, models, monkeypatch):
+    monkeypatch.setattr(ensembles, "CHECKPOINT_PASSES", 11)
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 3_000)
     rows = spark.createDataFrame(pd.concat([TEST.assign(known=False), TRAIN[::-1].assign(known=True)])).repartition(3)
     wanted = {
-        "other": replace(SETTINGS, rounds=3),
-        "low": replace(WANTED["low"], subset="known"),
+        "other": replace(SETTINGS, rounds=3, quantile=0.5),
+        "mean": replace(SETTINGS, subset="known"),
         "without rows": replace(SETTINGS, subset="false"),
     }
     again = fit_ensembles(rows, INPUTS, "y", wanted)
-    assert list(again) == ["other", "low"]
-    assert np.array_equal(again["low"].forest, models["low"].forest)
-
-
-def test_shards_that_are_lost_during_training_are_recomputed_exactly(spark, models):
-    rows = spark.createDataFrame(TRAIN)
-    again = fit_ensembles(rows, INPUTS, "y", {"mean": SETTINGS}, on_progress=lambda _: spark.catalog.clearCache())
+    assert list(again) == ["other", "mean"]
     assert np.array_equal(again["mean"].forest, models["mean"].forest)
 
 
-def test_saved_drafts_are_continued_to_the_same_models(spark, models, drafts):
-    started, further_drafts = models_from_table(models_to_table(spark, drafts[-1])), []
-    resumed = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED, started, further_drafts.append)
-    assert [draft["mean"].tree_count for draft in drafts] == [30, 60] and not further_drafts
+def test_saved_drafts_are_continued_to_the_same_models_also_by_very_many_tasks(spark, models, drafts, monkeypatch):
+    monkeypatch.setattr(split_search, "_TASKS_PER_REDUCER", 0)
+    started = models_from_table(models_to_table(spark, drafts[-2]))
+    assert 0 < started["mean"].tree_count < drafts[-1]["mean"].tree_count < SETTINGS.rounds
+    resumed = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED, started)
     assert all(np.array_equal(resumed[name].forest, models[name].forest) for name in WANTED)
 
 
@@ -102,12 +144,6 @@ def test_drafts_of_other_rows_are_ignored_and_copies_count_by_their_number(spark
     assert predicted == {"mean": pytest.approx(0.95, abs=0.01), "low": 1, "high": 1}
 
 
-def test_many_shards_per_task_train_as_good_a_model(spark, models):
-    rows = spark.createDataFrame(sample(40_000, seed=3))
-    sharded = fit_ensembles(rows, INPUTS, "y", {"mean": SETTINGS}, shard_rows=1_000)["mean"]
-    assert residuals(sharded).std() < 1.01 * residuals(models["mean"]).std()
-
-
 def test_spark_scores_rows_as_the_model_does(spark, models):
     rows = spark.createDataFrame(TEST)
     scored = rows.select((rows["y"] - models["mean"].prediction()).alias("residual")).toPandas()
@@ -118,7 +154,7 @@ def test_spark_scores_rows_as_the_model_does(spark, models):
 
 def test_arrays_from_many_tasks_are_added_up_by_key(spark):
     partials = [(number % 2, pack(np.array([[1.0, number // 10]]))) for number in range(400)]
-    sums = collect_sums(spark.createDataFrame(partials, KEYED_ARRAYS), tasks=400)
+    sums = collect_sums(spark.createDataFrame(partials, KEYED_ARRAYS))
     assert {key: total.tolist() for key, total in sums.items()} == {0: [[200, 3900]], 1: [[200, 3900]]}
 
 

@@ -1,5 +1,3 @@
-"""The array routines against slow and obvious versions."""
-
 from __future__ import annotations
 
 import numpy as np
@@ -7,86 +5,38 @@ import pytest
 
 from shelfcast.models import trees
 from shelfcast.models.losses import PinballLoss
+from shelfcast.models.thresholds import encode, find_edges
 
-RANDOM = np.random.default_rng(5)
-INPUTS = np.column_stack([RANDOM.normal(size=3_000), RANDOM.integers(0, 7, 3_000), np.full(3_000, 4.0)])
-TARGET = np.sin(3 * INPUTS[:, 0]) + (INPUTS[:, 1] == 3) + RANDOM.normal(0, 0.3, 3_000)
-CODES = trees.encode(INPUTS, trees.find_edges(INPUTS))
-
-
-def grown(leaves: int, max_depth: int = -1, min_rows: int = 5, number: int = 0) -> np.ndarray:
-    tree = trees.grow(CODES, np.ones(len(TARGET)), TARGET, leaves, max_depth, min_rows, np.random.default_rng(number))
-    tree["tree"] = number
-    return tree
-
-
-def descend(tree: np.ndarray, codes: np.ndarray) -> tuple[int, int]:
-    """One row's leaf and its depth, found split by split from the root."""
-    first, last, depth = 0, len(tree) - 1, 0
-    while first < last:
-        split = first + (tree["left"] + tree["right"])[first:last].argmax()
-        goes_right = codes[tree["feature"][split]] > tree["threshold"][split]
-        first, last, depth = (split + 1, last, depth + 1) if goes_right else (first, split, depth + 1)
-    return first, depth
-
-
-def test_walking_reaches_the_leaves_that_descending_reaches():
-    forest = np.concatenate([trees.single_leaf(), *[grown(size, number=size) for size in (2, 64, 65, 200)]])
-    walked = list(trees.walk(forest, CODES[:, :500]))
-    assert [len(tree) for tree, _ in walked] == [1, 2, 64, 65, 200]
-    for tree, leaves in walked:
-        assert leaves.tolist() == [descend(tree, row)[0] for row in CODES.T[:500]]
-
-
-def test_a_tree_keeps_to_its_depth_and_leaf_size():
-    tree = grown(128, max_depth=4, min_rows=150)
-    leaves, depths = np.array([descend(tree, row) for row in CODES.T]).T
-    assert depths.max() == 4
-    assert np.bincount(leaves).min() >= 150
-
-
-def test_growing_by_levels_gives_the_tree_of_a_best_first_search():
-    # With codes this far apart, every offset offers the same splits.
-    codes = CODES // 32 * 32
-    groups = [np.arange(len(TARGET))]
-
-    def spread(rows: np.ndarray) -> float:
-        return TARGET[rows].var() * len(rows)
 
-    while len(groups) < 12:
-        splits = [
-            (place, rows[column[rows] <= code], rows[column[rows] > code])
-            for place, rows in enumerate(groups)
-            for column in codes
-            for code in np.unique(column[rows])[:-1]
-        ]
-        place, *parts = max(splits, key=lambda split: spread(groups[split[0]]) - spread(split[1]) - spread(split[2]))
-        groups[place : place + 1] = parts
-    tree = trees.grow(codes, np.ones(len(TARGET)), TARGET, 12, -1, 1, np.random.default_rng(0))
-    _, leaves = next(trees.walk(tree, codes))
-    assert [np.flatnonzero(leaves == leaf).tolist() for leaf in range(12)] == [rows.tolist() for rows in groups]
+def test_rows_reach_the_leaf_that_a_plain_walk_finds():
+    random, [tree] = np.random.default_rng(0), trees.unsplit_forest(1, 40)
+    codes = random.integers(10, size=(5, 300), dtype=np.uint8)
+    assert not trees.descend(tree, codes).any()
+    for count in (1, 1, 3, 2, 6, 4):
+        leaves = random.choice(trees.leaves_of(tree), count, replace=False)
+        trees.split_leaves(tree, leaves, random.integers(5, size=count), random.integers(9, size=count), np.ones(count))
 
+    def walk(row: np.ndarray, node: int = 0) -> int:
+        split = tree[node]
+        return walk(row, split["left"] + (row[split["input"]] > split["bin"])) if split["gain"] else node
 
-def test_a_row_with_billions_of_copies_still_gives_a_usable_tree():
-    weights = np.append(3e9, np.full(len(TARGET) - 1, 100))
-    tree = trees.grow(CODES, weights, TARGET, 128, -1, 1, np.random.default_rng(0))
-    _, leaves = next(trees.walk(tree, CODES[:, :200]))
-    assert leaves.tolist() == [descend(tree, row)[0] for row in CODES.T[:200]]
+    assert trees.descend(tree, codes).tolist() == [walk(row) for row in codes.T]
+    assert len(trees.leaves_of(tree)) == 18
 
 
-def test_pruning_merges_the_leaves_that_are_too_small():
-    candidate = grown(100)
-    _, leaves = next(trees.walk(candidate, CODES))
-    rows = np.bincount(leaves)
-    tree, first_leaves = trees.prune(trees.with_gains(candidate, rows, np.bincount(leaves, TARGET), 60), 100)
-    _, merged = next(trees.walk(tree, CODES))
-    assert np.bincount(merged).tolist() == np.add.reduceat(rows, first_leaves).tolist()
-    assert len(tree) > 1 and np.bincount(merged).min() >= 60
+def test_thresholds_part_rare_values_and_resolve_long_tails(spark):
+    rows = spark.range(50_000).selectExpr(
+        "0 AS subset", "1L AS count", "if(id = 7, 0.5D, id % 2) AS rare", "exp(id / 5000) AS tailed", "3D AS constant"
+    )
+    inputs = ["rare", "tailed", "constant"]
+    rare, tailed, constant = map(np.bincount, encode(rows.toPandas()[inputs].values, find_edges(rows, inputs, 32)[0]))
+    assert (rare.tolist(), constant.tolist()) == ([25_000, 1, 24_999], [50_000])
+    assert len(tailed) == 32 and tailed[-1] < 150 and tailed.max() < 2_500
 
 
 @pytest.mark.parametrize("quantile", [0.1, 0.5, 0.9])
 def test_a_histogram_of_residuals_gives_their_quantile_and_0_for_ties_and_empty_leaves(quantile):
-    loss, residuals = PinballLoss(quantile), np.concatenate([TARGET, np.zeros(10)])
-    leaves = np.repeat([0, 1], [len(TARGET), 10])
-    shifts = loss.best_shift(loss.statistics(leaves, 3, np.ones(len(leaves)), residuals))
-    assert shifts.tolist() == [pytest.approx(np.quantile(TARGET, quantile), rel=0.15), 0, 0]
+    values = np.random.default_rng(0).normal(0.5, 1, 600)
+    loss, leaves = PinballLoss(quantile), np.repeat([0, 1], [len(values), 10])
+    shifts = loss.best_shift(loss.statistics(leaves, 3, np.ones(len(leaves)), np.concatenate([values, np.zeros(10)])))
+    assert shifts.tolist() == [pytest.approx(np.quantile(values, quantile), rel=0.15), 0, 0]
