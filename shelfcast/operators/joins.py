@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,8 @@ def split_join(
     def part(rows: DataFrame, hot: bool) -> DataFrame:
         return rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left_semi" if hot else "left_anti")
 
+    # The lookup is often a long derivation, and is about to be read twice.
+    lookup = materialized(lookup)
     hot_lookup = materialized(part(lookup, hot=True))
     if estimated_bytes(hot_lookup) <= TASK_BYTES:
         hot_lookup = F.broadcast(hot_lookup)
@@ -65,8 +67,3 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys``."""
     return null_safe_join(rows, keys, keys.columns, "left_anti")
-
-
-def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """``with_keys`` as a filter that can be applied later."""
-    return lambda rows: with_keys(rows, keys)

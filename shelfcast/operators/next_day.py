@@ -39,6 +39,35 @@ def product_state(daily: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_sales_added(before: DataFrame | None, days: DataFrame) -> DataFrame:
+    """The state of the products in ``days``, whose ``total_quantity`` has just risen by ``added_quantity``.
+
+    ``before`` is an earlier result. Its ``recent_days`` keep their dates, so that a late sale finds its place.
+    """
+    parts = days.selectExpr(
+        "product_id",
+        "sale_date AS first_sale_date",
+        "bigint(total_quantity = added_quantity) AS active_days",
+        "added_quantity AS units",
+        "array(struct(sale_date, total_quantity)) AS recent_days",
+    )
+    if before is not None:
+        parts = parts.union(before.join(days.select("product_id"), "product_id", "left_semi").select(*parts.columns))
+    # Totals only rise, so of two entries for one day the greater, which sorts first, is the newer.
+    newest = "filter(entries, (day, i) -> i = 0 OR day.sale_date != get(entries, i - 1).sale_date)"
+    return (
+        parts.groupBy("product_id")
+        .agg(
+            F.min("first_sale_date").alias("first_sale_date"),
+            F.expr("max(recent_days[0].sale_date) AS last_sale_date"),
+            *[F.sum(name).alias(name) for name in ("active_days", "units")],
+            F.sort_array(F.flatten(F.collect_list("recent_days")), asc=False).alias("entries"),
+        )
+        .selectExpr("* EXCEPT (entries)", f"slice({newest}, 1, {RECENT_DAYS}) AS recent_days")
+        .withColumn("recent", F.col("recent_days.total_quantity"))
+    )
+
+
 def listed_state(daily: DataFrame, master: DataFrame) -> DataFrame:
     """The state of every listed product, with its last price and discount and its categories; nulls are 0."""
     categories = master.select("product_id", "l1_category_id", "l2_category_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import features, rollups, segments, staging
 from shelfcast.plans.inputs import Inputs, folder_inputs
 from shelfcast.session import materialized
+from shelfcast.sources.layout import PLAIN, Layout
 from shelfcast.sources.warehouse import Warehouse
 
 CLEAN_PRODUCTS = "staging.products_cleaned"
@@ -37,6 +38,12 @@ DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
     FEATURES: lambda layers: features.feature_table(layers[DAILY], layers[PRODUCTS], layers[SEGMENTS]),
 }
 
+# The tables in which products have a history. Their files ascend by product and date, so a lookup skips most of each.
+HISTORIES = [CLEAN_SALES, DAILY, DAILY_CITY, PRICES, FEATURES]
+HISTORY_ORDER = ("product_id", "sale_date")
+# The daily facts that models, segments and the fallback forecast read; the distinct counts cost far more.
+DEMAND_FACTS = [*HISTORY_ORDER, "total_quantity", "avg_selling_price", "has_discount", "discount_rate"]
+
 # Never stored: the rows of the feature table without its segment columns, which would take a ranking of the catalog.
 PRODUCT_DAYS = "product_days"
 
@@ -69,21 +76,23 @@ class Layers:
             name = FEATURES
         return self._tables[name]() if name in self._tables else self._plan(name)
 
-    def store(self, *names: str) -> DataFrame:
+    def store(self, *names: str, clustered: bool = False) -> DataFrame:
         """Replace the tables, given in build order, publish them together, and return the last.
 
-        They are written side by side, each waiting only for the ones it reads.
+        They are written side by side, each waiting only for the ones it reads. If ``clustered``, a product's
+        history is also gathered into as few files as it takes.
         """
 
         def write(name: str) -> DataFrame:
-            return self.warehouse.replace(name, self._derive(name))
+            layout = Layout(order=HISTORY_ORDER, clustered=clustered) if name in HISTORIES else PLAIN
+            return self.warehouse.replace(name, self._derive(name), layout)
 
         with self.warehouse.transaction(), ThreadPoolExecutor(len(names)) as pool:
             for name in names:
                 self._tables[name] = pool.submit(inheritable_thread_target(self.warehouse.spark)(write), name).result
             return [self[name] for name in names][-1]
 
-    def compute_once(self, name: str, columns: Sequence[str]) -> DataFrame:
+    def compute_once(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Narrow a table that the job reads several times to the columns it needs, and set those aside unpublished."""
         rows = materialized(self[name].select(*columns))
         self._tables[name] = lambda: rows

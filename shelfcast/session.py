@@ -27,10 +27,6 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily facts compress so well that even a small partition is seconds of window and model work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A stream's state has a row for every product and day, which is more than an executor's heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -41,3 +41,10 @@ def read_database_table(
         url, table, column=key, lowerBound=low or 0, upperBound=high or 0, numPartitions=connections, properties=options
     )
     return rows.select(*[F.col(column).cast(data_type) for column, data_type in columns.items()])
+
+
+def source_fingerprint(spark: SparkSession, source: str, *names: str) -> str:
+    """A value that changes when a file of these input tables is added, removed or rewritten. No file is opened."""
+    files = spark.read.load([table_path(source, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(28,0)"))
+    return str(files.agg(total).first()[0])

@@ -2,29 +2,32 @@
 
 Overwriting a Parquet folder in place shows readers half a table and loses the old one if the job fails. So every
 write goes to a new folder ``<root>/<layer>/<table>/<id>``, and a numbered JSON file in ``<root>/_commits`` says which
-folders are current. Nothing is ever deleted. A warehouse takes one writer at a time and any number of readers.
+folders are current. A table is always plain Parquet: a change replaces the partitions that it touches and leaves the
+others as they are. Nothing is ever deleted. A warehouse takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.joins import without_keys
-from shelfcast.session import TASK_BYTES, estimated_bytes, scratch_folder
+from shelfcast.session import TASK_BYTES, estimated_bytes, materialized, scratch_folder
 from shelfcast.sources.files import Folder
+from shelfcast.sources.layout import PARTITION, PLAIN, Layout
 
-# This many patches or small appends are rewritten, so that reading a table stays cheap.
-MAX_PATCHES = MAX_SMALL_PARTS = 16
+# This many small appends are merged, so that reading a table stays cheap.
+MAX_SMALL_PARTS = 16
 
 
 class MissingTableError(LookupError):
@@ -53,32 +56,28 @@ class Warehouse:
         if missing:
             raise MissingTableError(f"{self.root} has no table {', '.join(missing)}")
 
-    def version(self, name: str) -> list[str] | None:
+    def version(self, name: str) -> str | None:
         """A value that changes with every write to the table; None if there is no such table."""
         table = self._state["tables"].get(name)
-        return table and table["parts"] + table["patches"]
+        return table and hashlib.sha256(" ".join(table["parts"]).encode()).hexdigest()
 
     def folders(self, name: str) -> list[str]:
         """The paths that make up the table now."""
         self.require(name)
-        return [self._path(name, part) for part in self.version(name)]
+        return [self._path(name, part) for part in self._state["tables"][name]["parts"]]
 
     def superseded_folders(self, name: str) -> list[str]:
         """Paths left by older versions and failed writes; safe to remove once no running job uses the table."""
-        current = set(self.folders(name))
-        found = (self._path(name, part) for part in Folder(self.spark, self._path(name, "")).names())
-        return [path for path in found if path not in current]
+        self.require(name)
+        current = set(self._state["tables"][name]["parts"])
+        writes = Folder(self.spark, self._path(name, "")).names()
+        found = (part for write in writes for part in self._partitions(name, write) or [write])
+        return [self._path(name, part) for part in found if part not in current]
 
-    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table's rows. The filter ``only`` is applied before patches are laid over them, which saves shuffling."""
+    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or just its partitions that can hold rows with the ids or dates in ``like``."""
         self.require(name)
-        table = self._state["tables"][name]
-        stored = only(self._load(name, table["parts"]))
-        if not table["patches"]:
-            return stored
-        patches = [self._load(name, [part], patch=True) for part in table["patches"]]
-        untouched = without_keys(stored, reduce(DataFrame.unionByName, patches).select(*table["keys"]))
-        return untouched.unionByName(only(_last_versions(patches, table["keys"])))
+        return self._load(name, self._state["tables"][name]["parts"] if like is None else self._parts_like(name, like))
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value committed along with the tables, such as a job's progress."""
@@ -106,106 +105,111 @@ class Warehouse:
         with self.transaction():
             self._state["notes"][name] = json.loads(json.dumps(value))
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         with self.transaction():
-            self._declare(name, rows.schema, file_format)["parts"].append(self._write(name, rows, file_format))
+            table = self._declare(name, rows, layout, file_format)
+            table["parts"] = self._write(name, rows)
         return self.read(name)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a summary as CSV with a header, for people to open."""
-        return self.replace(f"report.{name}", rows, "csv")
-
-    def reset(self, name: str, schema: StructType) -> None:
-        """Start the table anew, without rows."""
-        with self.transaction():
-            self._declare(name, schema)
-
-    def create_if_missing(self, name: str, schema: StructType) -> None:
-        if name not in self:
-            self.reset(name, schema)
+        return self.replace(f"report.{name}", rows, file_format="csv")
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored. A run of small appends is merged into one folder."""
         with self.transaction():
-            table = self._existing(name, rows)
-            if table["patches"]:
-                raise ValueError(f"{name} is keyed by {table['keys']}, so rows have to be upserted")
-            parts, added = table["parts"], self._write(name, rows)
-            parts.append(added)
+            parts, added = self._existing(name, rows, PLAIN)["parts"], self._write(name, rows)
+            parts.extend(added)
             if len(parts) >= MAX_SMALL_PARTS:
                 latest = self._load(name, parts[-MAX_SMALL_PARTS:])
                 if estimated_bytes(latest) <= MAX_SMALL_PARTS * TASK_BYTES:
-                    parts[-MAX_SMALL_PARTS:] = [self._write(name, latest)]
-        return self._load(name, [added])
+                    parts[-MAX_SMALL_PARTS:] = self._write(name, latest)
+        return self._load(name, added)
 
     def upsert(
         self,
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
+        layout: Layout = PLAIN,
         clear: DataFrame | None = None,
         delete_where: str = "false",
     ) -> DataFrame:
-        """Replace the stored rows that share ``keys`` with ``rows``, and return the change as it was written.
+        """Replace the stored rows that share ``keys`` with ``rows``, and return the change, cleared keys included.
 
         Keys in ``clear``, and those of the rows that meet ``delete_where``, lose their stored rows in any case. Only
-        the change is written, as a patch that readers lay over the table.
+        the partitions that can hold these keys are read and written anew. A new table gets the ``layout``.
         """
-        patch = rows.withColumn("_cleared", F.expr(delete_where))
+        change = rows.withColumn("_cleared", F.expr(delete_where))
         if clear is not None:
-            patch = patch.unionByName(clear.select(*keys, F.lit(True).alias("_cleared")), allowMissingColumns=True)
+            change = change.unionByName(clear.select(*keys, F.lit(True).alias("_cleared")), allowMissingColumns=True)
+        change = materialized(change)
+        changed, written = change.select(*keys), change.where("NOT _cleared").drop("_cleared")
         with self.transaction():
-            table = self._existing(name, rows)
-            if table["patches"] and table["keys"] != list(keys):
-                raise ValueError(f"{name} is keyed by {table['keys']}, not {list(keys)}")
-            part = self._write(name, patch)
-            table.update(keys=list(keys), patches=[*table["patches"], part])
-            if len(table["patches"]) >= MAX_PATCHES:
-                self.compact(name)
-        return self._load(name, [part])
+            table = self._existing(name, written, layout)
+            touched = self._parts_like(name, changed)
+            if touched or not written.isEmpty():
+                rewritten = self._write(name, without_keys(self._load(name, touched), changed).unionByName(written))
+                table["parts"] = sorted(set(table["parts"]).difference(touched).union(rewritten))
+        return change.drop("_cleared")
 
     def compact(self, name: str) -> None:
-        """Rewrite a patched or appended table as one plain folder."""
-        self.replace(name, self.read(name), self._state["tables"][name]["format"])
+        """Rewrite a table that has gathered many writes as one."""
+        with self.transaction():
+            self._state["tables"][name]["parts"] = self._write(name, self.read(name))
 
-    def _declare(self, name: str, schema: StructType, file_format: str = "parquet") -> dict:
-        table = {"schema": schema.jsonValue(), "format": file_format, "parts": [], "patches": [], "keys": []}
+    def _declare(self, name: str, rows: DataFrame, layout: Layout, file_format: str = "parquet") -> dict:
+        layout = asdict(layout.fitted_to(rows))
+        table = {"schema": rows.schema.jsonValue(), "format": file_format, "layout": layout, "parts": []}
         self._state["tables"][name] = table
         return table
 
-    def _existing(self, name: str, rows: DataFrame) -> dict:
+    def _existing(self, name: str, rows: DataFrame, layout: Layout) -> dict:
         """The entry of the table that ``rows`` are about to be added to."""
-        self.create_if_missing(name, rows.schema)
-        table = self._state["tables"][name]
+        table = self._state["tables"].get(name)
+        if not table or not table["parts"]:
+            return self._declare(name, rows, layout)
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table["schema"])}
         if stored != dict(rows.dtypes):
             raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
         return table
 
+    def _layout(self, name: str) -> Layout:
+        return Layout(**self._state["tables"][name]["layout"])
+
+    def _parts_like(self, name: str, rows: DataFrame) -> list[str]:
+        """The folders that can hold the ids or dates of ``rows``. There are as few labels to fetch as folders."""
+        parts, layout = self._state["tables"][name]["parts"], self._layout(name)
+        known = [column for column in layout.columns if column in rows.columns]
+        if not parts or not known:
+            return parts if parts and not rows.isEmpty() else []
+        wanted = set(map(tuple, rows.select(*layout.labels(known)).distinct().collect()))
+
+        def labels(part: str) -> tuple[str, ...]:
+            by_column = dict(zip(layout.columns, part.rpartition("=")[2].split("_")))
+            return tuple(by_column[column] for column in known)
+
+        return [part for part in parts if labels(part) in wanted]
+
     def _path(self, name: str, part: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}/{part}"
 
-    def _load(self, name: str, parts: list[str], patch: bool = False) -> DataFrame:
+    def _partitions(self, name: str, write: str) -> list[str]:
+        entries = Folder(self.spark, self._path(name, write)).names()
+        return [f"{write}/{entry}" for entry in entries if entry.startswith(f"{PARTITION}=")]
+
+    def _load(self, name: str, parts: list[str]) -> DataFrame:
         table = self._state["tables"][name]
         schema = StructType.fromJson(table["schema"])
-        if patch:
-            schema.add("_cleared", "boolean")
         if not parts:
             # The limit tells the optimizer that the table is empty, so that it drops joins with it.
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.load([self._path(name, part) for part in parts], table["format"], schema, header=True)
 
-    def _write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
-        part = f"{self._state['n'] + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(self._path(name, part), file_format, header=True)
-        return part
-
-
-def _last_versions(patches: list[DataFrame], keys: list[str]) -> DataFrame:
-    """For each key, the rows of the last patch that names it."""
-    changes = reduce(DataFrame.unionByName, (patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches)))
-    if len(patches) > 1:
-        last = F.max("_patch").over(Window.partitionBy(*keys))
-        changes = changes.withColumn("_last", last).where("_patch = _last")
-    return changes.where("NOT _cleared").drop("_cleared", "_patch", "_last")
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows in the table's layout to new folders, and return these."""
+        write, layout = f"{self._state['n'] + 1:06d}-{uuid.uuid4().hex[:8]}", self._layout(name)
+        writer = layout.arranged(rows).write.format(self._state["tables"][name]["format"]).option("header", True)
+        writer.save(self._path(name, write), partitionBy=PARTITION if layout.columns else None)
+        return self._partitions(name, write) if layout.columns else [write]

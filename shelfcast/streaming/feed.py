@@ -10,6 +10,7 @@ from shelfcast.operators.staging import INVALID_LINE, VALID_LINE
 from shelfcast.plans.layers import Layers
 from shelfcast.plans.merge import merge_lines
 from shelfcast.plans.replenishment import BASELINE_FORECAST, publish_baseline_forecast
+from shelfcast.sources.layout import Layout
 from shelfcast.sources.readers import stream_table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.sink import CATCH_UP, Pace, add_to_totals, first_deliveries, run_stream
@@ -51,7 +52,7 @@ def stream_demand_alerts(
             .where("sale_date >= prediction_date AND total_quantity > q90")
             .selectExpr(*_PRODUCT_DAY, "total_quantity", "q90", "total_quantity - q90 AS excess")
         )
-        warehouse.upsert(ALERTS, alerts, _PRODUCT_DAY, clear=totals)
+        warehouse.upsert(ALERTS, alerts, _PRODUCT_DAY, Layout(weeks_of="sale_date"), clear=totals)
 
     feed = stream_table(spark, source, "sales_feed", pace.files_per_batch)
     run_stream(feed, warehouse, "demand_alerts", revise, pace)
@@ -77,7 +78,7 @@ def stream_feed_quality(
         faults = [f"bigint({fault}) AS {fault}_changes" for fault in _CHANGE_FAULTS]
         first = changes.selectExpr(*_HOUR, "1L AS changes", "-1L AS redeliveries", *faults)
         amounts = delivered.unionByName(first, allowMissingColumns=True)
-        add_to_totals(warehouse, FEED_QUALITY, amounts, _HOUR)
+        add_to_totals(warehouse, FEED_QUALITY, amounts, _HOUR, "received_date")
 
     run_stream(deliveries, warehouse, "feed_quality", count, pace)
     return warehouse.read(FEED_QUALITY)
@@ -87,7 +88,7 @@ def _update_totals(warehouse: Warehouse, table: str, batch: DataFrame) -> DataFr
     """Add the batch's new versions, subtract the ones they replace, and return the totals that changed."""
     merged = merge_lines(warehouse, f"{table}_lines", batch)
     amounts = _amounts(merged.added, 1).unionByName(_amounts(merged.replaced, -1))
-    return add_to_totals(warehouse, table, amounts, _PRODUCT_DAY)
+    return add_to_totals(warehouse, table, amounts, _PRODUCT_DAY, "sale_date")
 
 
 def _amounts(lines: DataFrame, sign: int) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import next_day
-from shelfcast.operators.joins import matching
 from shelfcast.operators.rollups import PRODUCT_DAY
 from shelfcast.operators.staging import clean_sales, invalid_sales
 from shelfcast.operators.time_series import WEEK
+from shelfcast.plans.merge import BY_PRODUCT
+from shelfcast.session import materialized
 from shelfcast.sources.readers import stream_table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.sink import CATCH_UP, Pace, add_to_totals, run_stream
@@ -38,7 +39,8 @@ def stream_city_weekly_demand(
     warehouse = Warehouse(spark, output)
 
     def add(sales: DataFrame) -> None:
-        add_to_totals(warehouse, CITY_WEEKS, _in_weekly_windows(sales), ["window_start", "window_end", "city_name"])
+        keys = ["window_start", "window_end", "city_name"]
+        add_to_totals(warehouse, CITY_WEEKS, _in_weekly_windows(sales), keys, "window_start")
 
     lines = stream_table(spark, source, "raw_sales", pace.files_per_batch)
     sales = clean_sales(lines).select("sale_date", "city_name", "quantity", "selling_price")
@@ -49,19 +51,23 @@ def stream_city_weekly_demand(
 def stream_product_state(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every product's lag and rolling demand inputs current, ready to be scored."""
+    """Keep every product's lag and rolling demand inputs current, ready to be scored.
+
+    A product's stored row holds all that its inputs need of its past, so a batch never reads a product's history.
+    """
     warehouse = Warehouse(spark, output)
 
-    def revise(changed_days: DataFrame) -> None:
-        products = warehouse.upsert(DAILY_UNITS, changed_days, PRODUCT_DAY).select("product_id").distinct()
-        history = warehouse.read(DAILY_UNITS, only=matching(products))
-        state = next_day.product_state(history).withColumns(next_day.history_inputs())
-        warehouse.upsert(PRODUCT_STATE, state.drop("units", "recent"), ["product_id"])
+    def revise(sales: DataFrame) -> None:
+        sold = materialized(sales.groupBy(*PRODUCT_DAY).agg(F.sum("quantity").alias("total_quantity")))
+        totals = add_to_totals(warehouse, DAILY_UNITS, sold, PRODUCT_DAY, "sale_date")
+        days = totals.join(sold.withColumnRenamed("total_quantity", "added_quantity"), PRODUCT_DAY)
+        before = warehouse.read(PRODUCT_STATE, like=sold) if PRODUCT_STATE in warehouse else None
+        state = next_day.with_sales_added(before, days).withColumns(next_day.history_inputs())
+        warehouse.upsert(PRODUCT_STATE, state.drop("recent"), ["product_id"], BY_PRODUCT)
 
     sales = clean_sales(stream_table(spark, source, "raw_sales", pace.files_per_batch))
-    days = sales.groupBy(*PRODUCT_DAY).agg(F.sum("quantity").alias("total_quantity"))
-    run_stream(days, warehouse, "product_state", revise, pace, "update")
-    return warehouse.read(PRODUCT_STATE)
+    run_stream(sales.select(*PRODUCT_DAY, "quantity"), warehouse, "product_state", revise, pace)
+    return warehouse.read(PRODUCT_STATE).drop("units", "recent_days")
 
 
 def _in_weekly_windows(sales: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.joins import null_safe_join, without_keys
+from shelfcast.sources.layout import Layout
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -26,16 +27,11 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[DataFrame], object],
-    pace: Pace = CATCH_UP,
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object], pace: Pace = CATCH_UP
 ) -> None:
     """Call ``apply`` for every batch; ``name`` identifies the stream's progress in the warehouse."""
     progress = f"stream {name}"
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(partial(publish_batch, warehouse, progress, apply))
+    writer = stream.writeStream.foreachBatch(partial(publish_batch, warehouse, progress, apply))
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
     try:
@@ -55,26 +51,25 @@ def publish_batch(
     After a stop Spark may deliver the last batch again; the number tells whether it had been published.
     """
     if number <= warehouse.note(progress, -1):
-        # Spark's own state still has to take the batch in.
-        batch.write.format("noop").mode("append").save()
         return
     with warehouse.transaction():
         apply(batch)
         warehouse.set_note(progress, number)
 
 
-def add_to_totals(warehouse: Warehouse, table: str, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_to_totals(warehouse: Warehouse, table: str, amounts: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """Add ``amounts`` to the stored totals of their keys, and return the new totals of those keys.
 
-    Amounts may be negative. The first one counts rows, and a key whose count falls to 0 loses its stored row.
+    Amounts may be negative. The first one counts rows, and a key whose count falls to 0 loses its stored row. Totals
+    are partitioned by the week of the key ``date``, and only the weeks of the amounts are read and rewritten.
     """
     types = {name: data_type for name, data_type in amounts.dtypes if name not in keys}
     change = amounts.groupBy(*keys).agg(*[or_zero(F.sum(name)).alias(f"added_{name}") for name in types])
-    warehouse.create_if_missing(table, amounts.select(*keys, *types).schema)
-    totals = null_safe_join(change, warehouse.read(table), keys, "left").selectExpr(
+    stored = warehouse.read(table, like=amounts) if table in warehouse else amounts.limit(0)
+    totals = null_safe_join(change, stored, keys, "left").selectExpr(
         *keys, *[f"CAST(coalesce({name}, 0) + added_{name} AS {types[name]}) AS {name}" for name in types]
     )
-    return warehouse.upsert(table, totals, keys, delete_where=f"{next(iter(types))} = 0")
+    return warehouse.upsert(table, totals, keys, Layout(weeks_of=date, order=keys), delete_where=f"{[*types][0]} = 0")
 
 
 def first_deliveries(warehouse: Warehouse, table: str, batch: DataFrame, key: str) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from pathlib import Path
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.plans import layers, merge, refresh
+from shelfcast.sources.layout import Layout
 from shelfcast.sources.readers import read_table
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.streaming import feed, order_lines
 from tests.support.compare import assert_same_rows, input_table, stated, stated_after_merge
 from tests.support.running import fail
 from tests.support.tables import add_file, arrow_table, line, listing, write_source
@@ -65,3 +71,33 @@ def test_a_late_line_can_move_a_product_it_does_not_name_to_another_class(spark,
     assert classes() == {1: "A", 2: "B", 3: "C"}
     add_file(source, "sales_feed", arrow_table("sales_feed", [line(3, price=30, id=4)]))
     assert classes() == {1: "A", 2: "C", 3: "B"}
+
+
+@pytest.mark.parametrize(
+    ("job", "first", "later"),
+    [
+        (merge.merge_sales_feed, "raw_sales", "sales_feed"),
+        (refresh.refresh_sales_daily, "raw_sales", "sales_feed"),
+        (feed.stream_sales_daily, "sales_feed", "sales_feed"),
+        (order_lines.stream_product_state, "raw_sales", "raw_sales"),
+    ],
+)
+def test_a_change_neither_reads_nor_rewrites_other_partitions(spark, tmp_path, monkeypatch, job, first, later):
+    monkeypatch.setattr(Layout, "fitted_to", lambda layout, _: replace(layout, range_width=10))
+    lines = [line(10 * week, on=7 * week, id=10 * week, change_id=week) for week in range(3)]
+    source = write_source(tmp_path / "source", **{first: lines})
+    output = str(tmp_path / "output")
+
+    def partitions() -> set[str]:
+        warehouse = Warehouse(spark, output)
+        return {folder for name in warehouse.table_names() for folder in warehouse.folders(name) if "=" in folder}
+
+    job(spark, source, output)
+    others = {folder for folder in partitions() if 0 not in pq.read_table(folder)["product_id"].to_pylist()}
+    for file in (file for folder in others for file in Path(folder).glob("*.parquet")):
+        file.write_text("Damage made up for the test, on which any read fails.")
+    touched = partitions() - others
+
+    add_file(source, later, arrow_table(later, [lines[0] | {"procured_quantity": 9, "change_id": 99}]))
+    job(spark, source, output)
+    assert len(others) == 2 * len(touched) > 0 and others < partitions() and not touched & partitions()

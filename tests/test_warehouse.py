@@ -7,6 +7,7 @@ import pytest
 
 from shelfcast import session
 from shelfcast.sources import warehouse as warehouse_module
+from shelfcast.sources.layout import Layout
 from shelfcast.sources.warehouse import MissingTableError, Warehouse
 from tests.support.running import fail
 
@@ -42,14 +43,20 @@ def test_a_transaction_is_invisible_until_it_ends_and_leaves_nothing_if_it_fails
     assert (warehouse.read(TABLE).count(), warehouse.note("progress"), published(warehouse)) == (1, None, {1: "old"})
 
 
-def test_upserts_insert_replace_and_delete_and_are_compacted_in_time(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 3)
-    warehouse.replace(TABLE, pairs((1, "a"), (2, "b"), (3, "c"), (None, "d")))
+@pytest.mark.parametrize("layout", [Layout(), Layout(ranges_of="key", range_width=2)])
+def test_upserts_insert_replace_and_delete(warehouse, pairs, layout):
+    warehouse.replace(TABLE, pairs((1, "a"), (2, "b"), (3, "c"), (None, "d")), layout)
     warehouse.upsert(TABLE, pairs((1, "e"), (None, "f")), ["key"], clear=pairs((2, ""), (1, "")))
-    warehouse.upsert(TABLE, pairs((2, "g"), (4, "h")), ["key"], clear=pairs((None, "")))
-    assert (published(warehouse), len(warehouse.folders(TABLE))) == ({1: "e", 2: "g", 3: "c", 4: "h"}, 3)
-    warehouse.upsert(TABLE, pairs((3, "i")), ["key"])
-    assert (published(warehouse), len(warehouse.folders(TABLE))) == ({1: "e", 2: "g", 3: "i", 4: "h"}, 1)
+    assert published(warehouse) == {1: "e", 3: "c", None: "f"}
+    warehouse.upsert(TABLE, pairs((2, "g"), (-4, "h")), ["key"], clear=pairs((None, "")))
+    warehouse.compact(TABLE)
+    assert published(warehouse) == {1: "e", 2: "g", 3: "c", -4: "h"}
+    assert not set(warehouse.folders(TABLE)) & set(warehouse.superseded_folders(TABLE))
+
+
+def test_scattered_ids_do_not_scatter_a_table_over_many_folders(spark, warehouse):
+    warehouse.replace(TABLE, spark.range(5_000).selectExpr("xxhash64(id) AS key"), Layout("key", range_width=1_000))
+    assert 2 <= len(warehouse.folders(TABLE)) <= 10
 
 
 def test_small_appends_are_merged(warehouse, pairs, monkeypatch):
