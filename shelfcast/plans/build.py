@@ -9,7 +9,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.plans.inputs import Inputs, folder_inputs, stored_inputs
+from shelfcast.plans.inputs import Inputs, folder_inputs, raw_fingerprint, stored_inputs
 from shelfcast.plans.layers import (
     CLEAN_PRODUCTS,
     CLEAN_SALES,
@@ -18,6 +18,7 @@ from shelfcast.plans.layers import (
     DEFINITIONS,
     FEATURES,
     GEO_INDEX,
+    HISTORY_ORDER,
     PRICES,
     PRODUCTS,
     SEGMENTS,
@@ -84,7 +85,7 @@ def ml_features(spark: SparkSession, source: str, output: str | None = None) ->
 def build_all_layers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all nine layer tables, and count the rows and products of each."""
     warehouse = Warehouse(spark, output)
-    run_build(warehouse, folder_inputs(spark, source))
+    run_build(warehouse, folder_inputs(spark, source), inputs=raw_fingerprint(spark, source))
     return layer_inventory(warehouse)
 
 
@@ -92,7 +93,7 @@ def resume_layer_build(spark: SparkSession, source: str, output: str | None = No
     """Rehearse a recovery: stop a build just before its last table, restart it, and show which run built what."""
     stopped = Warehouse(spark, output)
     with suppress(BuildStopped):
-        run_build(stopped, folder_inputs(spark, source), stop_before=FEATURES)
+        run_build(stopped, folder_inputs(spark, source), stop_before=FEATURES, inputs=raw_fingerprint(spark, source))
     restarted = Warehouse(spark, stopped.root)
     # The second run is not told the source: it has only what the first one stored.
     runs = run_build(restarted, stored_inputs(restarted))
@@ -102,12 +103,37 @@ def resume_layer_build(spark: SparkSession, source: str, output: str | None = No
     )
 
 
+def cluster_layer_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store lines, daily facts and features gathered by product and date, and show where each row came to lie."""
+    layers = Layers.open(spark, source, output)
+    units = {CLEAN_SALES: "quantity", DAILY: "total_quantity", FEATURES: "total_quantity"}
+    layers.store(*units, clustered=True)
+    places = (
+        layers[name].selectExpr(
+            f"'{name.partition('.')[2]}' AS table_name",
+            *HISTORY_ORDER,
+            f"bigint({column}) AS units",
+            "_metadata.file_path AS file_name",
+            "_metadata.row_index AS file_row",
+        )
+        for name, column in units.items()
+    )
+    return reduce(DataFrame.unionByName, places)
+
+
 def run_build(
-    warehouse: Warehouse, raw: Inputs, start_at: str | None = None, stop_before: str | None = None
+    warehouse: Warehouse,
+    raw: Inputs,
+    start_at: str | None = None,
+    stop_before: str | None = None,
+    inputs: str | None = None,
 ) -> dict[str, int]:
-    """Build the stages that are due, or those from ``start_at`` on; return the run that completed each stage."""
+    """Build the stages that are due, or those from ``start_at`` on; return the run that completed each stage.
+
+    A stopped build starts over if ``inputs``, the fingerprint of the raw tables, is not the one that it began with.
+    """
     warehouse.require(*STAGE_INPUTS.get(start_at, []))
-    return run_steps(warehouse, "build", stage_steps(warehouse, raw, stop_before), start_at)
+    return run_steps(warehouse, "build", stage_steps(warehouse, raw, stop_before), start_at, inputs)
 
 
 def stage_steps(warehouse: Warehouse, raw: Inputs, stop_before: str | None = None) -> Steps:

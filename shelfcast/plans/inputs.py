@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans.ingest import LOADED_PRODUCTS, LOADED_SALES
 from shelfcast.plans.merge import LINES, MASTER
-from shelfcast.sources.readers import read_table
+from shelfcast.sources.readers import read_table, source_fingerprint
 from shelfcast.sources.warehouse import Warehouse
 
 # Gives an input table by its name.
@@ -21,6 +21,16 @@ def folder_inputs(spark: SparkSession, source: str) -> Inputs:
     return partial(read_table, spark, source)
 
 
+def raw_fingerprint(spark: SparkSession, source: str) -> str:
+    """Identifies the files of the two raw tables, from which all layers and models follow."""
+    return source_fingerprint(spark, source, "raw_sales", "raw_products")
+
+
+def stored_fingerprint(warehouse: Warehouse) -> str | None:
+    """The same for ``stored_inputs``; None if the warehouse holds no raw tables."""
+    return " ".join(filter(None, map(warehouse.version, (LINES, MASTER, LOADED_SALES, LOADED_PRODUCTS)))) or None
+
+
 def stored_inputs(warehouse: Warehouse) -> Inputs:
     """Order lines and master as the warehouse holds them: merged with their change logs, or else loaded from CSV."""
 

@@ -14,7 +14,7 @@ from shelfcast.plans.layers import Layers
 from shelfcast.plans.pricing import save_elasticities
 from shelfcast.plans.replenishment import RECOMMENDATIONS, publish_recommendations
 from shelfcast.plans.steps import run_steps
-from shelfcast.sources.readers import read_table
+from shelfcast.sources.readers import read_table, source_fingerprint
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,8 @@ def nightly_replenishment_run(
 ) -> DataFrame:
     """Merge the change logs, rebuild the layers, retrain the models and publish recommendations.
 
-    Planners keep the previous recommendations until every step has succeeded, and a restart skips completed steps.
+    Planners keep the previous recommendations until every step has succeeded. A restart skips completed steps, unless
+    input files have arrived or changed meanwhile; then it starts over, so that no order is based on stale sales.
     """
     warehouse = Warehouse(spark, output)
     layers = Layers.built(warehouse, stored_inputs(warehouse))
@@ -42,5 +43,6 @@ def nightly_replenishment_run(
         "elasticity models": lambda: save_elasticities(layers),
         "publication": lambda: publish_recommendations(layers),
     }
-    run_steps(warehouse, "nightly", steps)
+    inputs = source_fingerprint(spark, source, "raw_sales", "raw_products", "sales_feed", "product_updates")
+    run_steps(warehouse, "nightly", steps, inputs=inputs)
     return warehouse.read(RECOMMENDATIONS)

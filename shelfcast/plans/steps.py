@@ -12,19 +12,23 @@ logger = logging.getLogger(__name__)
 Steps = Mapping[str, Callable[[], object]]
 
 
-def run_steps(warehouse: Warehouse, job: str, steps: Steps, start_at: str | None = None) -> dict[str, int]:
+def run_steps(
+    warehouse: Warehouse, job: str, steps: Steps, start_at: str | None = None, inputs: str | None = None
+) -> dict[str, int]:
     """Run the steps until the first failure, and return the number of the run that completed each.
 
-    A step's tables and the record that it is complete are published together. Without ``start_at``, an unfinished
-    run is continued and a finished one is repeated from the top.
+    A step's tables and the record that it is complete are published together. Without ``start_at``, a finished run is
+    repeated from the top, and an unfinished one is continued, unless the fingerprint ``inputs`` is given and differs
+    from the one it began with.
     """
     names = list(steps)
-    progress = warehouse.note(job, {"run": 0, "next": None, "completed_in": {}})
-    first = start_at or progress["next"] or names[0]
+    progress = warehouse.note(job, {"run": 0, "next": None, "inputs": None, "completed_in": {}})
+    unfinished = progress["next"] if inputs in (None, progress["inputs"]) else None
+    first = start_at or unfinished or names[0]
     if first not in steps:
         raise ValueError(f"{job} has the steps {', '.join(names)}, but no {first}")
     remaining = names[names.index(first) :]
-    progress.update(run=progress["run"] + 1, next=first)
+    progress.update(run=progress["run"] + 1, next=first, inputs=inputs if first == names[0] else progress["inputs"])
     warehouse.set_note(job, progress)
     for name, following in zip(remaining, [*remaining[1:], None]):
         logger.info("%s, run %d: %s", job, progress["run"], name)
@@ -33,3 +37,12 @@ def run_steps(warehouse: Warehouse, job: str, steps: Steps, start_at: str | None
             progress["next"], progress["completed_in"][name] = following, progress["run"]
             warehouse.set_note(job, progress)
     return progress["completed_in"]
+
+
+def ensure_table(warehouse: Warehouse, table: str, inputs: str, produce: Callable[[], object]) -> None:
+    """Call ``produce``, unless it has made ``table`` from the same ``inputs`` and no one has written that since."""
+    origin = f"origin of {table}"
+    if warehouse.note(origin) != [inputs, warehouse.version(table)]:
+        with warehouse.transaction():
+            produce()
+            warehouse.set_note(origin, [inputs, warehouse.version(table)])

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import pairwise
+
 import pytest
 
-from shelfcast.plans import build, layers, quality
-from shelfcast.plans.inputs import folder_inputs
+from shelfcast.models.demand import QUANTILE_BOOSTING
+from shelfcast.plans import build, layers, nightly, quality
+from shelfcast.plans.inputs import folder_inputs, raw_fingerprint
 from shelfcast.plans.steps import run_steps
 from shelfcast.sources.warehouse import MissingTableError, Warehouse
 from tests.support.compare import assert_same_rows, stated
-from tests.support.running import fail
+from tests.support.running import fail, settings
+from tests.support.tables import add_file, arrow_table, line, listing, write_source
 
 
 def test_a_restart_continues_at_the_failed_step_and_a_finished_job_starts_over(warehouse):
@@ -58,3 +63,40 @@ def test_reconciliation_reports_the_day_on_which_a_layer_lost_rows(spark, wareho
     damaged.replace(layers.DAILY, damaged.read(layers.DAILY).where("sale_date != '2022-12-01' OR product_id != 1"))
     quality.reconcile_layers(damaged, folder_inputs(spark, odd_source)("raw_sales"))
     assert [str(row.sale_date) for row in damaged.read("report.unbalanced_days").collect()] == ["2022-12-01"]
+
+
+def test_a_stopped_build_starts_over_when_it_is_given_another_source(spark, warehouse, tmp_path):
+    one, three = (write_source(tmp_path / f"{count} lines", raw_sales=[line()] * count) for count in (1, 3))
+    with pytest.raises(build.BuildStopped):
+        build.run_build(warehouse, folder_inputs(spark, one), None, layers.DAILY, raw_fingerprint(spark, one))
+    inventory = build.build_all_layers(spark, three, warehouse.root)
+    assert inventory.where("table_name = 'sales_cleaned'").first().row_count == 3
+
+
+def test_the_night_after_a_failure_takes_in_the_feed_that_arrived_meanwhile(spark, warehouse, tmp_path, monkeypatch):
+    sales = [line(1, on=number) for number in range(40)]
+    source = write_source(tmp_path / "source", raw_sales=sales, raw_products=map(listing, (1, 2)))
+
+    def run() -> list[int]:
+        orders = nightly.nightly_replenishment_run(spark, source, warehouse.root, replace(QUANTILE_BOOSTING, rounds=0))
+        return sorted(row.product_id for row in orders.collect())
+
+    with monkeypatch.context() as patch:
+        patch.setitem(layers.DEFINITIONS, layers.DAILY, fail)
+        for _ in range(2):
+            pytest.raises(RuntimeError, run)
+    assert Warehouse(spark, warehouse.root).note("nightly")["completed_in"] == {"merge": 1, "staging": 1}
+    add_file(source, "sales_feed", arrow_table("sales_feed", [line(2, id=100)]))
+    assert run() == [1, 2]
+
+
+def test_clustered_files_ascend_and_divide_the_products_among_them(spark, warehouse, odd_source):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places = build.cluster_layer_tables(spark, odd_source, warehouse.root).toPandas()
+    for _, table in places.sort_values("file_row").groupby("table_name"):
+        files = [list(zip(rows["product_id"], rows["sale_date"])) for _, rows in table.groupby("file_name")]
+        assert len(files) > 1 and all(keys == sorted(keys) for keys in files)
+        assert all(earlier[-1] <= later[0] for earlier, later in pairwise(sorted(files)))
+        assert table["file_row"].equals(table.groupby("file_name").cumcount())
+    assert places["table_name"].value_counts()["sales_cleaned"] == len(stated("stage_sales", odd_source))
+    assert_same_rows(Warehouse(spark, warehouse.root).read(layers.FEATURES), stated("ml_features", odd_source))
