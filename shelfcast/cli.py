@@ -15,8 +15,8 @@ from shelfcast.catalog import jobs
 from shelfcast.models.demand import QUANTILE_BOOSTING
 from shelfcast.models.elasticity import label_report
 from shelfcast.operators.replenishment import DEFAULT_POLICY, ReorderPolicy
-from shelfcast.plans import build, forecasting, ingest, lookups, nightly, pricing, quality, replenishment
-from shelfcast.plans.inputs import Inputs, folder_inputs, stored_inputs
+from shelfcast.plans import build, forecasting, ingest, lookups, nightly, pricing, quality, replenishment, serving
+from shelfcast.plans.inputs import Inputs, folder_inputs, raw_fingerprint, stored_fingerprint, stored_inputs
 from shelfcast.plans.layers import Layers
 from shelfcast.session import build_session
 from shelfcast.sources.csv_export import read_lines
@@ -81,8 +81,9 @@ def _load(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 
 def _build(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Build the staging, core and feature tables; a build that stopped is continued."""
-    build.run_build(warehouse, _inputs(warehouse, options), options.start_at)
+    """Build the staging, core and feature tables; a build that stopped is continued unless its inputs changed."""
+    inputs = raw_fingerprint(warehouse.spark, options.source) if options.source else stored_fingerprint(warehouse)
+    build.run_build(warehouse, _inputs(warehouse, options), options.start_at, inputs=inputs)
     return build.layer_inventory(warehouse)
 
 
@@ -114,6 +115,11 @@ def _recommend(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return replenishment.publish_recommendations(_built(warehouse, options), options.upcoming_discount, policy)
 
 
+def _serve(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Refresh the features with the change logs, and publish recommendations from models saved earlier."""
+    return serving.serve_refreshed(warehouse, options.source, Warehouse(warehouse.spark, options.models))
+
+
 def _answer(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Answer one kind of request from the stored tables and saved models."""
     requests = read_table(warehouse.spark, options.requests, "service_requests")
@@ -134,7 +140,7 @@ def _show(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
-    """Rewrite a table that has gathered many appends or patches as one plain Parquet folder."""
+    """Rewrite a table that has gathered many writes as one."""
     warehouse.compact(options.table)
 
 
@@ -200,6 +206,8 @@ def _parser() -> ArgumentParser:
     recommend.add_argument("--upcoming-discount", action="store_true")
     recommend.add_argument("--lead-time-days", type=int, default=DEFAULT_POLICY.lead_time_days)
 
+    add("serve", _serve, needs_source=True).add_argument("--models", required=True, help="warehouse with the models")
+
     answer = add("answer", _answer, needs_source=False)
     answer.add_argument("endpoint", choices=[*lookups.PLAIN_LOOKUPS, "recommendation"])
     answer.add_argument("--requests", required=True, help="folder that holds service_requests.parquet")

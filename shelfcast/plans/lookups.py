@@ -9,8 +9,8 @@ from shelfcast.models.settings import TreeSettings
 from shelfcast.operators.features import SEGMENT_COLUMNS
 from shelfcast.operators.requests import answer, answer_recommendations, requests_to
 from shelfcast.plans.forecasting import FORECAST, publish_forecast, trained_layers
-from shelfcast.plans.layers import FEATURES, Layers
-from shelfcast.plans.pricing import ELASTICITY_MODELS, save_elasticities
+from shelfcast.plans.layers import DAILY, FEATURES, Layers
+from shelfcast.plans.pricing import ELASTICITY_MODELS, ensure_elasticities
 from shelfcast.plans.replenishment import policy_inputs
 from shelfcast.session import materialized
 from shelfcast.sources.warehouse import Warehouse
@@ -21,14 +21,14 @@ SKIPPED_REQUESTS = "quarantine.recommendation_requests"
 def segment_lookup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer the requests for a product's segment."""
     layers = Layers.open(spark, source, output)
-    layers.store(FEATURES)
+    layers.store(DAILY, FEATURES)
     return serve_segments(layers.warehouse, layers.raw("service_requests"))
 
 
 def elasticity_lookup(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer the requests for a category's price elasticity."""
     layers = Layers.open(spark, source, output)
-    save_elasticities(layers)
+    ensure_elasticities(layers, source)
     return serve_elasticities(layers.warehouse, layers.raw("service_requests"))
 
 
@@ -46,7 +46,7 @@ def batch_recommendations(
 ) -> DataFrame:
     """Answer the requests for a recommendation; those that cannot be answered are set aside with the reason."""
     layers = trained_layers(spark, source, output, settings)
-    save_elasticities(layers)
+    ensure_elasticities(layers, source)
     return serve_recommendations(layers, layers.raw("service_requests"))
 
 
