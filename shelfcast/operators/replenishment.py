@@ -49,14 +49,16 @@ class ReorderPolicy:
     min_uncertainty: float = 0.1
     multipliers: Mapping[str, float] = field(default_factory=SEGMENT_MULTIPLIERS.copy)
     default_multiplier: float = 1.2
+    # If set, amounts are rounded to this many decimals before they are rounded up to whole units.
+    exact_decimals: int | None = None
 
-
-DEFAULT_POLICY = ReorderPolicy()
+    def whole_units(self, amount: Column) -> Column:
+        return F.ceil(amount if self.exact_decimals is None else F.round(amount, self.exact_decimals))
 
 
-def _whole_units(amount: Column) -> Column:
-    """Round up, but not for the floating-point noise by which 10 * 1.1 exceeds 11."""
-    return F.ceil(F.round(amount, 6))
+DEFAULT_POLICY = ReorderPolicy()
+# Fallback quantiles are exact decimals, so the floating-point noise by which 10 * 1.1 exceeds 11 must not cost a unit.
+BASELINE_POLICY = ReorderPolicy(exact_decimals=6)
 
 
 def apply_policy(forecasts: DataFrame, upcoming_discount: Column, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -83,8 +85,8 @@ def apply_policy(forecasts: DataFrame, upcoming_discount: Column, policy: Reorde
         {
             **{f"demand_{name}": F.col(name) for name in QUANTILE_PERCENTS},
             "adjusted_demand": adjusted,
-            "reorder_qty": _whole_units(point),
-            "safety_stock": _whole_units(safety),
+            "reorder_qty": policy.whole_units(point),
+            "safety_stock": policy.whole_units(safety),
             "urgency": urgency,
         }
     )
@@ -102,7 +104,7 @@ def with_elasticity(products: DataFrame, elasticities: DataFrame) -> DataFrame:
     return products.join(elasticities.select("l1_category_id", "price_elasticity"), "l1_category_id", "left")
 
 
-def _with_baseline_quantiles(rows: DataFrame) -> DataFrame:
+def with_baseline_quantiles(rows: DataFrame) -> DataFrame:
     """Replace ``sold``, the quantities of the sale days in a baseline period, by the period's exact quantiles."""
     padded = F.expr(f"concat(array_repeat(0L, {BASELINE_DAYS} - size(sold)), sort_array(sold))")
     quantiles = {}
@@ -115,7 +117,7 @@ def _with_baseline_quantiles(rows: DataFrame) -> DataFrame:
 def baseline_forecast(daily: DataFrame) -> DataFrame:
     """Quantiles of each product's last four calendar weeks, idle days counting as 0; it needs no model."""
     recent_quantity = f"if(datediff(last_day, sale_date) < {BASELINE_DAYS}, total_quantity, NULL)"
-    return _with_baseline_quantiles(
+    return with_baseline_quantiles(
         daily.withColumn("last_day", last_day(daily))
         .groupBy("product_id")
         .agg(
@@ -174,7 +176,7 @@ def allocate_to_cities(plan: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def backtest_policy(daily: DataFrame, segments: DataFrame, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
+def backtest_policy(daily: DataFrame, segments: DataFrame, policy: ReorderPolicy = BASELINE_POLICY) -> DataFrame:
     """Replay the fallback plan on every past Sunday, and set each order against the demand of its lead time.
 
     A sale day is sent only to the few Sundays it bears on, so the work does not grow with the number of origins.
@@ -196,7 +198,7 @@ def backtest_policy(daily: DataFrame, segments: DataFrame, policy: ReorderPolicy
         .where("size(sold) > 0")
     )
     return (
-        undiscounted_orders(_with_baseline_quantiles(periods), segments, policy)
+        undiscounted_orders(with_baseline_quantiles(periods), segments, policy)
         .groupBy("origin_date", F.col("abc_xyz").alias("abc_xyz_class"))
         .agg(
             F.count("*").alias("product_count"),
@@ -208,7 +210,9 @@ def backtest_policy(daily: DataFrame, segments: DataFrame, policy: ReorderPolicy
     )
 
 
-def undiscounted_orders(forecasts: DataFrame, segments: DataFrame, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
+def undiscounted_orders(
+    forecasts: DataFrame, segments: DataFrame, policy: ReorderPolicy = BASELINE_POLICY
+) -> DataFrame:
     """Orders with no discount ahead, for which no elasticity has to be fitted."""
     classes = segments.selectExpr("product_id", "abc_xyz_class AS abc_xyz", "double(NULL) AS price_elasticity")
     return apply_policy(forecasts.join(classes, "product_id"), F.lit(False), policy)

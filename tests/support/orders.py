@@ -8,7 +8,8 @@ import pandas as pd
 from shelfcast.operators.replenishment import SEGMENT_MULTIPLIERS
 
 
-def plain_orders(rows: pd.DataFrame) -> pd.DataFrame:
+def plain_orders(rows: pd.DataFrame, noise: float = 0.0) -> pd.DataFrame:
+    """An amount that exceeds a whole number by no more than ``noise`` is not rounded up."""
     low, median, high, elasticity = rows["q10"], rows["q50"], rows["q90"], rows["price_elasticity"]
     lift = (-0.2 * elasticity).where(rows["upcoming_discount"] & (elasticity < -0.5), 0)
     safety = np.maximum(high - median, median / 10) * rows["abc_xyz"].map(SEGMENT_MULTIPLIERS)
@@ -18,7 +19,7 @@ def plain_orders(rows: pd.DataFrame) -> pd.DataFrame:
         demand_q50=median,
         demand_q90=high,
         adjusted_demand=median * (1 + lift),
-        safety_stock=np.ceil(safety.round(6)),
-        reorder_qty=np.ceil(point.round(6)),
+        safety_stock=np.ceil(safety - noise),
+        reorder_qty=np.ceil(point - noise),
         urgency=np.select([5 * low > point, median > 0], ["CRITICAL", "MEDIUM"], "LOW"),
     )

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import pandas as pd
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.replenishment import ReorderPolicy, apply_policy
+from shelfcast.operators.replenishment import BASELINE_POLICY, ReorderPolicy, apply_policy
 from shelfcast.operators.requests import answer_recommendations
 from shelfcast.plans import pricing, replenishment
 from tests.support.compare import assert_same_frames, stated_frame
@@ -22,16 +23,21 @@ FORECAST = "q10 double, q50 double, q90 double, price_elasticity double, abc_xyz
         ((5.0, 10.0, 14.0, -2.0, "AX"), True, (76, 6, "MEDIUM")),
         ((5.0, 10.0, 14.0, -0.5, "AX"), True, (56, 6, "MEDIUM")),
         ((5.0, 10.0, 15.0, None, None), True, (56, 6, "MEDIUM")),
-        ((0.0, 0.0, 50.0, -2.0, "CY"), True, (55, 55, "LOW")),
+        ((1.0, 2.00000001, 3.0000002, None, "CZ"), False, (12, 2, "MEDIUM")),
         ((12.0, 10.0, 9.0, None, "CZ"), False, (51, 1, "CRITICAL")),
     ],
-    ids=["plain", "discount", "unresponsive", "unknown class", "no rounding noise", "crossed quantiles"],
+    ids=["plain", "discount", "unresponsive", "unknown class", "plain ceilings", "crossed quantiles"],
 )
 def test_policy(spark, forecast, discount, order):
     orders = apply_policy(spark.createDataFrame([forecast], FORECAST), F.lit(discount))
     assert orders.select("reorder_qty", "safety_stock", "urgency").collect() == [order]
 
 
+def test_the_fallback_policy_orders_no_unit_for_floating_point_noise(spark):
+    orders = apply_policy(spark.createDataFrame([(0.0, 0.0, 50.0, -2.0, "CY")], FORECAST), F.lit(True), BASELINE_POLICY)
+    assert orders.select("reorder_qty", "safety_stock", "urgency").collect() == [(55, 55, "LOW")]
+
+
 def test_a_longer_lead_time_orders_more(spark):
     forecasts = spark.createDataFrame([(5.0, 10.0, 14.0, None, "AX")], FORECAST)
     assert apply_policy(forecasts, F.lit(False), ReorderPolicy(lead_time_days=8)).first().reorder_qty == 86
@@ -46,7 +52,7 @@ def test_the_fallback_plan_has_both_scenarios_for_every_listed_product(spark, od
         .rename(columns={"abc_xyz_class": "abc_xyz"})
     )
     scenarios = pd.concat([products.assign(upcoming_discount=flag) for flag in (False, True)], ignore_index=True)
-    assert_same_frames(results["baseline_reorder_plan"], plain_orders(scenarios))
+    assert_same_frames(results["baseline_reorder_plan"], plain_orders(scenarios, noise=5e-7))
 
 
 def test_requests_that_cannot_be_answered_are_reported_with_the_reason(spark):
@@ -62,3 +68,25 @@ def test_requests_that_cannot_be_answered_are_reported_with_the_reason(spark):
         3: "no_forecast",
         4: "missing_product_id",
     }
+
+
+def test_the_inventory_replay_equals_a_plain_loop(spark, odd_source):
+    daily = stated_frame("core_sales_daily", odd_source).astype({"sale_date": "datetime64[s]"})
+    classes = stated_frame("abc_xyz_segments", odd_source).set_index("product_id")["abc_xyz_class"]
+    expected = []
+    for product, sold in daily.set_index("sale_date").groupby("product_id")["total_quantity"]:
+        demand = sold.reindex(pd.date_range(sold.index.min(), daily["sale_date"].max()), fill_value=0)
+        days = pd.DataFrame({f"q{p}": demand.rolling(28).quantile(p / 100).shift() for p in (10, 50, 90)}).dropna()
+        days = days.assign(price_elasticity=0.0, upcoming_discount=False, abc_xyz=classes[product])
+        targets = plain_orders(days, noise=5e-7)["reorder_qty"].tolist()
+        for policy, aims in {"rolling": targets, "static": targets[:1] * len(targets)}.items() if targets else ():
+            stock, orders, lost = [aims[0]], [0] * 5, []
+            for target, wanted in zip(aims, demand.iloc[28:]):
+                available = stock[-1] + orders[-5]
+                orders.append(max(0, target - available - sum(orders[-4:])))
+                stock.append(max(0, available - wanted))
+                lost.append(max(0, wanted - available))
+            totals = demand.iloc[28:].sum(), sum(lost), sum(orders), sum(map(bool, lost))
+            expected.append((product, policy, aims[0], *totals, sum(stock[1:]) / len(lost), stock[-1], sum(orders[-5:])))
+    replayed = replenishment.inventory_policy_simulation(spark, odd_source).toPandas()
+    assert_same_frames(replayed, pd.DataFrame(expected, columns=replayed.columns))
