@@ -14,6 +14,7 @@ from shelfcast.functions.numeric import or_zero, relative_change
 from shelfcast.operators.joins import skew_join
 from shelfcast.operators.ordering import latest_per_key
 from shelfcast.operators.segments import CLASS_COLUMNS
+from shelfcast.session import is_small
 from shelfcast.sources.schemas import CATEGORY_IDS
 
 LISTING_COLUMNS = [*CATEGORY_IDS, "brand_name"]
@@ -30,6 +31,9 @@ FEATURE_COLUMNS = [
     *SEGMENT_COLUMNS,
 ]
 
+# A product that is listed more often than this multiplies its rows too much for one task.
+MANY_LISTINGS = 100
+
 
 def by_sale_day() -> WindowSpec:
     return Window.partitionBy("product_id").orderBy("sale_date")
@@ -67,7 +71,12 @@ def demand_history(daily: DataFrame) -> DataFrame:
 
 def with_listings(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add categories and brand. Unlisted products drop out, and a product listed twice gets each row twice."""
-    return skew_join(products.select("product_id", *LISTING_COLUMNS), rows, ["product_id"])
+    listings = products.select("product_id", *LISTING_COLUMNS).dropna(subset="product_id")
+    # A large master is split by the join. A small one is broadcast to where each product's days lie together.
+    if is_small(listings) and not listings.groupBy("product_id").count().where(f"count > {MANY_LISTINGS}").isEmpty():
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.broadcast(listings).join(rows.repartition(tasks, "product_id", "sale_date"), "product_id")
+    return skew_join(listings, rows, ["product_id"])
 
 
 def with_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import profiling
-from shelfcast.plans.layers import FEATURES, PRODUCT_DAYS, Layers
+from shelfcast.operators.features import with_segments
+from shelfcast.plans.layers import DAILY, DEMAND_FACTS, FEATURES, PRODUCT_DAYS, SEGMENTS, Layers
 from shelfcast.sources.readers import read_table
 
 CORRELATION_MATRICES = {
@@ -37,19 +38,26 @@ def product_master_describe(spark: SparkSession, source: str) -> DataFrame:
 
 def feature_table_describe(spark: SparkSession, source: str) -> DataFrame:
     """Summarise every column of the feature table."""
-    return profiling.describe(Layers.open(spark, source).store(FEATURES))
+    return profiling.describe(Layers.open(spark, source).store(DAILY, FEATURES))
 
 
 def feature_histograms(spark: SparkSession, source: str, bins: int = 100) -> DataFrame:
     """Show how daily demand and demand variability are distributed."""
-    return profiling.histograms(Layers.open(spark, source)[FEATURES], ["total_quantity", "demand_cov"], bins)
+    return profiling.histograms(_segmented_days(spark, source), ["total_quantity", "demand_cov"], bins)
 
 
 def demand_driver_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Correlate price, price change, discount rate and variability with daily demand."""
-    return profiling.correlations_with(Layers.open(spark, source)[FEATURES], "total_quantity", DEMAND_FACTORS)
+    return profiling.correlations_with(_segmented_days(spark, source), "total_quantity", DEMAND_FACTORS)
 
 
 def lag_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Correlate demand with its lags and its rolling means, to see which of them are redundant."""
     return profiling.correlation_matrices(Layers.open(spark, source)[PRODUCT_DAYS], CORRELATION_MATRICES)
+
+
+def _segmented_days(spark: SparkSession, source: str) -> DataFrame:
+    """The feature rows with their demand, price and segment columns, from one scan of the order lines."""
+    layers = Layers.open(spark, source)
+    layers.compute_once(DAILY, DEMAND_FACTS)
+    return with_segments(layers[PRODUCT_DAYS], layers[SEGMENTS])

@@ -6,8 +6,10 @@ import re
 
 import pytest
 
-from shelfcast.plans import analysis, build, lookups, quality
-from shelfcast.plans.layers import CLEAN_SALES, DAILY, DAILY_CITY, FEATURES, PRICES, Layers
+from shelfcast.models.dataset import TEST, TRAIN, time_split
+from shelfcast.plans import analysis, build, forecasting, lookups, quality
+from shelfcast.plans.layers import CLEAN_SALES, DAILY, DAILY_CITY, FEATURES, PRICES, PRODUCT_DAYS, SEGMENTS, Layers
+from shelfcast.session import materialized
 from shelfcast.streaming import order_lines
 from tests.support.compare import assert_same_rows, stated
 from tests.support.running import settings
@@ -47,6 +49,17 @@ def test_all_history_columns_share_one_sort_and_nothing_goes_through_one_task_or
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", text)
 
 
+def test_models_scan_the_order_lines_once_and_push_their_split_into_the_scan(spark, plan, small_source, monkeypatch):
+    plans = []
+    monkeypatch.setattr("shelfcast.plans.layers.materialized", lambda rows: plans.append(plan(rows)) or materialized(rows))
+    monkeypatch.setattr(forecasting, "save_models", lambda *_: None)
+    prepared = forecasting.trained_layers(spark, small_source, None, None)
+    plans += [plan(prepared[name]) for name in (DAILY, PRODUCT_DAYS, SEGMENTS)]
+    assert "".join(plans).count("raw_sales.parquet") == 1
+    for split, pushed in {TRAIN: "LessThanOrEqual", TEST: "GreaterThan"}.items():
+        assert re.search(rf"PushedFilters: .*{pushed}\(sale_date", plan(time_split(prepared[PRODUCT_DAYS]).where(split)))
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import joins, ordering, profiling
+from shelfcast.operators import features, joins, ordering, profiling
 from tests.support.compare import assert_same_rows
 from tests.support.running import settings
 
@@ -37,6 +37,13 @@ def test_split_join_spreads_hot_keys_over_the_tasks(spark, facts, lookup):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_the_rows_of_a_much_listed_product_come_from_many_tasks(spark):
+    listings = spark.range(500).selectExpr("1L AS product_id", *[f"id AS {name}" for name in features.LISTING_COLUMNS])
+    days = spark.range(200).selectExpr("sign(id + 1) AS product_id", "id AS sale_date").repartition("product_id")
+    tasks = dict(features.with_listings(days, listings).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 100_000 and max(tasks.values()) < 25_000
+
+
 def test_key_filters_match_null_with_null(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
     keys = spark.createDataFrame([(1,), (1,), (None,)], "key int")
