@@ -49,7 +49,7 @@ def panel_elasticities(
         calendar = np.asarray(category["calendar"][0].values)
         days = np.searchsorted(calendar, np.asarray(batch["day"]))
         equations = _normal_equations(np.asarray(batch["product_id"]), days, len(calendar), matrix(batch, ["x", "y"]))
-        return pa.table(keyed_array(batch["l1_category_id"][0].as_py(), equations))
+        return pa.table(keyed_array(category["category"][0].as_py(), equations))
 
     @F.pandas_udf("double")
     def solve(equations: pd.Series) -> pd.Series:
