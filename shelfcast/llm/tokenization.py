@@ -7,14 +7,13 @@ places, one after another. Most pieces recur, and looking them up is several tim
 from __future__ import annotations
 
 import json
-import os
 import re
 from collections.abc import Callable
-from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -23,9 +22,7 @@ from shelfcast.llm.tables import once_per_worker
 
 # Token ids are handed around as byte strings of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
-CACHE_BYTES = 64 << 20
-_ENTRY_BYTES = 120
-_PIECES_AT_ONCE = 2048
+CACHE_BYTES = 40 << 20
 
 # The pre-tokenizers whose words are known to end at the places below, and the normalizers that do not move them.
 _BYTE_WORDS = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
@@ -56,20 +53,23 @@ _WORD_END = re.compile(rb"[\x21-\x7E\xB0-\xBF][\x20\n]|[A-Za-z][.,]")
 # A space followed by a byte that starts no space character begins a word.
 _WORD_START = re.compile(rb"\x20[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 
+# A run of Latin letters is one word as it stands, so it can go straight to the model, which costs a third as much.
+_PLAIN_WORD = re.compile(rb"\x20?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])++")
+# Byte-level models spell the bytes that are no visible Latin-1 character with the characters from U+0100 on.
+_VISIBLE_BYTES = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, untruncated and unpadded."""
 
     def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_wise = _is_word_wise(json.loads(definition))
+        self._word_wise, self._folds = _is_word_wise(json.loads(definition)), self._tokenizer.normalizer is not None
         pairs = [pair.to_bytes(2, "little") for pair in range(1 << 16)]
-        self._ends_word = np.array([word_wise and bool(_WORD_END.match(pair)) for pair in pairs])
-        self._starts_word = np.array([word_wise and bool(_WORD_START.match(pair)) for pair in pairs])
+        self._ends_word = np.array([self._word_wise and bool(_WORD_END.match(pair)) for pair in pairs])
+        self._starts_word = np.array([self._word_wise and bool(_WORD_START.match(pair)) for pair in pairs])
         self._cache_bytes = cache_bytes
         self._forget()
 
@@ -78,7 +78,7 @@ class Encoder:
         data, offsets = from_binary(texts)
         cuts = self._cuts(data, offsets)
         pieces = to_binary(data, cuts).dictionary_encode()
-        entries = self._entries(pieces.dictionary.to_numpy(zero_copy_only=False))
+        entries = self._entries(pieces.dictionary)
         piece = pieces.indices.to_numpy()
         starts, lengths = self._bounds[entries][piece], (self._bounds[entries + 1] - self._bounds[entries])[piece]
         bounds = bounds_of(lengths)[np.searchsorted(cuts, offsets)]
@@ -92,32 +92,34 @@ class Encoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _entries(self, pieces: np.ndarray) -> np.ndarray:
+    def _entries(self, pieces: pa.Array) -> np.ndarray:
         """The cache entries of distinct pieces; those not met before are encoded now."""
-        if self._used_bytes > self._cache_bytes:
+        if self._pieces.nbytes + self._ids.nbytes + self._bounds.nbytes > self._cache_bytes:
             self._forget()
-        entries = np.fromiter(map(self._entry.get, pieces, repeat(-1)), np.int64, len(pieces))
+        # The cache is probed against the batch, so it needs no hash table of its own and stays small.
+        places = pc.index_in(self._pieces, pieces)
+        entries = np.full(len(pieces), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = np.arange(len(unknown)) + len(self._entry)
-        self._entry.update(zip(pieces[unknown], entries[unknown].tolist()))
-        texts = [piece.decode(errors="replace") for piece in pieces[unknown]]
-        ids = [
-            encoding.ids
-            for first in range(0, len(texts), _PIECES_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _PIECES_AT_ONCE], add_special_tokens=False
-            )
-        ]
-        new = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds_of(list(map(len, ids)))[1:])
-        self._ids = np.append(self._ids, new)
-        self._used_bytes += new.nbytes + sum(map(len, texts)) + _ENTRY_BYTES * len(texts)
+        entries[unknown] = len(self._pieces) + np.arange(len(unknown))
+        self._remember(pieces.take(unknown))
         return entries
 
+    def _remember(self, pieces: pa.Array) -> None:
+        ids, ends, tokenize = [], [], self._tokenizer.model.tokenize
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            if self._word_wise and _PLAIN_WORD.fullmatch(piece):
+                word = piece.lstrip().decode().lower().encode() if self._folds else piece
+                ids += [token.id for token in tokenize(word.decode("latin-1").translate(_VISIBLE_BYTES))]
+            else:
+                ids += self._tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
+            ends.append(len(ids))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.array(ends, np.int32))
+        self._ids = np.append(self._ids, np.array(ids, ID_TYPE))
+
     def _forget(self) -> None:
-        self._entry: dict[bytes, int] = {}
-        self._ids, self._bounds = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
-        self._used_bytes = 0
+        self._pieces, self._ids, self._bounds = pa.array([], pa.binary()), np.empty(0, ID_TYPE), np.zeros(1, np.int32)
 
 
 def _is_word_wise(definition: dict) -> bool:

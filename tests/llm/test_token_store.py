@@ -43,6 +43,14 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert split(*encoder.encode(pa.array(texts, pa.string()), 2)) == expected
 
 
+@pytest.mark.parametrize("name", [STORE_TOKENIZER, PACKING_TOKENIZER])
+def test_every_latin_character_is_encoded_alike_at_all_places_in_a_word(name):
+    tokenizer, encoder = both_encoders(name)
+    texts = [f"{sign} A{sign}b {sign}c,d{sign}.\n{sign}{sign} e" for sign in map(chr, range(0x250))]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert split(*encoder.encode(pa.array(texts), 2)) == expected
+
+
 def test_a_tokenizer_that_is_not_known_to_be_word_wise_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(STORE_TOKENIZER)).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
