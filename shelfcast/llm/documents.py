@@ -35,10 +35,20 @@ def row_key() -> Column:
     return F.struct(F.coalesce(doc_id(), F.lit(LAST_ID)).alias("id"), F.xxhash64("doc_id", "text").alias("hash"))
 
 
+def per_row(results: DataFrame) -> DataFrame:
+    """Mark a table with at most one short row per document, which is about to be joined with their texts.
+
+    Each task then hashes its share of the table and streams the texts past it, so these are never sorted. Left to
+    itself, Spark would sort them, or broadcast the table by its compressed size, which does not bound it in memory.
+    """
+    return results.hint("shuffle_hash")
+
+
 def with_row_results(docs: DataFrame, results: DataFrame, output: str) -> DataFrame:
     """Add ``output`` from the two columns of ``results``, a ``row_key`` and its result. Other rows get null."""
     key = unused_name(docs, "_key")
-    return docs.withColumn(key, row_key()).drop(output).join(results.toDF(key, output), key, "left").drop(key)
+    keyed = docs.withColumn(key, row_key()).drop(output)
+    return keyed.join(per_row(results.toDF(key, output)), key, "left").drop(key)
 
 
 def with_content_results(docs: DataFrame, results: DataFrame, copies: Lanes, output: str) -> DataFrame:

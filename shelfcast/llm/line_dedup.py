@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import row_key, with_row_results
+from shelfcast.llm.documents import per_row, row_key, with_row_results
 from shelfcast.llm.tables import Lanes, stored
 
 _WILDCARD = "<*>"
@@ -92,7 +92,7 @@ def _variants(texts: DataFrame, shapes: DataFrame, min_documents: int) -> DataFr
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda shape: shape.withField("line", F.get(lines, shape["number"])))
 
-    examples = texts.join(stored(wanted), "key").select(F.inline(_with_lines(picked)))
+    examples = texts.join(per_row(stored(wanted)), "key").select(F.inline(_with_lines(picked)))
     return stored(examples.select("leaf", "shape", _tokens(F.col("line")).alias("tokens")).dropDuplicates(["shape"]))
 
 
