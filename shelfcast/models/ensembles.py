@@ -212,11 +212,12 @@ def _trained(
         return {key: model.forest[applied[key] : model.tree_count] for key, model in enumerate(models.values())}
 
     while waves := [wave for key, model in enumerate(models.values()) for wave in _due_waves(key, model)]:
-        if passes % CHECKPOINT_PASSES == 0 and any(map(len, lacking().values())):
-            blocks = checkpointed(with_trees_applied(blocks, lacking()))
-            applied = [model.tree_count for model in models.values()]
+        if passes % CHECKPOINT_PASSES == 0:
             if passes and on_progress:
                 on_progress(dict(models))
+            if any(map(len, lacking().values())):
+                blocks = checkpointed(with_trees_applied(blocks, lacking()))
+                applied = [model.tree_count for model in models.values()]
         steps = zip(waves, advance(blocks, tasks, lacking(), waves), strict=True)
         for key, own in groupby(steps, lambda step: step[0].model):
             models[names[key]] = _after(models[names[key]], own)
