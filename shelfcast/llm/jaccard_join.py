@@ -1,15 +1,17 @@
 """The exact Jaccard self-join of a corpus on word shingles, through a distributed count-vector R-tree.
 
 1. Shingles are counted over the corpus. Two similar sets must share one of their rarest shingles, so a document whose
-   rarest shingles are all its own is similar to none, and documents with equal sets need only be joined once.
+   rarest shingles are all its own is similar to none. Its own shingles matter only by their number, so documents that
+   agree in that and in all other shingles are *copies* here, and are joined once.
 2. The remaining sets are laid out on pages of bounded size, those that share rare shingles together. Each page is one
    R-tree (``count_rtree``).
 3. Every set searches its own page, and each lower page that holds one of its rarest shingles. So each pair that can be
    similar meets exactly once; the tree bounds its overlap, and what survives is verified.
 4. A page reports how many links each set has, and a forest that spans them, never the pairs themselves.
 
-Copies cost nothing however many they are. Within a family of near copies that all differ, the searches grow with the
-square of its size, as its number of links does; they are spread over as many tasks as that takes.
+Copies cost nothing however many they are, also those that differ in a serial number or a time stamp. Within a family
+whose members all differ in more, the searches grow with the square of its size, as its number of links does; they are
+spread over as many tasks as that takes.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ from shelfcast.llm.words import Words, mix
 PAGE_SHINGLES = 200_000
 _SET_OVERHEAD = 250
 _PROFILES = (
-    "key struct<id: long, hash: long>, doc_id long, n_shingles long, digest binary, rarest array<long>, text string"
+    "key struct<id: long, hash: long>, doc_id long, n_shingles long, "
+    "digest binary, copies_link boolean, rarest array<long>, text string"
 )
 
 
@@ -63,8 +66,14 @@ def similarity_classes(
     search = partial(_search_pages, shingle_words=shingle_words, percent=percent)
     found = stored(_page_visits(sets, page_shingles).mapInArrow(search, "set_id long, linked long, n_links long"))
     linked = Lanes(sets.select("digest", "copies")).join(candidates, _classes(sets, found), "digest", by="key")
-    alone = profiles.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L", "key", "key")
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links", "key", "first_key").union(alone)
+    return linked.unionByName(profiles.where("digest IS NULL"), allowMissingColumns=True).selectExpr(
+        "doc_id",
+        "n_shingles",
+        "if(n_links > 0, component_id, doc_id) AS component_id",
+        "nvl(n_links, 0) AS n_links",
+        "key",
+        "if(n_links > 0, first_key, key) AS first_key",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -95,11 +104,12 @@ def _shingle_census(docs: pa.Table, shingle_words: int, percent: int) -> Census:
     shingles, bounds = shingle_sets(docs["text"], shingle_words)
 
     def profiles(magnitudes: np.ndarray) -> pa.Table:
-        """A row that may have links gets its set's ``digest``; one such row per shard also carries the set."""
-        sizes = np.diff(bounds)
+        """A row that may have links gets the ``digest`` of its copies, of which one per shard carries the set."""
+        sizes, shared_sizes = np.diff(bounds), row_sums(magnitudes > 0, bounds)
         # A similar set lacks at most this many of those shingles that occur elsewhere at all.
-        spare = row_sums(magnitudes > 0, bounds) - (percent * sizes + 99) // 100
-        sums = np.column_stack([row_sums(shingles, bounds), row_sums(mix(shingles), bounds)])
+        spare = shared_sizes - (percent * sizes + 99) // 100
+        essence = np.where(magnitudes > 0, shingles, 1)
+        sums = np.column_stack([row_sums(essence, bounds), row_sums(mix(essence), bounds)])
         digests, rarest, carried = ([None] * len(docs) for _ in range(3))
         seen = set()
         for row in np.flatnonzero((spare >= 0) & (sizes > 0)).tolist():
@@ -115,6 +125,7 @@ def _shingle_census(docs: pa.Table, shingle_words: int, percent: int) -> Census:
                 "doc_id": docs["doc_id"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
+                "copies_link": 100 * shared_sizes >= percent * (2 * sizes - shared_sizes),
                 "rarest": pa.array(rarest, pa.list_(pa.int64())),
                 "text": docs["text"].take(pa.array(carried, pa.int64())),
             }
@@ -124,7 +135,7 @@ def _shingle_census(docs: pa.Table, shingle_words: int, percent: int) -> Census:
 
 
 def _distinct_sets(candidates: DataFrame) -> DataFrame:
-    sets = candidates.groupBy("digest", "n_shingles").agg(
+    sets = candidates.groupBy("digest", "n_shingles", "copies_link").agg(
         F.count("*").alias("copies"),
         *(F.min(name).alias(name) for name in ("doc_id", "key")),
         *(F.first(name, ignorenulls=True).alias(name) for name in ("rarest", "text")),
@@ -215,7 +226,8 @@ def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
     members = stored(
         sets.join(roots, "set_id", "left")
         .join(found.groupBy("set_id").agg(F.sum("n_links").alias("others")), "set_id", "left")
-        .selectExpr("digest", "doc_id", "key", "nvl(root, set_id) AS root", "copies - 1 + nvl(others, 0) AS n_links")
+        .withColumn("n_links", F.expr("if(copies_link, copies - 1, 0) + nvl(others, 0)"))
+        .selectExpr("digest", "doc_id", "key", "nvl(root, set_id) AS root", "n_links")
     )
     firsts = [F.min("doc_id").alias("component_id"), F.min("key").alias("first_key")]
     classes = stored(members.groupBy("root").agg(F.count("*").alias("sets"), *firsts))

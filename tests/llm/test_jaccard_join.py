@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from shelfcast.llm import jaccard_join
 from shelfcast.llm.arrays import bounds_of
 from shelfcast.llm.components import component_roots
 from shelfcast.llm.count_rtree import CountRTree, SetIndex, count_vectors
@@ -20,6 +21,10 @@ DOCS = [
     *[(199 - step, " ".join(CHAIN[4 * step : 4 * step + 100])) for step in range(20)],
     *[(200 + seed, f"{prose(12, 30)}\n{prose(seed + 20, 30)}") for seed in range(20)],
     *enumerate(["Two words", "two\n\nWORDS", "two", "two words more", "ÄB", "äB"], 300),
+    # Texts that differ only in words of their own: linked, not linked, and linked only through the text without any.
+    *[(500 + seed, f"{prose(14, 100)} {prose(500 + seed, 2)}") for seed in range(4)],
+    *[(600 + seed, f"{prose(15, 100)} {prose(600 + seed, 8)}") for seed in range(4)],
+    *[(700 + seed, f"{prose(16, 100)} {prose(700 + seed, 8 * (seed < 3))}") for seed in range(4)],
     # Nine of ten shingles is exactly the threshold, and eight of nine is below it.
     *enumerate((prose(13, words) for words in (12, 11, 10)), 400),
 ]
@@ -47,6 +52,14 @@ def test_classes_and_links_equal_brute_force_when_families_span_many_pages(spark
     assert {(199, 98, 180, 1), (401, 9, 400, 1), (402, 8, 402, 0), (301, 1, 300, 1), (901, 0, 901, 0)} <= set(expected)
 
 
+def test_texts_that_differ_in_a_serial_number_are_searched_as_one(spark, monkeypatch):
+    page_visits, searched = jaccard_join._page_visits, []
+    monkeypatch.setattr(jaccard_join, "_page_visits", lambda *given: searched.append(given[0]) or page_visits(*given))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} visit ', id) AS text")
+    assert similarity_classes(docs).groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+    assert searched[0].count() < 10
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     nodes = random.Random(0).sample(range(12), 12)
     links = [*zip(nodes, nodes[1:]), *[(200, leaf) for leaf in range(100, 120)], (300, 300)]
