@@ -14,7 +14,7 @@ items AS (
 item_runs AS (
     SELECT
         item_id,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items
 ),
 sized AS (
@@ -25,12 +25,15 @@ document_runs AS (
         doc_id,
         width,
         unnest(generate_series(1, len(words) - width + 1)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM sized
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM document_runs JOIN item_runs USING (run))
+    FROM (
+        SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+        FROM document_runs JOIN item_runs USING (run)
+    )
     GROUP BY doc_id
 )
 SELECT

@@ -10,7 +10,7 @@ WITH RECURSIVE texts AS (
 shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM texts
     WHERE len(words) > 0
 ),

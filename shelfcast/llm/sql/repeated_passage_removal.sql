@@ -7,7 +7,9 @@ places AS (
 passages AS (
     SELECT
         *,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS passage
+        string_agg(word, ' ') OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+        ) AS passage
     FROM places
 ),
 starts AS (

@@ -7,6 +7,7 @@ until the wanted length is reached or no candidate is left. Most text is gone af
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -49,13 +50,27 @@ def repeated_passages(docs: DataFrame, window: int, shard_bytes: int = SHARD_BYT
     """Every longest run of repeated windows: its row's ``key``, its ``start`` and ``end`` in words, and ``text``."""
     passages = docs.select(row_key().alias("key"), F.lit(0).cast("long").alias("start"), whole_text())
     for length in level_lengths(window):
-        census = partial(_window_census, length=length, window=window)
-        passages = stored(with_corpus_frequencies(passages, census, _PASSAGES, shard_bytes))
+        passages = _next_level(passages, length, window, shard_bytes)
         if passages.isEmpty():
             break
     return passages
 
 
+def ever_longer_repeats(
+    docs: DataFrame, window: int, shard_bytes: int = SHARD_BYTES
+) -> Iterator[tuple[int, DataFrame]]:
+    """The ``repeated_passages`` of ``window`` words, then of twice as many, and so on until none survives.
+
+    This shows how long a corpus's repeats are, and so which window to remove. Removal itself needs no level beyond its
+    window, as every longer repeat is covered by repeated windows.
+    """
+    passages = repeated_passages(docs, window, shard_bytes)
+    while not passages.isEmpty():
+        yield window, passages
+        window *= 2
+        passages = _next_level(passages, window, window, shard_bytes)
+
+
 def level_lengths(window: int) -> list[int]:
     """Lengths that double up to ``window``; where one is odd, its two halves overlap by a word."""
     if window < 1:
@@ -64,6 +79,12 @@ def level_lengths(window: int) -> list[int]:
     return [*level_lengths(half), window] if half >= _SHORTEST_LEVEL else [window]
 
 
+def _next_level(passages: DataFrame, length: int, window: int, shard_bytes: int) -> DataFrame:
+    """The runs of repeated windows of ``length`` words within the passages, as far as they span ``window`` words."""
+    census = partial(_window_census, length=length, window=window)
+    return stored(with_corpus_frequencies(passages, census, _PASSAGES, shard_bytes))
+
+
 def _window_census(passages: pa.Table, length: int, window: int) -> Census:
     words = Words(passages["text"])
     fingerprints, bounds = words.windows(length)

@@ -39,7 +39,7 @@ ODD_DOCS: list[Doc] = [
     (901, ""),
     (902, " \t\r\n\x0b\x0c "),
     (903, "42 + 17 = 59"),
-    (904, "ÄB  ç d 😀\x00e İ 漢字"),
+    (904, "ÄB  ç\u00a0d 😀\x00e İ 漢字"),
     (905, LONG_TEXT),
     (906, "x" * 50_000),
     (907, prose(2, 50)),

@@ -17,7 +17,7 @@ ITEMS = [
     (10, f"{prose(11, 3)} {prose(10, 11)}"),
     (3, "Short item, here!"),
     (4, "item"),
-    (None, "ÄB ç d"),
+    (None, "ÄB ç\u00a0d"),
     (5, None),
     (6, "?!"),
     (7, LONG_TEXT[-200:]),

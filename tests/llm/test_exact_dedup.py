@@ -15,7 +15,7 @@ from tests.support.running import settings
 
 DOCS = [
     *ODD_DOCS,
-    *enumerate([LONG_TEXT, f"{LONG_TEXT}.", "A copy", "a copy ", "é", "é"], 800),
+    *enumerate([LONG_TEXT, f"{LONG_TEXT}.", "A copy", "a copy ", "é", "e\u0301"], 800),
     *[(number, prose(0, number % 70)) for number in range(200)],
     *[(1_000 + number, "a copy") for number in range(150)],
 ]

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 
 from shelfcast.llm.frequencies import Census, with_corpus_frequencies
-from shelfcast.llm.substring_dedup import level_lengths, remove_repeated_passages
+from shelfcast.llm.substring_dedup import ever_longer_repeats, level_lengths, remove_repeated_passages
 from shelfcast.llm.words import Words
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, assert_extras_survive, frame, prose, runs, same_rows, spaced_words
 
@@ -47,6 +47,12 @@ def test_levels_double_up_to_the_window():
     assert (level_lengths(35), level_lengths(64), level_lengths(5)) == ([9, 18, 35], [8, 16, 32, 64], [5])
 
 
+def test_doubling_goes_on_until_no_repeat_survives(spark):
+    docs = frame(spark, enumerate([prose(1, 10), prose(1, 23), prose(1, 45), prose(1, 50), prose(2, 50)]))
+    levels = {length: dict(rows.select("key.id", "end").collect()) for length, rows in ever_longer_repeats(docs, 10)}
+    assert levels == {10: {0: 10, 1: 23, 2: 45, 3: 45}, 20: {1: 23, 2: 45, 3: 45}, 40: {2: 45, 3: 45}}
+
+
 def test_frequencies_are_counted_across_shards(spark):
     def census(shard: pa.Table) -> Census:
         words = Words(shard["text"])

@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_DOCS, frame, prose, same_rows
 from tests.support.running import settings as spark_settings
 
 FRAGMENTS = [
-    *" \n\t\r.,'!aZ7éßΣİж漢😀\x00\x1c\x85\xa0́     　",
+    *" \n\t\r.,'!aZ7éßΣİж漢😀\x00\x1c\x85\xa0\u0301\u1680\u2003\u2028\u202f\u205f\u3000",
     *["  ", " \n", "'s", "'ll", "word", "<|endoftext|>", "<|startoftext|>"],
 ]
 
