@@ -41,7 +41,7 @@ class TreeSettings:
 
     @property
     def planned_levels(self) -> int:
-        """Over how many levels a tree spreads its leaves. With twice a balanced tree's, it can follow the best splits."""
+        """Over how many levels a tree spreads its leaves; twice a balanced tree's let it follow the best splits."""
         ample = 2 * math.ceil(math.log2(self.leaves))
         return min(self.max_depth, ample) if self.max_depth > 0 else ample
 

@@ -48,7 +48,9 @@ class Wave:
             yield tree, np.sort(random.permutation(self.input_count)[:usable]), random.integers(2**64, dtype="u8") | 1
 
 
-def advance(blocks: DataFrame, tasks: int, lacking: Mapping[int, np.ndarray], waves: Sequence[Wave]) -> list[np.ndarray]:
+def advance(
+    blocks: DataFrame, tasks: int, lacking: Mapping[int, np.ndarray], waves: Sequence[Wave]
+) -> list[np.ndarray]:
     """Each wave's trees, one step further. ``lacking`` has each model's finished trees that its residuals lack."""
 
     def decide(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from shelfcast.session import materialized
 
 
 def find_edges(examples: DataFrame, inputs: Sequence[str], bins: int) -> dict[int, np.ndarray]:
-    """For each ``subset`` of rows that stand for ``count`` copies: per input, the least value of every bin but the first.
+    """Per ``subset`` and input, the least value of every bin but the first; each row stands for ``count`` copies.
 
     An input with few values gets a bin for each, however rare it is. Otherwise the quantiles lie closer together
     towards both ends, where best sellers and deep discounts are.

@@ -54,7 +54,8 @@ def _append_new(warehouse: Warehouse, name: str, key: str, exported: DataFrame)
     """Append the first exported line of each ``key`` that is not stored yet, and set all other lines aside."""
     stored, keyed = warehouse.read(RAW_COPIES[name]), exported.dropna(subset=key)
     new = latest_per_key(keyed, [key], "~line_id").join(stored, key, "left_anti")
-    warehouse.append(RAW_COPIES[name], stored.limit(0).unionByName(new, allowMissingColumns=True).select(stored.columns))
+    new = stored.limit(0).unionByName(new, allowMissingColumns=True)
+    warehouse.append(RAW_COPIES[name], new.select(stored.columns))
     loaded = warehouse.read(RAW_COPIES[name]).select(key, "line_id")
     repeated = keyed.join(loaded, [key, "line_id"], "left_anti").withColumn("reason", F.lit(f"{key} already stored"))
     keyless = exported.where(F.col(key).isNull()).withColumn("reason", F.lit(f"no {key}"))

@@ -41,8 +41,12 @@ def run_steps(
 
 def ensure_table(warehouse: Warehouse, table: str, inputs: str, produce: Callable[[], object]) -> None:
     """Call ``produce``, unless it has made ``table`` from the same ``inputs`` and no one has written that since."""
-    origin = f"origin of {table}"
-    if warehouse.note(origin) != [inputs, warehouse.version(table)]:
+    if warehouse.note(f"origin of {table}") != [inputs, warehouse.version(table)]:
         with warehouse.transaction():
             produce()
-            warehouse.set_note(origin, [inputs, warehouse.version(table)])
+            record_origin(warehouse, table, inputs)
+
+
+def record_origin(warehouse: Warehouse, table: str, inputs: str) -> None:
+    """Note that ``table``, as it is now, is the one for these ``inputs``."""
+    warehouse.set_note(f"origin of {table}", [inputs, warehouse.version(table)])

@@ -18,7 +18,7 @@ def test_exports_are_loaded_once_also_after_a_failure_and_their_effect_is_report
         tmp_path / "source",
         raw_sales=[line(1, price=70, id=1), line(2, price=30, id=2)],
         raw_products=map(listing, (1, 2)),
-        # In turn: a new line, its id again, a stored id, no id, an invalid first version, its valid second, a new product.
+        # A new line, its id again, a stored id, no id, an invalid first version, its valid second, a new product.
         sales_csv=[
             *[sold(1, 10, 1, 3, 10), sold(2, 10, 1, 5, 10), sold(3, 2, 2, 5, 10), sold(4, "", 2, 5, 10)],
             *[sold(5, 11, 2, 0, 10), sold(6, 11, 2, 5, 10), sold(7, 12, 3, 1, 500)],

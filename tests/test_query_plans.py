@@ -50,14 +50,19 @@ def test_all_history_columns_share_one_sort_and_nothing_goes_through_one_task_or
 
 
 def test_models_scan_the_order_lines_once_and_push_their_split_into_the_scan(spark, plan, small_source, monkeypatch):
+    def watched(rows):
+        plans.append(plan(rows))
+        return materialized(rows)
+
     plans = []
-    monkeypatch.setattr("shelfcast.plans.layers.materialized", lambda rows: plans.append(plan(rows)) or materialized(rows))
+    monkeypatch.setattr("shelfcast.plans.layers.materialized", watched)
     monkeypatch.setattr(forecasting, "save_models", lambda *_: None)
     prepared = forecasting.trained_layers(spark, small_source, None, None)
     plans += [plan(prepared[name]) for name in (DAILY, PRODUCT_DAYS, SEGMENTS)]
     assert "".join(plans).count("raw_sales.parquet") == 1
+    examples = time_split(prepared[PRODUCT_DAYS])
     for split, pushed in {TRAIN: "LessThanOrEqual", TEST: "GreaterThan"}.items():
-        assert re.search(rf"PushedFilters: .*{pushed}\(sale_date", plan(time_split(prepared[PRODUCT_DAYS]).where(split)))
+        assert re.search(rf"PushedFilters: .*{pushed}\(sale_date", plan(examples.where(split)))
 
 
 @pytest.mark.parametrize(

@@ -86,7 +86,7 @@ def test_the_inventory_replay_equals_a_plain_loop(spark, odd_source):
                 orders.append(max(0, target - available - sum(orders[-4:])))
                 stock.append(max(0, available - wanted))
                 lost.append(max(0, wanted - available))
-            totals = demand.iloc[28:].sum(), sum(lost), sum(orders), sum(map(bool, lost))
-            expected.append((product, policy, aims[0], *totals, sum(stock[1:]) / len(lost), stock[-1], sum(orders[-5:])))
+            totals = demand.iloc[28:].sum(), sum(lost), sum(orders), sum(map(bool, lost)), sum(stock[1:]) / len(lost)
+            expected.append((product, policy, aims[0], *totals, stock[-1], sum(orders[-5:])))
     replayed = replenishment.inventory_policy_simulation(spark, odd_source).toPandas()
     assert_same_frames(replayed, pd.DataFrame(expected, columns=replayed.columns))
