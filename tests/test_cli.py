@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -44,10 +46,16 @@ def test_the_result_of_an_analysis_is_stored(shelfcast, odd_source):
     assert_same_rows(stored, stated("demand_by_discount", odd_source))
 
 
-def test_a_compacted_table_is_one_plain_parquet_folder(shelfcast, odd_source):
-    shelfcast("run", "upsert_product_master", "--source", odd_source)
-    [folder] = shelfcast("compact", merge.MASTER).folders(merge.MASTER)
-    assert_same_rows(pq.read_table(folder), stated("upsert_product_master", odd_source))
+def test_a_table_is_plain_parquet_after_a_merge_and_one_write_after_compaction(shelfcast, odd_source):
+    for command in (["run", "upsert_product_master", "--source", odd_source], ["compact", merge.MASTER]):
+        folders = shelfcast(*command).folders(merge.MASTER)
+        assert_same_rows(pa.concat_tables(map(pq.read_table, folders)), stated("upsert_product_master", odd_source))
+    assert len({Path(folder).parent for folder in folders}) == 1
+
+
+def test_serving_needs_saved_models(shelfcast, odd_source, tmp_path, caplog):
+    shelfcast("serve", "--source", odd_source, "--models", str(tmp_path / "untrained"), status=1)
+    assert "has no table model.demand" in caplog.text
 
 
 def test_a_database_table_is_copied_once(spark, shelfcast, odd_source, tmp_path, monkeypatch):
