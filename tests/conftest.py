@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     small_machine = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", small_machine)
