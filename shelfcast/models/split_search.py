@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from shelfcast.models.array_sums import KEYED_ARRAYS, keyed_array, pack, partial_sums, task_totals, unpack
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.trees import descend, leaves_of, split_leaves
+from shelfcast.session import freeing_shuffles
 
 # A block is some rows of one model as packed arrays: bin numbers, copies, a hash of each row, and residuals.
 BLOCKS = "model int, codes binary, weights binary, lots binary, residuals binary"
@@ -61,7 +62,8 @@ def advance(
     sums = blocks.mapInArrow(partial(_task_sums, lacking=lacking, waves=waves), KEYED_ARRAYS)
     sums = partial_sums(sums) if tasks > _TASKS_PER_REDUCER else sums
     decided = sums.repartition(min(tasks, len(waves)), "key").groupBy("key").applyInArrow(decide, KEYED_ARRAYS)
-    return [unpack(packed) for _, packed in sorted(decided.collect())]
+    with freeing_shuffles(blocks.sparkSession):
+        return [unpack(packed) for _, packed in sorted(decided.collect())]
 
 
 def with_trees_applied(blocks: DataFrame, lacking: Mapping[int, np.ndarray]) -> DataFrame:
