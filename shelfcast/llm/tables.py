@@ -9,7 +9,7 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import scratch_folder
+from shelfcast.session import freeing_shuffles, scratch_folder
 
 T = TypeVar("T")
 
@@ -18,7 +18,6 @@ LANE_ROWS = 1_000
 # The bound of the broadcast list of such keys. Any further key holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 16 << 20}
 
 
@@ -26,13 +25,8 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and free their shuffle files."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(spark):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
-    finally:
-        if cleanup != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
