@@ -86,6 +86,8 @@ class Encoder:
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         pairs = np.ndarray(len(data), "<u2", data.tobytes() + bytes(2), strides=(1,)).astype(np.intp)
+        # The last byte of a text makes no pair with the first of the next.
+        pairs[offsets[offsets > 0] - 1] = 0
         cut = np.zeros(len(data) + 1, bool)
         cut[1:] = self._ends_word.take(pairs)
         cut[:-1] |= self._starts_word.take(pairs)

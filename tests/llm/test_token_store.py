@@ -59,6 +59,13 @@ def test_a_tokenizer_that_is_not_known_to_be_word_wise_gets_whole_texts():
     assert split(*Encoder(definition).encode(pa.array([text]), 2)) == [expected]
 
 
+def test_the_next_text_does_not_cut_the_spaces_at_the_end_of_this_one():
+    definition = json.loads(Path(tokenizer_file(STORE_TOKENIZER)).read_text(encoding="utf-8"))
+    # A token of two spaces, made up for the test.
+    definition["model"].update(vocab={"a": 0, "Ġ": 1, "ĠĠ": 3}, merges=["Ġ Ġ"])
+    assert split(*Encoder(json.dumps(definition)).encode(pa.array(["", "a  ", "a"]), 2)) == [[2], [0, 3, 2], [0, 2]]
+
+
 @pytest.mark.parametrize("widths", [(8, 4, 4, 8, 8), (1, 2, 4, 1, 8, 8, 8)])
 @pytest.mark.parametrize("count", [0, 1, 511, 512, 513, 3_000])
 def test_codes_give_back_every_id_and_every_run(widths, count):
