@@ -17,6 +17,7 @@ from shelfcast.llm.arrays import in_slices
 from shelfcast.llm.documents import row_key, whole_text, with_row_results
 from shelfcast.llm.suffix_automaton import ROOT, SuffixAutomaton
 from shelfcast.llm.tables import once_per_worker, stored
+from shelfcast.llm.window_sieve import may_quote
 from shelfcast.llm.words import ALPHANUMERIC, ARROW_SPANS, SPANS, Span, Words, merged
 from shelfcast.operators.ordering import running_total
 
@@ -55,19 +56,29 @@ def decontaminate(
 
     A null or empty text has no words, and a text without hits stays as it is. Each row is judged alone, so ids and
     repeats do not matter. Items without words match nothing; all items that share a run are named, each id once, and a
-    null id as the empty string. Documents are not shuffled unless the items exceed ``block_bytes``; then the corpus is
-    read once for each block of items.
+    null id as the empty string.
+
+    Documents are read once and not shuffled unless the items exceed ``block_bytes``. Then each block of items gets its
+    own automaton, and the corpus is read twice: all blocks but the last see only the texts that ``may_quote`` an item.
     """
     *earlier, last = (_matcher(block, min_words, min_coverage) for block in _item_blocks(items, block_bytes))
     none = F.lit(None).cast(_HITS)
     if earlier:
-        passes = reduce(DataFrame.union, (stored(_hits(docs, match(whole_text(), none))) for match in earlier))
+        length = partial(_window_length, min_words=min_words, min_coverage=min_coverage)
+        texts = docs.select(row_key().alias("key"), whole_text())
+        suspects = stored(texts.where(may_quote(F.col("text"), items.select(whole_text()), length)))
+        passes = reduce(DataFrame.union, (stored(_hits(suspects, match(F.col("text"), none))) for match in earlier))
         docs = with_row_results(docs, passes.groupBy("key").agg(F.collect_set("hits")), output)
     docs = docs.withColumn(output, last(whole_text(), F.col(output) if earlier else none))
     remaining = F.coalesce(F.col(output)["text"].cast("string"), "text")
     return docs.withColumn(output, F.col(output).withField("text", remaining))
 
 
+def _window_length(item_words: int, min_words: int, min_coverage: float) -> int:
+    """The length of the shortest runs of an item's words that count as hits."""
+    return max(1, min(min_words, math.ceil(min_coverage * item_words - 1e-9)))
+
+
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     """Blocks that exceed ``block_bytes`` by one item at most."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
@@ -93,8 +104,8 @@ def _matcher(block: DataFrame, min_words: int, min_coverage: float) -> Callable[
     return match
 
 
-def _hits(docs: DataFrame, result: Column) -> DataFrame:
-    results = docs.select(row_key().alias("key"), result.alias("result"))
+def _hits(texts: DataFrame, result: Column) -> DataFrame:
+    results = texts.select("key", result.alias("result"))
     # A plain filter would be pushed below the projection, and the texts matched twice.
     hits = results.select("key", F.inline(F.filter(F.array("result"), lambda found: found["n_hit"] > 0)))
     return hits.select("key", F.struct("longest_match", "spans", "item_ids").alias("hits"))
@@ -114,7 +125,7 @@ class ItemIndex:
         self._shortest = min_words
         for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
             if sequence:
-                self._mark(item_id, sequence, max(1, min(min_words, math.ceil(min_coverage * len(sequence) - 1e-9))))
+                self._mark(item_id, sequence, _window_length(len(sequence), min_words, min_coverage))
         link, longest = self._automaton.link, self._automaton.longest
         self._nearest_mark = [ROOT] * len(link)
         for state in sorted(range(1, len(link)), key=longest.__getitem__):
