@@ -7,8 +7,9 @@ grouped into shards, and fingerprints travel as packed arrays that need no docum
 2. A bucket adds the counts up and answers each shard with one byte per fingerprint, in the order asked.
 3. The shard computes its fingerprints again and lays the answers beside them.
 
-A fingerprint that is in every document still reaches its bucket only once per shard. What a shard holds and asks
-depends only on the rows' values, so a task that is run again sends the same as before.
+A fingerprint that is in every document still reaches its bucket only once per shard, and a row that is repeated very
+often fills many shards. What a shard holds and asks depends only on the rows' values, so a task that is run again
+sends the same as before.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import from_binary, to_binary
-from shelfcast.llm.tables import part_count
+from shelfcast.llm.tables import bundled
 
 # The text in a shard. A task needs about 25 times as much memory; larger shards pack more into each shuffled row.
 SHARD_BYTES = 4 << 20
@@ -47,7 +48,7 @@ def with_corpus_frequencies(
     rows: DataFrame, take_census: Callable[[pa.Table], Census], schema: str, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """The conclusions, of the given ``schema``, of a census of all ``rows``, which have a ``text``."""
-    parts = part_count(rows, F.octet_length("text") + 64, shard_bytes)
+    bundles, parts = bundled(rows, F.xxhash64(*rows.columns), F.octet_length("text") + 64, shard_bytes)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def ask(shard: pa.Table) -> pa.Table:
@@ -75,8 +76,8 @@ def with_corpus_frequencies(
         return census.conclude(magnitudes[np.unique(census.fingerprints, return_inverse=True)[1]]).cast(arrow_schema)
 
     def shards() -> DataFrame:
-        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
-        return rows.select(shard, "*").toDF("shard", *rows.columns)
+        shard = F.pmod(F.xxhash64(*bundles.columns), F.lit(parts))
+        return bundles.select(shard, *rows.columns).toDF("shard", *rows.columns)
 
     questions = shards().groupBy("shard").applyInArrow(ask, "shard long, bucket long, keys binary, counts binary")
     answers = questions.groupBy("bucket").applyInArrow(_answer, "shard long, bucket long, magnitudes binary")

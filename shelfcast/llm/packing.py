@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import bounds_of, ranges, small_batches, to_binary
 from shelfcast.llm.bin_slack import plan_bins
 from shelfcast.llm.documents import doc_id, whole_text
-from shelfcast.llm.tables import stored
+from shelfcast.llm.tables import bundled, stored
 from shelfcast.llm.tokenization import shared_encoder
 
 # The pieces of one length are numbered in lanes of about this many, or of their square root where that is more.
@@ -88,7 +88,9 @@ def _numbered(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) ->
     """Give the pieces of each length the ``number`` 0, 1, 2, ..., with no task holding all those of one length."""
     counts = np.array([histogram.get(length, 0) for length in range(capacity + 1)])
     lanes = F.lit(np.minimum(counts // _LANE_PIECES, np.sqrt(counts).astype(np.int64)) + 1)
-    identity = ["doc_id", "piece", "ids_crc32"]
+    content = ["doc_id", "piece", "ids_crc32"]
+    pieces, _ = bundled(pieces, F.xxhash64(*content), 4 * F.col("length") + 64)
+    identity = [*content, "bundle"]
     pieces = pieces.withColumn("lane", F.pmod(F.xxhash64(*identity), F.get(lanes, F.col("length").cast("int"))))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     firsts = pieces.groupBy("length", "lane").count().select("length", "lane", before.alias("first"))

@@ -17,7 +17,10 @@ T = TypeVar("T")
 LANE_ROWS = 1_000
 # The bound of the broadcast list of such keys. Any further key holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
+# Rows that are equal throughout stay together up to this size.
+BUNDLE_BYTES = 4 << 20
 
+_BUNDLES_PER_TASK = 32
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 16 << 20}
 
 
@@ -32,8 +35,32 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def part_count(rows: DataFrame, size: Column, part_size: int) -> int:
     """How many parts of about ``part_size`` the rows fill; at least the session's number of shuffle partitions."""
-    total = rows.agg(F.sum(size)).first()[0] or 0
-    return max(math.ceil(total / part_size), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return _parts(rows.sparkSession, rows.agg(F.sum(size)).first()[0], part_size)
+
+
+def _parts(spark: SparkSession, total: int | None, part_size: int) -> int:
+    return max(math.ceil((total or 0) / part_size), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def bundled(rows: DataFrame, identity: Column, size: Column, bundle_bytes: int = BUNDLE_BYTES) -> tuple[DataFrame, int]:
+    """The rows with a ``bundle`` number, by which a hash can spread even equal rows, and their ``part_count``.
+
+    ``identity`` is a short value in which equal rows agree. A bundle has one row, or equal rows whose ``size`` adds up
+    to ``bundle_bytes`` at most. Usually no row needs a second bundle, and only identities are shuffled to learn that.
+    Otherwise equal rows are counted within each task, and unfolded again in many. The numbers depend on nothing but
+    the rows' values, so they are the same whenever they are computed.
+    """
+    room = F.greatest(F.floor(bundle_bytes / size), F.lit(1))
+    repeats = rows.groupBy(identity).agg(F.sum(size).alias("size"), (F.count("*") > F.min(room)).alias("crowded"))
+    total, crowded = repeats.agg(F.sum("size"), F.bool_or("crowded")).first()
+    parts = _parts(rows.sparkSession, total, bundle_bytes)
+    if not crowded:
+        return rows.withColumn("bundle", F.lit(0).cast("long")), parts
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, room)
+    bundles = rows.groupBy(*rows.columns).count().withColumn("bundle", F.explode(firsts))
+    bundles = bundles.repartition(_parts(rows.sparkSession, parts, _BUNDLES_PER_TASK), identity, "bundle")
+    copies = F.sequence(F.lit(1), F.least(room, F.col("count") - F.col("bundle")))
+    return bundles.withColumn("count", F.explode(copies)).drop("count"), parts
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -53,8 +80,13 @@ class Lanes:
         self._hot = hot.orderBy(F.desc("lanes"), "hash").limit(MAX_HOT_KEYS).groupBy("hash").max("lanes")
 
     def spread(self, rows: DataFrame, key: str, by: Column | str, lane: str = "lane") -> DataFrame:
-        """Put each row into one of its key's lanes, which ``by`` chooses."""
-        return self._with_lane(rows, key, lane, lambda lanes: F.pmod(F.xxhash64(by, F.lit(lane)), lanes))
+        """Put each row into one of its key's lanes, which ``by`` chooses.
+
+        The row's partition has a say too, so that rows which agree in ``by`` are spread. Its place there has none, so
+        a task that is run again chooses the same lanes.
+        """
+        lot = F.xxhash64(by, F.spark_partition_id())
+        return self._with_lane(rows, key, lane, lambda lanes: F.pmod(lot, lanes))
 
     def replicate(self, rows: DataFrame, key: str, lane: str = "lane") -> DataFrame:
         """Put a copy of each row into every one of its key's lanes."""

@@ -72,8 +72,10 @@ class TokenStore:
                 place = {"part": TaskContext.get().partitionId(), "number": number}
                 yield pa.RecordBatch.from_pylist([place | _write_file(folder, *zip(*parts))])
 
-        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-        ordered = docs.select(doc_id(), whole_text()).repartitionByRange(*order).sortWithinPartitions(*order)
+        # Equal rows may stand in any order, and their origin lets a range end in the midst of very many.
+        texts = docs.select(doc_id(), whole_text(), F.spark_partition_id().alias("origin"))
+        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "origin"]
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         files = ordered.mapInArrow(write_range, "part long, number long, file string, n_docs long, n_tokens long")
         files = running_total(stored(files), "n_tokens", [F.col("part"), F.col("number")])
         manifest = files.selectExpr("file", "running_total - n_tokens AS start", "n_docs", "n_tokens")
