@@ -27,10 +27,6 @@ class SquaredLoss:
         """One row for each of ``count`` leaves, from the rows that ``leaves`` assigns to it."""
         return np.column_stack([np.bincount(leaves, weights, count), np.bincount(leaves, weights * residuals, count)])
 
-    def totals(self, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's row count and gradient sum."""
-        return statistics[:, 0], statistics[:, 1]
-
     def best_shift(self, statistics: np.ndarray) -> np.ndarray:
         """The change of prediction that minimises each leaf's loss; 0 for an empty leaf."""
         return statistics[:, 1] / np.maximum(statistics[:, 0], 1)
@@ -54,9 +50,6 @@ class PinballLoss:
         slots = leaves * _CELLS + (cells.clip(-_CELLS_PER_SIDE, _CELLS_PER_SIDE) + _CELLS_PER_SIDE).astype(np.intp)
         return np.bincount(slots, weights, count * _CELLS).reshape(count, _CELLS)
 
-    def totals(self, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return statistics.sum(axis=1), statistics[:, _CELLS_PER_SIDE + 1 :].sum(axis=1)
-
     def best_shift(self, statistics: np.ndarray) -> np.ndarray:
         reached = statistics.cumsum(axis=1)
         wanted = self.quantile * reached[:, -1]
