@@ -5,8 +5,8 @@ models of 300 trees. Here trees overlap instead. Each pass (``split_search``) st
 trees of all earlier waves by a level, and finishes the oldest wave, whose leaf values then join the model. Every step
 works on the residuals of the model as it stands, and all models share each pass, so those 900 trees take 45 passes.
 
-Only trees leave the executors, and their size follows from the settings. The rows lie in the shared folder, so a lost
-executor costs part of one pass, and the same rows give the same model on any cluster.
+Only trees and their sums leave the executors, and their size follows from the settings. The rows lie in the shared
+folder, so a lost executor costs part of one pass, and the same rows give the same model on any cluster.
 """
 
 from __future__ import annotations
@@ -23,19 +23,21 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, matrix, pack, task_totals
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.split_search import BLOCKS, Wave, advance, on_grid, with_trees_applied
+from shelfcast.models.split_search import BLOCKS, Lacking, Step, Wave, advance, on_grid, with_trees_applied
 from shelfcast.models.thresholds import encode, find_edges
-from shelfcast.models.trees import LAST_BIN, descend, unsplit_forest
+from shelfcast.models.trees import LAST_BIN, BinnedRows, unsplit_forest
 from shelfcast.session import checkpointed, materialized, spread
 
 # The bins of each input, as in Spark ML.
 BINS = 32
 # Tasks take their rows in blocks of at most about this many, and add up that many blocks before the shuffle.
-BLOCK_ROWS, BLOCKS_PER_TASK = 65_536, 32
+BLOCK_ROWS, BLOCKS_PER_TASK = 262_144, 16
 CHECKPOINT_PASSES = 5
 
 # Smaller blocks are not worth a task, even if cores stay idle.
 _MIN_BLOCK_ROWS = 8_192
+# Fewer rows are counted anew in less time than their sums take to be carried to the next pass.
+_MIN_CARRIED_ROWS = 50_000
 # What ``TreeModel.levels`` has for a wave that is past growing.
 _GROWN, _FINISHED = -1, -2
 
@@ -63,9 +65,7 @@ class TreeModel:
     def contributions(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """What the constant, and then each tree in turn, adds to the prediction of each row of ``inputs``."""
         yield np.full(len(inputs), self.constant)
-        codes = encode(inputs, self.edges)
-        for tree in self.forest[: self.tree_count]:
-            yield tree["value"].take(descend(tree, codes))
+        yield from map(BinnedRows(encode(inputs, self.edges)).values, self.forest[: self.tree_count])
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return sum(self.contributions(inputs))
@@ -122,7 +122,8 @@ def fit_ensembles(
             draft = (started or {}).get(name, fresh)
             models[name] = draft if (draft.settings, draft.checksum) == (settings, checksum) else fresh
     rows_of = [summaries[subsets.index(model.settings.subset)] for model in models.values()]
-    return _trained(models, *_blocks(weighted, list(models.values()), rows_of), on_progress)
+    carries = max(summary.size for summary in rows_of) >= _MIN_CARRIED_ROWS
+    return _trained(models, *_blocks(weighted, list(models.values()), rows_of), carries, on_progress)
 
 
 def validation_rmse(
@@ -169,70 +170,103 @@ def _summaries(examples: DataFrame, quantiles: list[float | None]) -> dict[int,
     return {summary.subset: summary for summary in summaries.collect()}
 
 
+def _block_count(size: int, users: int, model_count: int, cores: int) -> int:
+    """The blocks of a subset that ``users`` of the models learn from. Large ones load all cores alike."""
+    needed = math.ceil(size / BLOCK_ROWS)
+    even = cores // math.gcd(cores, users) if needed > 1 else 1
+    return max(min(even * math.ceil(needed / even), 4 * needed), min(cores // model_count, size // _MIN_BLOCK_ROWS), 1)
+
+
 def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) -> tuple[DataFrame, int]:
-    """Each model's rows as ``BLOCKS`` with the residuals of its constant, and the number of tasks that hold them."""
+    """Each model's rows as ``BLOCKS`` with the residuals of its constant, and the number of tasks that hold them.
+
+    A subset's rows are shuffled and encoded once, however many models learn from them.
+    """
     cores = weighted.sparkSession.sparkContext.defaultParallelism
-    counts = [
-        max(math.ceil(summary.size / BLOCK_ROWS), min(cores // len(models), summary.size // _MIN_BLOCK_ROWS), 1)
-        for summary in rows_of
-    ]
+    subsets = [summary.subset for summary in rows_of]
+    counts = [_block_count(summary.size, subsets.count(summary.subset), len(models), cores) for summary in rows_of]
     tasks = min(sum(counts), cores * math.ceil(sum(counts) / cores / BLOCKS_PER_TASK))
-    starts = [(model.inputs, model.edges, model.constant) for model in models]
-
-    def pack_block(rows: pa.Table) -> pa.Table:
-        inputs, edges, constant = starts[rows["model"][0].as_py()]
-        arrays = {
-            "codes": encode(matrix(rows, inputs), edges),
-            "weights": np.asarray(rows["count"], float),
-            "lots": np.asarray(rows["lot"]).view(np.uint64),
-            "residuals": on_grid(np.asarray(rows["value"])) - constant,
-        }
-        return pa.table({"model": rows["model"][:1], **{name: [pack(array)] for name, array in arrays.items()}})
-
-    users = ", ".join(f"if(subset = {summary.subset}, {key}, NULL)" for key, summary in enumerate(rows_of))
-    first, count = (F.get(F.lit(numbers), "model") for numbers in (np.cumsum([0, *counts]), counts))
-    dealt = (
-        weighted.withColumn("model", F.expr(f"explode(array_compact(array({users})))"))
-        .withColumn("block", (first + F.pmod("lot", count)).cast("int"))
-        .repartitionById(tasks, "block")
+    inputs, edges = models[0].inputs, {subset: model.edges for subset, model in zip(subsets, models)}
+    starts = [(model.constant, model.settings.row_fraction < 1) for model in models]
+
+    def pack_blocks(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (subset, part, _), rows = (value.as_py() for value in group), pa.Table.from_batches(batches)
+        columns = np.array([np.asarray(rows[name]) for name in inputs])
+        codes, weights = pack(encode(columns.T, edges[subset])), pack(np.asarray(rows["count"], float))
+        lots, values = np.asarray(rows["lot"]).view(np.uint64), on_grid(np.asarray(rows["value"]))
+        for key, (constant, draws_rows) in enumerate(starts):
+            if subsets[key] == subset:
+                block = {
+                    "model": pa.array([key], pa.int32()),
+                    "codes": [codes],
+                    "weights": [weights],
+                    "lots": [pack(lots if draws_rows else lots[:0])],
+                    "residuals": [pack(values - constant)],
+                    "block": pa.array([sum(counts[:key]) + part], pa.int32()),
+                }
+                yield pa.record_batch(block)
+
+    parts = ", ".join(f"{subset}, {count}" for subset, count in dict(zip(subsets, counts)).items())
+    blocks = (
+        weighted.withColumn("part", F.expr(f"int(pmod(lot, map({parts})[subset]))"))
+        .withColumn("task", F.expr(f"part + subset * {max(counts)}"))
+        .repartitionById(tasks, "task")
+        .groupBy("subset", "part", "task")
+        .applyInArrow(pack_blocks, f"{BLOCKS}, block int")
     )
-    return checkpointed(dealt.groupBy("block").applyInArrow(pack_block, BLOCKS)), tasks
+    return checkpointed(blocks.repartitionById(tasks, "block").sortWithinPartitions("block").drop("block")), tasks
 
 
 def _trained(
     models: dict[str, TreeModel],
     blocks: DataFrame,
     tasks: int,
+    carries: bool,
     on_progress: Callable[[dict[str, TreeModel]], None] | None,
 ) -> dict[str, TreeModel]:
     """Run passes until all trees are finished. The stored residuals catch up with the models only now and then."""
-    names, applied, passes = list(models), [0] * len(models), 0
-
-    def lacking() -> dict[int, np.ndarray]:
-        return {key: model.forest[applied[key] : model.tree_count] for key, model in enumerate(models.values())}
+    names, passes = list(models), 0
+    # Per model, the number of trees in the stored residuals, and in those that the last pass worked with.
+    applied = seen = [0] * len(models)
+    last_steps: dict[tuple[int, int], Step] = {}
+
+    def lacking() -> dict[int, Lacking]:
+        return {
+            key: Lacking(model.forest[applied[key] : seen[key]], model.forest[seen[key] : model.tree_count])
+            for key, model in enumerate(models.values())
+            if model.tree_count < model.settings.rounds
+        }
 
-    while waves := [wave for key, model in enumerate(models.values()) for wave in _due_waves(key, model)]:
+    while waves := [wave for key, model in enumerate(models.values()) for wave in _due_waves(key, model, carries)]:
         if passes % CHECKPOINT_PASSES == 0:
             if passes and on_progress:
                 on_progress(dict(models))
-            if any(map(len, lacking().values())):
-                blocks = checkpointed(with_trees_applied(blocks, lacking()))
-                applied = [model.tree_count for model in models.values()]
-        steps = zip(waves, advance(blocks, tasks, lacking(), waves), strict=True)
+            if not last_steps:
+                seen = [model.tree_count for model in models.values()]
+            due = {key: trees.earlier for key, trees in lacking().items()}
+            if any(map(len, due.values())):
+                blocks, applied = checkpointed(with_trees_applied(blocks.where(F.col("model").isin(*due)), due)), seen
+        last = [last_steps.get((wave.model, wave.first_tree)) if wave.levels_left else None for wave in waves]
+        waves = [replace(wave, smaller=step and step.smaller) for wave, step in zip(waves, last)]
+        carried = [step and step.sums for step in last]
+        steps = list(zip(waves, advance(blocks, tasks, lacking(), waves, carried), strict=True))
+        last_steps = {(wave.model, wave.first_tree): step for wave, step in steps if step.sums}
+        seen = [model.tree_count for model in models.values()]
         for key, own in groupby(steps, lambda step: step[0].model):
-            models[names[key]] = _after(models[names[key]], own)
+            models[names[key]] = _after(models[names[key]], ((wave, step.trees) for wave, step in own))
         passes += 1
     return models
 
 
-def _due_waves(key: int, model: TreeModel) -> Iterator[Wave]:
+def _due_waves(key: int, model: TreeModel, carries: bool) -> Iterator[Wave]:
     """A new wave, all that are growing, and the oldest unfinished one if it is grown."""
     settings, (input_count, edge_count) = model.settings, model.edges.shape
     for first, level in zip(range(0, settings.rounds, settings.wave_trees), (*model.levels, 0)):
         if level >= 0 or first == model.tree_count:
             levels_left = max(settings.planned_levels - level, 1) if level >= 0 else None
             trees = model.forest[first : first + settings.wave_trees]
-            yield Wave(key, settings, first, trees, levels_left, input_count, edge_count + 1)
+            hands_on = carries and settings.quantile is not None and levels_left is not None
+            yield Wave(key, settings, first, trees, levels_left, input_count, edge_count + 1, hands_on)
 
 
 def _after(model: TreeModel, steps: Iterable[tuple[Wave, np.ndarray]]) -> TreeModel:
@@ -240,9 +274,8 @@ def _after(model: TreeModel, steps: Iterable[tuple[Wave, np.ndarray]]) -> TreeMo
     levels, forest = dict(enumerate(model.levels)), model.forest.copy()
     for wave, trees in steps:
         forest[wave.first_tree : wave.first_tree + len(trees)] = trees
-        has_grown, has_room = (trees["left"] != wave.trees["left"]).any(axis=1), trees["left"][:, -1] == 0
         number = wave.first_tree // model.settings.wave_trees
-        if (has_grown & has_room).any():
+        if wave.grows_on(trees):
             levels[number] = levels.get(number, 0) + 1
         else:
             levels[number] = _GROWN if wave.levels_left else _FINISHED

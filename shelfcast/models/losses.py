@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,17 @@ _CELL_SCALE = 1e-3
 _CELLS_PER_SIDE = 22
 _CELLS = 2 * _CELLS_PER_SIDE + 1
 
+# Takes each row's leaf and the number of leaves.
+LeafStatistics = Callable[[np.ndarray, int], np.ndarray]
 
-class SquaredLoss:
+
+class _Loss:
+    def statistics(self, leaves: np.ndarray, count: int, weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """One row for each of ``count`` leaves, from the rows that ``leaves`` assigns to it."""
+        return self.statistics_of(weights, residuals)(leaves, count)
+
+
+class SquaredLoss(_Loss):
     """Fits the mean. A leaf's statistics are its row count and the sum of its residuals."""
 
     def of(self, residuals: np.ndarray) -> np.ndarray:
@@ -23,9 +33,10 @@ class SquaredLoss:
         """The direction in which each prediction should move."""
         return residuals
 
-    def statistics(self, leaves: np.ndarray, count: int, weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """One row for each of ``count`` leaves, from the rows that ``leaves`` assigns to it."""
-        return np.column_stack([np.bincount(leaves, weights, count), np.bincount(leaves, weights * residuals, count)])
+    def statistics_of(self, weights: np.ndarray, residuals: np.ndarray) -> LeafStatistics:
+        """``statistics`` for many trees over the same rows."""
+        terms = weights, weights * residuals
+        return lambda leaves, count: np.column_stack([np.bincount(leaves, term, count) for term in terms])
 
     def best_shift(self, statistics: np.ndarray) -> np.ndarray:
         """The change of prediction that minimises each leaf's loss; 0 for an empty leaf."""
@@ -33,7 +44,7 @@ class SquaredLoss:
 
 
 @dataclass(frozen=True)
-class PinballLoss:
+class PinballLoss(_Loss):
     """Fits a quantile, with the methods of ``SquaredLoss``. A leaf's statistics are a histogram of its residuals."""
 
     quantile: float
@@ -45,10 +56,10 @@ class PinballLoss:
         """1 above the middle cell, else 0. That is the true gradient plus a constant, which changes no split."""
         return residuals > _CELL_SCALE * np.sinh(0.25)
 
-    def statistics(self, leaves: np.ndarray, count: int, weights: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    def statistics_of(self, weights: np.ndarray, residuals: np.ndarray) -> LeafStatistics:
         cells = np.rint(2 * np.arcsinh(residuals.astype(np.float32) / _CELL_SCALE))
-        slots = leaves * _CELLS + (cells.clip(-_CELLS_PER_SIDE, _CELLS_PER_SIDE) + _CELLS_PER_SIDE).astype(np.intp)
-        return np.bincount(slots, weights, count * _CELLS).reshape(count, _CELLS)
+        cells = (cells.clip(-_CELLS_PER_SIDE, _CELLS_PER_SIDE) + _CELLS_PER_SIDE).astype(np.intp)
+        return lambda leaves, count: np.bincount(leaves * _CELLS + cells, weights, count * _CELLS).reshape(count, -1)
 
     def best_shift(self, statistics: np.ndarray) -> np.ndarray:
         reached = statistics.cumsum(axis=1)

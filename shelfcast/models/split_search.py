@@ -3,26 +3,32 @@
 The map side sends every row through every open tree, and counts it with its gradient by (tree, leaf, input, bin). Spark
 adds these sums up across tasks. The reduce side then splits the leaves that gain most, or gives the leaves of a grown
 tree their values. Sums are exact, so the result does not depend on how the rows are divided or in what order they come.
+
+A quantile's gradient changes only where a prediction crosses its target. So its sums can be carried from pass to pass,
+and corrected by just those rows and by the rows on the smaller side of each new split.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.models.array_sums import KEYED_ARRAYS, keyed_array, pack, partial_sums, task_totals, unpack
+from shelfcast.models.array_sums import KEYED_ARRAYS, keyed_array, pack, partial_sums, unpack
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.trees import descend, leaves_of, split_leaves
+from shelfcast.models.trees import BinnedRows, leaves_of, split_leaves
 from shelfcast.session import freeing_shuffles
 
 # A block is some rows of one model as packed arrays: bin numbers, copies, a hash of each row, and residuals.
 BLOCKS = "model int, codes binary, weights binary, lots binary, residuals binary"
+_STEPS = "key bigint, trees binary, smaller binary, sums binary"
 
 # With more map tasks than this, their sums are added up in two steps.
 _TASKS_PER_REDUCER = 256
@@ -31,7 +37,10 @@ _MIN_GAIN = 1e-9
 
 @dataclass(frozen=True, eq=False)
 class Wave:
-    """Trees of one model that grow side by side. Without a number of ``levels_left`` they are grown."""
+    """Trees of one model that grow side by side. Without a number of ``levels_left`` they are grown.
+
+    A wave that ``carries`` hands its sums on to the next pass. There, ``smaller`` is that of the last ``Step``.
+    """
 
     model: int
     settings: TreeSettings
@@ -40,6 +49,12 @@ class Wave:
     levels_left: int | None
     input_count: int
     bins: int
+    carries: bool = False
+    smaller: np.ndarray | None = None
+
+    def grows_on(self, trees: np.ndarray) -> bool:
+        """Whether any of the ``trees`` that a pass has made of the wave's has grown and has room for more leaves."""
+        return bool(((trees["left"] != self.trees["left"]).any(axis=1) & (trees["left"][:, -1] == 0)).any())
 
     def draws(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.uint64]]:
         """Each tree with the inputs that it may use and the multiplier that chooses its rows."""
@@ -49,28 +64,64 @@ class Wave:
             yield tree, np.sort(random.permutation(self.input_count)[:usable]), random.integers(2**64, dtype="u8") | 1
 
 
-def advance(
-    blocks: DataFrame, tasks: int, lacking: Mapping[int, np.ndarray], waves: Sequence[Wave]
-) -> list[np.ndarray]:
-    """Each wave's trees, one step further. ``lacking`` has each model's finished trees that its residuals lack."""
+class Step(NamedTuple):
+    """A wave's trees after a pass. If its packed ``sums`` are carried, ``smaller`` marks one side of each new split."""
+
+    trees: np.ndarray
+    smaller: np.ndarray | None
+    sums: bytes | None
+
+
+class Lacking(NamedTuple):
+    """The finished trees that a model's stored residuals lack: those the last pass worked with, and those it added."""
+
+    earlier: np.ndarray
+    newest: np.ndarray
 
-    def decide(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wave = waves[key[0].as_py()]
+
+def advance(
+    blocks: DataFrame,
+    tasks: int,
+    lacking: Mapping[int, Lacking],
+    waves: Sequence[Wave],
+    carried: Sequence[bytes | None],
+) -> list[Step]:
+    """Each wave, one step further. ``carried`` has the sums of each wave's last step, whose size the settings bound."""
+    last_sums = blocks.sparkSession.sparkContext.broadcast(carried)
+
+    def decide(group: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = group[0].as_py()
+        wave = waves[key]
         sums = sum(unpack(packed) for batch in batches for packed in batch["array"].to_pylist())
-        yield keyed_array(key[0].as_py(), _with_splits(wave, sums) if wave.levels_left else _with_values(wave, sums))
+        if wave.smaller is not None:
+            sums = _corrected(wave, unpack(last_sums.value[key]).astype(float).view(complex), sums)
+        trees, smaller = _with_splits(wave, sums) if wave.levels_left else (_with_values(wave, sums), None)
+        step = {"trees": pack(trees), "smaller": None, "sums": None}
+        if wave.carries and wave.grows_on(trees):
+            counts = np.ascontiguousarray(sums).view(float)
+            step.update(smaller=pack(smaller), sums=pack(counts.astype(np.min_scalar_type(int(counts.max())))))
+        yield pa.record_batch({"key": [key], **{name: pa.array([value], pa.binary()) for name, value in step.items()}})
 
     sums = blocks.mapInArrow(partial(_task_sums, lacking=lacking, waves=waves), KEYED_ARRAYS)
     sums = partial_sums(sums) if tasks > _TASKS_PER_REDUCER else sums
-    decided = sums.repartition(min(tasks, len(waves)), "key").groupBy("key").applyInArrow(decide, KEYED_ARRAYS)
-    with freeing_shuffles(blocks.sparkSession):
-        return [unpack(packed) for _, packed in sorted(decided.collect())]
+    # Dealt in turn, the large sums of old waves and the small ones of young waves load all tasks alike.
+    dealt = sums.withColumn("wave", sums["key"].cast("int")).repartitionById(min(tasks, len(waves)), "wave")
+    try:
+        with freeing_shuffles(blocks.sparkSession):
+            steps = sorted(dealt.groupBy("wave").applyInArrow(decide, _STEPS).collect())
+    finally:
+        last_sums.destroy()
+    return [Step(unpack(step.trees), step.smaller and unpack(step.smaller), step.sums) for step in steps]
 
 
 def with_trees_applied(blocks: DataFrame, lacking: Mapping[int, np.ndarray]) -> DataFrame:
     """The blocks with residuals that no longer lack these trees."""
 
+    def applied(block: dict) -> bytes:
+        return pack(_less_trees(block["residuals"], BinnedRows(block["codes"]), lacking[block["model"]]))
+
     def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-        residuals = pa.array([pack(_residuals(block, lacking)) for block in _unpacked([batch])], pa.binary())
+        residuals = pa.array([applied(block) for block in _unpacked([batch])], pa.binary())
         return batch.drop_columns("residuals").append_column("residuals", residuals)
 
     return blocks.mapInArrow(partial(map, apply), BLOCKS)
@@ -88,58 +139,176 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: value if name == "model" else unpack(value) for name, value in block.items()}
 
 
-def _residuals(block: dict, lacking: Mapping[int, np.ndarray]) -> np.ndarray:
-    trees = lacking.get(block["model"], ())
-    return block["residuals"] - sum(tree["value"].take(descend(tree, block["codes"])) for tree in trees)
+def _less_trees(residuals: np.ndarray, rows: BinnedRows, trees: np.ndarray) -> np.ndarray:
+    residuals = residuals.copy()
+    for tree in trees:
+        residuals -= rows.values(tree)
+    return residuals
 
 
 def _task_sums(
-    batches: Iterable[pa.RecordBatch], lacking: Mapping[int, np.ndarray], waves: Sequence[Wave]
+    batches: Iterable[pa.RecordBatch], lacking: Mapping[int, Lacking], waves: Sequence[Wave]
 ) -> Iterator[pa.RecordBatch]:
     """The sums of a task's blocks by wave. Blocks come model by model, so only one model's sums are held at a time."""
-
-    def block_sums(blocks: Iterable[dict], own: dict[int, Wave]) -> Iterator[tuple[int, np.ndarray]]:
-        for block in blocks:
-            residuals = _residuals(block, lacking)
-            for key, wave in own.items():
-                yield key, np.concatenate(list(_leaf_sums(wave, block, residuals)))
-
     for model, blocks in groupby(_unpacked(batches), lambda block: block["model"]):
-        if own := {key: wave for key, wave in enumerate(waves) if wave.model == model}:
-            yield from task_totals(block_sums(blocks, own))
-
-
-def _leaf_sums(wave: Wave, block: dict, residuals: np.ndarray) -> Iterator[np.ndarray]:
-    """Tree by tree, one row per leaf: its loss statistics, or per input and bin its rows + 1j * its gradient."""
-    settings, codes = wave.settings, block["codes"]
-    amounts = block["weights"] * (1 + 1j * settings.loss.gradient(residuals))
-    for tree, inputs, multiplier in wave.draws():
-        leaves = leaves_of(tree)
-        leaf = np.searchsorted(leaves, np.arange(len(tree))).take(descend(tree, codes))
-        if not wave.levels_left:
-            yield settings.loss.statistics(leaf, len(leaves), block["weights"], residuals)
-            continue
-        drawn = amounts
-        if settings.row_fraction < 1:
-            drawn = amounts * (block["lots"] * multiplier < int(settings.row_fraction * 2**64))
-        sums, leaf = np.zeros((len(inputs), len(leaves) * wave.bins), complex), leaf * wave.bins
-        for of_input, number in zip(sums, inputs):
-            np.add.at(of_input, leaf + codes[number], drawn)
-        yield sums.reshape(len(inputs), len(leaves), wave.bins).swapaxes(0, 1)
-
-
-def _with_splits(wave: Wave, sums: np.ndarray) -> np.ndarray:
-    """Split each tree's best leaves, sharing the leaves that it may still get evenly among the levels to come."""
+        tallies = {key: _Tally(wave) for key, wave in enumerate(waves) if wave.model == model}
+        for block in blocks if tallies else ():
+            rows = BinnedRows(block["codes"])
+            before = _less_trees(block["residuals"], rows, lacking[model].earlier)
+            residuals = _less_trees(before, rows, lacking[model].newest)
+            for tally in tallies.values():
+                tally.add(block, rows, before, residuals)
+        for key, tally in tallies.items():
+            yield keyed_array(key, np.concatenate(tally.sums))
+
+
+class _Tally:
+    """A wave's sums in one task.
+
+    Tree by tree they have one row per leaf: its loss statistics, or per input and bin its rows + 1j * its gradient.
+    If sums were carried, that is only the change of its gradient, and one more row follows for each smaller side,
+    with its rows and their gradient of the last pass.
+    """
+
+    def __init__(self, wave: Wave):
+        self.wave, self.draws = wave, list(wave.draws())
+        self.sums = [0] * len(wave.trees)
+
+    def add(self, block: dict, rows: BinnedRows, before: np.ndarray, residuals: np.ndarray) -> None:
+        if not self.wave.levels_left:
+            found = self._statistics(block, rows, residuals)
+        elif self.wave.smaller is None:
+            found = self._counts(block, rows, residuals)
+        else:
+            found = self._corrections(block, rows, before, residuals)
+        for number, sums in enumerate(found):
+            self.sums[number] += sums
+
+    def _statistics(self, block: dict, rows: BinnedRows, residuals: np.ndarray) -> Iterator[np.ndarray]:
+        loss = self.wave.settings.loss
+        of_leaves = loss.statistics_of(block["weights"], residuals)
+        for tree in self.wave.trees:
+            leaves = leaves_of(tree)
+            yield of_leaves(rows.places(tree, leaves).astype(np.intp), len(leaves))
+
+    def _counts(self, block: dict, rows: BinnedRows, residuals: np.ndarray) -> Iterator[np.ndarray]:
+        settings = self.wave.settings
+        amounts = block["weights"] * (1 + 1j * settings.loss.gradient(residuals))
+        if settings.row_fraction == 1 and not self.wave.trees["left"].any():
+            root = self._histograms(rows, range(len(rows.codes)), np.zeros(rows.count, np.uint8), 1, amounts)
+            yield from (root[:, inputs] for _, inputs, _ in self.draws)
+            return
+        for tree, inputs, multiplier in self.draws:
+            leaves = leaves_of(tree)
+            drawn = self._drawn(amounts, block["lots"], multiplier)
+            yield self._histograms(rows, inputs, rows.places(tree, leaves), len(leaves), drawn)
+
+    def _corrections(
+        self, block: dict, rows: BinnedRows, before: np.ndarray, residuals: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        weights, loss = block["weights"], self.wave.settings.loss
+        old, new = loss.gradient(before), loss.gradient(residuals)
+        changed = np.flatnonzero(old != new)
+        amounts, changes = weights * (1 + 1j * old), 1j * weights[changed] * (1.0 * new[changed] - old[changed])
+        for (tree, inputs, multiplier), smaller in zip(self.draws, self.wave.smaller):
+            leaves, sides = leaves_of(tree), int(smaller.sum())
+            order = np.argsort(~smaller[leaves], kind="stable")
+            places = rows.places(tree, leaves[order])
+            moved = np.flatnonzero(places < sides)
+            chosen = np.concatenate([changed, moved])
+            slots = np.concatenate([order.take(places.take(changed)), places.take(moved).astype(np.intp) + len(leaves)])
+            drawn = self._drawn(np.concatenate([changes, amounts.take(moved)]), block["lots"], multiplier, chosen)
+            yield self._histograms(rows, inputs, slots, len(leaves) + sides, drawn, chosen)
+
+    def _drawn(
+        self, amounts: np.ndarray, lots: np.ndarray, multiplier: np.uint64, chosen: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """The amounts of the ``chosen`` rows, 0 for those that the tree does not draw."""
+        fraction = self.wave.settings.row_fraction
+        return amounts * (lots[chosen] * multiplier < int(fraction * 2**64)) if fraction < 1 else amounts
+
+    def _histograms(
+        self,
+        rows: BinnedRows,
+        inputs: Sequence[int],
+        slots: np.ndarray,
+        slot_count: int,
+        amounts: np.ndarray,
+        chosen: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """The amounts of the ``chosen`` rows, or of all, by (slot, input, bin).
+
+        Several inputs are counted in one go as long as their joint table is small beside the rows.
+        """
+        sums = np.zeros((slot_count, len(inputs), self.wave.bins), complex)
+        widths, room = [rows.widths[number] for number in inputs], len(slots) // (3 * slot_count)
+        cell_type = np.min_scalar_type(slot_count * max(room, *widths))
+        slots = slots.astype(cell_type)
+        for group in _groups(widths, room):
+            cells, shape = slots, [slot_count]
+            for place in group:
+                codes = rows.codes[inputs[place]]
+                codes = codes if chosen is None else codes.take(chosen, mode="clip")
+                cells = cells + codes * cell_type.type(math.prod(shape))
+                shape.insert(0, widths[place])
+            joint = np.zeros(shape, complex)
+            np.add.at(joint.reshape(-1), cells.astype(np.intp), amounts)
+            for place in group[:0:-1]:
+                sums[:, place, : len(joint)] = joint.reshape(len(joint), -1, slot_count).sum(axis=1).T
+                joint = joint.sum(axis=0)
+            sums[:, group[0], : len(joint)] = joint.T
+        return sums
+
+
+def _groups(widths: Sequence[int], room: int) -> list[list[int]]:
+    """The places in ``widths``, alone or in groups whose widths multiply to at most ``room``."""
+    groups, cells = [], math.inf
+    for place in sorted(range(len(widths)), key=widths.__getitem__):
+        width = max(widths[place], 2)
+        if cells * width > room:
+            groups.append([])
+            cells = 1
+        groups[-1].append(place)
+        cells *= width
+    return groups
+
+
+def _corrected(wave: Wave, last_sums: np.ndarray, corrections: np.ndarray) -> np.ndarray:
+    """The sums that counting all rows anew would give. A larger side has what its smaller side leaves of the parent."""
+    corrected = []
+    for tree, smaller in zip(wave.trees, wave.smaller):
+        leaves, sides = leaves_of(tree), np.flatnonzero(smaller)
+        # Left children have odd numbers.
+        others = sides + np.where(sides % 2, 1, -1)
+        parents = (tree["left"] == np.minimum(sides, others)[:, None]).argmax(axis=1)
+        last_leaves = np.union1d(np.setdiff1d(leaves, [sides, others]), parents)
+        sums = np.empty((len(tree), *last_sums.shape[1:]), complex)
+        sums[last_leaves], last_sums = np.split(last_sums, [len(last_leaves)])
+        changes, sums[sides], corrections = np.split(corrections, [len(leaves), len(leaves) + len(sides)])
+        sums[others] = sums[parents] - sums[sides]
+        corrected.append(sums[leaves] + changes)
+    return np.concatenate(corrected)
+
+
+def _with_splits(wave: Wave, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split each tree's best leaves, sharing the leaves that it may still get evenly among the levels to come.
+
+    The second result marks the child with fewer rows of each new split.
+    """
     settings, trees, first = wave.settings, wave.trees.copy(), 0
-    for tree, (_, inputs, _) in zip(trees, wave.draws()):
+    smaller = np.zeros(trees.shape, bool)
+    for tree, marks, (_, inputs, _) in zip(trees, smaller, wave.draws()):
         leaves = leaves_of(tree)
-        gains = _gains(sums[first : first + len(leaves)], settings.min_leaf_rows).reshape(len(leaves), -1)
-        best, first = gains.max(axis=1) * (tree["depth"][leaves] != settings.max_depth), first + len(leaves)
+        own, first = sums[first : first + len(leaves)], first + len(leaves)
+        gains = _gains(own, settings.min_leaf_rows).reshape(len(leaves), -1)
+        best = gains.max(axis=1) * (tree["depth"][leaves] != settings.max_depth)
         chosen = np.argsort(-best, kind="stable")[: -(-(settings.leaves - len(leaves)) // wave.levels_left)]
         chosen = chosen[best[chosen] > _MIN_GAIN]
         number, last_bin = np.divmod(gains[chosen].argmax(axis=1), wave.bins)
         split_leaves(tree, leaves[chosen], inputs[number], last_bin, best[chosen])
-    return trees
+        reached = own[chosen, number].real.cumsum(axis=1)
+        marks[tree["left"][leaves[chosen]] + (2 * reached[np.arange(len(chosen)), last_bin] > reached[:, -1])] = True
+    return trees, smaller
 
 
 def _gains(sums: np.ndarray, min_rows: int) -> np.ndarray:

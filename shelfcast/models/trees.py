@@ -31,15 +31,49 @@ def split_leaves(tree: np.ndarray, leaves: np.ndarray, inputs: np.ndarray, bins:
         tree[field][leaves] = values
 
 
+class BinnedRows:
+    """Rows that are to pass through many trees; ``codes`` has one row of bin numbers per input.
+
+    Every possible split is answered once, with one bit per row, so that a tree only has to combine these answers.
+    """
+
+    def __init__(self, codes: np.ndarray):
+        self.codes, self.count = codes, codes.shape[1]
+        self.widths = [int(own.max(initial=0)) + 1 for own in codes]
+        self._above = [
+            list(np.packbits(own > np.arange(width, dtype=np.uint8)[:, None], axis=1))
+            for own, width in zip(codes, self.widths)
+        ]
+
+    def places(self, tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """For each row, where its leaf stands in ``leaves``, which are all the tree's in any order."""
+        inner = np.flatnonzero(tree["left"] > np.arange(len(tree)))
+        splits = list(zip(inner.tolist(), *(tree[field][inner].tolist() for field in ("left", "input", "bin"))))
+        members = np.empty((len(leaves), -(-self.count // 8)), np.uint8)
+        # A node holds its rows in the place of its leftmost leaf, and hands over those that go right.
+        of_node = dict(zip(leaves.tolist(), members))
+        for node, left, _, _ in reversed(splits):
+            of_node[node] = of_node[left]
+        of_node[0].fill(255)
+        for _, left, number, last_bin in splits:
+            staying, leaving, above = of_node[left], of_node[left + 1], self._above[number]
+            np.bitwise_and(staying, above[last_bin if last_bin < len(above) else -1], leaving)
+            staying ^= leaving
+        places = np.zeros(self.count, np.min_scalar_type(len(leaves)))
+        for bit in reversed(range((len(leaves) - 1).bit_length())):
+            members, upper = members[: 1 << bit], members[1 << bit :]
+            members[: len(upper)] |= upper
+            places += places
+            places += np.unpackbits(np.bitwise_or.reduce(upper), count=self.count)
+        return places
+
+    def values(self, tree: np.ndarray) -> np.ndarray:
+        """What the tree adds to each row's prediction."""
+        leaves = leaves_of(tree)
+        return tree["value"][leaves].take(self.places(tree, leaves), mode="clip")
+
+
 def descend(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches; ``codes`` has one row of bin numbers per input."""
-    rows = np.arange(codes.shape[1])
-    starts, bins, left = tree["input"].astype(np.intp) * len(rows), tree["bin"].copy(), tree["left"].astype(np.intp)
-    nodes = left[0] + (codes[tree["input"][0]] > bins[0])
-    for _ in range(1, tree["depth"].max()):
-        places = starts.take(nodes, mode="clip")
-        places += rows
-        goes_right = codes.take(places, mode="clip") > bins.take(nodes, mode="clip")
-        nodes = left.take(nodes, mode="clip")
-        nodes += goes_right
-    return nodes
+    """The leaf that each row reaches in a single tree."""
+    leaves = leaves_of(tree)
+    return leaves.take(BinnedRows(codes).places(tree, leaves))

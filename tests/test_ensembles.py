@@ -137,6 +137,20 @@ def test_saved_drafts_are_continued_to_the_same_models_also_by_very_many_tasks(s
     assert all(np.array_equal(resumed[name].forest, models[name].forest) for name in WANTED)
 
 
+def test_sums_carried_from_pass_to_pass_give_the_models_of_counting_anew(spark, models, drafts, monkeypatch):
+    def watched(blocks, tasks, lacking, waves, carried):
+        corrected.extend(wave.smaller is not None for wave in waves)
+        return split_search.advance(blocks, tasks, lacking, waves, carried)
+
+    corrected, wanted = [], {name: WANTED[name] for name in ("low", "high")}
+    monkeypatch.setattr(ensembles, "advance", watched)
+    monkeypatch.setattr(ensembles, "_MIN_CARRIED_ROWS", 0)
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 3_000)
+    again = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", wanted, started=drafts[1])
+    assert np.mean(corrected) > 0.5
+    assert all(np.array_equal(again[name].forest, models[name].forest) for name in wanted)
+
+
 def test_drafts_of_other_rows_are_ignored_and_copies_count_by_their_number(spark, models, drafts):
     rows = spark.range(300_000).selectExpr("double(NULL) AS level", "0 AS noise", "0 AS useless", "sign(id % 20) AS y")
     fitted = fit_ensembles(rows, INPUTS, "y", WANTED, started=drafts[-1])

@@ -24,6 +24,16 @@ def test_rows_reach_the_leaf_that_a_plain_walk_finds():
     assert len(trees.leaves_of(tree)) == 18
 
 
+def test_rows_find_their_place_among_hundreds_of_leaves_in_any_order():
+    random, [tree] = np.random.default_rng(0), trees.unsplit_forest(1, 512)
+    for level in range(9):
+        trees.split_leaves(tree, trees.leaves_of(tree), level, 0, 1)
+    codes, leaves = random.integers(2, size=(9, 1_001), dtype=np.uint8), random.permutation(trees.leaves_of(tree))
+    reached = leaves[trees.BinnedRows(codes).places(tree, leaves)]
+    assert reached.tolist() == (511 + 2 ** np.arange(8, -1, -1) @ codes).tolist()
+    assert len(trees.BinnedRows(codes[:, :0]).values(tree)) == 0
+
+
 def test_thresholds_part_rare_values_and_resolve_long_tails(spark):
     rows = spark.range(50_000).selectExpr(
         "0 AS subset", "1L AS count", "if(id = 7, 0.5D, id % 2) AS rare", "exp(id / 5000) AS tailed", "3D AS constant"
