@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from shelfcast.session import TASK_BYTES, estimated_bytes, is_small, materialize
 HOT_ROWS = 20_000
 # Beyond the hottest this many, a key holds under 1/100,000 of the rows and is shuffled like any other.
 MAX_HOT_KEYS = 100_000
+# The sieve has at most this many rows of that many 64-bit words: 16 MB, which pass 7% of other rows at 24 M keys.
+SIEVE_ROWS, _SIEVE_WORDS = 1 << 19, 4
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,15 +36,9 @@ def split_join(
 
     If even those lookup rows are too large to broadcast, they are a stored table, whose join adaptive execution splits.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = facts.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > hot_rows)
-    hot_keys = materialized(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot"))
-    if hot_keys.isEmpty():
+    part = hot_key_filter(facts, keys, hot_rows)
+    if part is None:
         return facts.join(lookup, list(keys), how)
-
-    def part(rows: DataFrame, hot: bool) -> DataFrame:
-        return rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left_semi" if hot else "left_anti")
-
     # The lookup is often a long derivation, and is about to be read twice.
     lookup = materialized(lookup)
     hot_lookup = materialized(part(lookup, hot=True))
@@ -52,6 +48,18 @@ def split_join(
     return in_place.unionByName(part(facts, hot=False).join(lookup, list(keys), how))
 
 
+def hot_key_filter(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> Callable[..., DataFrame] | None:
+    """A filter for the rows whose key is, or is not, ``hot`` in ``facts``; None if no key has over ``hot_rows``."""
+    key_hash = F.xxhash64(*keys)
+    counts = facts.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > hot_rows)
+    hot_keys = materialized(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot"))
+
+    def part(rows: DataFrame, hot: bool) -> DataFrame:
+        return rows.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left_semi" if hot else "left_anti")
+
+    return None if hot_keys.isEmpty() else part
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join in which null equals null. The result has the key columns of ``left``."""
     renamed = {name: f"_key_{name}" for name in keys}
@@ -67,3 +75,19 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys``."""
     return null_safe_join(rows, keys, keys.columns, "left_anti")
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely equal no row of ``keys``, and the others, which only an exact join can decide.
+
+    Neither part is shuffled: the keys are broadcast as a Bloom filter of bounded size.
+    """
+    typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns]
+    place = F.pmod(F.xxhash64(*typed), F.lit(SIEVE_ROWS))
+    bits = {f"_word{n}": f"shiftleft(1L, int(shiftright(_hash, {32 + 6 * n}) & 63))" for n in range(_SIEVE_WORDS)}
+    hashes = {"_hash": F.xxhash64(*typed), "_place": place}
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    sieve = materialized(keys.withColumns(hashes).groupBy("_place").agg(*words))
+    probed = rows.withColumns(hashes).join(F.broadcast(sieve), "_place", "left")
+    passes = " AND ".join(f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in bits.items())
+    return probed.where(f"NOT ({passes})").select(rows.columns), probed.where(passes).select(rows.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TASK_BYTES = 32 * 1024 * 1024
 # Spark reads no file in pieces smaller than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
+PARQUET_OPTIONS = {"compression": "zstd"}
 
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,7 +71,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: later reads skip columns, and joins know the true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, **PARQUET_OPTIONS)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -100,14 +101,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of the block's queries as each ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the block's queries read files in pieces that a task can sort without spilling."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _setting(spark, "spark.sql.files.maxPartitionBytes", str(min(limit, TASK_BYTES)))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        # If it was on already, that may be another thread's doing, which is then the one to turn it off.
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # If it had that value already, that may be another thread's doing, which is then the one to set it back.
+        if before != value:
+            spark.conf.set(name, before)

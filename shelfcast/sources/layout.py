@@ -8,9 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import is_small, small_splits
+
 PARTITION = "partition_label"
 # Beyond this many, id ranges start over, so that a table's folders are bounded by this and the calendar.
 MAX_RANGES = 4096
+# Rows are written from where they lie if that gives files of at least this many rows on average.
+MIN_FILE_ROWS = 30_000
 
 
 @dataclass(frozen=True)
@@ -47,11 +51,25 @@ class Layout:
         }
         return [F.expr(f"coalesce(string({numbers[name]}), 'none')").alias(name) for name in columns]
 
+    def is_gathered(self, rows: DataFrame) -> bool:
+        """Whether each task holds rows of so few folders that a shuffle is not worth its cost."""
+        if not self.columns or is_small(rows):
+            return False
+        with small_splits(rows.sparkSession):
+            files = rows.groupBy(F.spark_partition_id(), *self.labels(self.columns)).count()
+            return (files.agg(F.avg("count")).first()[0] or 0) >= MIN_FILE_ROWS
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by folder. Adaptive execution spreads a large folder over several tasks."""
+        return self._labelled(rows).hint("rebalance", PARTITION).drop(PARTITION) if self.columns else rows
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, F.concat_ws("_", *self.labels(self.columns)))
+
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are to be written. Adaptive execution spreads a large partition over several files."""
+        """The rows as they are to be written, each task's in one file per folder."""
         if self.columns:
-            rows = rows.withColumn(PARTITION, F.concat_ws("_", *self.labels(self.columns)))
-            return rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.order)
+            return self._labelled(rows).sortWithinPartitions(PARTITION, *self.order)
         if self.clustered:
             # The hash lets the rows of one very frequent key span several files.
             rows = rows.repartitionByRange(*self.order, F.xxhash64(*rows.columns))

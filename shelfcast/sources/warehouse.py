@@ -13,7 +13,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict
 from typing import Any
 
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.joins import without_keys
-from shelfcast.session import TASK_BYTES, estimated_bytes, materialized, scratch_folder
+from shelfcast.operators.joins import sift, without_keys
+from shelfcast.session import PARQUET_OPTIONS, TASK_BYTES, estimated_bytes, materialized, scratch_folder, small_splits
 from shelfcast.sources.files import Folder
 from shelfcast.sources.layout import PARTITION, PLAIN, Layout
 
@@ -109,7 +109,7 @@ class Warehouse:
         """Make ``rows`` the whole table, and return them as stored."""
         with self.transaction():
             table = self._declare(name, rows, layout, file_format)
-            table["parts"] = self._write(name, rows)
+            table["parts"] = self._write(name, rows, self._layout(name).is_gathered(rows))
         return self.read(name)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ class Warehouse:
             table = self._existing(name, written, layout)
             touched = self._parts_like(name, changed)
             if touched or not written.isEmpty():
-                rewritten = self._write(name, without_keys(self._load(name, touched), changed).unionByName(written))
+                rewritten = self._rewrite(name, self._load(name, touched), changed, written)
                 table["parts"] = sorted(set(table["parts"]).difference(touched).union(rewritten))
         return change.drop("_cleared")
 
@@ -207,9 +207,28 @@ class Warehouse:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.load([self._path(name, part) for part in parts], table["format"], schema, header=True)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        """Write rows in the table's layout to new folders, and return these."""
+    def _rewrite(self, name: str, stored: DataFrame, changed: DataFrame, written: DataFrame) -> list[str]:
+        """Write the ``stored`` rows without the ``changed`` keys, and the ``written`` ones, to new folders.
+
+        Rows that no change concerns go from file to file. Once files have become small, all rows are gathered anew.
+        """
+        layout = self._layout(name)
+        if not layout.is_gathered(stored):
+            return self._write(name, without_keys(stored, changed).unionByName(written))
+        unchanged, doubtful = sift(stored, changed)
+        spared = without_keys(doubtful, changed)
+        if layout.is_gathered(written):
+            others = written.unionByName(layout.gathered(spared))
+        else:
+            others = layout.gathered(written.unionByName(spared))
+        return self._write(name, unchanged.unionByName(others), gathered=True)
+
+    def _write(self, name: str, rows: DataFrame, gathered: bool = False) -> list[str]:
+        """Write rows in the table's layout to new folders, and return these. Rows that are ``gathered`` stay put."""
         write, layout = f"{self._state['n'] + 1:06d}-{uuid.uuid4().hex[:8]}", self._layout(name)
-        writer = layout.arranged(rows).write.format(self._state["tables"][name]["format"]).option("header", True)
-        writer.save(self._path(name, write), partitionBy=PARTITION if layout.columns else None)
+        writer = layout.arranged(rows if gathered else layout.gathered(rows)).write
+        file_format = self._state["tables"][name]["format"]
+        writer = writer.format(file_format).options(**PARQUET_OPTIONS if file_format == "parquet" else {"header": True})
+        with small_splits(self.spark) if gathered else nullcontext():
+            writer.save(self._path(name, write), partitionBy=PARTITION if layout.columns else None)
         return self._partitions(name, write) if layout.columns else [write]

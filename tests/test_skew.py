@@ -51,6 +51,13 @@ def test_key_filters_match_null_with_null(spark):
     assert [row.key for row in joins.without_keys(rows, keys).collect()] == [2]
 
 
+def test_sifting_keeps_every_row_and_doubts_all_that_have_a_key(spark, facts):
+    keys = spark.createDataFrame([(1,), (1,), (None,), (-5,)], "key int")
+    others, doubtful = joins.sift(facts, keys)
+    assert_same_rows(others.union(doubtful), facts)
+    assert_same_rows(doubtful, joins.with_keys(facts, keys))
+
+
 @pytest.mark.parametrize("groups", [[], ["key"]])
 def test_running_total_over_many_ranges_equals_a_plain_window(spark, facts, groups):
     order = [F.expr("id % 7").desc(), F.col("id")]

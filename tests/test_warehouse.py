@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from shelfcast import session
+from shelfcast.operators import joins
+from shelfcast.sources import layout as layout_module
 from shelfcast.sources import warehouse as warehouse_module
 from shelfcast.sources.layout import Layout
 from shelfcast.sources.warehouse import MissingTableError, Warehouse
@@ -54,6 +56,31 @@ def test_upserts_insert_replace_and_delete(warehouse, pairs, layout):
     assert not set(warehouse.folders(TABLE)) & set(warehouse.superseded_folders(TABLE))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_rows_that_lie_by_folder_are_loaded_and_upserted_without_being_shuffled(spark, warehouse, monkeypatch):
+    def watched(layout, rows):
+        shuffled.append(rows.count())
+        return gathered(layout, rows)
+
+    shuffled, gathered = [], Layout.gathered
+    monkeypatch.setattr(Layout, "gathered", watched)
+    monkeypatch.setattr(layout_module, "MIN_FILE_ROWS", 100)
+    monkeypatch.setattr(joins, "SIEVE_ROWS", 1)
+    old = spark.range(0, 3_000, 1, 2).selectExpr("nullif(id, 0) AS key", "'old' AS value")
+    new = spark.range(0, 3_200, 100).selectExpr("nullif(id, 0) AS key", "'new' AS value")
+    warehouse.replace(TABLE, old, Layout("key", range_width=1_000))
+    warehouse.upsert(TABLE, new, ["key"], delete_where="key <=> 100")
+    expected = dict(old.collect()) | dict(new.collect())
+    assert published(warehouse) == {key: value for key, value in expected.items() if key != 100}
+    assert new.count() < sum(shuffled) < 300
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_rows_that_would_give_small_files_are_gathered_first(spark, warehouse):
+    rows = spark.range(0, 3_000, 1, 8).selectExpr("id * 7 % 3000 AS key")
+    assert len(warehouse.replace(TABLE, rows, Layout("key", range_width=1_000)).inputFiles()) == 3
+
+
 def test_scattered_ids_do_not_scatter_a_table_over_many_folders(spark, warehouse):
     warehouse.replace(TABLE, spark.range(5_000).selectExpr("xxhash64(id) AS key"), Layout("key", range_width=1_000))
     assert 2 <= len(warehouse.folders(TABLE)) <= 10
