@@ -2,6 +2,9 @@
 
 Sums are combined before the shuffle, and distinct counts shuffle on the counted value as well as the group, so a
 best seller spreads over all tasks. From the daily table on, a product has at most one row per calendar day.
+
+That plan suits readers of a few columns. If a table is wanted ``whole``, it is cheaper to shuffle each line once and
+take all figures from there; then only the product-days that are too large for one task are spread.
 """
 
 from __future__ import annotations
@@ -12,19 +15,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import flag, money_mean, money_sum, money_units, stable_sum
-from shelfcast.operators.joins import skew_join
+from shelfcast.operators.joins import hot_key_filter, skew_join
+from shelfcast.session import is_small
 from shelfcast.sources.schemas import CATEGORY_IDS
 
 PRODUCT_DAY = ["sale_date", "product_id"]
+# The distinct values of up to this many lines are counted in one task's memory.
+GATHERED_LINES = 200_000
 
 _REACH = {"num_orders": "order_id", "num_customers": "customer_key"}
 
 
-def sales_daily(sales: DataFrame) -> DataFrame:
+def sales_daily(sales: DataFrame, whole: bool = False) -> DataFrame:
     """One row per product and day with sales. Means are over lines, not weighted by quantity."""
     discount = F.sum(money_units("discount_amount"))
     revenue = F.sum(money_units("selling_price") * F.col("quantity"))
-    totals = sales.groupBy(*PRODUCT_DAY).agg(
+    totals = [
         F.sum("quantity").alias("total_quantity"),
         money_mean("selling_price").alias("avg_selling_price"),
         F.min("selling_price").cast("double").alias("min_selling_price"),
@@ -35,28 +41,46 @@ def sales_daily(sales: DataFrame) -> DataFrame:
         money_mean("margin_pct").alias("avg_margin_pct"),
         flag(discount > 0).alias("has_discount"),
         F.try_divide(discount, revenue).alias("discount_rate"),
-    )
+    ]
     reach = {**_REACH, "num_cities": "city_name"}
-    return _with_distinct_counts(totals, sales, PRODUCT_DAY, reach).selectExpr(
+    return _roll_up(sales, PRODUCT_DAY, totals, reach, whole).selectExpr(
         "* EXCEPT (has_discount, discount_rate)", "has_discount", "discount_rate"
     )
 
 
-def sales_daily_city(sales: DataFrame) -> DataFrame:
+def sales_daily_city(sales: DataFrame, whole: bool = False) -> DataFrame:
     """One row per product, day and city; a null city is a city of its own."""
     # Keys without nulls can be joined as they were grouped, with no further shuffle.
     sales = sales.selectExpr("*", "coalesce(city_name, '') AS city", "city_name IS NULL AS no_city")
     keys = [*PRODUCT_DAY, "city", "no_city"]
-    totals = sales.groupBy(*keys).agg(
+    totals = [
         F.sum("quantity").alias("total_quantity"),
         money_mean("selling_price").alias("avg_selling_price"),
         money_sum("discount_amount").alias("total_discount"),
-    )
-    return _with_distinct_counts(totals, sales, keys, _REACH).selectExpr(
+    ]
+    return _roll_up(sales, keys, totals, _REACH, whole).selectExpr(
         *PRODUCT_DAY, "if(no_city, NULL, city) AS city_name", f"* EXCEPT ({', '.join(keys)})"
     )
 
 
+def _roll_up(
+    sales: DataFrame, keys: list[str], totals: list[Column], counted: Mapping[str, str], whole: bool
+) -> DataFrame:
+    """Per key, the ``totals`` and the number of distinct values in each ``counted`` column."""
+
+    def spread(lines: DataFrame) -> DataFrame:
+        return _with_distinct_counts(lines.groupBy(*keys).agg(*totals), lines, keys, counted)
+
+    def gathered(lines: DataFrame) -> DataFrame:
+        counts = [F.size(F.collect_set(column)).cast("long").alias(name) for name, column in counted.items()]
+        return lines.repartition(*PRODUCT_DAY).groupBy(*keys).agg(*totals, *counts)
+
+    if not whole:
+        return spread(sales)
+    part = None if is_small(sales) else hot_key_filter(sales, PRODUCT_DAY, GATHERED_LINES)
+    return gathered(part(sales, hot=False)).unionByName(spread(part(sales, hot=True))) if part else gathered(sales)
+
+
 def _with_distinct_counts(
     totals: DataFrame, sales: DataFrame, keys: list[str], counted: Mapping[str, str]
 ) -> DataFrame:

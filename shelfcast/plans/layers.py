@@ -29,8 +29,8 @@ FEATURES = "feature.ml_features"
 DEFINITIONS: dict[str, Callable[[Layers], DataFrame]] = {
     CLEAN_PRODUCTS: lambda layers: staging.clean_products(layers.raw("raw_products")),
     CLEAN_SALES: lambda layers: staging.clean_sales(layers.raw("raw_sales")),
-    DAILY: lambda layers: rollups.sales_daily(layers[CLEAN_SALES]),
-    DAILY_CITY: lambda layers: rollups.sales_daily_city(layers[CLEAN_SALES]),
+    DAILY: lambda layers: rollups.sales_daily(layers[CLEAN_SALES], DAILY in layers.wanted_whole),
+    DAILY_CITY: lambda layers: rollups.sales_daily_city(layers[CLEAN_SALES], DAILY_CITY in layers.wanted_whole),
     PRICES: lambda layers: rollups.price_history(layers[DAILY]),
     PRODUCTS: lambda layers: rollups.product_summary(layers[CLEAN_PRODUCTS], layers[DAILY]),
     SEGMENTS: lambda layers: segments.abc_xyz(layers[DAILY]),
@@ -58,6 +58,7 @@ class Layers:
     def __init__(self, warehouse: Warehouse, raw: Inputs, stored: Iterable[str] = ()):
         self.warehouse = warehouse
         self.raw = raw
+        self.wanted_whole: set[str] = set()
         self._tables: dict[str, Callable[[], DataFrame]] = {name: partial(warehouse.read, name) for name in stored}
         self._plan = cache(self._derive)
 
@@ -87,6 +88,7 @@ class Layers:
             layout = Layout(order=HISTORY_ORDER, clustered=clustered) if name in HISTORIES else PLAIN
             return self.warehouse.replace(name, self._derive(name), layout)
 
+        self.wanted_whole.update(names)
         with self.warehouse.transaction(), ThreadPoolExecutor(len(names)) as pool:
             for name in names:
                 self._tables[name] = pool.submit(inheritable_thread_target(self.warehouse.spark)(write), name).result

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from shelfcast.models.dataset import TEST, TRAIN, time_split
+from shelfcast.operators import rollups
 from shelfcast.plans import analysis, build, forecasting, lookups, quality
 from shelfcast.plans.layers import CLEAN_SALES, DAILY, DAILY_CITY, FEATURES, PRICES, PRODUCT_DAYS, SEGMENTS, Layers
 from shelfcast.session import materialized
@@ -43,6 +44,18 @@ def test_a_rollup_shuffles_once_for_its_sums_and_twice_for_each_distinct_count(p
     assert "Expand" not in text
 
 
+@pytest.mark.parametrize("rollup", [rollups.sales_daily, rollups.sales_daily_city])
+def test_a_rollup_that_is_wanted_whole_shuffles_each_line_once(plan, layers, rollup):
+    assert plan(rollup(layers[CLEAN_SALES], whole=True)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [build.core_sales_daily, build.core_sales_daily_city])
+@pytest.mark.usefixtures("nothing_is_small")
+def test_stored_rollups_are_the_same_when_some_days_are_too_large_for_a_task(spark, odd_source, monkeypatch, job):
+    monkeypatch.setattr(rollups, "GATHERED_LINES", 1)
+    assert_same_rows(job(spark, odd_source), stated(job.__name__, odd_source))
+
+
 def test_all_history_columns_share_one_sort_and_nothing_goes_through_one_task_or_python(plan, layers):
     text = plan(layers[FEATURES])
     assert len(re.findall(r"Sort \[product_id#\w+ ASC NULLS FIRST, sale_date", text)) == 1
