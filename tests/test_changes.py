@@ -9,13 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.operators.features import feature_table, features_by_product_range
 from shelfcast.plans import layers, merge, refresh
+from shelfcast.session import checkpointed
 from shelfcast.sources.layout import Layout
 from shelfcast.sources.readers import read_table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import feed, order_lines
 from tests.support.compare import assert_same_rows, input_table, stated, stated_after_merge
-from tests.support.running import fail
+from tests.support.running import fail, settings
 from tests.support.tables import add_file, arrow_table, line, listing, write_source
 
 
@@ -60,6 +62,17 @@ def test_a_failed_feature_refresh_changes_nothing_and_can_be_repeated(spark, war
     assert_same_rows(refreshed, stated_after_merge("ml_features", odd_source))
 
 
+def test_features_are_derived_in_separate_ranges_of_products(spark, odd_source):
+    tables = layers.Layers.open(spark, odd_source)
+    tables.store(layers.DAILY, layers.SEGMENTS)
+    inputs = tables[layers.DAILY], tables.master(), tables[layers.SEGMENTS]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = checkpointed(features_by_product_range(*inputs).selectExpr("*", "spark_partition_id() AS task"))
+    assert_same_rows(rows.drop("task"), feature_table(*inputs))
+    tasks = [task for _, task in sorted(rows.select("product_id", "task").collect())]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
+
+
 def test_a_late_line_can_move_a_product_it_does_not_name_to_another_class(spark, warehouse, tmp_path):
     sales = [line(1, price=70), line(2, price=20), line(3, price=10)]
     source = write_source(tmp_path / "source", raw_sales=sales, raw_products=map(listing, (1, 2, 3)))
