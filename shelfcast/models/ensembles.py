@@ -249,7 +249,7 @@ def _trained(
         last = [last_steps.get((wave.model, wave.first_tree)) if wave.levels_left else None for wave in waves]
         waves = [replace(wave, smaller=step and step.smaller) for wave, step in zip(waves, last)]
         carried = [step and step.sums for step in last]
-        steps = list(zip(waves, advance(blocks, tasks, lacking(), waves, carried), strict=True))
+        steps = list(zip(waves, advance(blocks, tasks, lacking(), carried, waves), strict=True))
         last_steps = {(wave.model, wave.first_tree): step for wave, step in steps if step.sums}
         seen = [model.tree_count for model in models.values()]
         for key, own in groupby(steps, lambda step: step[0].model):

@@ -138,9 +138,9 @@ def test_saved_drafts_are_continued_to_the_same_models_also_by_very_many_tasks(s
 
 
 def test_sums_carried_from_pass_to_pass_give_the_models_of_counting_anew(spark, models, drafts, monkeypatch):
-    def watched(blocks, tasks, lacking, waves, carried):
+    def watched(blocks, tasks, lacking, carried, waves):
         corrected.extend(wave.smaller is not None for wave in waves)
-        return split_search.advance(blocks, tasks, lacking, waves, carried)
+        return split_search.advance(blocks, tasks, lacking, carried, waves)
 
     corrected, wanted = [], {name: WANTED[name] for name in ("low", "high")}
     monkeypatch.setattr(ensembles, "advance", watched)
