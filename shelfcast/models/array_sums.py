@@ -13,6 +13,8 @@ KEYED_ARRAYS = "key bigint, array binary"
 
 # The first of two merge steps spreads every key over this many groups.
 _MERGE_GROUPS = 128
+# From this many rows on, scoring spends its time on the rows and not on stepping through the trees.
+SCORED_ROWS = 100_000
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -31,6 +33,19 @@ def matrix(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([np.asarray(rows[name]) for name in names])
 
 
+def in_bulk(batches: Iterable[pa.RecordBatch], rows: int = SCORED_ROWS) -> Iterator[pa.Table]:
+    """The batches joined into tables, of which all but the last have just reached that many ``rows``."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
 def keyed_array(key: int, array: np.ndarray) -> pa.RecordBatch:
     """One row of ``KEYED_ARRAYS``."""
     return pa.record_batch({"key": pa.array([key], pa.int64()), "array": [pack(array)]})

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.models.array_sums import matrix
+from shelfcast.models.array_sums import in_bulk, matrix
 from shelfcast.models.dataset import MODEL_INPUTS, TARGET, TEST, TRAIN
 from shelfcast.models.demand import Models
 from shelfcast.models.ensembles import as_numbers
@@ -24,13 +24,16 @@ def loss_curve(examples: DataFrame, models: Models) -> DataFrame:
     """The mean pinball loss on both splits after every tree, from one pass; tree 0 is the starting constant."""
 
     def batch_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs, train = matrix(batch, MODEL_INPUTS), np.asarray(batch["train"])
+        for rows in in_bulk(batches):
+            rows = rows.sort_by("train")
+            inputs, train = matrix(rows, MODEL_INPUTS), np.asarray(rows["train"])
+            first_train = train.searchsorted(True)
             for name, model in models.items():
-                residuals, totals = np.asarray(batch[TARGET]), []
+                residuals, totals = np.asarray(rows[TARGET]).copy(), []
                 for values in model.contributions(inputs):
-                    residuals = residuals - values
-                    totals.append(np.bincount(train, model.settings.loss.of(residuals), 2))
+                    residuals -= values
+                    losses = model.settings.loss.of(residuals)
+                    totals.append((losses[:first_train].sum(), losses[first_train:].sum()))
                 test_sums, train_sums = np.array(totals).T
                 yield pa.record_batch(
                     {

@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, matrix, pack, task_totals
+from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, in_bulk, matrix, pack, task_totals
+from shelfcast.models.histograms import on_grid
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.split_search import BLOCKS, Lacking, Step, Wave, advance, on_grid, with_trees_applied
+from shelfcast.models.split_search import BLOCKS, Lacking, Step, Wave, advance, with_trees_applied
 from shelfcast.models.thresholds import encode, find_edges
-from shelfcast.models.trees import LAST_BIN, BinnedRows, unsplit_forest
+from shelfcast.models.trees import LAST_BIN, BinnedRows, likeness_order, unsplit_forest
 from shelfcast.session import checkpointed, materialized, spread
 
 # The bins of each input, as in Spark ML.
@@ -68,7 +69,11 @@ class TreeModel:
         yield from map(BinnedRows(encode(inputs, self.edges)).values, self.forest[: self.tree_count])
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return sum(self.contributions(inputs))
+        return self.predict_binned(encode(inputs, self.edges))
+
+    def predict_binned(self, codes: np.ndarray) -> np.ndarray:
+        """The same for rows that are encoded with the model's ``edges`` already."""
+        return self.constant + BinnedRows(codes).total(self.forest[: self.tree_count])
 
     def prediction(self) -> Column:
         """The model's output for a row that has its input columns."""
@@ -134,7 +139,7 @@ def validation_rmse(
     inputs = next(iter(models.values())).inputs
 
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
+        for batch in in_bulk(batches):
             subset, values, features = np.asarray(batch["subset"]), np.asarray(batch["value"]), matrix(batch, inputs)
             for key, (name, model) in enumerate(models.items()):
                 own = subset == subsets.index(held_out[name])
@@ -191,9 +196,12 @@ def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) ->
 
     def pack_blocks(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (subset, part, _), rows = (value.as_py() for value in group), pa.Table.from_batches(batches)
-        columns = np.array([np.asarray(rows[name]) for name in inputs])
-        codes, weights = pack(encode(columns.T, edges[subset])), pack(np.asarray(rows["count"], float))
-        lots, values = np.asarray(rows["lot"]).view(np.uint64), on_grid(np.asarray(rows["value"]))
+        codes = encode(np.array([np.asarray(rows[name]) for name in inputs]).T, edges[subset])
+        weights, order = np.asarray(rows["count"], float), likeness_order(codes)
+        # Rows without copies come first, where they are counted without their weights.
+        order = order[np.argsort(weights[order] > 1, kind="stable")]
+        codes, weights = pack(codes.take(order, axis=1)), pack(weights[order])
+        lots, values = np.asarray(rows["lot"]).view(np.uint64)[order], on_grid(np.asarray(rows["value"])[order])
         for key, (constant, draws_rows) in enumerate(starts):
             if subsets[key] == subset:
                 block = {

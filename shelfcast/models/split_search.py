@@ -5,16 +5,16 @@ adds these sums up across tasks. The reduce side then splits the leaves that gai
 tree their values. Sums are exact, so the result does not depend on how the rows are divided or in what order they come.
 
 A quantile's gradient changes only where a prediction crosses its target. So its sums can be carried from pass to pass,
-and corrected by just those rows and by the rows on the smaller side of each new split.
+and corrected by just those rows and by the rows on the smaller side of each new split. Trees often agree in their
+upper splits, where the sides are largest, and a side that several trees have is counted once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from functools import cached_property, partial
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfcast.models.array_sums import KEYED_ARRAYS, keyed_array, pack, partial_sums, unpack
+from shelfcast.models.histograms import FlagCounts, GradientSums, on_grid
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.trees import BinnedRows, leaves_of, split_leaves
+from shelfcast.models.trees import BinnedRows, Path, bounds_of, leaves_of, paths_to, split_leaves
 from shelfcast.session import freeing_shuffles
 
 # A block is some rows of one model as packed arrays: bin numbers, copies, a hash of each row, and residuals.
@@ -32,6 +33,8 @@ _STEPS = "key bigint, trees binary, smaller binary, sums binary"
 
 # With more map tasks than this, their sums are added up in two steps.
 _TASKS_PER_REDUCER = 256
+# Rows whose gradient has changed are gathered from block to block until there are this many.
+_CHANGED_ROWS = 8_000
 _MIN_GAIN = 1e-9
 
 
@@ -92,7 +95,7 @@ def advance(
     def decide(group: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = group[0].as_py()
         wave = waves[key]
-        sums = sum(unpack(packed) for batch in batches for packed in batch["array"].to_pylist())
+        sums = sum((unpack(packed) for batch in batches for packed in batch["array"].to_pylist()), 0.0)
         if wave.smaller is not None:
             sums = _corrected(wave, unpack(last_sums.value[key]).astype(float).view(complex), sums)
         trees, smaller = _with_splits(wave, sums) if wave.levels_left else (_with_values(wave, sums), None)
@@ -118,7 +121,7 @@ def with_trees_applied(blocks: DataFrame, lacking: Mapping[int, np.ndarray]) ->
     """The blocks with residuals that no longer lack these trees."""
 
     def applied(block: dict) -> bytes:
-        return pack(_less_trees(block["residuals"], BinnedRows(block["codes"]), lacking[block["model"]]))
+        return pack(block["residuals"] - BinnedRows(block["codes"]).total(lacking[block["model"]]))
 
     def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
         residuals = pa.array([applied(block) for block in _unpacked([batch])], pa.binary())
@@ -127,11 +130,6 @@ def with_trees_applied(blocks: DataFrame, lacking: Mapping[int, np.ndarray]) ->
     return blocks.mapInArrow(partial(map, apply), BLOCKS)
 
 
-def on_grid(values: np.ndarray | float) -> np.ndarray:
-    """The nearest multiples of 2**-20, which add up to the same total in any order."""
-    return np.rint(np.multiply(values, 2.0**20)) / 2.0**20
-
-
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in range(len(batch)):
@@ -139,138 +137,161 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: value if name == "model" else unpack(value) for name, value in block.items()}
 
 
-def _less_trees(residuals: np.ndarray, rows: BinnedRows, trees: np.ndarray) -> np.ndarray:
-    residuals = residuals.copy()
-    for tree in trees:
-        residuals -= rows.values(tree)
-    return residuals
-
-
 def _task_sums(
     batches: Iterable[pa.RecordBatch], lacking: Mapping[int, Lacking], waves: Sequence[Wave]
 ) -> Iterator[pa.RecordBatch]:
     """The sums of a task's blocks by wave. Blocks come model by model, so only one model's sums are held at a time."""
     for model, blocks in groupby(_unpacked(batches), lambda block: block["model"]):
-        tallies = {key: _Tally(wave) for key, wave in enumerate(waves) if wave.model == model}
-        for block in blocks if tallies else ():
-            rows = BinnedRows(block["codes"])
-            before = _less_trees(block["residuals"], rows, lacking[model].earlier)
-            residuals = _less_trees(before, rows, lacking[model].newest)
-            for tally in tallies.values():
-                tally.add(block, rows, before, residuals)
-        for key, tally in tallies.items():
-            yield keyed_array(key, np.concatenate(tally.sums))
+        own = {key: wave for key, wave in enumerate(waves) if wave.model == model}
+        if not own:
+            continue
+        tallies = [_Tally(key, wave) for key, wave in own.items() if wave.smaller is None]
+        if carrying := {key: wave for key, wave in own.items() if wave.smaller is not None}:
+            tallies.append(_Corrections(carrying))
+        for stored in blocks:
+            block = _Block(stored, lacking[model], own[min(own)])
+            for tally in tallies:
+                tally.add(block)
+        for tally in tallies:
+            yield from tally.totals()
+
+
+class _Block:
+    """A stored block with its ``residuals`` of this pass and those ``before``; ``wave`` is any of its model's."""
+
+    def __init__(self, stored: dict, lacking: Lacking, wave: Wave):
+        self.rows, self.weights, self.lots = BinnedRows(stored["codes"]), stored["weights"], stored["lots"]
+        self.settings, self.bins = wave.settings, wave.bins
+        self.before = stored["residuals"] - self.rows.total(lacking.earlier)
+        self.residuals = self.before - self.rows.total(lacking.newest)
+
+    @cached_property
+    def gradient(self) -> GradientSums:
+        return GradientSums(self.rows, self.weights, self.settings.loss.gradient(self.residuals), self.bins)
+
+
+def _is_drawn(lots: np.ndarray, multiplier: np.uint64, fraction: float) -> np.ndarray:
+    return lots * multiplier < np.uint64(int(fraction * 2**64))
+
+
+def _drawn(amounts: np.ndarray, lots: np.ndarray, multiplier: np.uint64, fraction: float) -> np.ndarray:
+    """The rows' amounts, 0 for those that a tree does not draw."""
+    return amounts * _is_drawn(lots, multiplier, fraction) if fraction < 1 else amounts
 
 
 class _Tally:
-    """A wave's sums in one task.
+    """A wave's sums in one task, counted anew.
 
     Tree by tree they have one row per leaf: its loss statistics, or per input and bin its rows + 1j * its gradient.
-    If sums were carried, that is only the change of its gradient, and one more row follows for each smaller side,
-    with its rows and their gradient of the last pass.
     """
 
-    def __init__(self, wave: Wave):
-        self.wave, self.draws = wave, list(wave.draws())
+    def __init__(self, key: int, wave: Wave):
+        self.key, self.wave, self.draws = key, wave, list(wave.draws())
         self.sums = [0] * len(wave.trees)
 
-    def add(self, block: dict, rows: BinnedRows, before: np.ndarray, residuals: np.ndarray) -> None:
-        if not self.wave.levels_left:
-            found = self._statistics(block, rows, residuals)
-        elif self.wave.smaller is None:
-            found = self._counts(block, rows, residuals)
-        else:
-            found = self._corrections(block, rows, before, residuals)
-        for number, sums in enumerate(found):
+    def add(self, block: _Block) -> None:
+        for number, sums in enumerate(self._counts(block) if self.wave.levels_left else self._statistics(block)):
             self.sums[number] += sums
 
-    def _statistics(self, block: dict, rows: BinnedRows, residuals: np.ndarray) -> Iterator[np.ndarray]:
-        loss = self.wave.settings.loss
-        of_leaves = loss.statistics_of(block["weights"], residuals)
-        for tree in self.wave.trees:
-            leaves = leaves_of(tree)
-            yield of_leaves(rows.places(tree, leaves).astype(np.intp), len(leaves))
-
-    def _counts(self, block: dict, rows: BinnedRows, residuals: np.ndarray) -> Iterator[np.ndarray]:
-        settings = self.wave.settings
-        amounts = block["weights"] * (1 + 1j * settings.loss.gradient(residuals))
-        if settings.row_fraction == 1 and not self.wave.trees["left"].any():
-            root = self._histograms(rows, range(len(rows.codes)), np.zeros(rows.count, np.uint8), 1, amounts)
+    def totals(self) -> Iterator[pa.RecordBatch]:
+        yield keyed_array(self.key, np.concatenate(self.sums))
+
+    def _statistics(self, block: _Block) -> Iterator[np.ndarray]:
+        of_leaves = block.settings.loss.statistics_of(block.weights, block.residuals)
+        for ranks, leaves in map(block.rows.ranks, self.wave.trees):
+            yield of_leaves(ranks.astype(np.intp), len(leaves))[leaves.argsort()]
+
+    def _counts(self, block: _Block) -> Iterator[np.ndarray]:
+        rows, gradient, fraction = block.rows, block.gradient, block.settings.row_fraction
+        if fraction == 1 and not self.wave.trees["left"].any():
+            root = gradient.by_slot(range(len(rows.codes)), np.zeros(rows.count, np.uint8), 1, gradient.amounts)
             yield from (root[:, inputs] for _, inputs, _ in self.draws)
             return
         for tree, inputs, multiplier in self.draws:
-            leaves = leaves_of(tree)
-            drawn = self._drawn(amounts, block["lots"], multiplier)
-            yield self._histograms(rows, inputs, rows.places(tree, leaves), len(leaves), drawn)
-
-    def _corrections(
-        self, block: dict, rows: BinnedRows, before: np.ndarray, residuals: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        weights, loss = block["weights"], self.wave.settings.loss
-        old, new = loss.gradient(before), loss.gradient(residuals)
+            ranks, leaves = rows.ranks(tree)
+            drawn = _drawn(gradient.amounts, block.lots, multiplier, fraction)
+            yield gradient.by_slot(inputs, ranks, len(leaves), drawn)[leaves.argsort()]
+
+
+class _Side(NamedTuple):
+    """The smaller side of new splits, with its rows by (gradient of the last pass, input, bin)."""
+
+    path: Path
+    multiplier: np.uint64
+    counts: np.ndarray
+
+
+class _CarriedTree(NamedTuple):
+    """A tree with its draws, the ``changes`` of its gradient by (leaf, input, bin), and its new smaller ``sides``."""
+
+    nodes: np.ndarray
+    inputs: np.ndarray
+    multiplier: np.uint64
+    changes: np.ndarray
+    sides: list[_Side]
+
+
+class _Corrections:
+    """What one task finds to correct in the carried sums of all waves of a model.
+
+    Tree by tree that is, per input and bin: the change of each leaf's gradient, then the rows of each smaller side,
+    and then each such side's gradient of the last pass.
+    """
+
+    def __init__(self, waves: Mapping[int, Wave]):
+        self.fraction = waves[min(waves)].settings.row_fraction
+        self.sides: dict[tuple, _Side] = {}
+        self.trees = {key: list(self._trees(wave)) for key, wave in waves.items()}
+        self.changed: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, block: _Block) -> None:
+        old, new = map(block.settings.loss.gradient, (block.before, block.residuals))
+        counts = FlagCounts(block.rows, block.weights, old, block.bins)
+        sides = sorted(self.sides.values(), key=lambda side: side.path)
+        for side, members in zip(sides, block.rows.members(side.path for side in sides)):
+            if self.fraction < 1:
+                members = members[_is_drawn(block.lots[members], side.multiplier, self.fraction)]
+            np.add(side.counts, counts.of(members), side.counts)
         changed = np.flatnonzero(old != new)
-        amounts, changes = weights * (1 + 1j * old), 1j * weights[changed] * (1.0 * new[changed] - old[changed])
-        for (tree, inputs, multiplier), smaller in zip(self.draws, self.wave.smaller):
-            leaves, sides = leaves_of(tree), int(smaller.sum())
-            order = np.argsort(~smaller[leaves], kind="stable")
-            places = rows.places(tree, leaves[order])
-            moved = np.flatnonzero(places < sides)
-            chosen = np.concatenate([changed, moved])
-            slots = np.concatenate([order.take(places.take(changed)), places.take(moved).astype(np.intp) + len(leaves)])
-            drawn = self._drawn(np.concatenate([changes, amounts.take(moved)]), block["lots"], multiplier, chosen)
-            yield self._histograms(rows, inputs, slots, len(leaves) + sides, drawn, chosen)
-
-    def _drawn(
-        self, amounts: np.ndarray, lots: np.ndarray, multiplier: np.uint64, chosen: np.ndarray | slice = slice(None)
-    ) -> np.ndarray:
-        """The amounts of the ``chosen`` rows, 0 for those that the tree does not draw."""
-        fraction = self.wave.settings.row_fraction
-        return amounts * (lots[chosen] * multiplier < int(fraction * 2**64)) if fraction < 1 else amounts
-
-    def _histograms(
-        self,
-        rows: BinnedRows,
-        inputs: Sequence[int],
-        slots: np.ndarray,
-        slot_count: int,
-        amounts: np.ndarray,
-        chosen: np.ndarray | None = None,
-    ) -> np.ndarray:
-        """The amounts of the ``chosen`` rows, or of all, by (slot, input, bin).
-
-        Several inputs are counted in one go as long as their joint table is small beside the rows.
-        """
-        sums = np.zeros((slot_count, len(inputs), self.wave.bins), complex)
-        widths, room = [rows.widths[number] for number in inputs], len(slots) // (3 * slot_count)
-        cell_type = np.min_scalar_type(slot_count * max(room, *widths))
-        slots = slots.astype(cell_type)
-        for group in _groups(widths, room):
-            cells, shape = slots, [slot_count]
-            for place in group:
-                codes = rows.codes[inputs[place]]
-                codes = codes if chosen is None else codes.take(chosen, mode="clip")
-                cells = cells + codes * cell_type.type(math.prod(shape))
-                shape.insert(0, widths[place])
-            joint = np.zeros(shape, complex)
-            np.add.at(joint.reshape(-1), cells.astype(np.intp), amounts)
-            for place in group[:0:-1]:
-                sums[:, place, : len(joint)] = joint.reshape(len(joint), -1, slot_count).sum(axis=1).T
-                joint = joint.sum(axis=0)
-            sums[:, group[0], : len(joint)] = joint.T
-        return sums
-
-
-def _groups(widths: Sequence[int], room: int) -> list[list[int]]:
-    """The places in ``widths``, alone or in groups whose widths multiply to at most ``room``."""
-    groups, cells = [], math.inf
-    for place in sorted(range(len(widths)), key=widths.__getitem__):
-        width = max(widths[place], 2)
-        if cells * width > room:
-            groups.append([])
-            cells = 1
-        groups[-1].append(place)
-        cells *= width
-    return groups
+        amounts = block.weights[changed].astype(np.int64) * np.where(new[changed], 1, -1)
+        lots = block.lots[changed] if self.fraction < 1 else block.lots[:0]
+        self.changed.append((block.rows.codes.take(changed, axis=1), lots, amounts))
+        if sum(len(amounts) for *_, amounts in self.changed) >= _CHANGED_ROWS:
+            self._count_changed()
+
+    def totals(self) -> Iterator[pa.RecordBatch]:
+        if self.changed:
+            self._count_changed()
+        for key, trees in self.trees.items():
+            parts = []
+            for tree in trees:
+                parts.append(tree.changes)
+                if tree.sides:
+                    counts = np.array([side.counts for side in tree.sides], np.int64)[:, :, tree.inputs]
+                    parts += [counts.sum(axis=1), counts[:, 1]]
+            largest = max(np.abs(part).max() for part in parts)
+            yield keyed_array(key, np.concatenate(parts, dtype=np.min_scalar_type(-largest - 1)))
+
+    def _trees(self, wave: Wave) -> Iterator[_CarriedTree]:
+        for (tree, inputs, multiplier), smaller in zip(wave.draws(), wave.smaller):
+            sides = []
+            for path in paths_to(tree, np.flatnonzero(smaller)):
+                rows = bounds_of(path), multiplier if self.fraction < 1 else None
+                if rows not in self.sides:
+                    self.sides[rows] = _Side(path, multiplier, np.zeros((2, wave.input_count, wave.bins)))
+                sides.append(self.sides[rows])
+            changes = np.zeros((len(leaves_of(tree)), len(inputs), wave.bins), np.int64)
+            yield _CarriedTree(tree, inputs, multiplier, changes, sides)
+
+    def _count_changed(self) -> None:
+        codes, lots, amounts = (np.concatenate(parts, axis=-1) for parts in zip(*self.changed))
+        rows, self.changed = BinnedRows(codes), []
+        for tree in chain.from_iterable(self.trees.values()):
+            _, width, bins = tree.changes.shape
+            cells = rows.places(tree.nodes, leaves_of(tree.nodes)) * (width * bins) + np.arange(width)[:, None] * bins
+            cells += codes[tree.inputs]
+            drawn = _drawn(amounts, lots, tree.multiplier, self.fraction)
+            np.add.at(tree.changes.reshape(-1), cells.ravel(), np.tile(drawn, width))
 
 
 def _corrected(wave: Wave, last_sums: np.ndarray, corrections: np.ndarray) -> np.ndarray:
@@ -284,9 +305,10 @@ def _corrected(wave: Wave, last_sums: np.ndarray, corrections: np.ndarray) -> np
         last_leaves = np.union1d(np.setdiff1d(leaves, [sides, others]), parents)
         sums = np.empty((len(tree), *last_sums.shape[1:]), complex)
         sums[last_leaves], last_sums = np.split(last_sums, [len(last_leaves)])
-        changes, sums[sides], corrections = np.split(corrections, [len(leaves), len(leaves) + len(sides)])
+        changes, rows, gradient, corrections = np.split(corrections, len(leaves) + len(sides) * np.arange(3))
+        sums[sides] = rows + 1j * gradient
         sums[others] = sums[parents] - sums[sides]
-        corrected.append(sums[leaves] + changes)
+        corrected.append(sums[leaves] + 1j * changes)
     return np.concatenate(corrected)
 
 

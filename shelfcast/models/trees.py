@@ -6,11 +6,19 @@ A tree is an array of ``NODE`` records with the root first, and a forest has one
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 NODE = np.dtype([("input", "u2"), ("bin", "u1"), ("depth", "u2"), ("left", "i4"), ("gain", "f4"), ("value", "f8")])
 LAST_BIN = 255
 
+# The joint values of two trees of this many nodes stay in the processor's cache, and so do the sums of that many rows.
+_PAIRED_NODES, _CACHED_ROWS = 255, 16_384
+
+# The way from the root to a node: each split's input and bin, and whether the way goes right there.
+Path = tuple[tuple[int, int, bool], ...]
+
 
 def unsplit_forest(tree_count: int, leaves: int) -> np.ndarray:
     """Trees that are just their root, with room for ``leaves`` leaves."""
@@ -31,6 +39,20 @@ def split_leaves(tree: np.ndarray, leaves: np.ndarray, inputs: np.ndarray, bins:
         tree[field][leaves] = values
 
 
+def paths_to(tree: np.ndarray, nodes: np.ndarray) -> list[Path]:
+    paths: dict[int, Path] = {0: ()}
+    inner = np.flatnonzero(tree["left"] > np.arange(len(tree)))
+    for node, (left, number, last_bin) in zip(inner.tolist(), tree[["left", "input", "bin"]][inner].tolist()):
+        for right in (False, True):
+            paths[left + right] = (*paths[node], (number, last_bin, right))
+    return [paths[node] for node in nodes.tolist()]
+
+
+def bounds_of(path: Path) -> frozenset:
+    """A path's splits in no order, without those that later ones narrow. Equal bounds hold the same rows."""
+    return frozenset({(number, right): last_bin for number, last_bin, right in path}.items())
+
+
 class BinnedRows:
     """Rows that are to pass through many trees; ``codes`` has one row of bin numbers per input.
 
@@ -40,40 +62,110 @@ class BinnedRows:
     def __init__(self, codes: np.ndarray):
         self.codes, self.count = codes, codes.shape[1]
         self.widths = [int(own.max(initial=0)) + 1 for own in codes]
-        self._above = [
-            list(np.packbits(own > np.arange(width, dtype=np.uint8)[:, None], axis=1))
-            for own, width in zip(codes, self.widths)
-        ]
+        self._all = _packed(np.ones(self.count, bool))
+        self._none = np.zeros_like(self._all)
+        self._above = [self._answers(own, width) for own, width in zip(codes, self.widths)]
+
+    def ranks(self, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, where its leaf stands in the second result, which has the leaves from left to right."""
+        lefts, inputs, bins = (tree[field].tolist() for field in ("left", "input", "bin"))
+        # Per bit, the rows whose rank has it set in Gray code, in which only one bit changes from leaf to leaf.
+        flips = list(np.zeros(((len(leaves_of(tree)) - 1).bit_length(), len(self._all)), np.uint8))
+        # A node waits with the rows from its first leaf onwards, and with those beyond its last leaf.
+        leaves, waiting = [], [(0, self._all, self._none)]
+        while waiting:
+            node, onwards, beyond = waiting.pop()
+            if rank := len(leaves):
+                flips[(rank & -rank).bit_length() - 1] ^= onwards
+            while lefts[node] != node:
+                right = onwards & self._above[inputs[node]][bins[node]]
+                right |= beyond
+                waiting.append((lefts[node] + 1, right, beyond))
+                node, beyond = lefts[node], right
+            leaves.append(node)
+        ranks, bits = np.zeros(self.count, np.min_scalar_type(len(leaves))), self._none
+        for flipped in reversed(flips):
+            bits = bits ^ flipped
+            ranks += ranks
+            ranks += np.unpackbits(bits, count=self.count)
+        return ranks, np.array(leaves)
 
     def places(self, tree: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """For each row, where its leaf stands in ``leaves``, which are all the tree's in any order."""
-        inner = np.flatnonzero(tree["left"] > np.arange(len(tree)))
-        splits = list(zip(inner.tolist(), *(tree[field][inner].tolist() for field in ("left", "input", "bin"))))
-        members = np.empty((len(leaves), -(-self.count // 8)), np.uint8)
-        # A node holds its rows in the place of its leftmost leaf, and hands over those that go right.
-        of_node = dict(zip(leaves.tolist(), members))
-        for node, left, _, _ in reversed(splits):
-            of_node[node] = of_node[left]
-        of_node[0].fill(255)
-        for _, left, number, last_bin in splits:
-            staying, leaving, above = of_node[left], of_node[left + 1], self._above[number]
-            np.bitwise_and(staying, above[last_bin if last_bin < len(above) else -1], leaving)
-            staying ^= leaving
-        places = np.zeros(self.count, np.min_scalar_type(len(leaves)))
-        for bit in reversed(range((len(leaves) - 1).bit_length())):
-            members, upper = members[: 1 << bit], members[1 << bit :]
-            members[: len(upper)] |= upper
-            places += places
-            places += np.unpackbits(np.bitwise_or.reduce(upper), count=self.count)
-        return places
+        of_node = np.empty(len(tree), np.intp)
+        of_node[leaves] = np.arange(len(leaves))
+        return self._at_leaves(tree, of_node)
 
     def values(self, tree: np.ndarray) -> np.ndarray:
         """What the tree adds to each row's prediction."""
-        leaves = leaves_of(tree)
-        return tree["value"][leaves].take(self.places(tree, leaves), mode="clip")
+        return self._at_leaves(tree, tree["value"])
+
+    def total(self, forest: np.ndarray) -> np.ndarray:
+        """What all these trees add to each row's prediction. Two small trees share one table of values."""
+        total, step = np.zeros(self.count), 2 if forest.shape[1] <= _PAIRED_NODES else 1
+        for first in range(0, len(forest), step):
+            cells, leaves = self.ranks(forest[first])
+            table = forest[first]["value"][leaves]
+            for tree in forest[first + 1 : first + step]:
+                ranks, leaves = self.ranks(tree)
+                table, cells = np.add.outer(table, tree["value"][leaves]), cells * np.uint16(len(leaves)) + ranks
+            for row in range(0, self.count, _CACHED_ROWS):
+                total[row : row + _CACHED_ROWS] += table.take(cells[row : row + _CACHED_ROWS], mode="clip")
+        return total
+
+    def members(self, paths: Iterable[Path]) -> Iterator[np.ndarray]:
+        """The ascending numbers of the rows that take each path. Paths in sorted order share most of the work."""
+        last, reached = (), [self._all]
+        for path in paths:
+            while path[: len(reached) - 1] != last[: len(reached) - 1]:
+                reached.pop()
+            for number, last_bin, right in path[len(reached) - 1 :]:
+                leaving = reached[-1] & self._above[number][last_bin]
+                reached.append(leaving if right else np.bitwise_xor(reached[-1], leaving, leaving))
+            last = path
+            yield _set_bits(reached[-1])
+
+    def _at_leaves(self, tree: np.ndarray, of_node: np.ndarray) -> np.ndarray:
+        ranks, leaves = self.ranks(tree)
+        return of_node[leaves].take(ranks, mode="clip")
+
+    def _answers(self, codes: np.ndarray, width: int) -> list[np.ndarray]:
+        """For each bin, the rows whose code is above it. Codes are compared bit by bit, from the lowest."""
+        above = np.zeros((width, len(self._all)), np.uint8)
+        for bit in range((width - 1).bit_length()):
+            has_bit, lower, upper = _packed(codes & (1 << bit)), above[: 1 << bit], above[1 << bit : 2 << bit]
+            np.bitwise_and(lower[: len(upper)], has_bit, upper)
+            lower |= has_bit
+        return [*above, *[self._none] * (LAST_BIN + 1 - width)]
+
+
+def _set_bits(bits: np.ndarray) -> np.ndarray:
+    """The places of the ones among packed bits. Only the words that have any are unpacked."""
+    words = bits.view(np.uint64)
+    [filled] = (words != 0).nonzero()
+    words = words.take(filled)
+    [places] = np.unpackbits(words.view(np.uint8)).view(bool).nonzero()
+    places += ((filled - np.arange(len(filled))) << 6).repeat(np.bitwise_count(words))
+    return places
+
+
+def _packed(flags: np.ndarray) -> np.ndarray:
+    """One bit per flag, filled up to whole 64-bit words."""
+    bits = np.zeros(-(-len(flags) // 64) * 8, np.uint8)
+    bits[: -(-len(flags) // 8)] = np.packbits(flags)
+    return bits
+
+
+def likeness_order(codes: np.ndarray) -> np.ndarray:
+    """An order of the rows in which those of a leaf tend to lie together: by halves of all inputs, then by quarters."""
+    quarters = np.empty_like(codes)
+    for own, quarter in zip(codes, quarters):
+        counts = np.bincount(own)
+        quarter[:] = ((4 * counts.cumsum() - 2 * counts) // len(own)).astype(np.uint8)[own]
+    return np.lexsort(np.packbits(np.concatenate([quarters & 2, quarters & 1]), axis=0)[::-1])
 
 
 def descend(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches in a single tree."""
-    leaves = leaves_of(tree)
-    return leaves.take(BinnedRows(codes).places(tree, leaves))
+    ranks, leaves = BinnedRows(codes).ranks(tree)
+    return leaves.take(ranks)
