@@ -13,11 +13,14 @@ from shelfcast.models.array_sums import in_bulk, matrix
 from shelfcast.models.dataset import MODEL_INPUTS, TARGET, TEST, TRAIN
 from shelfcast.models.demand import Models
 from shelfcast.models.ensembles import as_numbers
+from shelfcast.models.thresholds import encode
 from shelfcast.operators.replenishment import QUANTILE_PERCENTS
 from shelfcast.session import spread
 
 # Held-out rows lend each other their inputs in circles of about this many.
 _CIRCLE_ROWS = 1_000
+# This many circles go through the trees together.
+_BUNDLE_CIRCLES = 8
 
 
 def loss_curve(examples: DataFrame, models: Models) -> DataFrame:
@@ -65,15 +68,19 @@ def feature_importance(examples: DataFrame, models: Models) -> DataFrame:
     on held-out days is one that the model memorises.
     """
 
-    def circle_losses(circle: pa.Table) -> pa.Table:
+    def circle_losses(rows: pa.Table) -> pa.Table:
         """In the order of their hashes, rows borrow from their neighbours, which are random but always the same."""
-        circle, width = circle.sort_by("lot"), len(MODEL_INPUTS)
-        inputs, target, copies = matrix(circle, MODEL_INPUTS), np.asarray(circle[TARGET]), np.asarray(circle["count"])
-        borrowed = np.roll(inputs, 1, axis=0)
-        variants = np.vstack([np.where(np.arange(width) == column, borrowed, inputs) for column in range(-1, width)])
+        rows, width = rows.sort_by([("circle", "ascending"), ("lot", "ascending")]), len(MODEL_INPUTS)
+        inputs, target, copies = matrix(rows, MODEL_INPUTS), np.asarray(rows[TARGET]), np.asarray(rows["count"])
+        borders = np.flatnonzero(np.diff(rows["circle"])) + 1
+        lenders = np.concatenate([np.roll(circle, 1) for circle in np.split(np.arange(len(rows)), borders)])
         tables = []
         for name, model in models.items():
-            losses = (model.settings.loss.of(target - model.predict(variants).reshape(width + 1, -1)) * copies).sum(1)
+            codes = encode(inputs, model.edges)
+            variants = codes[:, None].repeat(width + 1, axis=1)
+            variants[np.arange(width), np.arange(width) + 1] = codes[:, lenders]
+            predicted = model.predict_binned(variants.reshape(width, -1)).reshape(width + 1, -1)
+            losses = (model.settings.loss.of(target - predicted) * copies).sum(1)
             splits = model.forest[model.forest["gain"] > 0]
             figures = {
                 "model": [name] * width,
@@ -95,7 +102,8 @@ def feature_importance(examples: DataFrame, models: Models) -> DataFrame:
         held_out.groupBy(*as_numbers(MODEL_INPUTS), TARGET)
         .count()
         .withColumn("lot", F.xxhash64(*MODEL_INPUTS, TARGET))
-        .groupBy(F.pmod("lot", F.lit(circles)))
+        .withColumn("circle", F.pmod("lot", F.lit(circles)))
+        .groupBy(F.expr(f"circle DIV {_BUNDLE_CIRCLES}"))
         .applyInArrow(circle_losses, schema)
         .groupBy("model", "feature", "split_count", "gain")
         .agg(F.expr("try_divide(sum(shuffled_loss), sum(loss)) - 1 AS loss_increase"))
