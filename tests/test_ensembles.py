@@ -158,6 +158,15 @@ def test_drafts_of_other_rows_are_ignored_and_copies_count_by_their_number(spark
     assert predicted == {"mean": pytest.approx(0.95, abs=0.01), "low": 1, "high": 1}
 
 
+def test_the_blocks_of_small_and_large_folds_load_all_tasks_alike_also_when_short_models_have_finished():
+    settings = [replace(SETTINGS, rounds=rounds) for rounds in (800, 300, 800, 300) for _ in range(3)]
+    sizes = [270_000, 540_000, 810_000] * 4
+    dealt = ensembles._deal(settings, sizes, counts=[4] * 12, tasks=12)
+    for rounds in (300, 800):
+        blocks = [(task, sizes[key]) for key, own in enumerate(settings) if own.rounds >= rounds for task in dealt[key]]
+        assert np.ptp(np.bincount(*zip(*blocks), minlength=12)) == 0
+
+
 def test_spark_scores_rows_as_the_model_does(spark, models):
     rows = spark.createDataFrame(TEST)
     scored = rows.select((rows["y"] - models["mean"].prediction()).alias("residual")).toPandas()
