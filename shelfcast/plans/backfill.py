@@ -1,7 +1,8 @@
 """The job that loads older sales and further products from CSV exports into the stored layers.
 
 Older sales move a product's first day, and with it the lags, means and age of all its later days, and they can move any
-product into another class. So unlike a refresh, a backfill derives all layers anew from the extended raw tables.
+product into another class. So unlike a refresh, a backfill derives anew all that follows from the daily facts. Only the
+added lines are staged, though, and only the product-days that they fall on are rolled up again.
 """
 
 from __future__ import annotations
@@ -11,12 +12,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import sift, skew_join, without_keys
 from shelfcast.operators.ordering import latest_per_key
+from shelfcast.operators.rollups import PRODUCT_DAY, sales_daily, sales_daily_city
 from shelfcast.operators.staging import clean_sales
 from shelfcast.plans.build import stage_steps
 from shelfcast.plans.ingest import load_products, load_sales
-from shelfcast.plans.layers import CLEAN_PRODUCTS, CLEAN_SALES, DAILY, DEFINITIONS, FEATURES, SEGMENTS, Layers
-from shelfcast.plans.steps import run_steps
+from shelfcast.plans.layers import (
+    CLEAN_PRODUCTS,
+    CLEAN_SALES,
+    DAILY,
+    DAILY_CITY,
+    DEFINITIONS,
+    FEATURES,
+    HISTORY_ORDER,
+    SEGMENTS,
+    Layers,
+)
+from shelfcast.plans.steps import origin_of, record_origin, run_steps
+from shelfcast.session import materialized
+from shelfcast.sources.layout import Layout
 from shelfcast.sources.readers import read_table, source_fingerprint
 from shelfcast.sources.warehouse import Warehouse
 
@@ -24,6 +39,12 @@ from shelfcast.sources.warehouse import Warehouse
 RAW_COPIES = {"raw_sales": "raw.sales", "raw_products": "raw.products"}
 SKIPPED = {"raw_sales": "quarantine.sales_backfill", "raw_products": "quarantine.products_backfill"}
 PREVIOUS_CLASSES = "audit.classes_before_backfill"
+# The lines that the last load appended to the raw copy. Their recorded origin is the copy's version before that.
+ADDED_LINES = "audit.lines_of_last_backfill"
+
+_ROLLUPS = {DAILY: sales_daily, DAILY_CITY: sales_daily_city}
+# The tables that take added lines without being derived anew. Their origin is the raw copy's version that they match.
+_EXTENSIBLE = {CLEAN_SALES, *_ROLLUPS}
 
 
 def backfill_sales_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -37,29 +58,61 @@ def backfill_sales_history(spark: SparkSession, source: str, output: str | None
         with warehouse.transaction():
             for name, copy in RAW_COPIES.items():
                 warehouse.replace(copy, read_table(spark, source, name).selectExpr("*", "bigint(NULL) AS line_id"))
-            Layers(warehouse, stored_raw).store(*DEFINITIONS)
+            _bring_up_to_date(Layers(warehouse, stored_raw), *DEFINITIONS)
 
     def load_exports() -> None:
         warehouse.replace(PREVIOUS_CLASSES, warehouse.read(SEGMENTS).select("product_id", "abc_xyz_class"))
         sales, products = (read_table(spark, source, name) for name in ("sales_csv", "products_csv"))
-        _append_new(warehouse, "raw_sales", "id", load_sales(warehouse, sales))
+        before = warehouse.version(RAW_COPIES["raw_sales"])
+        warehouse.replace(ADDED_LINES, _append_new(warehouse, "raw_sales", "id", load_sales(warehouse, sales)))
+        record_origin(warehouse, ADDED_LINES, before)
         _append_new(warehouse, "raw_products", "product_id", load_products(warehouse, products))
 
-    steps = {"load": load_exports, **stage_steps(warehouse, stored_raw)}
+    steps = {"load": load_exports, **stage_steps(warehouse, stored_raw, None, _bring_up_to_date)}
     run_steps(warehouse, "backfill", steps, inputs=source_fingerprint(spark, source, "sales_csv", "products_csv"))
     return _effect_by_product(warehouse)
 
 
-def _append_new(warehouse: Warehouse, name: str, key: str, exported: DataFrame) -> None:
-    """Append the first exported line of each ``key`` that is not stored yet, and set all other lines aside."""
+def _bring_up_to_date(layers: Layers, *names: str) -> None:
+    """Extend the tables that lack nothing but the last load's lines, and derive the others anew."""
+    warehouse = layers.warehouse
+    before, now = origin_of(warehouse, ADDED_LINES), warehouse.version(RAW_COPIES["raw_sales"])
+    extensible = [name for name in names if name in _EXTENSIBLE]
+    extended = [name for name in extensible if before and origin_of(warehouse, name) == before]
+    if CLEAN_SALES in extended:
+        warehouse.append(CLEAN_SALES, clean_sales(warehouse.read(ADDED_LINES)))
+    if rollups := [name for name in extended if name in _ROLLUPS]:
+        _roll_up_added_days(warehouse, rollups)
+    layers.adopt(*extended)
+    if others := [name for name in names if name not in extended]:
+        layers.store(*others)
+    for name in extensible:
+        if name == CLEAN_SALES or origin_of(warehouse, CLEAN_SALES) == now:
+            record_origin(warehouse, name, now)
+
+
+def _roll_up_added_days(warehouse: Warehouse, names: list[str]) -> None:
+    """Recompute from all their lines the product-days that got new ones. Other rows go from file to file."""
+    days = materialized(clean_sales(warehouse.read(ADDED_LINES)).select(*PRODUCT_DAY).distinct())
+    _, candidates = sift(warehouse.read(CLEAN_SALES), days)
+    lines = materialized(skew_join(materialized(candidates), days, PRODUCT_DAY, "left_semi"))
+    for name in names:
+        unchanged, doubtful = sift(warehouse.read(name), days)
+        rows = unchanged.unionByName(without_keys(doubtful, days)).unionByName(_ROLLUPS[name](lines, whole=True))
+        warehouse.replace(name, rows, Layout(order=HISTORY_ORDER), gathered=True)
+
+
+def _append_new(warehouse: Warehouse, name: str, key: str, exported: DataFrame) -> DataFrame:
+    """Append and return the first exported line of each ``key`` that is not stored yet; set all other lines aside."""
     stored, keyed = warehouse.read(RAW_COPIES[name]), exported.dropna(subset=key)
     new = latest_per_key(keyed, [key], "~line_id").join(stored, key, "left_anti")
     new = stored.limit(0).unionByName(new, allowMissingColumns=True)
-    warehouse.append(RAW_COPIES[name], new.select(stored.columns))
+    added = warehouse.append(RAW_COPIES[name], new.select(stored.columns))
     loaded = warehouse.read(RAW_COPIES[name]).select(key, "line_id")
     repeated = keyed.join(loaded, [key, "line_id"], "left_anti").withColumn("reason", F.lit(f"{key} already stored"))
     keyless = exported.where(F.col(key).isNull()).withColumn("reason", F.lit(f"no {key}"))
     warehouse.replace(SKIPPED[name], keyless.unionByName(repeated))
+    return added
 
 
 def _effect_by_product(warehouse: Warehouse) -> DataFrame:

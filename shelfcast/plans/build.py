@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import suppress
 from functools import partial, reduce
 from itertools import takewhile
@@ -136,14 +137,16 @@ def run_build(
     return run_steps(warehouse, "build", stage_steps(warehouse, raw, stop_before), start_at, inputs)
 
 
-def stage_steps(warehouse: Warehouse, raw: Inputs, stop_before: str | None = None) -> Steps:
-    """One step per stage, which replaces all the stage's tables."""
+def stage_steps(
+    warehouse: Warehouse, raw: Inputs, stop_before: str | None = None, store: Callable[..., object] | None = None
+) -> Steps:
+    """One step per stage, which replaces all the stage's tables, or has ``store`` stand in for ``Layers.store``."""
 
     def build(stage: str) -> None:
         warehouse.require(*STAGE_INPUTS[stage])
         tables = list(takewhile(lambda name: name != stop_before, STAGE_TABLES[stage]))
         if tables:
-            Layers(warehouse, raw, stored=STAGE_INPUTS[stage]).store(*tables)
+            (store or Layers.store)(Layers(warehouse, raw, stored=STAGE_INPUTS[stage]), *tables)
         if stop_before in STAGE_TABLES[stage]:
             raise BuildStopped(f"stopped before {stop_before}")
 

@@ -94,6 +94,10 @@ class Layers:
                 self._tables[name] = pool.submit(inheritable_thread_target(self.warehouse.spark)(write), name).result
             return [self[name] for name in names][-1]
 
+    def adopt(self, *names: str) -> None:
+        """From now on, read these tables as the warehouse holds them."""
+        self._tables.update({name: partial(self.warehouse.read, name) for name in names})
+
     def compute_once(self, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Narrow a table that the job reads several times to the columns it needs, and set those aside unpublished."""
         rows = materialized(self[name].select(*columns))

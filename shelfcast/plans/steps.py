@@ -41,7 +41,7 @@ def run_steps(
 
 def ensure_table(warehouse: Warehouse, table: str, inputs: str, produce: Callable[[], object]) -> None:
     """Call ``produce``, unless it has made ``table`` from the same ``inputs`` and no one has written that since."""
-    if warehouse.note(f"origin of {table}") != [inputs, warehouse.version(table)]:
+    if origin_of(warehouse, table) != inputs:
         with warehouse.transaction():
             produce()
             record_origin(warehouse, table, inputs)
@@ -50,3 +50,9 @@ def ensure_table(warehouse: Warehouse, table: str, inputs: str, produce: Callabl
 def record_origin(warehouse: Warehouse, table: str, inputs: str) -> None:
     """Note that ``table``, as it is now, is the one for these ``inputs``."""
     warehouse.set_note(f"origin of {table}", [inputs, warehouse.version(table)])
+
+
+def origin_of(warehouse: Warehouse, table: str) -> str | None:
+    """The inputs recorded for ``table``; None if there are none, or if it has been written since."""
+    inputs, version = warehouse.note(f"origin of {table}", [None, None])
+    return inputs if version == warehouse.version(table) else None

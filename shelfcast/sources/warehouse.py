@@ -105,11 +105,13 @@ class Warehouse:
         with self.transaction():
             self._state["notes"][name] = json.loads(json.dumps(value))
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout = PLAIN, file_format: str = "parquet", gathered: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. Rows ``gathered`` for the layout stay put."""
         with self.transaction():
             table = self._declare(name, rows, layout, file_format)
-            table["parts"] = self._write(name, rows, self._layout(name).is_gathered(rows))
+            table["parts"] = self._write(name, rows, gathered or self._layout(name).is_gathered(rows))
         return self.read(name)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:

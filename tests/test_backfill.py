@@ -4,6 +4,7 @@ import pytest
 
 from shelfcast.plans import backfill, layers
 from shelfcast.sources.warehouse import Warehouse
+from tests.support.compare import assert_same_rows
 from tests.support.running import fail
 from tests.support.tables import day, line, listing, write_source
 
@@ -42,3 +43,29 @@ def test_exports_are_loaded_once_also_after_a_failure_and_their_effect_is_report
     assert again == [(*row[:7], *row[8:]) for row in report]
     skipped = Warehouse(spark, output).read(backfill.SKIPPED["raw_sales"]).select("line_id", "reason")
     assert dict(skipped.collect()) == {4: "no id"} | dict.fromkeys((2, 3, 6), "id already stored")
+
+
+@pytest.mark.parametrize("overwritten", [False, True])
+def test_stored_lines_are_not_staged_again_and_the_layers_equal_a_rebuild(spark, tmp_path, monkeypatch, overwritten):
+    source = write_source(
+        tmp_path / "source",
+        raw_sales=[line(1, id=1), line(1, id=2) | {"date_": day(-10)}, line(2, id=3) | {"date_": day(-10)}],
+        raw_products=map(listing, (1, 2, 3)),
+        # One line joins a stored product-day, and one opens a new one.
+        sales_csv=[sold(1, 10, 1, 3, 10), sold(2, 11, 3, 5, 10)],
+    )
+    output = str(tmp_path / "output")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(backfill, "stage_steps", lambda *_: {"staging": fail})
+        backfill.backfill_sales_history(spark, source, output)
+    stopped = Warehouse(spark, output)
+    if overwritten:
+        stopped.replace(layers.DAILY, stopped.read(layers.DAILY).limit(0))
+
+    backfill.backfill_sales_history(spark, source, output)
+    loaded = Warehouse(spark, output)
+    assert set(stopped.folders(layers.CLEAN_SALES)) < set(loaded.folders(layers.CLEAN_SALES))
+    rebuilt = layers.Layers(loaded, lambda name: loaded.read(backfill.RAW_COPIES[name]))
+    assert rebuilt.compute_once(layers.DAILY).count() == 4
+    for name in layers.DEFINITIONS:
+        assert_same_rows(loaded.read(name), rebuilt[name])
