@@ -73,7 +73,10 @@ def _roll_up(
 
     def gathered(lines: DataFrame) -> DataFrame:
         counts = [F.size(F.collect_set(column)).cast("long").alias(name) for name, column in counted.items()]
-        return lines.repartition(*PRODUCT_DAY).groupBy(*keys).agg(*totals, *counts)
+        # Spark sorts the lines to collect sets, and compares whole rows only where the first key ties.
+        product_first = sorted(keys, key=lambda key: key != "product_id")
+        figures = lines.repartition(*PRODUCT_DAY).groupBy(*product_first).agg(*totals, *counts)
+        return figures.select(*keys, *figures.columns[len(keys) :])
 
     if not whole:
         return spread(sales)

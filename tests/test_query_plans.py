@@ -49,6 +49,13 @@ def test_a_rollup_that_is_wanted_whole_shuffles_each_line_once(plan, layers, rol
     assert plan(rollup(layers[CLEAN_SALES], whole=True)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("rollup", [rollups.sales_daily, rollups.sales_daily_city])
+def test_a_whole_rollup_groups_by_product_first_and_keeps_its_column_order(plan, layers, rollup):
+    whole = rollup(layers[CLEAN_SALES], whole=True)
+    assert set(re.findall(r"keys=\[(\w+)#", plan(whole))) == {"product_id"}
+    assert whole.columns == rollup(layers[CLEAN_SALES]).columns
+
+
 @pytest.mark.parametrize("job", [build.core_sales_daily, build.core_sales_daily_city])
 @pytest.mark.usefixtures("nothing_is_small")
 def test_stored_rollups_are_the_same_when_some_days_are_too_large_for_a_task(spark, odd_source, monkeypatch, job):
