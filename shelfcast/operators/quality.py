@@ -11,6 +11,7 @@ from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.joins import skew_join
 from shelfcast.operators.reshape import aggregate_to_rows
 from shelfcast.operators.staging import INVALID_LINE
+from shelfcast.session import materialized
 from shelfcast.sources.schemas import SALES_LINE
 
 # What makes a line fail each rule. A line for which the condition is null is not checked.
@@ -105,21 +106,17 @@ def reconcile(
     features: DataFrame,
 ) -> DataFrame:
     """Lines and units per day in every layer, and whether unlisted and repeated products explain all differences."""
-    staged_entries = (
-        staged.groupBy("sale_date", "product_id")
-        .agg(F.count("*").alias("staged_lines"), F.sum("quantity").alias("staged_units"))
-        .join(listing_counts(products), "product_id", "left")
-        .selectExpr(
-            "sale_date",
-            "staged_lines",
-            "staged_units",
-            "if(listings IS NULL, staged_units, 0) AS orphan_units",
-            "staged_units * (listings - 1) AS repeated_units",
-        )
-    )
+    # Only the lines of products that are not listed exactly once need their listings, and such products are rare.
+    sold = staged.select("product_id").distinct().join(listing_counts(products), "product_id", "left")
+    irregular = materialized(sold.where("listings IS DISTINCT FROM 1"))
     entries = [
         raw_sales.selectExpr("date_ AS sale_date", "1 AS raw_lines"),
-        staged_entries,
+        staged.selectExpr("sale_date", "1 AS staged_lines", "quantity AS staged_units"),
+        skew_join(staged, irregular, ["product_id"]).selectExpr(
+            "sale_date",
+            "if(listings IS NULL, quantity, 0) AS orphan_units",
+            "quantity * (listings - 1) AS repeated_units",
+        ),
         daily.selectExpr("sale_date", "total_quantity AS daily_units"),
         daily_city.selectExpr("sale_date", "total_quantity AS city_units"),
         features.selectExpr("sale_date", "total_quantity AS feature_units"),

@@ -8,8 +8,19 @@ import pytest
 
 from shelfcast.models.dataset import TEST, TRAIN, time_split
 from shelfcast.operators import rollups
+from shelfcast.operators.quality import reconcile
 from shelfcast.plans import analysis, build, forecasting, lookups, quality
-from shelfcast.plans.layers import CLEAN_SALES, DAILY, DAILY_CITY, FEATURES, PRICES, PRODUCT_DAYS, SEGMENTS, Layers
+from shelfcast.plans.layers import (
+    CLEAN_PRODUCTS,
+    CLEAN_SALES,
+    DAILY,
+    DAILY_CITY,
+    FEATURES,
+    PRICES,
+    PRODUCT_DAYS,
+    SEGMENTS,
+    Layers,
+)
 from shelfcast.session import materialized
 from shelfcast.streaming import order_lines
 from tests.support.compare import assert_same_rows, stated
@@ -69,6 +80,12 @@ def test_all_history_columns_share_one_sort_and_nothing_goes_through_one_task_or
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", text)
 
 
+def test_reconciling_shuffles_no_product_days(plan, layers):
+    staged, products, daily = (materialized(layers[name]) for name in (CLEAN_SALES, CLEAN_PRODUCTS, DAILY))
+    text = plan(reconcile(layers.raw("raw_sales"), staged, products, daily, daily, daily))
+    assert not re.search(r"hashpartitioning\([^)]*product_id", text)
+
+
 def test_models_scan_the_order_lines_once_and_push_their_split_into_the_scan(spark, plan, small_source, monkeypatch):
     def watched(rows):
         plans.append(plan(rows))
