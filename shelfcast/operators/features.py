@@ -15,6 +15,7 @@ from shelfcast.operators.joins import skew_join
 from shelfcast.operators.ordering import latest_per_key
 from shelfcast.operators.segments import CLASS_COLUMNS
 from shelfcast.session import is_small
+from shelfcast.sources.layout import in_ranges
 from shelfcast.sources.schemas import CATEGORY_IDS
 
 LISTING_COLUMNS = [*CATEGORY_IDS, "brand_name"]
@@ -73,18 +74,32 @@ def with_listings(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add categories and brand. Unlisted products drop out, and a product listed twice gets each row twice."""
     listings = products.select("product_id", *LISTING_COLUMNS).dropna(subset="product_id")
     # A large master is split by the join. A small one is broadcast to where each product's days lie together.
-    if is_small(listings) and not listings.groupBy("product_id").count().where(f"count > {MANY_LISTINGS}").isEmpty():
+    if is_small(listings) and _has_much_listed(listings):
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return F.broadcast(listings).join(rows.repartition(tasks, "product_id", "sale_date"), "product_id")
     return skew_join(listings, rows, ["product_id"])
 
 
+def _has_much_listed(products: DataFrame) -> bool:
+    return not products.groupBy("product_id").count().where(f"count > {MANY_LISTINGS}").isEmpty()
+
+
 def with_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     return rows.join(segments.selectExpr("product_id", *CLASS_COLUMNS, "cov AS demand_cov"), "product_id")
 
 
-def feature_table(daily: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
-    return with_listings(with_segments(demand_history(daily), segments), products).select(*FEATURE_COLUMNS)
+def feature_table(daily: DataFrame, products: DataFrame, segments: DataFrame, clustered: bool = False) -> DataFrame:
+    """If ``clustered``, the tasks divide the order by product and date among them.
+
+    The rows are then put in place before they get their history, which is thus computed once and never shuffled. Only
+    where a product has too many listings for one task do the finished rows have to be divided.
+    """
+    if clustered and not _has_much_listed(products):
+        listings = products.groupBy("product_id").agg(F.collect_list(F.struct(*LISTING_COLUMNS)).alias("listings"))
+        placed = daily.join(with_segments(listings, segments), "product_id").repartitionByRange("product_id")
+        return demand_history(placed).select("*", F.inline("listings")).select(*FEATURE_COLUMNS)
+    rows = with_listings(with_segments(demand_history(daily), segments), products).select(*FEATURE_COLUMNS)
+    return in_ranges(rows, ["product_id", "sale_date"]) if clustered else rows
 
 
 def features_by_product_range(daily: DataFrame, master: DataFrame, segments: DataFrame) -> DataFrame:

@@ -86,6 +86,12 @@ class Layers:
 
         def write(name: str) -> DataFrame:
             layout = Layout(order=HISTORY_ORDER, clustered=clustered) if name in HISTORIES else PLAIN
+            if clustered and name == FEATURES:
+                rows = features.feature_table(self[DAILY], self[PRODUCTS], self[SEGMENTS], clustered=True)
+                return self.warehouse.replace(name, rows, layout, gathered=True)
+            if clustered and name in (DAILY, DAILY_CITY):
+                # Spark reads rows twice to divide them into ranges, and would roll all lines up both times.
+                return self.warehouse.replace(name, materialized(self._derive(name)), layout)
             return self.warehouse.replace(name, self._derive(name), layout)
 
         self.wanted_whole.update(names)

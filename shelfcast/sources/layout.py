@@ -17,6 +17,11 @@ MAX_RANGES = 4096
 MIN_FILE_ROWS = 30_000
 
 
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each task one range of ``order``. The hash lets the rows of one very frequent key span several."""
+    return rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+
+
 @dataclass(frozen=True)
 class Layout:
     """One folder for each range of the id column ``ranges_of`` and each week of the date column ``weeks_of``.
@@ -60,8 +65,10 @@ class Layout:
             return (files.agg(F.avg("count")).first()[0] or 0) >= MIN_FILE_ROWS
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows brought together by folder. Adaptive execution spreads a large folder over several tasks."""
-        return self._labelled(rows).hint("rebalance", PARTITION).drop(PARTITION) if self.columns else rows
+        """The rows brought together by folder or range. Adaptive execution spreads a large folder over many tasks."""
+        if self.columns:
+            return self._labelled(rows).hint("rebalance", PARTITION).drop(PARTITION)
+        return in_ranges(rows, self.order) if self.clustered else rows
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PARTITION, F.concat_ws("_", *self.labels(self.columns)))
@@ -70,9 +77,6 @@ class Layout:
         """The rows as they are to be written, each task's in one file per folder."""
         if self.columns:
             return self._labelled(rows).sortWithinPartitions(PARTITION, *self.order)
-        if self.clustered:
-            # The hash lets the rows of one very frequent key span several files.
-            rows = rows.repartitionByRange(*self.order, F.xxhash64(*rows.columns))
         return rows.sortWithinPartitions(*self.order) if self.order else rows
 
 

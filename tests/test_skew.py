@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import features, joins, ordering, profiling
+from shelfcast.plans.layers import DAILY, PRODUCTS, SEGMENTS, Layers
 from tests.support.compare import assert_same_rows
 from tests.support.running import settings
 
@@ -44,6 +45,22 @@ def test_the_rows_of_a_much_listed_product_come_from_many_tasks(spark):
     assert sum(tasks.values()) == 100_000 and max(tasks.values()) < 25_000
 
 
+@pytest.mark.parametrize("much_listed", [False, True])
+def test_clustered_features_are_shuffled_only_for_much_listed_products(
+    spark, odd_source, monkeypatch, capsys, much_listed
+):
+    monkeypatch.setattr(features, "MANY_LISTINGS", 0 if much_listed else features.MANY_LISTINGS)
+    tables = list(map(Layers.open(spark, odd_source).compute_once, (DAILY, PRODUCTS, SEGMENTS)))
+    with settings(spark, NO_SHORTCUTS):
+        clustered, key = features.feature_table(*tables, clustered=True), F.struct("product_id", "sale_date")
+        clustered.explain()
+        ranges = clustered.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+    plan, ends = capsys.readouterr().out, [end for _, *own in sorted(ranges) for end in own]
+    assert (plan.index("Exchange") < plan.index("Window")) == much_listed
+    assert len(ranges) > 1 and ends == sorted(ends)
+    assert_same_rows(clustered, features.feature_table(*tables))
+
+
 def test_key_filters_match_null_with_null(spark):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "key int")
     keys = spark.createDataFrame([(1,), (1,), (None,)], "key int")
