@@ -6,7 +6,7 @@ trees of all earlier waves by a level, and finishes the oldest wave, whose leaf
 works on the residuals of the model as it stands, and all models share each pass, so those 900 trees take 45 passes.
 
 Only trees and their sums leave the executors, and their size follows from the settings. The rows lie in the shared
-folder, so a lost executor costs part of one pass, and the same rows give the same model on any cluster.
+folder, so a lost executor costs part of a few passes, and the same rows give the same model on any cluster.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, in_bulk, matrix, pack, task_totals
 from shelfcast.models.histograms import on_grid
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.split_search import BLOCKS, Lacking, Step, Wave, advance, with_trees_applied
+from shelfcast.models.split_search import BLOCKS, Lacking, Step, TrainingRows, Wave, advance
 from shelfcast.models.thresholds import encode, find_edges
 from shelfcast.models.trees import LAST_BIN, BinnedRows, likeness_order, unsplit_forest
 from shelfcast.session import checkpointed, materialized, spread
@@ -33,13 +34,15 @@ from shelfcast.session import checkpointed, materialized, spread
 # The bins of each input, as in Spark ML.
 BINS = 32
 # Tasks take their rows in blocks of at most about this many, and add up that many blocks before the shuffle.
-BLOCK_ROWS, BLOCKS_PER_TASK = 262_144, 16
+BLOCK_ROWS, BLOCKS_PER_TASK = 1_048_576, 4
 CHECKPOINT_PASSES = 5
 
 # Smaller blocks are not worth a task, even if cores stay idle.
 _MIN_BLOCK_ROWS = 8_192
 # Fewer rows are counted anew in less time than their sums take to be carried to the next pass.
 _MIN_CARRIED_ROWS = 50_000
+# A core applies the same trees again to fewer rows in less time than it takes to keep their residuals.
+_MIN_KEPT_ROWS = 600_000
 # What ``TreeModel.levels`` has for a wave that is past growing.
 _GROWN, _FINISHED = -1, -2
 
@@ -129,7 +132,12 @@ def fit_ensembles(
             models[name] = draft if (draft.settings, draft.checksum) == (settings, checksum) else fresh
     rows_of = [summaries[subsets.index(model.settings.subset)] for model in models.values()]
     carries = max(summary.size for summary in rows_of) >= _MIN_CARRIED_ROWS
-    return _trained(models, *_blocks(weighted, list(models.values()), rows_of), carries, on_progress)
+    # A model of the mean counts all rows anew in each pass, beside which applying its trees costs little.
+    carried = sum(summary.size for summary, model in zip(rows_of, models.values()) if model.settings.quantile)
+    kept = carried >= _MIN_KEPT_ROWS * rows.sparkSession.sparkContext.defaultParallelism
+    blocks, tasks = _blocks(weighted, list(models.values()), rows_of)
+    with closing(TrainingRows(blocks, kept)) as training_rows:
+        return _trained(models, training_rows, tasks, carries, on_progress)
 
 
 def validation_rmse(
@@ -178,9 +186,10 @@ def _summaries(examples: DataFrame, quantiles: list[float | None]) -> dict[int,
 
 def _block_count(size: int, users: int, model_count: int, cores: int) -> int:
     """The blocks of a subset that ``users`` of the models learn from. Large ones load all cores alike."""
-    needed = math.ceil(size / BLOCK_ROWS)
-    even = cores // math.gcd(cores, users) if needed > 1 else 1
-    return max(min(even * math.ceil(needed / even), 4 * needed), min(cores // model_count, size // _MIN_BLOCK_ROWS), 1)
+    needed, quarters = math.ceil(size / BLOCK_ROWS), math.ceil(4 * size / BLOCK_ROWS)
+    even = cores // math.gcd(cores, users) if quarters > 1 else 1
+    balanced = min(even * math.ceil(needed / even), 4 * quarters)
+    return max(balanced, min(cores // model_count, size // _MIN_BLOCK_ROWS), 1)
 
 
 def _deal(settings: list[TreeSettings], sizes: list[int], counts: list[int], tasks: int) -> dict[int, list[int]]:
@@ -199,6 +208,12 @@ def _deal(settings: list[TreeSettings], sizes: list[int], counts: list[int], tas
     return dealt
 
 
+def _encoded(rows: pa.Table, inputs: Sequence[str], edges: np.ndarray) -> list[np.ndarray]:
+    """The rows' bin numbers, copies, lots and values, which take a quarter of their room."""
+    codes = encode(np.array([np.asarray(rows[name]) for name in inputs]).T, edges)
+    return [codes, *(np.array(rows[name]) for name in ("count", "lot", "value"))]
+
+
 def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) -> tuple[DataFrame, int]:
     """Each model's rows as ``BLOCKS`` with the residuals of its constant, and the number of tasks that hold them.
 
@@ -213,13 +228,14 @@ def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) ->
     starts = [(model.constant, model.settings.row_fraction < 1) for model in models]
 
     def pack_blocks(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (subset, part, _), rows = (value.as_py() for value in group), pa.Table.from_batches(batches)
-        codes = encode(np.array([np.asarray(rows[name]) for name in inputs]).T, edges[subset])
-        weights, order = np.asarray(rows["count"], float), likeness_order(codes)
+        subset, part, _ = (value.as_py() for value in group)
+        pieces = (_encoded(rows, inputs, edges[subset]) for rows in in_bulk(batches))
+        codes, copies, lots, values = (np.concatenate(arrays, axis=-1) for arrays in zip(*pieces))
+        weights, order = copies.astype(float), likeness_order(codes)
         # Rows without copies come first, where they are counted without their weights.
         order = order[np.argsort(weights[order] > 1, kind="stable")]
         codes, weights = pack(codes.take(order, axis=1)), pack(weights[order])
-        lots, values = np.asarray(rows["lot"]).view(np.uint64)[order], on_grid(np.asarray(rows["value"])[order])
+        lots, values = lots.view(np.uint64)[order], on_grid(values[order])
         for key, (constant, draws_rows) in enumerate(starts):
             if subsets[key] == subset:
                 block = {
@@ -245,12 +261,12 @@ def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) ->
 
 def _trained(
     models: dict[str, TreeModel],
-    blocks: DataFrame,
+    rows: TrainingRows,
     tasks: int,
     carries: bool,
     on_progress: Callable[[dict[str, TreeModel]], None] | None,
 ) -> dict[str, TreeModel]:
-    """Run passes until all trees are finished. The stored residuals catch up with the models only now and then."""
+    """Run passes until all trees are finished. Unless the rows are kept, their residuals catch up only now and then."""
     names, passes = list(models), 0
     # Per model, the number of trees in the stored residuals, and in those that the last pass worked with.
     applied = seen = [0] * len(models)
@@ -270,14 +286,17 @@ def _trained(
             if not last_steps:
                 seen = [model.tree_count for model in models.values()]
             due = {key: trees.earlier for key, trees in lacking().items()}
-            if any(map(len, due.values())):
-                blocks, applied = checkpointed(with_trees_applied(blocks.where(F.col("model").isin(*due)), due)), seen
+            if any(map(len, due.values())) or (passes and rows.kept):
+                rows.checkpoint(due)
+                applied = seen
+        rows.sorts = (passes + 1) % CHECKPOINT_PASSES == 0
         last = [last_steps.get((wave.model, wave.first_tree)) if wave.levels_left else None for wave in waves]
         waves = [replace(wave, smaller=step and step.smaller) for wave, step in zip(waves, last)]
         carried = [step and step.sums for step in last]
-        steps = list(zip(waves, advance(blocks, tasks, lacking(), carried, waves), strict=True))
+        steps = list(zip(waves, advance(rows, tasks, lacking(), carried, waves), strict=True))
         last_steps = {(wave.model, wave.first_tree): step for wave, step in steps if step.sums}
         seen = [model.tree_count for model in models.values()]
+        applied = seen if rows.kept else applied
         for key, own in groupby(steps, lambda step: step[0].model):
             models[names[key]] = _after(models[names[key]], ((wave, step.trees) for wave, step in own))
         passes += 1

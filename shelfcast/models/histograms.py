@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import iadd
 
 import numpy as np
 
 from shelfcast.models.trees import BinnedRows
 
 _GRID = 2.0**20
-# A joint table of this many cells stays in the processor's cache, and so do the cell numbers of that many rows.
-_JOINT_CELLS, _CACHED_ROWS = 1_024, 12_000
-# Fewer rows are counted input by input in less time than joint tables take to be added up.
-_MIN_JOINT_ROWS = 4_000
+# The cell numbers of this many rows stay in the processor's cache.
+_CACHED_ROWS = 8_000
+# Rows are counted digit by digit if the joint tables have more cells than this for each of them.
+_CELLS_PER_ROW = 16
 
 
 def on_grid(values: np.ndarray | float) -> np.ndarray:
@@ -65,47 +67,56 @@ class GradientSums:
 class FlagCounts:
     """Counts the copies of any few of the rows by (flag, input, bin), at a cost that follows their number.
 
+    Narrow inputs share a digit, and two digits share a cell of a joint table, so a row has far fewer cells than inputs.
     It is fastest if the rows that stand for several copies come last.
     """
 
     def __init__(self, rows: BinnedRows, weights: np.ndarray, flags: np.ndarray, bins: int):
         self._weights, self._first_weighted = weights, np.append(weights != 1, True).argmax()
-        self._shape, self._size = (2, len(rows.codes), bins), 2 * len(rows.codes) * bins
-        firsts = np.arange(0, self._size, bins, np.min_scalar_type(self._size)).reshape(2, -1)
-        self._cells = (rows.codes + firsts[0, :, None] + flags * firsts[1, 0]).T.copy()
-
-        groups = _groups(rows.widths, _JOINT_CELLS)
-        self._joint_cells = np.empty((rows.count, len(groups)), np.min_scalar_type(2 * _JOINT_CELLS * len(groups)))
-        self._joint_size, sources, targets = 0, [], []
-        for column, group in zip(self._joint_cells.T, groups):
-            cells = flags.astype(column.dtype)
-            flag, *codes = np.indices([2, *(rows.widths[number] for number in group)]).reshape(len(group) + 1, -1)
+        groups = _groups(rows.widths, bins)
+        pairs = math.ceil(len(groups) / 2)
+        self._shape, self._joint_shape = (2, len(rows.codes), bins), (2 * pairs, bins, bins)
+        # Digits are counted by (place in their pair, pair, flag, value).
+        digit_cells = np.arange(4 * pairs * bins, dtype=np.min_scalar_type(4 * pairs * bins)).reshape(2, pairs, 2, bins)
+        input_cells = np.arange(math.prod(self._shape)).reshape(self._shape)
+        digits, sources, targets = np.zeros((2 * pairs, rows.count), np.uint8), [], []
+        for place, (digit, group) in enumerate(zip(digits, groups)):
+            codes = np.indices([rows.widths[number] for number in group]).reshape(len(group), -1)
             for number, code in zip(group, codes):
-                cells *= rows.widths[number]
-                cells += rows.codes[number]
-                sources.append(self._joint_size + np.arange(len(flag)))
-                targets.append(firsts[flag, number] + code)
-            column[:] = cells + self._joint_size
-            self._joint_size += len(flag)
-        self._sources, self._targets = np.concatenate(sources), np.concatenate(targets)
+                digit *= rows.widths[number]
+                digit += rows.codes[number]
+                sources.append(digit_cells[place % 2, place // 2, :, : len(code)].ravel())
+                targets.append(input_cells[:, number, code].ravel())
+        self._sources, self._targets = np.concatenate(sources, dtype=np.intp), np.concatenate(targets)
+
+        both = np.broadcast_arrays(digit_cells[0, :, :, :, None], digit_cells[1, :, :, None, :])
+        self._digits_of_cell, self._digit_size = np.stack(both, axis=-1).reshape(-1, 2), digit_cells.size
+        cells = np.arange(0, 2 * pairs, 2, np.min_scalar_type(len(self._digits_of_cell)))[:, None] + flags
+        for place in (0, 1):
+            cells *= bins
+            cells += digits[place::2]
+        self._cells = cells.T.copy()
 
     def of(self, members: np.ndarray) -> np.ndarray:
         """The counts of the rows with these ascending numbers."""
         border = members.searchsorted(self._first_weighted)
-        counts = self._jointly(members[:border]) if border >= _MIN_JOINT_ROWS else self._singly(members[:border])
-        if border < len(members):
-            counts = counts + self._singly(members[border:], self._weights[members[border:]].repeat(self._shape[1]))
-        return counts.reshape(self._shape)
+        single, weighted = members[:border], members[border:]
+        counts = self._jointly(single) if border * _CELLS_PER_ROW >= len(self._digits_of_cell) else self._singly(single)
+        if len(weighted):
+            counts = counts + self._singly(weighted, self._weights[weighted].repeat(self._joint_shape[0]))
+        return np.bincount(self._targets, counts[self._sources], math.prod(self._shape)).reshape(self._shape)
 
     def _singly(self, members: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(self._cells.take(members, axis=0, mode="clip").ravel(), weights, self._size)
+        digits = self._digits_of_cell.take(self._cells.take(members, axis=0, mode="clip"), axis=0, mode="clip")
+        return np.bincount(digits.ravel(), weights, self._digit_size)
 
     def _jointly(self, members: np.ndarray) -> np.ndarray:
-        joint = np.zeros(self._joint_size, np.intp)
-        for first in range(0, len(members), _CACHED_ROWS):
-            cells = self._joint_cells.take(members[first : first + _CACHED_ROWS], axis=0, mode="clip")
-            joint += np.bincount(cells.ravel(), minlength=len(joint))
-        return np.bincount(self._targets, joint.astype(float).take(self._sources, mode="clip"), self._size)
+        def counted(first: int) -> np.ndarray:
+            cells = self._cells.take(members[first : first + _CACHED_ROWS], axis=0, mode="clip")
+            return np.bincount(cells.ravel(), minlength=len(self._digits_of_cell))
+
+        joint = reduce(iadd, map(counted, range(0, len(members), _CACHED_ROWS))).reshape(self._joint_shape)
+        return np.concatenate([np.einsum("tab->ta", joint), np.einsum("tab->tb", joint)], axis=None)
 
 
 def _groups(widths: Sequence[int], room: int) -> list[list[int]]:

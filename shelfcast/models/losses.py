@@ -11,6 +11,8 @@ import numpy as np
 _CELL_SCALE = 1e-3
 _CELLS_PER_SIDE = 22
 _CELLS = 2 * _CELLS_PER_SIDE + 1
+# The cell numbers of this many rows stay in the processor's cache.
+_CACHED_ROWS = 50_000
 
 # Takes each row's leaf and the number of leaves.
 LeafStatistics = Callable[[np.ndarray, int], np.ndarray]
@@ -58,8 +60,19 @@ class PinballLoss(_Loss):
 
     def statistics_of(self, weights: np.ndarray, residuals: np.ndarray) -> LeafStatistics:
         cells = np.rint(2 * np.arcsinh(residuals.astype(np.float32) / _CELL_SCALE))
-        cells = (cells.clip(-_CELLS_PER_SIDE, _CELLS_PER_SIDE) + _CELLS_PER_SIDE).astype(np.intp)
-        return lambda leaves, count: np.bincount(leaves * _CELLS + cells, weights, count * _CELLS).reshape(count, -1)
+        cells = (cells.clip(-_CELLS_PER_SIDE, _CELLS_PER_SIDE) + _CELLS_PER_SIDE).astype(np.uint8)
+        weighted = np.flatnonzero(weights != 1)
+        further_copies = weights[weighted] - 1
+
+        def of_leaves(leaves: np.ndarray, count: int) -> np.ndarray:
+            size = count * _CELLS
+            places = leaves.astype(np.min_scalar_type(size)) * _CELLS + cells
+            counts = np.bincount(places[weighted], further_copies, size).astype(float)
+            for first in range(0, len(places), _CACHED_ROWS):
+                counts += np.bincount(places[first : first + _CACHED_ROWS], minlength=size)
+            return counts.reshape(count, -1)
+
+        return of_leaves
 
     def best_shift(self, statistics: np.ndarray) -> np.ndarray:
         reached = statistics.cumsum(axis=1)

@@ -6,7 +6,8 @@ tree their values. Sums are exact, so the result does not depend on how the rows
 
 A quantile's gradient changes only where a prediction crosses its target. So its sums can be carried from pass to pass,
 and corrected by just those rows and by the rows on the smaller side of each new split. Trees often agree in their
-upper splits, where the sides are largest, and a side that several trees have is counted once.
+upper splits, where the sides are largest, and a side that several trees have is counted once. Large blocks keep their
+residuals from pass to pass too, and are now and then sorted by the trees' leaves, so a side's rows lie together.
 """
 
 from __future__ import annotations
@@ -14,27 +15,32 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.models.array_sums import KEYED_ARRAYS, keyed_array, pack, partial_sums, unpack
 from shelfcast.models.histograms import FlagCounts, GradientSums, on_grid
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.trees import BinnedRows, Path, bounds_of, leaves_of, paths_to, split_leaves
-from shelfcast.session import freeing_shuffles
+from shelfcast.session import checkpointed, freeing_shuffles
 
 # A block is some rows of one model as packed arrays: bin numbers, copies, a hash of each row, and residuals.
 BLOCKS = "model int, codes binary, weights binary, lots binary, residuals binary"
+_ARRAYS = ("codes", "weights", "lots", "residuals")
+_SUMS_OR_BLOCKS = f"{KEYED_ARRAYS}, {BLOCKS}"
 _STEPS = "key bigint, trees binary, smaller binary, sums binary"
 
 # With more map tasks than this, their sums are added up in two steps.
 _TASKS_PER_REDUCER = 256
 # Rows whose gradient has changed are gathered from block to block until there are this many.
 _CHANGED_ROWS = 8_000
+# The leaves of this many trees part a block into groups of a few rows.
+_GUIDE_TREES = 5
 _MIN_GAIN = 1e-9
 
 
@@ -82,15 +88,55 @@ class Lacking(NamedTuple):
     newest: np.ndarray
 
 
+class TrainingRows:
+    """The ``BLOCKS`` of one training, from pass to pass.
+
+    If they are ``kept``, a pass leaves them on the executors with the residuals that it worked with, so each tree is
+    applied only once. At most two versions are held, and lost blocks follow again from the last checkpoint.
+    """
+
+    def __init__(self, blocks: DataFrame, kept: bool):
+        self.blocks, self.kept = blocks, kept
+        # Whether the next pass also sorts the rows of the blocks that it keeps.
+        self.sorts = False
+        self._versions: list[DataFrame] = []
+
+    def sums(self, lacking: Mapping[int, Lacking], waves: Sequence[Wave]) -> DataFrame:
+        """Every task's sums by wave, as ``KEYED_ARRAYS``."""
+        if not (self.kept and (self.sorts or any(map(len, chain.from_iterable(lacking.values()))))):
+            return self.blocks.mapInArrow(partial(_task_sums, lacking=lacking, waves=waves), KEYED_ARRAYS)
+        self._release(but_last=1)
+        count = partial(_sums_and_blocks, lacking=lacking, waves=waves, sorts=self.sorts)
+        both = self.blocks.mapInArrow(count, _SUMS_OR_BLOCKS).persist()
+        self._versions.append(both)
+        self.blocks = both.where("model IS NOT NULL").drop("key", "array")
+        return both.where("key IS NOT NULL").select("key", "array")
+
+    def checkpoint(self, lacking: Mapping[int, np.ndarray]) -> None:
+        """Put these models' blocks in the shared folder, with residuals that no longer lack these trees."""
+        blocks = self.blocks.where(F.col("model").isin(*lacking))
+        self.blocks = checkpointed(with_trees_applied(blocks, lacking) if any(map(len, lacking.values())) else blocks)
+        self.close()
+
+    def close(self) -> None:
+        """Free what the executors hold."""
+        self._release(but_last=0)
+
+    def _release(self, but_last: int) -> None:
+        while len(self._versions) > but_last:
+            self._versions.pop(0).unpersist()
+
+
 def advance(
-    blocks: DataFrame,
+    rows: TrainingRows,
     tasks: int,
     lacking: Mapping[int, Lacking],
     carried: Sequence[bytes | None],
     waves: Sequence[Wave],
 ) -> list[Step]:
     """Each wave, one step further. ``carried`` has the sums of each wave's last step, whose size the settings bound."""
-    last_sums = blocks.sparkSession.sparkContext.broadcast(carried)
+    spark = rows.blocks.sparkSession
+    last_sums = spark.sparkContext.broadcast(carried)
 
     def decide(group: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = group[0].as_py()
@@ -105,12 +151,12 @@ def advance(
             step.update(smaller=pack(smaller), sums=pack(counts.astype(np.min_scalar_type(int(counts.max())))))
         yield pa.record_batch({"key": [key], **{name: pa.array([value], pa.binary()) for name, value in step.items()}})
 
-    sums = blocks.mapInArrow(partial(_task_sums, lacking=lacking, waves=waves), KEYED_ARRAYS)
+    sums = rows.sums(lacking, waves)
     sums = partial_sums(sums) if tasks > _TASKS_PER_REDUCER else sums
     # Dealt in turn, the large sums of old waves and the small ones of young waves load all tasks alike.
     dealt = sums.withColumn("wave", sums["key"].cast("int")).repartitionById(min(tasks, len(waves)), "wave")
     try:
-        with freeing_shuffles(blocks.sparkSession):
+        with freeing_shuffles(spark):
             steps = sorted(dealt.groupBy("wave").applyInArrow(decide, _STEPS).collect())
     finally:
         last_sums.destroy()
@@ -121,27 +167,43 @@ def with_trees_applied(blocks: DataFrame, lacking: Mapping[int, np.ndarray]) ->
     """The blocks with residuals that no longer lack these trees."""
 
     def applied(block: dict) -> bytes:
-        return pack(block["residuals"] - BinnedRows(block["codes"]).total(lacking[block["model"]]))
+        return pack(unpack(block["residuals"]) - BinnedRows(unpack(block["codes"])).total(lacking[block["model"]]))
 
     def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-        residuals = pa.array([applied(block) for block in _unpacked([batch])], pa.binary())
+        residuals = pa.array([applied(block) for block in _stored([batch])], pa.binary())
         return batch.drop_columns("residuals").append_column("residuals", residuals)
 
     return blocks.mapInArrow(partial(map, apply), BLOCKS)
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _stored(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for row in range(len(batch)):
-            [block] = batch.slice(row, 1).to_pylist()
-            yield {name: value if name == "model" else unpack(value) for name, value in block.items()}
+            yield from batch.slice(row, 1).to_pylist()
+
+
+def _sums_and_blocks(
+    batches: Iterable[pa.RecordBatch], lacking: Mapping[int, Lacking], waves: Sequence[Wave], sorts: bool
+) -> Iterator[pa.RecordBatch]:
+    """``_SUMS_OR_BLOCKS``: each row has nulls in the columns of the other kind."""
+    types = {"key": pa.int64(), "array": pa.binary(), "model": pa.int32(), **dict.fromkeys(_ARRAYS, pa.binary())}
+    nulls = {name: pa.nulls(1, kind) for name, kind in types.items()}
+    for row in _task_sums(batches, lacking, waves, keeps=True, sorts=sorts):
+        yield pa.record_batch(nulls | dict(zip(row.column_names, row.columns)))
 
 
 def _task_sums(
-    batches: Iterable[pa.RecordBatch], lacking: Mapping[int, Lacking], waves: Sequence[Wave]
+    batches: Iterable[pa.RecordBatch],
+    lacking: Mapping[int, Lacking],
+    waves: Sequence[Wave],
+    keeps: bool = False,
+    sorts: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """The sums of a task's blocks by wave. Blocks come model by model, so only one model's sums are held at a time."""
-    for model, blocks in groupby(_unpacked(batches), lambda block: block["model"]):
+    """The sums of a task's blocks by wave. Blocks come model by model, so only one model's sums are held at a time.
+
+    A task that ``keeps`` its blocks gives them back among the sums.
+    """
+    for model, blocks in groupby(_stored(batches), lambda block: block["model"]):
         own = {key: wave for key, wave in enumerate(waves) if wave.model == model}
         if not own:
             continue
@@ -152,23 +214,40 @@ def _task_sums(
             block = _Block(stored, lacking[model], own[min(own)])
             for tally in tallies:
                 tally.add(block)
+            if keeps:
+                yield block.packed(_guides(own.values()) if sorts else [])
         for tally in tallies:
             yield from tally.totals()
 
 
+def _guides(waves: Iterable[Wave]) -> list[np.ndarray]:
+    """The trees by whose leaves rows are sorted: one from each of the oldest waves, the last with the largest leaves."""
+    return [wave.trees[0] for wave in islice(waves, _GUIDE_TREES)]
+
+
 class _Block:
     """A stored block with its ``residuals`` of this pass and those ``before``; ``wave`` is any of its model's."""
 
     def __init__(self, stored: dict, lacking: Lacking, wave: Wave):
-        self.rows, self.weights, self.lots = BinnedRows(stored["codes"]), stored["weights"], stored["lots"]
-        self.settings, self.bins = wave.settings, wave.bins
-        self.before = stored["residuals"] - self.rows.total(lacking.earlier)
+        codes, self.weights, self.lots, residuals = (unpack(stored[name]) for name in _ARRAYS)
+        self.stored, self.rows, self.settings, self.bins = stored, BinnedRows(codes), wave.settings, wave.bins
+        self.before = residuals - self.rows.total(lacking.earlier)
         self.residuals = self.before - self.rows.total(lacking.newest)
 
     @cached_property
     def gradient(self) -> GradientSums:
         return GradientSums(self.rows, self.weights, self.settings.loss.gradient(self.residuals), self.bins)
 
+    def packed(self, guides: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """A row of ``BLOCKS`` with this pass's residuals, sorted by the leaves of any ``guides``; copies stay last."""
+        changed = {"residuals": self.residuals}
+        if guides:
+            order = np.lexsort([*(self.rows.ranks(tree)[0] for tree in guides), self.weights > 1])
+            arrays = zip(_ARRAYS, (self.rows.codes, self.weights, self.lots, self.residuals))
+            changed = {name: array.take(order, axis=-1) for name, array in arrays if len(array)}
+        packed = {name: [pack(changed[name]) if name in changed else self.stored[name]] for name in _ARRAYS}
+        return pa.record_batch({"model": pa.array([self.stored["model"]], pa.int32()), **packed})
+
 
 def _is_drawn(lots: np.ndarray, multiplier: np.uint64, fraction: float) -> np.ndarray:
     return lots * multiplier < np.uint64(int(fraction * 2**64))
@@ -199,7 +278,7 @@ class _Tally:
     def _statistics(self, block: _Block) -> Iterator[np.ndarray]:
         of_leaves = block.settings.loss.statistics_of(block.weights, block.residuals)
         for ranks, leaves in map(block.rows.ranks, self.wave.trees):
-            yield of_leaves(ranks.astype(np.intp), len(leaves))[leaves.argsort()]
+            yield of_leaves(ranks, len(leaves))[leaves.argsort()]
 
     def _counts(self, block: _Block) -> Iterator[np.ndarray]:
         rows, gradient, fraction = block.rows, block.gradient, block.settings.row_fraction
@@ -267,9 +346,9 @@ class _Corrections:
             for tree in trees:
                 parts.append(tree.changes)
                 if tree.sides:
-                    counts = np.array([side.counts for side in tree.sides], np.int64)[:, :, tree.inputs]
+                    counts = np.array([side.counts for side in tree.sides], np.int64).take(tree.inputs, axis=2)
                     parts += [counts.sum(axis=1), counts[:, 1]]
-            largest = max(np.abs(part).max() for part in parts)
+            largest = max(max(part.max(), -part.min()) for part in parts)
             yield keyed_array(key, np.concatenate(parts, dtype=np.min_scalar_type(-largest - 1)))
 
     def _trees(self, wave: Wave) -> Iterator[_CarriedTree]:
@@ -288,10 +367,10 @@ class _Corrections:
         rows, self.changed = BinnedRows(codes), []
         for tree in chain.from_iterable(self.trees.values()):
             _, width, bins = tree.changes.shape
-            cells = rows.places(tree.nodes, leaves_of(tree.nodes)) * (width * bins) + np.arange(width)[:, None] * bins
-            cells += codes[tree.inputs]
-            drawn = _drawn(amounts, lots, tree.multiplier, self.fraction)
-            np.add.at(tree.changes.reshape(-1), cells.ravel(), np.tile(drawn, width))
+            firsts = rows.places(tree.nodes, leaves_of(tree.nodes)) * (width * bins)
+            drawn, changes = _drawn(amounts, lots, tree.multiplier, self.fraction), tree.changes.reshape(-1)
+            for place, number in enumerate(tree.inputs.tolist()):
+                np.add.at(changes[place * bins :], firsts + codes[number], drawn)
 
 
 def _corrected(wave: Wave, last_sums: np.ndarray, corrections: np.ndarray) -> np.ndarray:

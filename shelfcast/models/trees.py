@@ -64,7 +64,9 @@ class BinnedRows:
         self.widths = [int(own.max(initial=0)) + 1 for own in codes]
         self._all = _packed(np.ones(self.count, bool))
         self._none = np.zeros_like(self._all)
-        self._above = [self._answers(own, width) for own, width in zip(codes, self.widths)]
+        # One large array gets large memory pages, which cost far less to touch first than many small ones.
+        answers = np.zeros((sum(self.widths), len(self._all)), np.uint8)
+        self._above = list(map(self._answers, codes, np.split(answers, np.cumsum(self.widths)[:-1])))
 
     def ranks(self, tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row, where its leaf stands in the second result, which has the leaves from left to right."""
@@ -129,9 +131,9 @@ class BinnedRows:
         ranks, leaves = self.ranks(tree)
         return of_node[leaves].take(ranks, mode="clip")
 
-    def _answers(self, codes: np.ndarray, width: int) -> list[np.ndarray]:
-        """For each bin, the rows whose code is above it. Codes are compared bit by bit, from the lowest."""
-        above = np.zeros((width, len(self._all)), np.uint8)
+    def _answers(self, codes: np.ndarray, above: np.ndarray) -> list[np.ndarray]:
+        """Mark for each bin the rows whose code is ``above`` it. Codes are compared bit by bit, from the lowest."""
+        width = len(above)
         for bit in range((width - 1).bit_length()):
             has_bit, lower, upper = _packed(codes & (1 << bit)), above[: 1 << bit], above[1 << bit : 2 << bit]
             np.bitwise_and(lower[: len(upper)], has_bit, upper)

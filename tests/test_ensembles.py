@@ -13,6 +13,7 @@ from shelfcast.models.ensembles import fit_ensembles
 from shelfcast.models.persistence import models_from_table, models_to_table
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.thresholds import encode
+from tests.support.running import fail
 
 INPUTS = ["level", "noise", "useless"]
 SETTINGS = TreeSettings(rounds=70, learning_rate=0.1, leaves=16, row_fraction=0.9)
@@ -185,3 +186,39 @@ def test_arrays_from_many_tasks_are_added_up_by_key(spark):
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         TreeSettings(**wrong)
+
+
+@pytest.fixture
+def kept_rows(monkeypatch) -> None:
+    """Make few rows take the way of very many."""
+    monkeypatch.setattr(ensembles, "_MIN_CARRIED_ROWS", 0)
+    monkeypatch.setattr(ensembles, "_MIN_KEPT_ROWS", 0)
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 3_000)
+
+
+def cached_tables(spark) -> set[int]:
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
+def test_kept_rows_get_each_tree_once_and_give_the_same_models(spark, models, drafts, kept_rows, monkeypatch):
+    def watched(rows, tasks, lacking, carried, waves):
+        repeated.extend(len(trees.earlier) for trees in lacking.values())
+        versions.append(len(cached_tables(spark) - before))
+        return split_search.advance(rows, tasks, lacking, carried, waves)
+
+    repeated, versions, before = [], [], cached_tables(spark)
+    monkeypatch.setattr(ensembles, "advance", watched)
+    again = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED, started=drafts[2])
+    assert all(np.array_equal(again[name].forest, models[name].forest) for name in WANTED)
+    assert (max(repeated), max(versions), cached_tables(spark) - before) == (0, 2, set())
+
+
+def test_a_training_that_fails_frees_its_kept_rows(spark, models, drafts, kept_rows, monkeypatch):
+    def watched(*arguments):
+        return fail() if cached_tables(spark) - before else split_search.advance(*arguments)
+
+    before = cached_tables(spark)
+    monkeypatch.setattr(ensembles, "advance", watched)
+    with pytest.raises(RuntimeError, match="made up"):
+        fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED, started=drafts[2])
+    assert not cached_tables(spark) - before

@@ -86,3 +86,28 @@ def test_small_batches_are_scored_in_bulk_and_none_is_lost():
     tables = list(in_bulk(pa.table({"row": range(25)}).to_batches(3), rows=10))
     assert list(map(len, tables)) == [12, 12, 1]
     assert pa.concat_tables(tables)["row"].to_pylist() == list(range(25))
+
+
+@pytest.mark.parametrize("bins", [2, 5, 255])
+def test_rows_are_counted_with_any_number_of_bins(bins):
+    random = np.random.default_rng(4)
+    codes = random.integers([[1], [2], [bins], [bins], [bins]], size=(5, ROWS)).astype(np.uint8)
+    flags = random.random(ROWS) < 0.5
+    counts = FlagCounts(trees.BinnedRows(codes), np.ones(ROWS), flags, bins)
+    for size in (1, 300, ROWS):
+        sides = (codes[:, :size][:, flags[:size] == flag] for flag in (False, True))
+        expected = [[np.bincount(own, minlength=bins) for own in side] for side in sides]
+        assert np.array_equal(counts.of(np.arange(size)), expected)
+
+
+def test_a_sorted_block_keeps_every_row_whole_and_has_the_rows_of_a_leaf_together():
+    forest, lots = random_forest(1, 60), np.arange(ROWS, dtype=np.uint64)
+    wave = split_search.Wave(0, TreeSettings(quantile=0.5), 0, forest, None, len(CODES), BINS)
+    arrays = {"codes": CODES, "weights": 1.0 + (lots % 9 == 0), "lots": lots, "residuals": lots / 4}
+    block = pa.record_batch({"model": [0], **{name: [pack(array)] for name, array in arrays.items()}})
+    kept, _ = split_search._sums_and_blocks([block], {0: split_search.Lacking(forest[:0], forest)}, [wave], sorts=True)
+    found = {name: unpack(kept[name][0].as_py()) for name in arrays}
+    arrays["residuals"] -= trees.BinnedRows(CODES).total(forest)
+    assert all(np.array_equal(found[name][..., found["lots"].argsort()], arrays[name]) for name in arrays)
+    ranks, _ = trees.BinnedRows(found["codes"]).ranks(forest[0])
+    assert (np.diff(60 * found["weights"] + ranks) >= 0).all()
