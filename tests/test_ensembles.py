@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import ensembles, split_search, trees
 from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, pack
+from shelfcast.models.demand import with_predictions
 from shelfcast.models.ensembles import fit_ensembles
 from shelfcast.models.persistence import models_from_table, models_to_table
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.thresholds import encode
+from tests.support import running
 from tests.support.running import fail
 
 INPUTS = ["level", "noise", "useless"]
@@ -176,6 +178,19 @@ def test_spark_scores_rows_as_the_model_does(spark, models):
     assert errors["mean"] == pytest.approx(np.sqrt(np.mean(residuals(models["mean"])[TEST["noise"] < 0.5] ** 2)))
 
 
+def test_several_models_score_small_batches_in_one_step_as_each_does_alone(spark, models):
+    mirrored = replace(models["mean"], inputs=tuple(INPUTS[::-1]))
+    several = {**models, "mirrored": mirrored, "shifted": replace(mirrored, edges=mirrored.edges + 0.1)}
+    scored = with_predictions(spark.createDataFrame(TEST), several, list(several))
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    alone = {f"{name} alone": models[name].prediction() for name in ("low", "high")}
+    with running.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        rows = scored.withColumns(alone).toPandas()
+    for name, model in several.items():
+        assert np.array_equal(rows[name], model.predict(TEST[list(model.inputs)].to_numpy()))
+    assert np.array_equal(rows[list(alone)], rows[["low", "high"]])
+
+
 def test_arrays_from_many_tasks_are_added_up_by_key(spark):
     partials = [(number % 2, pack(np.array([[1.0, number // 10]]))) for number in range(400)]
     sums = collect_sums(spark.createDataFrame(partials, KEYED_ARRAYS))
