@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, in_bulk, matrix, pack, task_totals
 from shelfcast.models.histograms import on_grid
@@ -45,6 +46,8 @@ _MIN_CARRIED_ROWS = 50_000
 _MIN_KEPT_ROWS = 600_000
 # What ``TreeModel.levels`` has for a wave that is past growing.
 _GROWN, _FINISHED = -1, -2
+# Encoded rows on their way to one block of a subset.
+_PIECES = pa.schema({"subset": pa.int32(), "part": pa.int32(), "records": pa.binary()})
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,14 +131,13 @@ def fit_ensembles(
     if not wanted:
         return {}
     subsets = list(dict.fromkeys(settings.subset for settings in wanted.values()))
-    examples = _by_subset(rows, inputs, target, subsets).withColumn("lot", F.xxhash64(*inputs, "value"))
+    lot = F.xxhash64(*inputs, "value")
     quantiles = list(dict.fromkeys(settings.quantile for settings in wanted.values()))
-    summaries = _summaries(examples, quantiles)
+    summaries = _summaries(_by_subset(rows, inputs, target, subsets).withColumn("lot", lot), quantiles)
     if not summaries:
         return {}
-    # Copies of a row become one weighted row, so they cannot swell a block.
-    weighted = materialized(examples.groupBy(*examples.columns).count())
-    edges = find_edges(weighted, inputs, bins)
+    weighted = materialized(_weighted(rows, inputs, target, subsets)).withColumn("lot", lot)
+    edges = find_edges(weighted.withColumn("subset", F.lit(0)), inputs, bins, list(map(_copies, range(len(subsets)))))
 
     models = {}
     for name, settings in wanted.items():
@@ -183,6 +185,22 @@ def _by_subset(rows: DataFrame, inputs: Sequence[str], target: str, subsets: lis
     ).where("subset IS NOT NULL")
 
 
+def _copies(subset: int) -> str:
+    return f"copies_in_{subset}"
+
+
+def _weighted(rows: DataFrame, inputs: Sequence[str], target: str, subsets: list[str]) -> DataFrame:
+    """Each distinct row once, with its copies in every subset, so that neither copies nor overlaps swell the work."""
+    membership = {_copies(number): condition for number, condition in enumerate(subsets)}
+    counted = [F.expr(f"if({condition}, 1, 0) AS {name}") for name, condition in membership.items()]
+    return (
+        rows.select(*as_numbers(inputs), F.expr(f"double({target}) AS value"), *counted)
+        .where(" OR ".join(f"{name} = 1" for name in membership))
+        .groupBy(*inputs, "value")
+        .agg(*[F.sum(name).alias(name) for name in membership])
+    )
+
+
 def _summaries(examples: DataFrame, quantiles: list[float | None]) -> dict[int, Row]:
     """Per subset: its distinct rows, roughly, a checksum, and the exact mean or quantile for each of ``quantiles``.
 
@@ -223,16 +241,10 @@ def _deal(settings: list[TreeSettings], sizes: list[int], counts: list[int], tas
     return dealt
 
 
-def _encoded(rows: pa.Table, inputs: Sequence[str], edges: np.ndarray) -> list[np.ndarray]:
-    """The rows' bin numbers, copies, lots and values, which take a quarter of their room."""
-    codes = encode(np.array([np.asarray(rows[name]) for name in inputs]).T, edges)
-    return [codes, *(np.array(rows[name]) for name in ("count", "lot", "value"))]
-
-
 def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) -> tuple[DataFrame, int]:
     """Each model's rows as ``BLOCKS`` with the residuals of its constant, and the number of tasks that hold them.
 
-    A subset's rows are shuffled and encoded once, however many models learn from them.
+    A subset's rows are encoded and then shuffled in bulk, once, however many models learn from them.
     """
     cores = weighted.sparkSession.sparkContext.defaultParallelism
     subsets = [summary.subset for summary in rows_of]
@@ -241,16 +253,31 @@ def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) ->
     dealt = _deal([model.settings for model in models], [summary.size for summary in rows_of], counts, tasks)
     inputs, edges = models[0].inputs, {subset: model.edges for subset, model in zip(subsets, models)}
     starts = [(model.constant, model.settings.row_fraction < 1) for model in models]
+    record = np.dtype([("weight", "f8"), ("lot", "i8"), ("value", "f8"), ("codes", "u1", (len(inputs),))])
+
+    def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bulk in in_bulk(batches):
+            for subset, count in dict(zip(subsets, counts)).items():
+                rows = bulk.filter(np.asarray(bulk[_copies(subset)]) > 0)
+                records = np.empty(len(rows), record)
+                records["codes"] = encode(np.array([np.asarray(rows[name]) for name in inputs]).T, edges[subset]).T
+                for field, name in {"weight": _copies(subset), "lot": "lot", "value": "value"}.items():
+                    records[field] = np.asarray(rows[name])
+                places = records["lot"] % count
+                parts, sizes = np.unique(places, return_counts=True)
+                pieces = np.split(records.take(places.argsort()), sizes.cumsum())[:-1]
+                columns = [np.full(len(parts), subset), parts, [piece.tobytes() for piece in pieces]]
+                yield pa.record_batch(columns, schema=_PIECES)
 
     def pack_blocks(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subset, part, _ = (value.as_py() for value in group)
-        pieces = (_encoded(rows, inputs, edges[subset]) for rows in in_bulk(batches))
-        codes, copies, lots, values = (np.concatenate(arrays, axis=-1) for arrays in zip(*pieces))
-        weights, order = copies.astype(float), likeness_order(codes)
+        rows = np.frombuffer(b"".join(piece for batch in batches for piece in batch["records"].to_pylist()), record)
+        codes = rows["codes"].T.copy()
+        weights, order = rows["weight"], likeness_order(codes)
         # Rows without copies come first, where they are counted without their weights.
         order = order[np.argsort(weights[order] > 1, kind="stable")]
         codes, weights = pack(codes.take(order, axis=1)), pack(weights[order])
-        lots, values = lots.view(np.uint64)[order], on_grid(values[order])
+        lots, values = rows["lot"][order].view(np.uint64), on_grid(rows["value"][order])
         for key, (constant, draws_rows) in enumerate(starts):
             if subsets[key] == subset:
                 block = {
@@ -263,9 +290,8 @@ def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) ->
                 }
                 yield pa.record_batch(block)
 
-    parts = ", ".join(f"{subset}, {count}" for subset, count in dict(zip(subsets, counts)).items())
     blocks = (
-        weighted.withColumn("part", F.expr(f"int(pmod(lot, map({parts})[subset]))"))
+        weighted.mapInArrow(encode_pieces, from_arrow_schema(_PIECES))
         .withColumn("task", F.expr(f"part + subset * {max(counts)}"))
         .repartitionById(tasks, "task")
         .groupBy("subset", "part", "task")

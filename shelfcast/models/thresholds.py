@@ -12,15 +12,25 @@ from shelfcast.operators.ordering import ranked_values
 from shelfcast.session import materialized
 
 
-def find_edges(examples: DataFrame, inputs: Sequence[str], bins: int) -> dict[int, np.ndarray]:
-    """Per ``subset`` and input, the least value of every bin but the first; each row stands for ``count`` copies.
+def find_edges(
+    examples: DataFrame, inputs: Sequence[str], bins: int, copies: Sequence[str] = ("count",)
+) -> dict[int, np.ndarray]:
+    """Per subset and input, the least value of every bin but the first.
+
+    The ``copies`` columns tell how often a row occurs in its ``subset`` and in the ones that follow.
 
     An input with few values gets a bin for each, however rare it is. Otherwise the quantiles lie closer together
     towards both ends, where best sellers and deep discounts are.
     """
     key = ["subset", "input"]
-    cells = examples.select("subset", "count", F.posexplode(F.array(*inputs)).alias("input", "value"))
-    counts = materialized(cells.groupBy(*key, "value").agg(F.sum("count").alias("count")))
+    cells = examples.select("subset", *copies, F.posexplode(F.array(*inputs)).alias("input", "value"))
+    counts = materialized(
+        cells.groupBy(*key, "value")
+        .agg(F.array(*map(F.sum, copies)).alias("counts"))
+        .select(*key, "value", F.posexplode("counts").alias("later", "count"))
+        .where("count > 0")
+        .selectExpr("subset + later AS subset", "input", "value", "count")
+    )
     share = (F.col("first_rank") + F.col("count") / 2) / F.col("n")
     own_bin = F.when(F.col("values") <= bins, F.col("value"))
     lows = (

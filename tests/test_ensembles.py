@@ -132,6 +132,23 @@ def test_row_order_blocks_checkpoints_and_other_models_do_not_change_a_model(spa
     assert np.array_equal(again["mean"].forest, models["mean"].forest)
 
 
+def test_overlapping_subsets_store_a_row_once_and_give_the_models_of_their_own_rows(spark, monkeypatch):
+    def watched(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    stored, store, stumps = [], ensembles.materialized, replace(SETTINGS, rounds=2, leaves=2)
+    monkeypatch.setattr(ensembles, "materialized", watched)
+    rows = spark.createDataFrame(pd.concat([TRAIN[:3_000].assign(day=1), TRAIN[2_000:].assign(day=2)]))
+    wanted = {subset: replace(stumps, subset=subset) for subset in ("day <= 1", "day <= 2")}
+    together = fit_ensembles(rows, INPUTS, "y", wanted)
+    assert stored[0].count() == len(TRAIN)
+    for subset in wanted:
+        alone = fit_ensembles(rows.where(subset), INPUTS, "y", {"alone": stumps})["alone"]
+        assert np.array_equal(together[subset].edges, alone.edges)
+        assert np.array_equal(together[subset].forest, alone.forest)
+
+
 def test_saved_drafts_are_continued_to_the_same_models_also_by_very_many_tasks(spark, models, drafts, monkeypatch):
     monkeypatch.setattr(split_search, "_TASKS_PER_REDUCER", 0)
     started = models_from_table(models_to_table(spark, drafts[-2]))
