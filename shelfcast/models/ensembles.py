@@ -4,6 +4,7 @@ Spark ML's boosting has no quantile loss and no leaf limit, and takes one pass p
 models of 300 trees. Here trees overlap instead. Each pass (``split_search``) starts a *wave* of new trees, deepens the
 trees of all earlier waves by a level, and finishes the oldest wave, whose leaf values then join the model. Every step
 works on the residuals of the model as it stands, and all models share each pass, so those 900 trees take 45 passes.
+On many rows, quantile models take their passes side by side instead, so one counts while another waits for its splits.
 
 Only trees and their sums leave the executors, and their size follows from the settings. The rows lie in the shared
 folder, so a lost executor costs part of a few passes, and the same rows give the same model on any cluster.
@@ -14,9 +15,12 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import CancelledError
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
+from threading import Event, Lock
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,7 @@ from shelfcast.models.settings import TreeSettings
 from shelfcast.models.split_search import BLOCKS, Lacking, Step, TrainingRows, Wave, advance
 from shelfcast.models.thresholds import encode, find_edges
 from shelfcast.models.trees import LAST_BIN, BinnedRows, likeness_order, unsplit_forest
-from shelfcast.session import checkpointed, materialized, spread
+from shelfcast.session import checkpointed, freeing_shuffles, materialized, side_by_side, spread
 
 # The bins of each input, as in Spark ML.
 BINS = 32
@@ -44,6 +48,10 @@ _MIN_BLOCK_ROWS = 8_192
 _MIN_CARRIED_ROWS = 50_000
 # A core applies the same trees again to fewer rows in less time than it takes to keep their residuals.
 _MIN_KEPT_ROWS = 600_000
+# With fewer rows for each core, the further Spark jobs cost more than passes of their own save the models.
+_MIN_APART_ROWS = 100_000
+# Models that take their own passes have this many tasks for each core between them, as some are always waiting.
+_TASKS_PER_CORE = 1.5
 # What ``TreeModel.levels`` has for a wave that is past growing.
 _GROWN, _FINISHED = -1, -2
 # Encoded rows on their way to one block of a subset.
@@ -121,7 +129,7 @@ def fit_ensembles(
     on_progress: Callable[[dict[str, TreeModel]], None] | None = None,
     bins: int = BINS,
 ) -> dict[str, TreeModel]:
-    """Train all ``wanted`` models in the same passes; each comes out as it would alone.
+    """Train all ``wanted`` models together; each comes out as it would alone.
 
     A model whose subset is empty is left out. ``on_progress`` gets the unfinished models every few passes. Passed back
     as ``started``, they are continued to exactly the same result, unless rows or settings have changed.
@@ -151,9 +159,13 @@ def fit_ensembles(
     carries = max(summary.size for summary in rows_of) >= _MIN_CARRIED_ROWS
     # A model of the mean counts all rows anew in each pass, beside which applying its trees costs little.
     carried = sum(summary.size for summary, model in zip(rows_of, models.values()) if model.settings.quantile)
-    kept = carried >= _MIN_KEPT_ROWS * rows.sparkSession.sparkContext.defaultParallelism
-    blocks, tasks = _blocks(weighted, list(models.values()), rows_of)
-    with closing(TrainingRows(blocks, kept)) as training_rows:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    kept = carried >= _MIN_KEPT_ROWS * cores
+    if len(models) > 1 and carried >= _MIN_APART_ROWS * cores:
+        return _trained_apart(models, weighted, rows_of, kept, carries, on_progress)
+    dealt, tasks = _shared_tasks(list(models.values()), rows_of, cores)
+    blocks = _blocks(weighted, list(models.values()), rows_of, dealt, tasks)
+    with closing(TrainingRows(_placed(blocks, tasks), kept)) as training_rows:
         return _trained(models, training_rows, tasks, carries, on_progress)
 
 
@@ -241,16 +253,31 @@ def _deal(settings: list[TreeSettings], sizes: list[int], counts: list[int], tas
     return dealt
 
 
-def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) -> tuple[DataFrame, int]:
-    """Each model's rows as ``BLOCKS`` with the residuals of its constant, and the number of tasks that hold them.
-
-    A subset's rows are encoded and then shuffled in bulk, once, however many models learn from them.
-    """
-    cores = weighted.sparkSession.sparkContext.defaultParallelism
+def _shared_tasks(models: list[TreeModel], rows_of: list[Row], cores: int) -> tuple[dict[int, list[int]], int]:
+    """For models that share their passes: the task of each of their blocks, and the number of tasks."""
     subsets = [summary.subset for summary in rows_of]
     counts = [_block_count(summary.size, subsets.count(summary.subset), len(models), cores) for summary in rows_of]
     tasks = min(sum(counts), cores * math.ceil(sum(counts) / cores / BLOCKS_PER_TASK))
-    dealt = _deal([model.settings for model in models], [summary.size for summary in rows_of], counts, tasks)
+    return _deal([model.settings for model in models], [summary.size for summary in rows_of], counts, tasks), tasks
+
+
+def _own_tasks(sizes: list[int], cores: int) -> dict[int, list[int]]:
+    """For models that take their own passes: the task of each of their blocks, numbered from 0 for each model."""
+    dealt = {}
+    for key, size in enumerate(sizes):
+        tasks = math.ceil(max(_TASKS_PER_CORE * cores * size / sum(sizes), size / BLOCK_ROWS / BLOCKS_PER_TASK))
+        dealt[key] = list(range(tasks)) * math.ceil(size / BLOCK_ROWS / tasks)
+    return dealt
+
+
+def _blocks(
+    weighted: DataFrame, models: list[TreeModel], rows_of: list[Row], dealt: dict[int, list[int]], tasks: int
+) -> DataFrame:
+    """Each model's rows as ``BLOCKS`` with the residuals of its constant, and the ``task`` that each is ``dealt`` to.
+
+    A subset's rows are encoded and then shuffled in bulk, once, however many models learn from them.
+    """
+    subsets, counts = [summary.subset for summary in rows_of], [len(dealt[key]) for key in range(len(models))]
     inputs, edges = models[0].inputs, {subset: model.edges for subset, model in zip(subsets, models)}
     starts = [(model.constant, model.settings.row_fraction < 1) for model in models]
     record = np.dtype([("weight", "f8"), ("lot", "i8"), ("value", "f8"), ("codes", "u1", (len(inputs),))])
@@ -290,14 +317,60 @@ def _blocks(weighted: DataFrame, models: list[TreeModel], rows_of: list[Row]) ->
                 }
                 yield pa.record_batch(block)
 
-    blocks = (
+    return (
         weighted.mapInArrow(encode_pieces, from_arrow_schema(_PIECES))
         .withColumn("task", F.expr(f"part + subset * {max(counts)}"))
         .repartitionById(tasks, "task")
         .groupBy("subset", "part", "task")
         .applyInArrow(pack_blocks, f"{BLOCKS}, task int")
     )
-    return checkpointed(blocks.repartitionById(tasks, "task").sortWithinPartitions("model").drop("task")), tasks
+
+
+def _placed(blocks: DataFrame, tasks: int) -> DataFrame:
+    """The blocks in the shared folder, each in its ``task``."""
+    return checkpointed(blocks.repartitionById(tasks, "task").sortWithinPartitions("model").drop("task"))
+
+
+def _trained_apart(
+    models: dict[str, TreeModel],
+    weighted: DataFrame,
+    rows_of: list[Row],
+    kept: bool,
+    carries: bool,
+    on_progress: Callable[[dict[str, TreeModel]], None] | None,
+) -> dict[str, TreeModel]:
+    """Give each model its own tasks and passes.
+
+    A task then sets up and sends the sums of one model only, and no model waits for another's slowest task. If one
+    fails, the others stop at their next draft.
+    """
+    spark, names = weighted.sparkSession, list(models)
+    dealt = _own_tasks([summary.size for summary in rows_of], spark.sparkContext.defaultParallelism)
+    parts = sum({summary.subset: len(dealt[key]) for key, summary in enumerate(rows_of)}.values())
+    blocks = checkpointed(_blocks(weighted, list(models.values()), rows_of, dealt, parts))
+    newest, unsaved, lock, stopped = dict(models), [], Lock(), Event()
+
+    def report(draft: dict[str, TreeModel]) -> None:
+        with lock:
+            if stopped.is_set():
+                raise CancelledError
+            newest.update(draft)
+            unsaved.extend(draft)
+            if on_progress and len(unsaved) >= len(models):
+                unsaved.clear()
+                on_progress(dict(newest))
+
+    def train(key: int) -> None:
+        name, tasks = names[key], max(dealt[key]) + 1
+        own = blocks.where(F.col("model") == key).withColumn("model", F.lit(0))
+        with closing(TrainingRows(_placed(own, tasks), kept)) as rows:
+            finished = _trained({name: models[name]}, rows, tasks, carries, report)
+        with lock:
+            newest.update(finished)
+
+    with freeing_shuffles(spark):
+        side_by_side(spark, [partial(train, key) for key in dealt], stopped)
+    return newest
 
 
 def _trained(

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import AbstractContextManager, contextmanager
+from threading import Event
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A table up to this size is one task's work, however its keys are spread.
 TASK_BYTES = 32 * 1024 * 1024
 # Spark reads no file in pieces smaller than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# More jobs at a time than this would only queue for the same cores.
+_MAX_JOBS = 16
 PARQUET_OPTIONS = {"compression": "zstd"}
 
 _START_SETTINGS = {
@@ -91,6 +99,26 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) <= cores * _MIN_SPLIT_BYTES else rows
 
 
+def side_by_side(
+    spark: SparkSession, jobs: Sequence[Callable[[], Result]], stopped: Event | None = None
+) -> list[Result]:
+    """The results of jobs that run at the same time, so that each fills the cores that the others leave idle.
+
+    The first failure sets ``stopped``, and is raised once no job is running any more.
+    """
+    with ThreadPoolExecutor(_MAX_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        try:
+            for ended in as_completed(running):
+                ended.result()
+        except BaseException:
+            if stopped:
+                stopped.set()
+            pool.shutdown(cancel_futures=True)
+            raise
+    return [job.result() for job in running]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""

@@ -254,3 +254,41 @@ def test_a_training_that_fails_frees_its_kept_rows(spark, models, drafts, kept_r
     with pytest.raises(RuntimeError, match="made up"):
         fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED, started=drafts[2])
     assert not cached_tables(spark) - before
+
+
+def test_models_with_passes_of_their_own_equal_those_that_share_them(spark, models, drafts, kept_rows, monkeypatch):
+    def watched(rows, tasks, lacking, carried, waves):
+        models_per_pass.add(len(lacking))
+        return split_search.advance(rows, tasks, lacking, carried, waves)
+
+    models_per_pass, saved, before = set(), [], cached_tables(spark)
+    monkeypatch.setattr(ensembles, "advance", watched)
+    monkeypatch.setattr(ensembles, "_MIN_APART_ROWS", 0)
+    again = fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED, drafts[-2], saved.append)
+    assert all(np.array_equal(again[name].forest, models[name].forest) for name in WANTED)
+    assert (models_per_pass, cached_tables(spark) - before) == ({1}, set())
+    assert list(again) == list(saved[0]) == list(WANTED)
+    assert all(np.array_equal(saved[0][name].forest, drafts[-1][name].forest) for name in WANTED)
+
+
+def test_models_of_unequal_subsets_get_all_their_rows_in_their_own_tasks(spark, kept_rows, monkeypatch):
+    brief, rows = replace(WANTED["low"], rounds=2, leaves=2), spark.createDataFrame(TRAIN)
+    wanted = {subset: replace(brief, subset=subset) for subset in ("false", "useless < 0.1", "true")}
+    shared = fit_ensembles(rows, INPUTS, "y", wanted)
+    monkeypatch.setattr(ensembles, "_MIN_APART_ROWS", 0)
+    apart = fit_ensembles(rows, INPUTS, "y", wanted)
+    assert list(apart) == list(shared) == ["useless < 0.1", "true"]
+    assert all(np.array_equal(apart[name].forest, shared[name].forest) for name in shared)
+
+
+def test_a_model_that_fails_stops_those_beside_it(spark, kept_rows, monkeypatch):
+    def watched(rows, tasks, lacking, carried, waves):
+        passes.append(waves[0].settings.quantile)
+        return fail() if waves[0].settings.quantile else split_search.advance(rows, tasks, lacking, carried, waves)
+
+    passes, before = [], cached_tables(spark)
+    monkeypatch.setattr(ensembles, "advance", watched)
+    monkeypatch.setattr(ensembles, "_MIN_APART_ROWS", 0)
+    with pytest.raises(RuntimeError, match="made up"):
+        fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED)
+    assert passes.count(None) <= 2 * ensembles.CHECKPOINT_PASSES and not cached_tables(spark) - before
