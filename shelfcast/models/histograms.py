@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import iadd
 
 import numpy as np
 
-from shelfcast.models.trees import BinnedRows
+from shelfcast.models.trees import BinnedRows, set_bits
 
 _GRID = 2.0**20
 # The cell numbers of this many rows stay in the processor's cache.
 _CACHED_ROWS = 8_000
 # Rows are counted digit by digit if the joint tables have more cells than this for each of them.
 _CELLS_PER_ROW = 16
+# Starting one more count takes as long as counting this many rows, plus that share of the block's rows.
+_START_ROWS, _START_SHARE = 2_000, 0.002
+# How much two sets of rows differ is estimated from this many bytes of their marks.
+_PROBED_BYTES = 512
 
 
 def on_grid(values: np.ndarray | float) -> np.ndarray:
@@ -106,6 +110,35 @@ class FlagCounts:
             counts = counts + self._singly(weighted, self._weights[weighted].repeat(self._joint_shape[0]))
         return np.bincount(self._targets, counts[self._sources], math.prod(self._shape)).reshape(self._shape)
 
+    def of_each(self, sets: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """The place and the counts of each of some sets of rows, given as ``BinnedRows.marks``, in no fixed order.
+
+        Large sets mostly overlap. Such a set gets the counts of the one most like it, corrected by all rows in which
+        the two differ. Likeness is only estimated, which bears on the time and never on the counts.
+        """
+        size = len(self._weights)
+        probed = np.linspace(0, (size - 1) // 8, _PROBED_BYTES).astype(np.intp)
+        start_cost, large = round((_START_ROWS / size + _START_SHARE) * 8 * _PROBED_BYTES), []
+        for place, marks in enumerate(sets):
+            probe = marks.take(probed).view(np.uint64)
+            if np.bitwise_count(probe).sum() > 2 * start_cost:
+                large.append((place, marks, probe))
+            else:
+                yield place, self.of(set_bits(marks))
+        if not large:
+            return
+        places, marks, probes = zip(*large)
+        counts = {}
+        for own, like in _by_likeness(np.array(probes), start_cost):
+            if like < 0:
+                counts[own] = self.of(set_bits(marks[own]))
+            else:
+                differing = marks[own] ^ marks[like]
+                gained, lost = (set_bits(differing & marks[number]) for number in (own, like))
+                counts[own] = counts[like] + self.of(gained) if len(gained) else counts[like]
+                counts[own] = counts[own] - self.of(lost) if len(lost) else counts[own]
+            yield places[own], counts[own]
+
     def _singly(self, members: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         digits = self._digits_of_cell.take(self._cells.take(members, axis=0, mode="clip"), axis=0, mode="clip")
         return np.bincount(digits.ravel(), weights, self._digit_size)
@@ -119,6 +152,20 @@ class FlagCounts:
         return np.concatenate([np.einsum("tab->ta", joint), np.einsum("tab->tb", joint)], axis=None)
 
 
+def _by_likeness(probes: np.ndarray, start_cost: int) -> Iterator[tuple[int, int]]:
+    """Each set with the earlier one to count it from, or -1 for none. The cheapest to count always comes next."""
+    costs = np.bitwise_count(probes).sum(axis=1, dtype=np.int32)
+    waiting, likes = np.arange(len(probes)), np.full(len(probes), -1)
+    while len(waiting):
+        best = costs.argmin()
+        own, others = waiting[best], waiting != waiting[best]
+        yield own, likes[best]
+        waiting, costs, likes = waiting[others], costs[others], likes[others]
+        from_own = np.bitwise_count(probes[waiting] ^ probes[own]).sum(axis=1, dtype=np.int32) + start_cost
+        likes[from_own < costs] = own
+        costs = np.minimum(costs, from_own)
+
+
 def _groups(widths: Sequence[int], room: int) -> list[list[int]]:
     """The places in ``widths``, alone or in groups whose widths ascend and multiply to at most ``room``."""
     groups, cells = [], []

@@ -327,10 +327,14 @@ class _Corrections:
         old, new = map(block.settings.loss.gradient, (block.before, block.residuals))
         counts = FlagCounts(block.rows, block.weights, old, block.bins)
         sides = sorted(self.sides.values(), key=lambda side: side.path)
-        for side, members in zip(sides, block.rows.members(side.path for side in sides)):
-            if self.fraction < 1:
-                members = members[_is_drawn(block.lots[members], side.multiplier, self.fraction)]
-            np.add(side.counts, counts.of(members), side.counts)
+        paths = [side.path for side in sides]
+        if self.fraction < 1:
+            for side, members in zip(sides, block.rows.members(paths)):
+                drawn = members[_is_drawn(block.lots[members], side.multiplier, self.fraction)]
+                np.add(side.counts, counts.of(drawn), side.counts)
+        else:
+            for place, own in counts.of_each(block.rows.marks(paths)):
+                np.add(sides[place].counts, own, sides[place].counts)
         changed = np.flatnonzero(old != new)
         amounts = block.weights[changed].astype(np.int64) * np.where(new[changed], 1, -1)
         lots = block.lots[changed] if self.fraction < 1 else block.lots[:0]

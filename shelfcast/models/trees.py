@@ -116,7 +116,11 @@ class BinnedRows:
         return total
 
     def members(self, paths: Iterable[Path]) -> Iterator[np.ndarray]:
-        """The ascending numbers of the rows that take each path. Paths in sorted order share most of the work."""
+        """The ascending numbers of the rows that take each path."""
+        return map(set_bits, self.marks(paths))
+
+    def marks(self, paths: Iterable[Path]) -> Iterator[np.ndarray]:
+        """One bit per row for each path, set if the row takes it. Paths in sorted order share most of the work."""
         last, reached = (), [self._all]
         for path in paths:
             while path[: len(reached) - 1] != last[: len(reached) - 1]:
@@ -125,7 +129,7 @@ class BinnedRows:
                 leaving = reached[-1] & self._above[number][last_bin]
                 reached.append(leaving if right else np.bitwise_xor(reached[-1], leaving, leaving))
             last = path
-            yield _set_bits(reached[-1])
+            yield reached[-1]
 
     def _at_leaves(self, tree: np.ndarray, of_node: np.ndarray) -> np.ndarray:
         ranks, leaves = self.ranks(tree)
@@ -141,7 +145,7 @@ class BinnedRows:
         return [*above, *[self._none] * (LAST_BIN + 1 - width)]
 
 
-def _set_bits(bits: np.ndarray) -> np.ndarray:
+def set_bits(bits: np.ndarray) -> np.ndarray:
     """The places of the ones among packed bits. Only the words that have any are unpacked."""
     words = bits.view(np.uint64)
     [filled] = (words != 0).nonzero()

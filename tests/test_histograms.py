@@ -82,6 +82,22 @@ def test_a_side_that_many_trees_share_is_counted_once(monkeypatch):
     assert np.array_equal(unpack(sums["array"][0].as_py()), [0 * side, 0 * side, side, side] * len(forest))
 
 
+def test_overlapping_sets_are_counted_exactly_from_the_rows_in_which_they_differ(monkeypatch):
+    def watched(counts, members):
+        counted.append(len(members))
+        return count(counts, members)
+
+    counted, count, rows = [], FlagCounts.of, trees.BinnedRows(CODES)
+    monkeypatch.setattr(FlagCounts, "of", watched)
+    weights, flags = 1.0 + (np.arange(ROWS) > 25_000), np.random.default_rng(5).random(ROWS) < 0.3
+    paths = [((3, 20 + step, False), (5, step, True)) for step in range(6)]
+    paths += [paths[0], ((3, 19, False),), ((3, 0, False),), ((3, 31, True),)]
+    found = dict(FlagCounts(rows, weights, flags, BINS).of_each(rows.marks(paths)))
+    chosen = [np.all([(CODES[number] > last) == right for number, last, right in path], axis=0) for path in paths]
+    assert all(np.array_equal(found[place], plain_sums(flags, 2, weights * own)) for place, own in enumerate(chosen))
+    assert sum(counted) < np.sum(chosen) / 3
+
+
 def test_small_batches_are_scored_in_bulk_and_none_is_lost():
     tables = list(in_bulk(pa.table({"row": range(25)}).to_batches(3), rows=10))
     assert list(map(len, tables)) == [12, 12, 1]
