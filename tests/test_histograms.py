@@ -98,6 +98,25 @@ def test_overlapping_sets_are_counted_exactly_from_the_rows_in_which_they_differ
     assert sum(counted) < np.sum(chosen) / 3
 
 
+def test_equal_trees_of_a_wave_are_counted_once_and_unequal_ones_each(monkeypatch):
+    def watched(*arguments):
+        counted.append(arguments)
+        return count(*arguments)
+
+    def sums_of(forest):
+        wave = split_search.Wave(0, TreeSettings(), 0, forest, 2, len(CODES), BINS)
+        [sums] = split_search._task_sums([block], {0: split_search.Lacking(forest[:0], forest[:0])}, [wave])
+        return unpack(sums["array"][0].as_py())
+
+    counted, count, forest = [], GradientSums.by_slot, random_forest(2, 5)
+    arrays = {"codes": CODES, "weights": np.ones(ROWS), "lots": np.zeros(0, np.uint64), "residuals": np.ones(ROWS)}
+    block = pa.record_batch({"model": [0], **{name: [pack(array)] for name, array in arrays.items()}})
+    first, second = sums_of(forest[:1]), sums_of(forest[1:])
+    monkeypatch.setattr(GradientSums, "by_slot", watched)
+    assert np.array_equal(sums_of(forest[[0, 0, 0]]), np.concatenate([first] * 3)) and len(counted) == 1
+    assert np.array_equal(sums_of(forest), np.concatenate([first, second]))
+
+
 def test_small_batches_are_scored_in_bulk_and_none_is_lost():
     tables = list(in_bulk(pa.table({"row": range(25)}).to_batches(3), rows=10))
     assert list(map(len, tables)) == [12, 12, 1]
