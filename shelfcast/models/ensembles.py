@@ -46,6 +46,8 @@ CHECKPOINT_PASSES = 5
 _MIN_BLOCK_ROWS = 8_192
 # Blocks that may not depend on the cluster have this many rows until they keep that many cores busy.
 _FIXED_BLOCK_ROWS, _FEW_MACHINES_CORES = 150_000, 24
+# From this many rows on, shuffling them to merge equal ones pays only beyond that many rows for each distinct one.
+_MIN_UNMERGED_ROWS, _MAX_UNMERGED_COPIES = 250_000, 1.2
 # Fewer rows are counted anew in less time than their sums take to be carried to the next pass.
 _MIN_CARRIED_ROWS = 50_000
 # A core applies the same trees again to fewer rows in less time than it takes to keep their residuals.
@@ -209,7 +211,9 @@ def _untrained(
     summaries = _summaries(_by_subset(rows, inputs, target, subsets).withColumn("lot", lot), quantiles)
     if not summaries:
         return {}, None, []
-    weighted = materialized(_weighted(rows, inputs, target, subsets)).withColumn("lot", lot)
+    many = max(summary.size for summary in summaries.values()) >= _MIN_UNMERGED_ROWS
+    mostly_distinct = all(summary.rows <= _MAX_UNMERGED_COPIES * summary.size for summary in summaries.values())
+    weighted = _weighted(rows, inputs, target, subsets, merged=not (many and mostly_distinct)).withColumn("lot", lot)
     edges = find_edges(weighted.withColumn("subset", F.lit(0)), inputs, bins, list(map(_copies, range(len(subsets)))))
 
     models = {}
@@ -233,20 +237,19 @@ def _copies(subset: int) -> str:
     return f"copies_in_{subset}"
 
 
-def _weighted(rows: DataFrame, inputs: Sequence[str], target: str, subsets: list[str]) -> DataFrame:
-    """Each distinct row once, with its copies in every subset, so that neither copies nor overlaps swell the work."""
+def _weighted(rows: DataFrame, inputs: Sequence[str], target: str, subsets: list[str], merged: bool) -> DataFrame:
+    """Each row once, with its copies in every subset. If equal rows are ``merged``, copies do not swell the work."""
     membership = {_copies(number): condition for number, condition in enumerate(subsets)}
     counted = [F.expr(f"if({condition}, 1, 0) AS {name}") for name, condition in membership.items()]
-    return (
-        rows.select(*as_numbers(inputs), F.expr(f"double({target}) AS value"), *counted)
-        .where(" OR ".join(f"{name} = 1" for name in membership))
-        .groupBy(*inputs, "value")
-        .agg(*[F.sum(name).alias(name) for name in membership])
-    )
+    members = rows.select(*as_numbers(inputs), F.expr(f"double({target}) AS value"), *counted)
+    members = members.where(" OR ".join(f"{name} = 1" for name in membership))
+    if not merged:
+        return members
+    return materialized(members.groupBy(*inputs, "value").agg(*[F.sum(name).alias(name) for name in membership]))
 
 
 def _summaries(examples: DataFrame, quantiles: list[float | None]) -> dict[int, Row]:
-    """Per subset: its distinct rows, roughly, a checksum, and the exact mean or quantile for each of ``quantiles``.
+    """Per subset: its rows, roughly the distinct ones, a checksum, and the exact mean or each of ``quantiles``.
 
     A quantile keeps one count per distinct value. Demand comes in whole units, so there are fewer of those than the
     square root of twice the units sold.
@@ -254,6 +257,7 @@ def _summaries(examples: DataFrame, quantiles: list[float | None]) -> dict[int,
     mean = "double(sum(CAST(value AS decimal(18,12)))) / count(*)"
     constants = (mean if q is None else f"percentile_disc({q}) WITHIN GROUP (ORDER BY value)" for q in quantiles)
     summaries = examples.groupBy("subset").agg(
+        F.count("*").alias("rows"),
         F.approx_count_distinct("lot").alias("size"),
         F.expr("string(sum(CAST(lot AS decimal(28,0)))) AS checksum"),
         F.expr(f"array({', '.join(constants)}) AS constants"),

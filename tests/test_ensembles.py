@@ -292,3 +292,23 @@ def test_a_model_that_fails_stops_those_beside_it(spark, kept_rows, monkeypatch)
     with pytest.raises(RuntimeError, match="made up"):
         fit_ensembles(spark.createDataFrame(TRAIN), INPUTS, "y", WANTED)
     assert passes.count(None) <= 2 * ensembles.CHECKPOINT_PASSES and not cached_tables(spark) - before
+
+
+def test_many_rows_are_merged_only_if_many_are_copies_and_give_the_same_models_either_way(spark, monkeypatch):
+    def watched(rows):
+        stored.append(rows)
+        return store(rows)
+
+    stored, store = [], ensembles.materialized
+    wanted = {name: replace(WANTED[name], rounds=2, leaves=2, subset="noise < 0.9") for name in ("mean", "low")}
+    rows = spark.createDataFrame(pd.concat([TRAIN, TRAIN[:200]]))
+    merged = fit_ensembles(rows, INPUTS, "y", wanted)
+    monkeypatch.setattr(ensembles, "materialized", watched)
+    monkeypatch.setattr(ensembles, "_MIN_UNMERGED_ROWS", 0)
+    unmerged = fit_ensembles(rows, INPUTS, "y", wanted)
+    assert not stored
+    for name in wanted:
+        assert np.array_equal(unmerged[name].edges, merged[name].edges)
+        assert np.array_equal(unmerged[name].forest, merged[name].forest)
+    ensembles._untrained(rows.union(rows), INPUTS, "y", wanted, ensembles.BINS)
+    assert len(stored) == 1
