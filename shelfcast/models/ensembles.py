@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, in_bulk, matrix, pack, task_totals
 from shelfcast.models.histograms import on_grid
 from shelfcast.models.settings import TreeSettings
-from shelfcast.models.split_search import BLOCKS, Lacking, Step, TrainingRows, Wave, advance
+from shelfcast.models.split_search import BLOCKS, Lacking, Step, TrainingRows, Wave, advance, inherited_roots
 from shelfcast.models.thresholds import encode, find_edges
 from shelfcast.models.trees import LAST_BIN, BinnedRows, likeness_order, unsplit_forest
 from shelfcast.session import checkpointed, freeing_shuffles, materialized, side_by_side, spread
@@ -422,6 +422,7 @@ def _trained(
     # Per model, the number of trees in the stored residuals, and in those that the last pass worked with.
     applied = seen = [0] * len(models)
     last_steps: dict[tuple[int, int], Step] = {}
+    steps: list[tuple[Wave, Step]] = []
 
     def lacking() -> dict[int, Lacking]:
         return {
@@ -442,6 +443,7 @@ def _trained(
                 applied = seen
         rows.sorts = (passes + 1) % CHECKPOINT_PASSES == 0
         last = [last_steps.get((wave.model, wave.first_tree)) if wave.levels_left else None for wave in waves]
+        last = [step or inherited_roots(wave, steps) for wave, step in zip(waves, last)]
         waves = [replace(wave, smaller=step and step.smaller) for wave, step in zip(waves, last)]
         carried = [step and step.sums for step in last]
         steps = list(zip(waves, advance(rows, tasks, lacking(), carried, waves), strict=True))

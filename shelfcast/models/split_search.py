@@ -163,6 +163,25 @@ def advance(
     return [Step(unpack(step.trees), step.smaller and unpack(step.smaller), step.sums) for step in steps]
 
 
+def inherited_roots(wave: Wave, last_pass: Iterable[tuple[Wave, Step]]) -> Step | None:
+    """A step from which a new wave can carry on, as its roots have the same rows as those that the last pass split.
+
+    None if the trees draw their rows, or use an input that none of those did.
+    """
+    if not wave.carries or wave.settings.row_fraction < 1 or wave.trees["left"].any():
+        return None
+    of_input = {}
+    for earlier, step in last_pass:
+        if earlier.model == wave.model and step.sums and not earlier.trees["left"].any():
+            for (_, inputs, _), sums in zip(earlier.draws(), unpack(step.sums)):
+                of_input.update(zip(inputs, sums))
+    used = [inputs for _, inputs, _ in wave.draws()]
+    if not all(number in of_input for number in chain.from_iterable(used)):
+        return None
+    sums = np.array([[of_input[number] for number in inputs] for inputs in used])
+    return Step(wave.trees, np.zeros(wave.trees.shape, bool), pack(sums))
+
+
 def with_trees_applied(blocks: DataFrame, lacking: Mapping[int, np.ndarray]) -> DataFrame:
     """The blocks with residuals that no longer lack these trees."""
 

@@ -312,3 +312,20 @@ def test_many_rows_are_merged_only_if_many_are_copies_and_give_the_same_models_e
         assert np.array_equal(unmerged[name].forest, merged[name].forest)
     ensembles._untrained(rows.union(rows), INPUTS, "y", wanted, ensembles.BINS)
     assert len(stored) == 1
+
+
+def test_new_trees_take_the_sums_of_their_roots_from_the_last_pass_and_come_out_the_same(spark, monkeypatch):
+    def watched(rows, tasks, lacking, carried, waves):
+        new = (wave for wave in waves if not wave.trees["left"].any())
+        inherited.extend((wave.model, wave.smaller is not None) for wave in new)
+        return split_search.advance(rows, tasks, lacking, carried, waves)
+
+    inherited, rows = [], spark.createDataFrame(TRAIN)
+    median = TreeSettings(rounds=15, leaves=3, max_depth=2, column_fraction=0.7, quantile=0.5)
+    wanted = {"three at a time": median, "one at a time": replace(median, rounds=6, learning_rate=0.3, quantile=0.9)}
+    counted = fit_ensembles(rows, INPUTS, "y", wanted)
+    monkeypatch.setattr(ensembles, "advance", watched)
+    monkeypatch.setattr(ensembles, "_MIN_CARRIED_ROWS", 0)
+    again = fit_ensembles(rows, INPUTS, "y", wanted)
+    assert inherited.count((0, True)) >= 3 and inherited.count((1, False)) > 1
+    assert all(np.array_equal(again[name].forest, counted[name].forest) for name in wanted)
