@@ -13,6 +13,8 @@ from shelfcast.session import TASK_BYTES, estimated_bytes, is_small, materialize
 HOT_ROWS = 20_000
 # Beyond the hottest this many, a key holds under 1/100,000 of the rows and is shuffled like any other.
 MAX_HOT_KEYS = 100_000
+# Keys are first counted in this many slots, which is all that a task then holds and sends on.
+_COUNT_SLOTS = 1 << 15
 # The sieve has at most this many rows of that many 64-bit words: 16 MB, which pass 7% of other rows at 24 M keys.
 SIEVE_ROWS, _SIEVE_WORDS = 1 << 19, 4
 
@@ -49,9 +51,17 @@ def split_join(
 
 
 def hot_key_filter(facts: DataFrame, keys: Sequence[str], hot_rows: int) -> Callable[..., DataFrame] | None:
-    """A filter for the rows whose key is, or is not, ``hot`` in ``facts``; None if no key has over ``hot_rows``."""
+    """A filter for the rows whose key is, or is not, ``hot`` in ``facts``; None if no key has over ``hot_rows``.
+
+    A hot key crowds the slot that it shares with others, so only the keys of crowded slots are counted one by one.
+    """
     key_hash = F.xxhash64(*keys)
-    counts = facts.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > hot_rows)
+    slot = F.pmod(key_hash, F.lit(_COUNT_SLOTS))
+    crowded = materialized(facts.groupBy(slot.alias("_slot")).count().where(F.col("count") > hot_rows).select("_slot"))
+    if crowded.isEmpty():
+        return None
+    suspects = facts.join(F.broadcast(crowded), slot == F.col("_slot"), "left_semi")
+    counts = suspects.groupBy(key_hash.alias("_hot")).count().where(F.col("count") > hot_rows)
     hot_keys = materialized(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot"))
 
     def part(rows: DataFrame, hot: bool) -> DataFrame:
