@@ -28,6 +28,13 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.lib.format.read_array(pa.input_stream(pa.py_buffer(packed), "lz4"), allow_pickle=False)
 
 
+def narrowed(numbers: np.ndarray, kind: type) -> np.ndarray:
+    """The numbers in a smaller type if that holds every one of them exactly, else as they are."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        narrow = numbers.astype(kind)
+    return narrow if np.array_equal(narrow, numbers) else numbers
+
+
 def matrix(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
     """Some columns of an Arrow batch, side by side."""
     return np.column_stack([np.asarray(rows[name]) for name in names])

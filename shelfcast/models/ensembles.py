@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, in_bulk, matrix, pack, task_totals
+from shelfcast.models.array_sums import KEYED_ARRAYS, collect_sums, in_bulk, matrix, narrowed, pack, task_totals
 from shelfcast.models.histograms import on_grid
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.split_search import BLOCKS, Lacking, Step, TrainingRows, Wave, advance, inherited_roots
@@ -340,7 +340,7 @@ def _blocks(
         weights, order = rows["weight"], likeness_order(codes)
         # Rows without copies come first, where they are counted without their weights.
         order = order[np.argsort(weights[order] > 1, kind="stable")]
-        codes, weights = pack(codes.take(order, axis=1)), pack(weights[order])
+        codes, weights = pack(codes.take(order, axis=1)), pack(narrowed(weights[order], np.uint8))
         lots, values = rows["lot"][order].view(np.uint64), on_grid(rows["value"][order])
         for key, (constant, draws_rows) in enumerate(starts):
             if subsets[key] == subset:

@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.array_sums import KEYED_ARRAYS, keyed_array, pack, partial_sums, unpack
+from shelfcast.models.array_sums import KEYED_ARRAYS, keyed_array, narrowed, pack, partial_sums, unpack
 from shelfcast.models.histograms import FlagCounts, GradientSums, on_grid
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.trees import BinnedRows, Path, bounds_of, leaves_of, paths_to, split_leaves
 from shelfcast.session import checkpointed, freeing_shuffles
 
 # A block is some rows of one model as packed arrays: bin numbers, copies, a hash of each row, and residuals.
+# Copies and residuals may be ``narrowed``.
 BLOCKS = "model int, codes binary, weights binary, lots binary, residuals binary"
 _ARRAYS = ("codes", "weights", "lots", "residuals")
 _SUMS_OR_BLOCKS = f"{KEYED_ARRAYS}, {BLOCKS}"
@@ -250,7 +251,7 @@ class _Block:
     def __init__(self, stored: dict, lacking: Lacking, wave: Wave):
         codes, self.weights, self.lots, residuals = (unpack(stored[name]) for name in _ARRAYS)
         self.stored, self.rows, self.settings, self.bins = stored, BinnedRows(codes), wave.settings, wave.bins
-        self.before = residuals - self.rows.total(lacking.earlier)
+        self.before = residuals - self.rows.total(lacking.earlier) if len(lacking.earlier) else residuals.astype(float)
         self.residuals = self.before - self.rows.total(lacking.newest)
 
     @cached_property
@@ -259,10 +260,10 @@ class _Block:
 
     def packed(self, guides: Sequence[np.ndarray]) -> pa.RecordBatch:
         """A row of ``BLOCKS`` with this pass's residuals, sorted by the leaves of any ``guides``; copies stay last."""
-        changed = {"residuals": self.residuals}
+        changed = {"residuals": narrowed(self.residuals, np.float32)}
         if guides:
             order = np.lexsort([*(self.rows.ranks(tree)[0] for tree in guides), self.weights > 1])
-            arrays = zip(_ARRAYS, (self.rows.codes, self.weights, self.lots, self.residuals))
+            arrays = zip(_ARRAYS, (self.rows.codes, self.weights, self.lots, changed["residuals"]))
             changed = {name: array.take(order, axis=-1) for name, array in arrays if len(array)}
         packed = {name: [pack(changed[name]) if name in changed else self.stored[name]] for name in _ARRAYS}
         return pa.record_batch({"model": pa.array([self.stored["model"]], pa.int32()), **packed})

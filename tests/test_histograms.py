@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.models import split_search, trees
-from shelfcast.models.array_sums import in_bulk, pack, unpack
+from shelfcast.models.array_sums import in_bulk, narrowed, pack, unpack
 from shelfcast.models.histograms import FlagCounts, GradientSums, on_grid
 from shelfcast.models.settings import TreeSettings
 
@@ -146,3 +146,21 @@ def test_a_sorted_block_keeps_every_row_whole_and_has_the_rows_of_a_leaf_togethe
     assert all(np.array_equal(found[name][..., found["lots"].argsort()], arrays[name]) for name in arrays)
     ranks, _ = trees.BinnedRows(found["codes"]).ranks(forest[0])
     assert (np.diff(60 * found["weights"] + ranks) >= 0).all()
+
+
+@pytest.mark.parametrize(("scale", "stored_type"), [(1, np.float32), (1_000, np.float64)])
+@pytest.mark.parametrize("quantile", [None, 0.5])
+def test_blocks_are_narrowed_only_where_that_changes_no_residual_and_no_sum(scale, stored_type, quantile):
+    def after_a_pass(weights, residuals):
+        arrays = {"codes": CODES, "weights": weights, "lots": np.zeros(0, np.uint64), "residuals": residuals}
+        block = pa.record_batch({"model": [0], **{name: [pack(array)] for name, array in arrays.items()}})
+        kept, *sums = split_search._task_sums([block], {0: split_search.Lacking(forest[:0], forest[:0])}, waves, True)
+        return unpack(kept["residuals"][0].as_py()), sums
+
+    forest, residuals = random_forest(1, 8), on_grid(np.random.default_rng(6).normal(0, scale, ROWS))
+    settings, weights = TreeSettings(quantile=quantile), np.sort(1.0 + np.arange(ROWS) % 255)
+    waves = [split_search.Wave(0, settings, 0, forest, levels, len(CODES), BINS) for levels in (None, 1)]
+    kept, sums = after_a_pass(weights, residuals)
+    assert kept.dtype == stored_type and np.array_equal(kept, residuals)
+    assert after_a_pass(narrowed(weights, np.uint8), kept)[1] == sums
+    assert [narrowed(weights + more, np.uint8).dtype for more in (0, 1)] == [np.uint8, float]
