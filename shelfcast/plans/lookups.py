@@ -8,7 +8,7 @@ from shelfcast.models.demand import QUANTILE_BOOSTING
 from shelfcast.models.settings import TreeSettings
 from shelfcast.operators.features import SEGMENT_COLUMNS
 from shelfcast.operators.requests import answer, answer_recommendations, requests_to
-from shelfcast.plans.forecasting import FORECAST, publish_forecast, trained_layers
+from shelfcast.plans.forecasting import FORECAST, publish_forecast, trained_layers, with_models
 from shelfcast.plans.layers import DAILY, FEATURES, Layers
 from shelfcast.plans.pricing import ELASTICITY_MODELS, ensure_elasticities
 from shelfcast.plans.replenishment import policy_inputs
@@ -36,7 +36,7 @@ def forecast_lookup(
     spark: SparkSession, source: str, output: str | None = None, settings: TreeSettings = QUANTILE_BOOSTING
 ) -> DataFrame:
     """Answer the requests for a product's demand forecast."""
-    layers = trained_layers(spark, source, output, settings)
+    layers = with_models(Layers.open(spark, source, output), source, settings)
     publish_forecast(layers)
     return serve_forecasts(layers.warehouse, layers.raw("service_requests"))
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.models.dataset import MODELLING_COLUMNS
-from shelfcast.plans import forecasting, layers
+from shelfcast.plans import forecasting, layers, lookups
 
 
 @pytest.fixture
@@ -22,3 +22,8 @@ def set_aside(monkeypatch) -> list[list[str]]:
 def test_the_latest_forecast_stores_its_features_but_not_the_daily_facts(spark, empty_source, set_aside):
     assert forecasting.forecast_latest(spark, empty_source).isEmpty()
     assert set_aside == [MODELLING_COLUMNS]
+
+
+def test_the_forecast_lookup_stores_its_features_but_not_the_daily_facts(spark, empty_source, set_aside):
+    assert lookups.forecast_lookup(spark, empty_source).isEmpty()
+    assert set_aside == [MODELLING_COLUMNS]
